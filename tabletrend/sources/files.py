@@ -1,0 +1,90 @@
+"""File access on local disks, HDFS and object stores.
+
+:class:`Folder` is for the program that submits the jobs, and sees paths as Spark does. Tasks have no JVM
+to ask, so they go through Arrow's file systems, with URIs that :class:`Folder` has resolved.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Callable
+from typing import BinaryIO
+
+from pyarrow import fs as arrow_fs
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._as_path(str(path))
+        self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._system.makeQualified(root).toString()
+
+    def _path(self, name: str):
+        return self._as_path(f"{self.uri}/{name}")
+
+    def list(self, name: str = "") -> list[str]:
+        """The sorted entries of a subfolder; none if it is missing."""
+        if not self._system.exists(self._path(name)):
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(name)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole, by writing it under a hidden name first."""
+        draft = self._path(_draft_name(name))
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(self._path(name)) or not self._system.rename(draft, self._path(name)):
+            raise FileExistsError(f"{self.uri}/{name}")
+
+    def remove(self, name: str) -> None:
+        self._system.delete(self._path(name), True)
+
+
+def _draft_name(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
+
+
+class TaskFolder:
+    """A folder as a task sees it, given :attr:`Folder.uri`."""
+
+    def __init__(self, uri: str):
+        scheme, _, rest = uri.partition(":")
+        if scheme == "file":
+            self._system, self._root = arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        else:
+            self._system, self._root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+    def open(self, name: str) -> BinaryIO:
+        return self._system.open_input_file(f"{self._root}/{name}")
+
+    def save(self, name: str, write: Callable[[BinaryIO], None]) -> None:
+        """Write a file under a hidden name and rename it, so that no reader sees half of it.
+
+        A task that is lost, retried or run twice leaves the earlier file or a whole new one.
+        """
+        path = f"{self._root}/{name}"
+        draft = _draft_name(path)
+        self._system.create_dir(self._root)
+        stream = self._system.open_output_stream(draft, compression=None, buffer_size=1 << 16)
+        try:
+            with stream:
+                write(stream)
+        except Exception:
+            self._system.delete_file(draft)
+            raise
+        self._system.move(draft, path)
