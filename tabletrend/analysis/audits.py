@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.functions.measures import TOTAL_LABEL, count_value, ratio_value
-from tabletrend.functions.text import cell_at
+from tabletrend.functions.text import cell_at, clean_texts
 from tabletrend.operators.decode import uses_layout
 from tabletrend.operators.layouts import POOLED, TRACK
 from tabletrend.operators.readings import distinct_readings, with_measures
 from tabletrend.operators.rows import carried, clean_body_rows, clean_rows, name_cells
-from tabletrend.functions.text import clean_texts
 from tabletrend.schemas import CAPTURE, MEASURES
 
 VERDICTS = ("consistent", "mismatched", "unreadable")
@@ -82,15 +81,14 @@ def pooled_quota_groups(page_rows: DataFrame, sites: DataFrame) -> DataFrame:
     rows = name_cells(clean_body_rows(page_rows.join(layouts, "site"), "table_idx", "layout"), _FULL_ROW, -len(_FULL_ROW))
     width = F.size("cells")
     follows = (width == 2) | ((width == 3) & uses_layout([TRACK]))
-    lead = F.struct("table_idx", "row_idx", "major", "quota", "ratio", (width >= len(_FULL_ROW)).alias("is_full"))
+    lead = F.struct("row_idx", "major", "quota", "ratio", (width >= len(_FULL_ROW)).alias("is_full"))
     members = rows.select(
         *CAPTURE,
-        "table_idx",
-        carried(lead, ~follows).alias("lead"),
+        carried(lead, ~follows, by=(*CAPTURE, "table_idx")).alias("lead"),
         count_value(cell_at("cells", F.when(follows, -1).otherwise(-2))).alias("applicants"),
     )
     pools = (
-        members.where(F.col("lead.is_full") & (F.col("lead.table_idx") == F.col("table_idx")))
+        members.where("lead.is_full")
         .groupBy(*CAPTURE, "lead")
         .agg(F.count("*").alias("members"), F.coalesce(F.sum("applicants"), F.lit(0)).alias("applicant_count"))
         .where(F.col("members") > 1)
