@@ -11,7 +11,7 @@ from tabletrend.functions.measures import TOTAL_LABEL, count_value, ratio_value
 from tabletrend.functions.text import cell_at, clean_texts
 from tabletrend.operators.decode import uses_layout
 from tabletrend.operators.layouts import POOLED, TRACK
-from tabletrend.operators.readings import distinct_readings, with_measures
+from tabletrend.operators.readings import distinct_readings, measured
 from tabletrend.operators.rows import carried, clean_body_rows, clean_rows, name_cells
 from tabletrend.schemas import CAPTURE, MEASURES
 
@@ -25,8 +25,8 @@ _FULL_ROW = ("major", *MEASURES)
 def with_verdict(history: DataFrame) -> DataFrame:
     """Add a ``verdict`` on whether the printed ratio is applicants over seats, in exact arithmetic."""
     seats = F.nullif(F.col("seats"), F.lit(0)).cast("decimal(9,0)")
-    error = F.abs(ratio_value("ratio", "decimal(15,6)") * seats - F.col("applicant_count"))
-    checked = with_measures(history).withColumn("is_off", error > seats * RATIO_TOLERANCE)
+    error = F.abs(ratio_value("ratio", data_type="decimal(15,6)") * seats - F.col("applicant_count"))
+    checked = measured(history, totals=True).withColumn("is_off", error > seats * RATIO_TOLERANCE)
     verdict = F.when(F.col("is_off"), "mismatched").when(~F.col("is_off"), "consistent").otherwise("unreadable")
     return checked.select(*history.columns, verdict.alias("verdict"))
 
@@ -78,7 +78,8 @@ def pooled_quota_groups(page_rows: DataFrame, sites: DataFrame) -> DataFrame:
     A pool is a full row and the rows right below it that print no quota and no ratio of their own.
     """
     layouts = sites.where(uses_layout(POOLED)).select("site", "layout")
-    rows = name_cells(clean_body_rows(page_rows.join(layouts, "site"), "table_idx", "layout"), _FULL_ROW, -len(_FULL_ROW))
+    rows = clean_body_rows(page_rows.join(layouts, "site"), "table_idx", settings=["layout"])
+    rows = name_cells(rows, _FULL_ROW, start=-len(_FULL_ROW))
     width = F.size("cells")
     follows = (width == 2) | ((width == 3) & uses_layout([TRACK]))
     lead = F.struct("row_idx", "major", "quota", "ratio", (width >= len(_FULL_ROW)).alias("is_full"))

@@ -11,19 +11,32 @@ from tabletrend.functions.text import as_column
 TOTAL_LABEL = "합계"
 GRAND_TOTAL_LABEL = "총계"
 
-_COUNT = r"\A[0-9]{1,9}\z"
-_RATIO = r"\A([0-9]{1,9}(?:\.[0-9]{1,6})?)(?: *: *1)?\z"
+_COUNT = r"\A,*+(?:[0-9],*+){1,9}\z"
+_RATIO = r"\A[0-9]{1,9}(?:\.[0-9]{1,6})?(?: *: *1)?\z"
 
 
-def count_value(text: Column | str) -> Column:
-    """``1,234`` or ``1234`` as a long."""
-    digits = F.replace(text, F.lit(","), F.lit(""))
-    return F.when(digits.rlike(_COUNT), digits.cast("bigint"))
+def is_count(text: Column | str) -> Column:
+    """Whether a text is one to nine digits, apart from commas."""
+    text = as_column(text)
+    # Comparing the first byte rules out words before the pattern has to.
+    return (text < ":") & text.rlike(_COUNT)
 
 
-def ratio_value(text: Column | str, data_type: str = "double") -> Column:
-    """``3.50 : 1``, ``3.50:1`` or ``3.50`` as a number; ``decimal(15,6)`` holds all of them exactly."""
-    return F.nullif(F.regexp_extract(text, _RATIO, 1), F.lit("")).cast(data_type)
+def is_ratio(text: Column | str) -> Column:
+    """Whether a text is written like ``3.50 : 1``, ``3.50:1`` or ``3.50``."""
+    return as_column(text).rlike(_RATIO)
+
+
+def count_value(text: Column | str, checked: bool = False) -> Column:
+    """A count as a long. Say ``checked`` after filtering by :func:`is_count`, to match the text only once."""
+    number = F.replace(text, F.lit(","), F.lit("")).try_cast("bigint")
+    return number if checked else F.when(is_count(text), number)
+
+
+def ratio_value(text: Column | str, checked: bool = False, data_type: str = "double") -> Column:
+    """A ratio as a number; ``decimal(15,6)`` holds all exactly. ``checked`` is as in :func:`count_value`."""
+    number = F.substring_index(text, ":", 1).try_cast(data_type)
+    return number if checked else F.when(is_ratio(text), number)
 
 
 def is_total(major: Column | str = "major") -> Column:
@@ -31,5 +44,4 @@ def is_total(major: Column | str = "major") -> Column:
 
     A total whose label is a header cell has one data cell fewer, which leaves a count as its major.
     """
-    named = as_column(major).isin(TOTAL_LABEL, GRAND_TOTAL_LABEL)
-    return F.coalesce(named, F.lit(False)) | count_value(major).isNotNull()
+    return F.coalesce(as_column(major).isin(TOTAL_LABEL, GRAND_TOTAL_LABEL) | is_count(major), F.lit(False))

@@ -63,11 +63,8 @@ def contains_any(text: Column | str, keywords: Column | Sequence[str]) -> Column
 
 def cell_at(cells: Column | str, index: Column | int, default: str | None = "") -> Column:
     """The cell at ``index``, counted from 0 or, if negative, from the right; else ``default``."""
-    if isinstance(index, int):
-        place = F.lit(index if index < 0 else index + 1)
-    else:
-        place = F.when(index < 0, index).otherwise(F.try_add(index, F.lit(1)))
-    return F.coalesce(F.try_element_at(cells, place), F.lit(default))
+    index = F.lit(index)
+    return F.coalesce(F.get(cells, F.when(index < 0, F.size(cells) + index).otherwise(index)), F.lit(default))
 
 
 def fingerprint(*columns: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.functions.text import cell_at, contains_any, qualified_label
+from tabletrend.operators.columns import with_constant
 from tabletrend.operators.layouts import (
     BUILT_IN,
     COLLEGE,
@@ -21,7 +22,6 @@ from tabletrend.operators.layouts import (
     shapes_of_layouts,
     shapes_of_rules,
 )
-from tabletrend.operators.columns import with_constant
 from tabletrend.operators.rows import carried, clean_body_rows, clean_rows, with_row_order
 from tabletrend.schemas import CAPTURE, FIELDS, MEASURES, READING
 
@@ -80,7 +80,7 @@ def decode_page_rows(page_rows: DataFrame, sites: DataFrame, layouts: Sequence[L
     For a site with a headed layout, the stored rows are those of the wanted table.
     """
     settings = sites.where(uses_layout(layouts)).select("site", "layout", "keywords", "fixed_college")
-    rows = clean_rows(page_rows.join(settings, "site"), "section", "layout", "keywords", "fixed_college")
+    rows = clean_rows(page_rows.join(settings, "site"), "section", settings=settings.columns[1:])
     return decode_site_rows(with_constant(rows, "in_section", True), layouts)
 
 
@@ -91,7 +91,7 @@ def decode_layout(page_rows: DataFrame, sites: DataFrame, layout: Layout) -> Dat
 
 def decode_by_rules(page_rows: DataFrame, sites: DataFrame, layout_rules: DataFrame) -> DataFrame:
     """Decode body rows by rules written as data, so that a new page shape needs no code."""
-    rows = clean_body_rows(page_rows.join(sites.select("site", "layout"), "site"), "layout")
+    rows = clean_body_rows(page_rows.join(sites.select("site", "layout"), "site"), settings=["layout"])
     return decode_rows(rows, shapes_of_rules(layout_rules)).select(*READING, *FIELDS)
 
 
@@ -110,7 +110,7 @@ def watch_keywords(page_rows: DataFrame, sites: DataFrame) -> DataFrame:
     above. Those records are marked as ``missed``.
     """
     settings = sites.where(uses_layout([KEYWORD])).select("site", "keywords")
-    rows = with_constant(clean_body_rows(page_rows.join(settings, "site"), "keywords"), "layout", COLLEGE.name)
+    rows = with_constant(clean_body_rows(page_rows.join(settings, "site"), settings=["keywords"]), "layout", COLLEGE.name)
     records = decode_rows(rows, shapes_of_layouts(rows.sparkSession, [COLLEGE]))
     return records.where(contains_any("major", F.col("keywords"))).select(
         *CAPTURE, "row_idx", *COLLEGE.fields, (~F.size("cells").isin(*KEYWORD.widths)).alias("missed")

@@ -1,8 +1,8 @@
 """Turn a column of pages into rows of tables.
 
-Copies of a capture are dropped first. That one shuffle spreads a busy site's pages over all tasks, and
-everything later that works per capture reuses it: the pages are read by Arrow functions, which keep the
-partitioning, where ``mapInArrow`` would lose it.
+Pages are read in the tasks that scan them, so no markup is shuffled. What they hold is then shuffled once,
+by capture. That drops repeated deliveries, spreads a busy site over all tasks, and is reused by everything
+later that works per capture.
 """
 
 from collections import defaultdict
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tabletrend.operators.markup import Page
 from tabletrend.schemas import CAPTURE
+from tabletrend.session import spread
 
 ROW_COLUMNS = ("table_idx", "row_idx", "section", "cells", "headers")
 
@@ -105,9 +106,9 @@ def rows_of_page(heading: Column | str | None = None) -> Column:
     return _read_pages(_rows, pa.list_(_ROW), heading)
 
 
-def has_section(rows: Column | str = "rows") -> Column:
-    """Whether the list from :func:`rows_of_page` has rows under the wanted heading."""
-    return F.exists(rows, lambda row: row["in_section"])
+def has_section() -> Column:
+    """Whether any of a page's ``rows`` lies under the wanted heading."""
+    return F.array_contains("rows.in_section", True)
 
 
 def require_section(pages: DataFrame) -> DataFrame:
@@ -122,20 +123,25 @@ def require_section(pages: DataFrame) -> DataFrame:
     return pages.where(F.assert_true(found, message).isNull())
 
 
-def distinct_captures(captures: DataFrame) -> DataFrame:
-    """One delivery of each capture."""
-    return captures.dropDuplicates(list(CAPTURE))
+def _per_capture(captures: DataFrame, name: str, content: Column) -> DataFrame:
+    """Each capture once, with the ``content`` read from its page in place of ``html``."""
+    return spread(captures).withColumn(name, content).drop("html").dropDuplicates(list(CAPTURE))
 
 
-def explode_rows(pages: DataFrame) -> DataFrame:
-    """One row per element of ``rows``, beside the page's other columns except its markup."""
-    return pages.select(*[name for name in pages.columns if name not in ("html", "rows")], F.inline("rows"))
+def page_rows(captures: DataFrame, heading: Column | None = None, strict: bool = False) -> DataFrame:
+    """Every tr of every distinct capture, beside the capture's other columns.
+
+    ``in_section`` marks the rows of the first table that follows, as a sibling, the first h2 containing
+    ``heading``. With ``strict``, a page that has a heading to look for and no such rows fails the job.
+    """
+    headed = captures.withColumn("heading", F.lit(heading).cast("string"))
+    pages = _per_capture(headed, "rows", rows_of_page("heading"))
+    return (require_section(pages) if strict else pages).select("*", F.inline("rows")).drop("rows")
 
 
 def table_rows(captures: DataFrame) -> DataFrame:
-    """Every tr of every page, numbered over the whole page, in the schema of ``page_rows``."""
-    pages = distinct_captures(captures).select(*CAPTURE, rows_of_page().alias("rows"))
-    return explode_rows(pages).select(*CAPTURE, *ROW_COLUMNS)
+    """Every tr of every page, numbered over the whole page, in the schema of stored ``page_rows``."""
+    return page_rows(captures).select(*CAPTURE, *ROW_COLUMNS)
 
 
 def table_cells(captures: DataFrame) -> DataFrame:
@@ -146,19 +152,12 @@ def table_cells(captures: DataFrame) -> DataFrame:
 
 def header_count(captures: DataFrame) -> DataFrame:
     """How many header cells, tables and body rows each page has."""
-    pages = distinct_captures(captures).select(*CAPTURE, _read_pages(_shape, _SHAPE).alias("shape"))
-    return pages.select(*CAPTURE, "shape.*")
+    return _per_capture(captures, "shape", _read_pages(_shape, _SHAPE)).select(*CAPTURE, "shape.*")
 
 
 def section_rows(captures: DataFrame, heading: Column, strict: bool = False) -> DataFrame:
-    """The rows of the first table that follows, as a sibling, the first h2 containing ``heading``.
-
-    A page without one gives no rows or, if ``strict``, fails the job.
-    """
-    pages = distinct_captures(captures.select(*CAPTURE, "html", heading.alias("heading")))
-    pages = pages.withColumn("rows", rows_of_page("heading"))
-    rows = explode_rows(require_section(pages) if strict else pages)
-    return rows.where("in_section").select(*CAPTURE, *ROW_COLUMNS)
+    """The rows of the table under ``heading``, as :func:`page_rows` finds it: head, body and foot."""
+    return page_rows(captures, heading, strict).where("in_section").select(*CAPTURE, *ROW_COLUMNS)
 
 
 def grid_slots(captures: DataFrame) -> DataFrame:
@@ -167,9 +166,7 @@ def grid_slots(captures: DataFrame) -> DataFrame:
     Beside the text come the covering cell's place among the td of its own row (``cell_idx`` of
     ``cell_count``), whether it is a th, its height, and how far down and across it the slot lies.
     """
-    pages = distinct_captures(captures).select(
-        *CAPTURE, _read_pages(_placed_cells, pa.list_(_PLACED_CELL)).alias("cells")
-    )
+    pages = _per_capture(captures, "cells", _read_pages(_placed_cells, pa.list_(_PLACED_CELL)))
     columns = F.sequence("first_column", F.col("first_column") + F.col("colspan") - 1)
     slots = (
         pages.select(*CAPTURE, F.inline("cells"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
 from typing import NamedTuple
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -26,6 +27,8 @@ _DOCUMENT = frozenset("html head body".split())
 _SCOPES = _CELLS | {"table", "caption"}
 # Blocks that are closed by the next one of their kind.
 _ITEMS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+# How far up an open element is looked for. Browsers limit nesting too; it keeps the scan linear.
+_MAX_DEPTH = 512
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _TOKEN = re.compile(
@@ -176,7 +179,7 @@ class Page:
     def _enter_parent_of(self, tag: str) -> bool:
         """Close and imply elements until a table part can start. Outside a table, it can't."""
         parents = _ROW_GROUPS if tag == "tr" or tag in _CELLS else ()
-        for parent in self._current.lineage():
+        for parent in islice(self._current.lineage(), _MAX_DEPTH):
             if parent.tag == "table" or parent.tag in parents or (parent.tag == "tr" and tag in _CELLS):
                 break
         else:
@@ -190,7 +193,7 @@ class Page:
         return True
 
     def _close_nearest(self, tags, limits) -> None:
-        for element in self._current.lineage():
+        for element in islice(self._current.lineage(), _MAX_DEPTH):
             if element.tag in tags:
                 while self._current is not element.parent:
                     self._close()

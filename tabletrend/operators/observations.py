@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import minute_label, zone_or_utc
 from tabletrend.operators.decode import decode_page_rows, decode_site_rows, gives_record, is_headed, uses_layout
-from tabletrend.operators.extract import distinct_captures, explode_rows, has_section, require_section, rows_of_page
+from tabletrend.operators.extract import has_section, page_rows, require_section, rows_of_page
 from tabletrend.operators.layouts import BUILT_IN, Layout
 from tabletrend.operators.rows import with_occurrence
 from tabletrend.schemas import CAPTURE, OBSERVATION
@@ -48,12 +48,9 @@ def decode_captures(
     It takes one shuffle, by capture. A bad page gives the rows it has, if any; with ``strict``, a page
     that lacks its headed table fails the job.
     """
-    pages = (
-        distinct_captures(captures.select(*CAPTURE, "html").join(_settings(sites, layouts), "site"))
-        .withColumn("snapshot", minute_label("captured_at", F.col("time_zone")))
-        .withColumn("rows", rows_of_page("heading"))
-    )
-    return decode_site_rows(explode_rows(require_section(pages) if strict else pages), layouts)
+    pages = captures.select(*CAPTURE, "html").join(_settings(sites, layouts), "site")
+    labelled = pages.withColumn("snapshot", minute_label("captured_at", F.col("time_zone")))
+    return decode_site_rows(page_rows(labelled, F.col("heading"), strict), layouts)
 
 
 def extract_observations(
@@ -63,9 +60,9 @@ def extract_observations(
     return with_occurrence(decode_captures(captures, sites, layouts, strict)).select(*OBSERVATION)
 
 
-def observe_page_rows(page_rows: DataFrame, sites: DataFrame, layouts: Sequence[Layout] = BUILT_IN) -> DataFrame:
+def observe_page_rows(rows: DataFrame, sites: DataFrame, layouts: Sequence[Layout] = BUILT_IN) -> DataFrame:
     """Like :func:`extract_observations`, for loads of which only the table rows were kept."""
-    records = with_occurrence(decode_page_rows(page_rows, sites, layouts))
+    records = with_occurrence(decode_page_rows(rows, sites, layouts))
     return with_snapshot(records, sites).select(*OBSERVATION)
 
 

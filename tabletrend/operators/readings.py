@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletrend.functions.measures import count_value, is_total, ratio_value
+from tabletrend.functions.measures import count_value, is_count, is_ratio, is_total, ratio_value
 from tabletrend.functions.text import blank_if_null
 from tabletrend.operators.rows import with_occurrence
 from tabletrend.schemas import CAPTURE, KEY, LABELS, READING, READING_ORDER
 from tabletrend.session import materialize
 
+# For each number: the field that prints it, the test for it, and how to read it.
+_NUMBERS = {
+    "seats": ("quota", is_count, count_value),
+    "applicant_count": ("applicants", is_count, count_value),
+    "ratio_value": ("ratio", is_ratio, ratio_value),
+}
+
 
 def distinct_readings(history: DataFrame, *columns: str) -> DataFrame:
     """Each reading once, with its identity and ``columns``.
@@ -36,24 +43,16 @@ def latest(value: Column | str, where: Column | None = None) -> Column:
     return F.max_by(value, _time_if(where))
 
 
-def with_measures(history: DataFrame) -> DataFrame:
-    """Add ``seats``, ``applicant_count``, ``ratio_value`` and ``is_total``; unused ones cost nothing."""
-    return history.withColumns(
-        {
-            "seats": count_value("quota"),
-            "applicant_count": count_value("applicants"),
-            "ratio_value": ratio_value("ratio"),
-            "is_total": is_total("major"),
-        }
-    )
-
-
 def measured(history: DataFrame, *required: str, totals: bool = False) -> DataFrame:
-    """:func:`with_measures`, keeping the rows that have the ``required`` numbers, and totals on request."""
-    rows = with_measures(history)
-    for measure in required:
-        rows = rows.where(F.col(measure).isNotNull())
-    return rows if totals else rows.where(~F.col("is_total"))
+    """Add ``seats``, ``applicant_count``, ``ratio_value`` and ``is_total``; those not used cost nothing.
+
+    Rows that lack one of the ``required`` numbers are dropped, and so are total lines, unless ``totals``.
+    """
+    rows = history if totals else history.where(~is_total())
+    for field, is_number, _ in map(_NUMBERS.get, required):
+        rows = rows.where(is_number(field))
+    numbers = {name: read(field, checked=name in required) for name, (field, _, read) in _NUMBERS.items()}
+    return rows.withColumns({**numbers, "is_total": is_total()})
 
 
 def current_board(history: DataFrame) -> DataFrame:

@@ -19,18 +19,25 @@ def drop_empty_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.size("cells") > 0)
 
 
-def clean_rows(page_rows: DataFrame, *keep: str) -> DataFrame:
+def clean_rows(page_rows: DataFrame, *keep: str, settings: Sequence[str] = ()) -> DataFrame:
     """One copy of each row that has cells, with the cells stripped and never null.
 
-    Besides the capture, ``row_idx`` and ``cells``, only the columns in ``keep`` are read and shuffled.
+    Besides the capture, ``row_idx`` and ``cells``, it has the row's columns in ``keep`` and the site's in
+    ``settings``. Rows cross the shuffle as one set per page. That drops repeats on the map side, like
+    ``distinct``, but leaves the rows partitioned by capture, so that decoding needs no second shuffle.
     """
-    rows = drop_empty_rows(page_rows).select(*CAPTURE, "row_idx", "cells", *keep).distinct()
-    return rows.withColumn("cells", clean_texts("cells"))
+    row = F.struct("row_idx", clean_texts("cells").alias("cells"), *keep)
+    return (
+        drop_empty_rows(page_rows)
+        .groupBy(*CAPTURE)
+        .agg(F.collect_set(row).alias("rows"), *[F.first(name).alias(name) for name in settings])
+        .select(*CAPTURE, *settings, F.inline("rows"))
+    )
 
 
-def clean_body_rows(page_rows: DataFrame, *keep: str) -> DataFrame:
+def clean_body_rows(page_rows: DataFrame, *keep: str, settings: Sequence[str] = ()) -> DataFrame:
     """:func:`clean_rows` of the table bodies."""
-    return clean_rows(page_rows.where(F.col("section") == "tbody"), *keep)
+    return clean_rows(page_rows.where(F.col("section") == "tbody"), *keep, settings=settings)
 
 
 def filter_width(rows: DataFrame, *widths: int) -> DataFrame:

@@ -28,7 +28,7 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows whose second cell names one of the site's wanted majors, and those too short to tell."""
     page_rows, sites = _rows_and_sites(spark, data_dir)
-    cleaned = rows.clean_rows(page_rows.join(sites.select("site", "keywords").dropna(), "site"), "keywords")
+    cleaned = rows.clean_rows(page_rows.join(sites.select("site", "keywords").dropna(), "site"), settings=["keywords"])
     return rows.filter_keywords(cleaned, F.col("keywords")).select(*CAPTURE, "row_idx", *_cells_as_text(), "keyword")
 
 

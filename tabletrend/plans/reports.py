@@ -63,7 +63,7 @@ def with_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read seats, applicants and ratios as numbers, and mark the total rows."""
-    measured = readings.with_measures(read_table(spark, data_dir, "ratio_history"))
+    measured = readings.measured(read_table(spark, data_dir, "ratio_history"), totals=True)
     return readings.distinct_readings(measured, "seats", "applicant_count", "ratio_value", "is_total")
 
 

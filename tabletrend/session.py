@@ -22,7 +22,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tabletrend").config(
         map={
-            "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -69,6 +68,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores ahead of costly work, if they come from too few files to do so.
+
+    A large table has enough scan splits of its own, and is not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """The folder that a job was told to write to, or else a fresh one in the shared folder."""
     return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, job)

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arro
 from tabletrend.functions.text import clean_text, strip_text
 from tabletrend.operators.rows import with_occurrence
 from tabletrend.schemas import KEY, LABELS
+from tabletrend.session import spread
 from tabletrend.sources.files import Folder, TaskFolder
 from tabletrend.sources.xlsx import Row, read_first_sheet
 
@@ -93,8 +94,7 @@ def open_workbooks(workbooks: DataFrame) -> DataFrame:
     def open_sheets(contents: pa.Array) -> pa.Array:
         return pa.array([_open(content.as_py()) for content in contents], _OPENED)
 
-    # Zipped sheets take far more work per byte than Spark assumes when it splits a scan.
-    opened = workbooks.hint("rebalance", "workbook_id").withColumn("sheet", open_sheets.asNondeterministic()("content"))
+    opened = spread(workbooks).withColumn("sheet", open_sheets.asNondeterministic()("content"))
     kept = F.when(F.col("sheet.problem").isNotNull(), F.col("content"))
     return opened.select(*WORKBOOK, "saved_at", kept.alias("content"), "sheet.*")
 

@@ -29,7 +29,7 @@ def raise_alerts(
     batch that brought it. Only those with this batch's stamp are written, so a batch costs the same
     however long the log is.
     """
-    reached = measured(readings).where(F.col("ratio_value") >= min(thresholds))
+    reached = measured(readings, "ratio_value").where(F.col("ratio_value") >= min(thresholds))
     reading = F.struct(*READING_ORDER, "ratio_value", "raised_at")
     firsts = [
         F.struct(F.lit(level).alias("threshold"), F.min(F.when(F.col("ratio_value") >= level, reading)).alias("first"))

@@ -126,3 +126,22 @@ def workbooks(data_dir: str) -> list[tuple[dict, list[dict] | str]]:
 def workbook_cells(data_dir: str) -> list[dict]:
     cells = [book | cell for book, values in workbooks(data_dir) if isinstance(values, list) for cell in values]
     return numbered(cells, ("workbook_id", "snapshot", *KEY), "row_no")
+
+
+def new_observations(data_dir: str) -> list[dict]:
+    stored = set(map(capture_of, readings(data_dir)))
+    return [row for row in observations(data_dir) if capture_of(row) not in stored]
+
+
+def appended_counts(data_dir: str) -> list[dict]:
+    rows = [{**row, "capture_date": row["captured_at"].date()} for row in readings(data_dir) + new_observations(data_dir)]
+    return [
+        {
+            **pick(day[0], "site", "capture_date"),
+            "old_rows": sum("ingested_at" in row for row in day),
+            "new_rows": sum("ingested_at" not in row for row in day),
+            "captures": len({row["captured_at"] for row in day}),
+            "newest_at": max(row["captured_at"] for row in day),
+        }
+        for day in grouped(rows, "site", "capture_date").values()
+    ]

@@ -3,11 +3,14 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tabletrend.sources.tables import TABLE_SCHEMAS
@@ -28,6 +31,20 @@ def setting(spark, name: str, value):
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@contextmanager
+def stop_at_call(owner, name: str, number: int = 1):
+    """Make the body fail, as a lost process would, just before the ``number``-th call of a function."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_call(*args, **kwargs):
+        if next(calls) == number:
+            raise RuntimeError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
