@@ -9,12 +9,12 @@ from tabletrend.functions.clock import DAY, HOUR, micros_between, period_number
 from tabletrend.operators.readings import distinct_readings, earliest, latest, measured
 from tabletrend.operators.skew import busy_sites
 from tabletrend.operators.timeline import UNIT_READINGS, Timeline, along, runs_of, with_neighbours
-from tabletrend.schemas import READING, UNIT
+from tabletrend.schemas import READING, READING_ORDER, UNIT
 
 
 def ratio_intervals(history: DataFrame) -> DataFrame:
     """The periods during which a unit's ratio text stayed the same; the last one has no end."""
-    readings = distinct_readings(history.where(F.col("ratio").isNotNull()), *UNIT, "ratio")
+    readings = history.where(F.col("ratio").isNotNull()).select(*UNIT, *READING_ORDER, "ratio")
     return runs_of(UNIT_READINGS, readings, busy_sites(history), "ratio").select(
         *UNIT,
         F.col("run_no").alias("interval_no"),
@@ -62,7 +62,7 @@ def hourly_ratio_grid(history: DataFrame, max_age_hours: int = 6) -> DataFrame:
 
 
 def _applicant_counts(history: DataFrame) -> DataFrame:
-    return distinct_readings(measured(history, "applicant_count", totals=True), *UNIT, "applicant_count")
+    return measured(history, "applicant_count", totals=True).select(*UNIT, *READING_ORDER, "applicant_count")
 
 
 def applicant_growth(history: DataFrame) -> DataFrame:

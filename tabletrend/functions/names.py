@@ -1,33 +1,31 @@
-"""Spelling-proof forms of a name.
+"""Spelling-proof forms of a name. Spark has no Unicode normalization, so these run in Python."""
 
-Spark has no Unicode normalization, so these run in Python. Apply them to distinct names, after grouping.
-"""
+from __future__ import annotations
 
 import unicodedata
 
-import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from tabletrend.batches import map_values
 
-def _folded(name, keep) -> Column:
-    def fold(text):
-        return "".join(filter(keep, unicodedata.normalize("NFKC", text).lower()))
 
-    @F.arrow_udf(StringType())
-    def fold_names(names: pa.Array) -> pa.Array:
-        return pa.array([text and fold(text) for text in names.to_pylist()], pa.string())
+def _folded(name: str) -> str:
+    return unicodedata.normalize("NFKC", name).lower()
 
-    # Otherwise a filter on the result is pushed below it, and every name is folded twice.
-    return fold_names.asNondeterministic()(name)
+
+def _without_spaces(name: str | None) -> str | None:
+    return name and "".join(_folded(name).split())
+
+
+def _letters_and_digits(name: str | None) -> str | None:
+    return name and "".join(character for character in _folded(name) if character.isalpha() or character.isdecimal())
 
 
 def compact_name(name: Column | str) -> Column:
     """Unicode form NFKC, lower case, without white space."""
-    return _folded(name, lambda character: not character.isspace())
+    return map_values(_without_spaces, "string", name)
 
 
 def plain_name(name: Column | str) -> Column:
     """Unicode form NFKC, lower case, letters and decimal digits only."""
-    return _folded(name, lambda character: character.isalpha() or character.isdecimal())
+    return map_values(_letters_and_digits, "string", name)

@@ -8,45 +8,41 @@ Every pass is written to the shared folder, and plans don't grow.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import count
+from collections.abc import Iterator
+from functools import partial
+from itertools import count, islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabletrend.batches import map_rows
 from tabletrend.session import materialize
 
-# A task starts afresh after merging this many nodes, which bounds its memory.
-_MAX_NODES_IN_MEMORY = 1_000_000
+# A task starts afresh after this many edges, which bounds its memory.
+_MAX_EDGES_AT_ONCE = 500_000
 
 
-def _merge_nearby(batches: Iterable[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
-    """Union-find over (draw, node) pairs; yields each node with the lowest draw of its group."""
+def _merge_nearby(edges: Iterator[tuple], max_edges: int) -> Iterator[tuple]:
+    """Union-find over (draw, node) pairs; yields each node with the lowest drawn node of its group."""
     parents = {}
 
-    def root(node):
+    def root(node: tuple) -> tuple:
         while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
+            parents[node] = parents[parent]
+            node = parent
         return node
 
-    def flush():
-        columns = {"node": [name for _, name in parents], "root": [root(node)[1] for node in list(parents)]}
-        parents.clear()
-        return pa.record_batch(columns)
-
-    for batch in batches:
-        left_draws, lefts, right_draws, rights = (column.to_pylist() for column in batch.columns)
-        for left, right in zip(zip(left_draws, lefts), zip(right_draws, rights)):
-            winner, loser = sorted((root(left), root(right)))
+    while True:
+        for left_draw, left, right_draw, right in islice(edges, max_edges):
+            winner, loser = sorted((root((left_draw, left)), root((right_draw, right))))
             parents[loser] = winner
-            if len(parents) >= max_nodes:
-                yield flush()
-    if parents:
-        yield flush()
+        if not parents:
+            return
+        yield from ((node[1], root(node)[1]) for node in list(parents))
+        parents.clear()
 
 
-def connected_components(edges: DataFrame, max_nodes: int = _MAX_NODES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges: int = _MAX_EDGES_AT_ONCE) -> DataFrame:
     """Each ``node`` of the edges (``left``, ``right``) with its ``component``, which is one of its nodes.
 
     Nodes are strings. Those without an edge are not returned.
@@ -59,11 +55,8 @@ def connected_components(edges: DataFrame, max_nodes: int = _MAX_NODES_IN_MEMORY
             F.xxhash64("right", F.lit(level)).alias("right_draw"),
             "right",
         )
-        groups = materialize(
-            drawn.hint("rebalance", "right").mapInArrow(
-                lambda batches: _merge_nearby(batches, max_nodes), "node string, root string"
-            )
-        )
+        merge = partial(_merge_nearby, max_edges=max_edges)
+        groups = materialize(map_rows(drawn.hint("rebalance", "right"), merge, "node string, root string"))
         labels = groups.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(labels)
         shared = groups.join(labels, "node").where(F.col("root") != F.col("component"))

@@ -5,46 +5,32 @@ by capture. That drops repeated deliveries, spreads a busy site over all tasks,
 later that works per capture.
 """
 
+from __future__ import annotations
+
 from collections import defaultdict
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from tabletrend.operators.markup import Page
+from tabletrend.batches import map_values
+from tabletrend.operators.markup import Element, Page
 from tabletrend.schemas import CAPTURE
 from tabletrend.session import spread
 
 ROW_COLUMNS = ("table_idx", "row_idx", "section", "cells", "headers")
 
-_ROW = pa.struct(
-    {
-        "table_idx": pa.int32(),
-        "row_idx": pa.int32(),
-        "section": pa.string(),
-        "cells": pa.list_(pa.string()),
-        "headers": pa.list_(pa.string()),
-        "in_section": pa.bool_(),
-    }
-)
-_SHAPE = pa.struct({"header_count": pa.int64(), "table_count": pa.int64(), "body_rows": pa.int64()})
-_PLACED_CELL = pa.struct(
-    {
-        "table_idx": pa.int32(),
-        "section": pa.string(),
-        "row_idxs": pa.list_(pa.int32()),
-        "first_column": pa.int32(),
-        "colspan": pa.int32(),
-        "is_header": pa.bool_(),
-        "cell_idx": pa.int32(),
-        "cell_count": pa.int32(),
-        "cell_text": pa.string(),
-    }
-)
-
-
-def _rows(page):
+_ROWS = """array<struct<
+    table_idx: int, row_idx: int, section: string, cells: array<string>, headers: array<string>, in_section: boolean
+>>"""
+_SHAPE = "struct<header_count: bigint, table_count: bigint, body_rows: bigint>"
+_PLACED_ROWS = """array<struct<table_idx: int, section: string, cell_count: int, placed: array<struct<
+    row_idxs: array<int>, first_column: int, colspan: int, is_header: boolean, cell_idx: int, cell_text: string
+>>>>"""
+
+
+def _rows(html: str | None, heading: str | None) -> list[tuple]:
+    page = Page(html, heading)
     return [
         (
             row.parent.parent.index,
@@ -58,52 +44,44 @@ def _rows(page):
     ]
 
 
-def _shape(page):
-    headers = {cell for row in page.rows if row.parent.tag == "thead" for cell in row.cells if cell.tag == "th"}
-    return len(headers), page.table_count, sum(row.parent.tag == "tbody" for row in page.rows)
+def _shape(html: str | None) -> tuple[int, int, int]:
+    page = Page(html)
+    head_cells = {cell for row in page.rows if row.parent.tag == "thead" for cell in row.cells}
+    body_rows = [row for row in page.rows if row.parent.tag == "tbody"]
+    return sum(cell.tag == "th" for cell in head_cells), page.table_count, len(body_rows)
 
 
-def _placed_cells(page):
+def _placed_rows(html: str | None) -> list[tuple]:
     groups = defaultdict(list)
-    for row in page.rows:
+    for row in Page(html).rows:
         groups[row.parent].append(row)
-    return [placed for group, rows in groups.items() for placed in _place_group(group, rows)]
+    return [(group.parent.index, group.tag, *row) for group, rows in groups.items() for row in _place_cells(rows)]
 
 
-def _place_group(group, rows):
-    """Start each visible cell in the first column that no cell from above reaches down into."""
+def _place_cells(rows: list[Element]) -> Iterator[tuple]:
+    """Start each visible cell of a row group in the first column that no cell from above reaches into."""
     row_idxs = [row.index for row in rows]
     free_from = defaultdict(int)
     for depth, row in enumerate(rows):
-        cell_idxs = {cell: index for index, cell in enumerate(cell for cell in row.cells if cell.tag == "td")}
-        column = 0
+        column, data_cells, placed = 0, 0, []
         for cell in row.cells:
             hidden, rowspan, colspan = cell.look
-            if hidden or cell.parent is not row:
-                continue
-            while free_from[column] > depth:
-                column += 1
-            area = row_idxs[depth : depth + rowspan], column, colspan
-            yield group.parent.index, group.tag, *area, cell.tag == "th", cell_idxs.get(cell), len(cell_idxs), cell.text
-            if rowspan > 1:
-                for covered in range(column, column + colspan):
-                    free_from[covered] = max(free_from[covered], depth + rowspan)
-            column += colspan
-
-
-def _read_pages(describe, result_type: pa.DataType, heading: Column | str | None = None) -> Column:
-    @F.arrow_udf(from_arrow_type(result_type))
-    def read_pages(pages: pa.Array, headings: pa.Array) -> pa.Array:
-        described = (describe(Page(html.as_py(), text.as_py())) for html, text in zip(pages, headings))
-        return pa.array(list(described), result_type)
-
-    # Otherwise a filter on the result is pushed below it, and every page is read twice.
-    return read_pages.asNondeterministic()("html", F.lit(None).cast("string") if heading is None else heading)
+            if cell.parent is row and not hidden:
+                while free_from[column] > depth:
+                    column += 1
+                spanned_rows = row_idxs[depth : depth + rowspan]
+                placed.append((spanned_rows, column, colspan, cell.tag == "th", data_cells, cell.text))
+                if rowspan > 1:
+                    for covered in range(column, column + colspan):
+                        free_from[covered] = max(free_from[covered], depth + rowspan)
+                column += colspan
+            data_cells += cell.tag == "td"
+        yield data_cells, placed
 
 
-def rows_of_page(heading: Column | str | None = None) -> Column:
-    """The rows of the page in ``html`` as a list; ``in_section`` marks those of the table under ``heading``."""
-    return _read_pages(_rows, pa.list_(_ROW), heading)
+def rows_of_page() -> Column:
+    """The rows of the page in the column ``html``, as a list; see :func:`page_rows` for the column ``heading``."""
+    return map_values(_rows, _ROWS, "html", "heading")
 
 
 def has_section() -> Column:
@@ -128,14 +106,14 @@ def _per_capture(captures: DataFrame, name: str, content: Column) -> DataFrame:
     return spread(captures).withColumn(name, content).drop("html").dropDuplicates(list(CAPTURE))
 
 
-def page_rows(captures: DataFrame, heading: Column | None = None, strict: bool = False) -> DataFrame:
+def page_rows(captures: DataFrame, heading: Column | str | None = None, strict: bool = False) -> DataFrame:
     """Every tr of every distinct capture, beside the capture's other columns.
 
     ``in_section`` marks the rows of the first table that follows, as a sibling, the first h2 containing
-    ``heading``. With ``strict``, a page that has a heading to look for and no such rows fails the job.
+    ``heading``, a text or a column of texts. With ``strict``, a page that has a heading to look for and no
+    such rows fails the job.
     """
-    headed = captures.withColumn("heading", F.lit(heading).cast("string"))
-    pages = _per_capture(headed, "rows", rows_of_page("heading"))
+    pages = _per_capture(captures.withColumn("heading", F.lit(heading).cast("string")), "rows", rows_of_page())
     return (require_section(pages) if strict else pages).select("*", F.inline("rows")).drop("rows")
 
 
@@ -152,10 +130,10 @@ def table_cells(captures: DataFrame) -> DataFrame:
 
 def header_count(captures: DataFrame) -> DataFrame:
     """How many header cells, tables and body rows each page has."""
-    return _per_capture(captures, "shape", _read_pages(_shape, _SHAPE)).select(*CAPTURE, "shape.*")
+    return _per_capture(captures, "shape", map_values(_shape, _SHAPE, "html")).select(*CAPTURE, "shape.*")
 
 
-def section_rows(captures: DataFrame, heading: Column, strict: bool = False) -> DataFrame:
+def section_rows(captures: DataFrame, heading: Column | str, strict: bool = False) -> DataFrame:
     """The rows of the table under ``heading``, as :func:`page_rows` finds it: head, body and foot."""
     return page_rows(captures, heading, strict).where("in_section").select(*CAPTURE, *ROW_COLUMNS)
 
@@ -163,21 +141,22 @@ def section_rows(captures: DataFrame, heading: Column, strict: bool = False) ->
 def grid_slots(captures: DataFrame) -> DataFrame:
     """Every table laid out on a grid by rowspan and colspan: one row per covered slot.
 
-    Beside the text come the covering cell's place among the td of its own row (``cell_idx`` of
-    ``cell_count``), whether it is a th, its height, and how far down and across it the slot lies.
+    A slot has the text of the cell that covers it, whether that is a th, and how far ``down`` and ``across``
+    in it the slot lies. For a td, ``cell_idx`` of ``cell_count`` is its place in its own row.
     """
-    pages = _per_capture(captures, "cells", _read_pages(_placed_cells, pa.list_(_PLACED_CELL)))
     columns = F.sequence("first_column", F.col("first_column") + F.col("colspan") - 1)
     slots = (
-        pages.select(*CAPTURE, F.inline("cells"))
-        .select("*", F.size("row_idxs").alias("rowspan"), F.posexplode("row_idxs").alias("down", "row_idx"))
+        _per_capture(captures, "rows", map_values(_placed_rows, _PLACED_ROWS, "html"))
+        .select(*CAPTURE, F.inline("rows"))
+        .select("*", F.inline("placed"))
+        .select("*", F.posexplode("row_idxs").alias("down", "row_idx"))
         .select("*", F.posexplode(columns).alias("across", "column_idx"))
     )
     # Cells of one row never overlap, so the earlier of two cells is the one that started further up.
-    claim = F.row_number().over(Window.partitionBy(*CAPTURE, "row_idx", "column_idx").orderBy(F.desc("down")))
+    slot = Window.partitionBy("row_idx", "column_idx", *CAPTURE)
     return (
-        slots.drop("row_idxs", "first_column")
-        .withColumns({"claim": claim, "is_copy": (F.col("down") > 0) | (F.col("across") > 0)})
-        .where(F.col("claim") == 1)
-        .drop("claim")
+        slots.withColumn("keeps_slot", F.row_number().over(slot.orderBy(F.desc("down"))) == 1)
+        .where("keeps_slot")
+        .withColumn("is_copy", (F.col("down") > 0) | (F.col("across") > 0))
+        .drop("placed", "row_idxs", "first_column", "keeps_slot")
     )

@@ -32,16 +32,18 @@ _MAX_DEPTH = 512
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _TOKEN = re.compile(
-    rf"""<(?: (script|style|title|textarea|template|noscript|iframe)(?=[\s/>]) .*? (?:</\1\b[^>]*>|\Z)
-            | (/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>
-            | !--(?:-?>|.*?(?:--!?>|\Z))
-            | /?[a-z].*                              # a tag in which the page was cut off
+    rf"""<(?: (t[dh])(?=[\s>])({_INSIDE_TAG})>([^<]*+)     # a whole cell of plain text, as nearly all are,
+              (?:</\1>\s*+)? (?=<t[dhr][\s>]|</tr>)        # if the next tag is sure to end it
+            | (script|style|title|textarea|template|noscript|iframe)(?=[\s/>]) .*? (?:</\4\b[^>]*+>?|\Z)
+            | (/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>         # any other tag
+            | !--(?:-?>|.*?(?:--!?>|\Z))                   # a comment
+            | /?[a-z].*                                    # a tag in which the page was cut off
             | [!?/][^>]*>? )
-        ((?:[^<]++|<(?![a-z!?/]))*+)                 # the text that follows
-        (?:</(t[dh])>(?=\s*+</?t[dhr][\s>]))?        # and the end of the cell, if it comes next
+        ((?:[^<]++|<(?![a-z!?/]))*+)                       # and the text that follows
     """,
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+_MAY_CHANGE_LOOK = re.compile("hidden|style|span", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([\w-]+)")
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,2}|1000)\s*", re.ASCII)
@@ -79,11 +81,16 @@ class Element:
             element = element.parent
 
 
+_PLAIN = Look()
+
+
 def _read_look(attributes: str) -> Look:
+    if not _MAY_CHANGE_LOOK.search(attributes):
+        return _PLAIN
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
-    hidden = "hidden" in values or _DISPLAY.findall(unescape(values.get("style", "")).lower())[-1:] == ["none"]
-    spans = (_SPAN.fullmatch(values.get(name, "")) for name in ("rowspan", "colspan"))
-    return Look(hidden, *(int(span[1]) if span else 1 for span in spans))
+    display = _DISPLAY.findall(unescape(values.get("style", "")).lower())
+    spans = [_SPAN.fullmatch(values.get(name, "")) for name in ("rowspan", "colspan")]
+    return Look("hidden" in values or display[-1:] == ["none"], *[int(span[1]) if span else 1 for span in spans])
 
 
 class Page:
@@ -108,32 +115,33 @@ class Page:
         self._scan(html or "")
 
     def _scan(self, html: str) -> None:
-        looks = {"": Look()}
-        for _, closing, tag, attributes, text, cell_end in _TOKEN.findall(html):
-            tag = tag.lower()
-            if closing:
-                self._end_tag(tag)
+        looks = {"": _PLAIN}
+        for cell, cell_attributes, cell_text, _, closing, tag, attributes, text in _TOKEN.findall(html):
+            attributes = attributes or cell_attributes
+            look = looks.get(attributes) or looks.setdefault(attributes, _read_look(attributes))
+            if cell:
+                self._add_plain_cell(cell.lower(), look, cell_text)
+            elif closing:
+                self._end_tag(tag.lower())
             elif tag:
-                look = looks.get(attributes) or looks.setdefault(attributes, _read_look(attributes))
-                if tag == cell_end and self._in_plain_row():
-                    self._add_plain_cell(tag, look, text)
-                    continue
-                self._start_tag(tag, look)
+                self._start_tag(tag.lower(), look)
             if text:
                 self._add_text(text)
-            if cell_end:
-                self._end_tag(cell_end.lower())
         while self._current.parent is not None:
             self._close()
 
-    def _in_plain_row(self) -> bool:
-        return self._open_rows[:1] == [self._current] and self._heading_open is None
-
     def _add_plain_cell(self, tag: str, look: Look, text: str) -> None:
-        """Add a whole cell that holds nothing but text, as nearly all do."""
-        cell = Element(tag, look, self._current)
-        cell.text = "" if cell.unseen else _SPACES.sub(" ", unescape(text)).replace("\xa0", " ").strip()
-        self._current.cells.append(cell)
+        """Add a cell that holds only text. In a row that nothing else is listening to, it need not be opened."""
+        row = self._current
+        if self._open_rows != [row] or self._heading_open:
+            self._start_tag(tag, look)
+            self._add_text(text)
+            return
+        if not text.isalnum():
+            text = _SPACES.sub(" ", unescape(text)).replace("\xa0", " ").strip()
+        cell = Element(tag, look, row)
+        cell.text = "" if cell.unseen else text
+        row.cells.append(cell)
 
     def _add_text(self, text: str) -> None:
         if self._heading_open is not None:
@@ -178,6 +186,8 @@ class Page:
 
     def _enter_parent_of(self, tag: str) -> bool:
         """Close and imply elements until a table part can start. Outside a table, it can't."""
+        if tag == "tr" and self._current.tag in _ROW_GROUPS:
+            return True
         parents = _ROW_GROUPS if tag == "tr" or tag in _CELLS else ()
         for parent in islice(self._current.lineage(), _MAX_DEPTH):
             if parent.tag == "table" or parent.tag in parents or (parent.tag == "tr" and tag in _CELLS):

@@ -94,7 +94,7 @@ def check_captures(
         F.count("*").alias("deliveries"),
         *[F.first(name).alias(name) for name in deliveries.columns if name not in CAPTURE],
     )
-    pages = pages.withColumn("rows", rows_of_page("heading"))
+    pages = pages.withColumn("rows", rows_of_page())
     records = F.filter("rows", lambda row: gives_record(layouts, row["cells"], row["section"], row["in_section"]))
     status = (
         F.when(F.col("layout").isNull(), "no_layout")

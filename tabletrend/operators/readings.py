@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.measures import count_value, is_count, is_ratio, is_total, ratio_value
 from tabletrend.functions.text import blank_if_null
-from tabletrend.operators.rows import with_occurrence
+from tabletrend.operators.rows import distinct_by_capture, with_occurrence
 from tabletrend.schemas import CAPTURE, KEY, LABELS, READING, READING_ORDER
 from tabletrend.session import materialize
 
@@ -79,6 +79,6 @@ def with_blank_labels(df: DataFrame) -> DataFrame:
 
 def rekey_without_quota(history: DataFrame) -> DataFrame:
     """Number ``occurrence`` anew among equal labels, so that a series survives a change of quota."""
-    readings = distinct_readings(history, *KEY, "occurrence").withColumnRenamed("occurrence", "old_occurrence")
+    readings = distinct_by_capture(history.select(*READING, *KEY, F.col("occurrence").alias("old_occurrence")))
     repeats = F.count("*").over(Window.partitionBy(*CAPTURE, *LABELS))
     return with_occurrence(readings, LABELS).withColumn("repeats", repeats)

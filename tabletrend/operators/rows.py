@@ -19,20 +19,25 @@ def drop_empty_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.size("cells") > 0)
 
 
+def distinct_by_capture(rows: DataFrame, settings: Sequence[str] = ()) -> DataFrame:
+    """Like ``distinct``, but the result is partitioned by capture, so windows on it need no second shuffle.
+
+    Rows cross the shuffle as one set per page, which drops repeats on the map side. The columns in
+    ``settings`` are the same for a whole page, and are sent once.
+    """
+    row = F.struct(*[name for name in rows.columns if name not in (*CAPTURE, *settings)])
+    pages = rows.groupBy(*CAPTURE).agg(F.collect_set(row).alias("rows"), *[F.first(name).alias(name) for name in settings])
+    return pages.select(*CAPTURE, *settings, F.inline("rows"))
+
+
 def clean_rows(page_rows: DataFrame, *keep: str, settings: Sequence[str] = ()) -> DataFrame:
     """One copy of each row that has cells, with the cells stripped and never null.
 
     Besides the capture, ``row_idx`` and ``cells``, it has the row's columns in ``keep`` and the site's in
-    ``settings``. Rows cross the shuffle as one set per page. That drops repeats on the map side, like
-    ``distinct``, but leaves the rows partitioned by capture, so that decoding needs no second shuffle.
+    ``settings``; no others are read.
     """
-    row = F.struct("row_idx", clean_texts("cells").alias("cells"), *keep)
-    return (
-        drop_empty_rows(page_rows)
-        .groupBy(*CAPTURE)
-        .agg(F.collect_set(row).alias("rows"), *[F.first(name).alias(name) for name in settings])
-        .select(*CAPTURE, *settings, F.inline("rows"))
-    )
+    rows = drop_empty_rows(page_rows).select(*CAPTURE, "row_idx", "cells", *keep, *settings)
+    return distinct_by_capture(rows.withColumn("cells", clean_texts("cells")), settings)
 
 
 def clean_body_rows(page_rows: DataFrame, *keep: str, settings: Sequence[str] = ()) -> DataFrame:

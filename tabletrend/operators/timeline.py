@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import MINUTE, period_number
 from tabletrend.operators.joins import join_nulls_equal
-from tabletrend.operators.skew import by_load
+from tabletrend.operators.skew import Step, by_load
 from tabletrend.schemas import READING_ORDER, UNIT
 
 _SLICE = 10 * MINUTE
@@ -18,7 +18,7 @@ _SLICE = 10 * MINUTE
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows with equal ``keys``, in ``order``, which starts with ``captured_at`` and has no ties."""
+    """The rows with equal ``keys``, in ``order``, which starts with ``captured_at``; only copies tie."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -27,6 +27,12 @@ class Timeline:
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def distinct(self, df: DataFrame) -> DataFrame:
+        """Drop repeated rows. They are neighbours in the sort that the other methods need anyway."""
+        place = F.struct(*self.order)
+        is_first = ~place.eqNullSafe(F.lag(place).over(self.window))
+        return df.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
     def neighbours(self, df: DataFrame, **wanted: tuple[str, int]) -> DataFrame:
         """Add values of nearby rows: ``name=(column, -1)`` is the previous row's, ``1`` the next row's."""
         return df.withColumns({name: F.lead(column, step).over(self.window) for name, (column, step) in wanted.items()})
@@ -78,6 +84,10 @@ class SlicedTimeline(Timeline):
     def _sliced(df: DataFrame, time: str = "captured_at") -> DataFrame:
         return df.withColumn("_slice", period_number(time, _SLICE))
 
+    def distinct(self, df: DataFrame) -> DataFrame:
+        # Copies of one row would all fall in one slice, so they must go on the map side.
+        return df.distinct()
+
     def neighbours(self, df: DataFrame, **wanted: tuple[str, int]) -> DataFrame:
         inner = self._within_slices
         reach = max(abs(step) for _, step in wanted.values())
@@ -147,9 +157,12 @@ UNIT_READINGS = Timeline(UNIT, READING_ORDER)
 def along(
     timeline: Timeline, df: DataFrame, busy: Sequence[str], step: Callable[[Timeline, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Run ``step(timeline, rows)``, with the timeline cut into slices for the ``busy`` sites."""
-    sliced = SlicedTimeline(timeline.keys, timeline.order)
-    return by_load(df, busy, lambda rows: step(timeline, rows), lambda rows: step(sliced, rows))
+    """Run ``step(timeline, rows)`` on the distinct rows, with the timeline cut into slices for ``busy`` sites."""
+
+    def on(line: Timeline) -> Step:
+        return lambda rows: step(line, line.distinct(rows))
+
+    return by_load(df, busy, on(timeline), on(SlicedTimeline(timeline.keys, timeline.order)))
 
 
 def with_neighbours(timeline: Timeline, df: DataFrame, busy: Sequence[str], **wanted: tuple[str, int]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrend.operators.ranking import with_ranks
@@ -32,10 +32,13 @@ def _last_sighting() -> Column:
 
 def _in_page_order(units: DataFrame, keys: Sequence[str]) -> DataFrame:
     units = materialize(units)
-    newest = units.groupBy("site").agg(F.max("sighting.captured_at").alias("newest_at"))
+    busy, newest = busy_sites(units), F.max("sighting.captured_at")
+    if busy:
+        units = units.join(units.groupBy("site").agg(newest.alias("newest_at")), "site")
+    else:
+        units = units.withColumn("newest_at", newest.over(Window.partitionBy("site")))
     row_order = F.when(F.col("sighting.captured_at") == F.col("newest_at"), -F.col("sighting.height"))
-    placed = units.join(newest, "site").withColumn("newest_row_order", row_order).drop("sighting", "newest_at")
-    return with_position(placed, keys, busy_sites(units))
+    return with_position(units.withColumn("newest_row_order", row_order).drop("sighting", "newest_at"), keys, busy)
 
 
 def order_rows(history: DataFrame, keys: Sequence[str] = UNIT) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that read or save Excel workbooks. They save to the folder ``workbooks`` in their output folder."""
+"""Jobs that read or save Excel workbooks.
+
+They save to the folder ``workbooks`` in their output folder. Existing workbooks come from the input table of
+that name or, where a job is given a ``workbooks_dir``, from the files in it.
+"""
 
 from __future__ import annotations
 
@@ -20,16 +24,27 @@ from tabletrend.sources.workbook_writer import save_workbooks
 
 
 def _track(
-    spark: SparkSession, data_dir: str, output_dir: str | None, layout: layouts.Layout, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None, *wanted: layouts.Layout, strict: bool = False
 ) -> DataFrame:
-    """Pages to workbooks for the sites of one layout. Returns the ratio cells as read back from the files."""
-    folder = f"{output_folder(spark, output_dir, f'{layout.name}_trend_job')}/workbooks"
-    observations = extract_observations(*read_tables(spark, data_dir, "captures", "sites"), [layout], strict)
+    """Pages to workbooks for the sites of some layouts. Returns the ratio cells as read back from the files."""
+    folder = f"{output_folder(spark, output_dir, 'trend_job')}/workbooks"
+    observations = extract_observations(*read_tables(spark, data_dir, "captures", "sites"), wanted, strict)
     saved = save_workbooks(trend_rows(observations), folder)
-    labels = [label for label in LABELS if label in layout.fields]
+    labels = [label for label in LABELS if any(label in layout.fields for layout in wanted)]
     return reader.read_saved_rows(saved, folder).select("site", "position", *labels, F.inline("cells"))
 
 
+def all_sites_trend_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, repaired: bool = False
+) -> DataFrame:
+    """Track ratios from saved pages to one trend workbook per site, for all sites and layouts in one run.
+
+    With ``repaired``, short rows of track and series pages get the nearest college, quota and ratio above them.
+    """
+    wanted = [layout.repaired() if repaired and layout in layouts.POOLED else layout for layout in layouts.BUILT_IN]
+    return _track(spark, data_dir, output_dir, *wanted)
+
+
 def college_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track ratios from saved pages to one trend workbook per site, for pages grouped by college."""
     return _track(spark, data_dir, output_dir, layouts.COLLEGE)
@@ -55,7 +70,7 @@ def section_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
     With ``strict``, a page that lacks the heading or the table fails the job before anything is saved.
     """
-    return _track(spark, data_dir, output_dir, layouts.SECTION, strict)
+    return _track(spark, data_dir, output_dir, layouts.SECTION, strict=strict)
 
 
 def keyword_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,6 +93,12 @@ def first_run_workbooks(
     return saved.join(rows.select("site", "snapshot").distinct(), "site").select("site", "position", *LABELS, "snapshot", ratio)
 
 
+def _workbooks(spark: SparkSession, data_dir: str, workbooks_dir: str | None, season: int = CURRENT_SEASON) -> DataFrame:
+    if workbooks_dir:
+        return reader.list_workbook_folder(spark, workbooks_dir, season)
+    return read_table(spark, data_dir, "workbooks")
+
+
 def _open_usable(workbooks: DataFrame, folder: str) -> DataFrame:
     """Open the workbooks once, and set the unusable ones aside, with their reason, in the table ``quarantine``."""
     opened = materialize(reader.open_workbooks(workbooks))
@@ -86,15 +107,19 @@ def _open_usable(workbooks: DataFrame, folder: str) -> DataFrame:
 
 
 def update_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbooks_dir: str | None = None,
+    season: int = CURRENT_SEASON,
 ) -> DataFrame:
     """Merge the waiting pages into each site's workbook of ``season``, and save it wider.
 
     No old value is lost or changed. An unusable workbook is quarantined, and its site starts afresh.
     """
-    workbooks, captures, sites = read_tables(spark, data_dir, "workbooks", "captures", "sites")
+    captures, sites = read_tables(spark, data_dir, "captures", "sites")
     folder = output_folder(spark, output_dir, "update_workbooks")
-    existing = workbooks.where(F.col("season") == season)
+    existing = _workbooks(spark, data_dir, workbooks_dir, season).where(F.col("season") == season)
     observations = extract_observations(captures, sites.join(existing, "site", "semi"))
     rows = migration.extend_workbooks(reader.workbook_cells(_open_usable(existing, folder)), observations)
     save_workbooks(rows, f"{folder}/workbooks")
@@ -116,27 +141,23 @@ def import_workbooks(
     workbooks_dir: str | None = None,
     season: int = CURRENT_SEASON,
 ) -> DataFrame:
-    """Bulk-load wide Excel histories into the long table ``cells``, quarantining the unusable ones.
-
-    Reads the table ``workbooks`` or, if given, the files of one ``season`` in the folder ``workbooks_dir``.
-    """
-    if workbooks_dir:
-        workbooks = reader.list_workbook_folder(spark, workbooks_dir, season)
-    else:
-        workbooks = read_table(spark, data_dir, "workbooks")
+    """Bulk-load wide Excel histories into the long table ``cells``, quarantining the unusable ones."""
+    workbooks = _workbooks(spark, data_dir, workbooks_dir, season)
     folder = output_folder(spark, output_dir, "import_workbooks")
     return publish(reader.import_workbooks(_open_usable(workbooks, folder)), f"{folder}/cells")
 
 
-def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_workbooks(spark: SparkSession, data_dir: str, workbooks_dir: str | None = None) -> DataFrame:
     """Take stock of the old workbooks before migration: which are damaged, stacked or sound."""
-    return migration.audit_workbooks(reader.open_workbooks(read_table(spark, data_dir, "workbooks")))
+    return migration.audit_workbooks(reader.open_workbooks(_workbooks(spark, data_dir, workbooks_dir)))
 
 
-def repair_stacked_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_stacked_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, workbooks_dir: str | None = None
+) -> DataFrame:
     """Fold workbooks whose runs piled up as blocks of rows into one row per unit, saved under their ids."""
     folder = output_folder(spark, output_dir, "repair_stacked_workbooks")
-    imported = reader.import_workbooks(_open_usable(read_table(spark, data_dir, "workbooks"), folder))
+    imported = reader.import_workbooks(_open_usable(_workbooks(spark, data_dir, workbooks_dir), folder))
     rows = materialize(migration.unstack(imported))
     save_workbooks(rows, f"{folder}/workbooks", by="workbook_id")
     return rows.drop("cells")

@@ -1,12 +1,13 @@
 """Load saved page files as captures: site and time from the path, text from the bytes."""
 
+from __future__ import annotations
+
 import codecs
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from tabletrend.batches import map_values
 from tabletrend.sources.files import Folder
 
 _PATH = r"\Apages/([^/]+)/(?!0000)([0-9]{8}T(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9])Z\.html\z"
@@ -31,18 +32,11 @@ def list_page_folder(spark: SparkSession, folder: str, charset: str | None = Non
     )
 
 
-def _from_code_page_949(content: Column) -> Column:
-    def decode(data):
-        try:
-            return None if data is None else data.decode("cp949")
-        except UnicodeDecodeError:
-            return None
-
-    @F.arrow_udf(StringType())
-    def decode_korean(contents: pa.Array) -> pa.Array:
-        return pa.array([decode(data) for data in contents.to_pylist()], pa.string())
-
-    return decode_korean(content)
+def _from_code_page_949(content: bytes | None) -> str | None:
+    try:
+        return None if content is None else content.decode("cp949")
+    except UnicodeDecodeError:
+        return None
 
 
 def read_captures(page_files: DataFrame) -> DataFrame:
@@ -71,7 +65,8 @@ def read_captures(page_files: DataFrame) -> DataFrame:
     )
     readable = F.when(F.col("problem").isNull(), F.col("body"))
     html = F.coalesce(
-        _from_code_page_949(F.when(is_korean, readable)), F.try_validate_utf8(F.when(~is_korean, readable).cast("string"))
+        map_values(_from_code_page_949, "string", F.when(is_korean, readable)),
+        F.try_validate_utf8(F.when(~is_korean, readable).cast("string")),
     )
     return (
         files.withColumn("problem", problem)

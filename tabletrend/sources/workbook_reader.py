@@ -1,36 +1,31 @@
 """Read wide Excel histories, any number at once, as long rows."""
 
+from __future__ import annotations
+
 import io
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
+from tabletrend.batches import map_rows
 from tabletrend.functions.text import clean_text, strip_text
 from tabletrend.operators.rows import with_occurrence
-from tabletrend.schemas import KEY, LABELS
+from tabletrend.schemas import KEY, LABELS, WORKBOOK, WORKBOOKS
 from tabletrend.session import spread
 from tabletrend.sources.files import Folder, TaskFolder
 from tabletrend.sources.xlsx import Row, read_first_sheet
 
-WORKBOOK = ("workbook_id", "site", "season")
-
 # The headers of the label columns, and the field under each.
 FIELD_OF_HEADER = {"전형명": "track", "단과대명": "college", "학과명": "major", "모집단위": "major", "모집인원": "quota"}
 _SNAPSHOT_HEADER = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d", re.ASCII)
+# A file is named for its site, optionally followed by the season and "early admission ratio trend".
+_FILE_NAME = r"/([^/]*?)(?:_([0-9]{4})_수시_경쟁률_추이)?\.xlsx\z"
 
-_SHEET_ROW = {
-    "row_no": pa.int64(),
-    **dict.fromkeys(KEY, pa.string()),
-    "cells": pa.list_(pa.struct({"snapshot": pa.string(), "ratio": pa.string()})),
-}
-_OPENED = pa.struct({"problem": pa.string(), "reason": pa.string(), "rows": pa.list_(pa.struct(_SHEET_ROW))})
-_RAW_ROW = {"row_no": pa.int64(), "cells": pa.list_(pa.struct({"column_no": pa.int32(), "cell_text": pa.string()}))}
-_ROWS_PER_BATCH = 256
+_SHEET_ROW = """row_no bigint, track string, college string, major string, quota string,
+    cells array<struct<snapshot: string, ratio: string>>"""
+_RAW_ROW = "row_no bigint, cells array<struct<column_no: int, cell_text: string>>"
 
 
 class NoMajorColumn(ValueError):
@@ -55,69 +50,73 @@ def _under_headers(rows: Iterator[Row]) -> Iterator[tuple]:
         yield number - 2, *labels, [(snapshot_of[column], text) for column, text in cells if column in snapshot_of]
 
 
-def _open(content: bytes | None) -> tuple:
-    if not content:
-        return "unreadable", "The file is empty.", []
-    try:
-        return None, None, list(_under_headers(read_first_sheet(io.BytesIO(content))))
-    except NoMajorColumn as error:
-        return "no_major_column", str(error), []
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damaged bytes surface as almost any error of the zip, zlib and XML readers.
-        return "unreadable", f"{type(error).__name__}: {error}", []
+def _open_each(workbooks: Iterator[tuple]) -> Iterator[tuple]:
+    for *workbook, content in workbooks:
+        try:
+            # Damage may show only at the end, and must leave no rows.
+            rows = list(_under_headers(read_first_sheet(io.BytesIO(content or b""))))
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damaged bytes surface as almost any error of the zip, zlib and XML readers.
+            problem = "no_major_column" if isinstance(error, NoMajorColumn) else "unreadable"
+            yield *workbook, content, problem, repr(error) if content else "The file is empty.", None
+        else:
+            yield from ((*workbook, None, None, None, row) for row in rows or [None])
 
 
 def list_workbook_folder(spark: SparkSession, folder: str, season: int) -> DataFrame:
-    """The files ``<folder>/<site>.xlsx`` of one season, in the schema of ``workbooks``."""
+    """The files ``<folder>/<site>.xlsx`` in the schema of ``workbooks``; a name may tell another ``season``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(str(folder))
-    name = F.regexp_extract("path", r"([^/]*)\.xlsx\z", 1)
-    site = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    file_name, site, named_season = (F.regexp_extract("path", _FILE_NAME, group) for group in range(3))
     return files.select(
-        F.xxhash64(name, F.lit(season)).alias("workbook_id"),
-        site.alias("site"),
-        F.lit(season).alias("season"),
+        F.xxhash64(file_name, F.lit(season)).alias("workbook_id"),
+        F.coalesce(F.try_url_decode(F.replace(site, F.lit("+"), F.lit("%2B"))), site).alias("site"),
+        F.coalesce(named_season.try_cast("int"), F.lit(season)).alias("season"),
         F.col("modificationTime").alias("saved_at"),
         "content",
     )
 
 
 def open_workbooks(workbooks: DataFrame) -> DataFrame:
-    """Each workbook with the ``rows`` of its first sheet.
+    """One row per ``sheet_row`` of each workbook's first sheet, or a single one without if it has none.
 
-    One that is unusable has no rows, but a ``problem`` (``unreadable`` or ``no_major_column``) and a
-    ``reason``; only these keep their ``content``.
+    A workbook that is unusable has a ``problem``, ``unreadable`` or ``no_major_column``, and a ``reason``.
+    Only these keep their ``content``.
     """
-
-    @F.arrow_udf(from_arrow_type(_OPENED))
-    def open_sheets(contents: pa.Array) -> pa.Array:
-        return pa.array([_open(content.as_py()) for content in contents], _OPENED)
-
-    opened = spread(workbooks).withColumn("sheet", open_sheets.asNondeterministic()("content"))
-    kept = F.when(F.col("sheet.problem").isNotNull(), F.col("content"))
-    return opened.select(*WORKBOOK, "saved_at", kept.alias("content"), "sheet.*")
+    schema = f"{WORKBOOKS}, problem string, reason string, sheet_row struct<{_SHEET_ROW}>"
+    return map_rows(spread(workbooks.select(*WORKBOOK, "saved_at", "content")), _open_each, schema)
 
 
 def unusable_workbooks(opened: DataFrame) -> DataFrame:
-    """Those of :func:`open_workbooks` that give no rows, with their problem and reason."""
-    return opened.where(F.col("problem").isNotNull()).drop("rows")
+    """Those of :func:`open_workbooks` that have a problem."""
+    return opened.where(F.col("problem").isNotNull()).drop("sheet_row")
 
 
-def workbook_cells(opened: DataFrame) -> DataFrame:
-    """One row per non-blank cell under a snapshot, with the stripped labels of its sheet row.
+def sheet_rows(opened: DataFrame) -> DataFrame:
+    """The rows of :func:`open_workbooks` with stripped labels, and their non-blank ``cells`` under snapshots.
 
     A label is null if the sheet has no column for it; the quota is then ``''``.
     """
-    rows = opened.select(*WORKBOOK, F.inline("rows"))
-    rows = rows.withColumns({**{label: strip_text(label) for label in LABELS}, "quota": clean_text("quota")})
-    cells = rows.select(*WORKBOOK, "row_no", *KEY, F.inline("cells")).withColumn("ratio", strip_text("ratio"))
-    return cells.where(F.col("ratio") != "")
+    stripped = F.transform("sheet_row.cells", lambda cell: cell.withField("ratio", strip_text(cell["ratio"])))
+    return opened.select(
+        *WORKBOOK,
+        "problem",
+        "sheet_row.row_no",
+        *[strip_text(f"sheet_row.{label}").alias(label) for label in LABELS],
+        clean_text("sheet_row.quota").alias("quota"),
+        F.filter(stripped, lambda cell: cell["ratio"] != "").alias("cells"),
+    )
+
 
+def workbook_cells(opened: DataFrame) -> DataFrame:
+    """One row per cell of :func:`sheet_rows`."""
+    return sheet_rows(opened).select(*WORKBOOK, "row_no", *KEY, F.inline("cells"))
 
-def number_cells(cells: DataFrame, keys: Iterable[str] = KEY) -> DataFrame:
+
+def number_cells(cells: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Add ``occurrence``: the cells of one workbook and snapshot that have equal ``keys``, top down."""
-    return with_occurrence(cells, tuple(keys), by=("workbook_id", "snapshot"), order=("row_no",))
+    return with_occurrence(cells, keys, by=("workbook_id", "snapshot"), order=("row_no",))
 
 
 def import_workbooks(opened: DataFrame) -> DataFrame:
@@ -125,32 +124,24 @@ def import_workbooks(opened: DataFrame) -> DataFrame:
     return number_cells(workbook_cells(opened)).select(*WORKBOOK, "row_no", "snapshot", *KEY, "occurrence", "ratio")
 
 
-def _read_files(saved: DataFrame, folder: str, fields: dict, interpret: Callable) -> DataFrame:
-    """Stream the files that ``saved`` lists, a few rows at a time, without listing the folder."""
+def _read_files(saved: DataFrame, folder: str, interpret: Callable, schema: str) -> DataFrame:
+    """Stream the files that ``saved`` names, without listing the folder."""
     uri = Folder(saved.sparkSession, folder).uri
-    owner = saved.schema.fields[0]
-    row_type = pa.struct({owner.name: to_arrow_type(owner.dataType), **fields})
 
-    def rows_of(batches):
+    def read(listed: Iterator[tuple]) -> Iterator[tuple]:
         files = TaskFolder(uri)
-        for batch in batches:
-            for key, name in zip(*(column.to_pylist() for column in batch.columns)):
-                with files.open(name) as source:
-                    yield from ((key, *row) for row in interpret(read_first_sheet(source)))
-
-    def read(batches):
-        rows = rows_of(batches)
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+        for key, name in listed:
+            with files.open(name) as source:
+                yield from ((key, *row) for row in interpret(read_first_sheet(source)))
 
-    return saved.select(owner.name, "file").mapInArrow(read, from_arrow_schema(pa.schema(row_type)))
+    return map_rows(spread(saved), read, f"{' '.join(saved.dtypes[0])}, {schema}")
 
 
 def read_saved_rows(saved: DataFrame, folder: str) -> DataFrame:
     """Read back what ``save_workbooks`` wrote: trend rows, with their texts exactly as in the files."""
-    return _read_files(saved, folder, _SHEET_ROW, _under_headers).drop("quota").withColumnRenamed("row_no", "position")
+    return _read_files(saved, folder, _under_headers, _SHEET_ROW).drop("quota").withColumnRenamed("row_no", "position")
 
 
 def read_saved_cells(saved: DataFrame, folder: str) -> DataFrame:
     """Read back what ``save_workbooks`` wrote: every non-empty cell by row and column number."""
-    return _read_files(saved, folder, _RAW_ROW, iter).select(saved.columns[0], "row_no", F.inline("cells"))
+    return _read_files(saved, folder, iter, _RAW_ROW).select(saved.columns[0], "row_no", F.inline("cells"))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabletrend.analysis.monitoring import with_schedule
 from tabletrend.functions.clock import HOUR, micros_between, utc_hour
 from tabletrend.schemas import CAPTURE
+from tabletrend.session import setting
 from tabletrend.sources.store import Store
 from tabletrend.streaming.runner import start
 
@@ -65,4 +66,6 @@ def track_sessions(
         F.max("captured_at").alias("session_end"),
         F.count("*").alias("captures"),
     )
-    return _keep_current(sessions.drop("session_window"), table, checkpoint, every)
+    # A site's sessions meet in one task, so its captures are merged into sessions before that shuffle.
+    with setting(readings.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True):
+        return _keep_current(sessions.drop("session_window"), table, checkpoint, every)

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tabletrend.sources.store import Store
 from tabletrend.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
-_MAX_ROWS_PER_DELIVERY = 32_768
+# However long a stream was down, one batch takes no more than this many files for each core.
+_MAX_FILES_PER_CORE = 4
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -21,20 +22,21 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, inbox: str, batches: int = 3) -> DataFrame:
-    """An input table as a stream that takes about this many ``batches`` to catch up.
+    """An input table as a stream that takes about this many ``batches`` to catch up, or more if it is large.
 
     A table that is a folder is watched where it lies. A file stream can't split a single file, so such a
     table is first copied into ``inbox`` in consecutive pieces; a restart finds and reuses them.
     """
-    table = read_table(spark, data_dir, name)
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     folder, files = table_path(data_dir, name), table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         pieces = Store(spark, inbox, table.schema)
         if not pieces.exists():
-            rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_DELIVERY)
+            rows_per_file = math.ceil(table.count() / (batches * cores))
             pieces.commit(pieces.stage(table, maxRecordsPerFile=rows_per_file))
         folder, files = f"{inbox}/{pieces.parts()[0]}", pieces.read().inputFiles()
-    return watch_folder(spark, folder, TABLE_SCHEMAS[name], math.ceil(len(files) / batches))
+    files_per_batch = min(math.ceil(len(files) / batches) or cores, _MAX_FILES_PER_CORE * cores)
+    return watch_folder(spark, folder, TABLE_SCHEMAS[name], files_per_batch)
 
 
 def start(

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from tabletrend.operators.skew import BUSY_ROWS_SETTING
-from tabletrend.session import build_session
+from tabletrend.session import build_session, setting
 from tests.awkward import write_awkward_tables
-from tests.support import setting
 
 
 @pytest.fixture(scope="session")

@@ -21,16 +21,6 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2025-09-08 {text}").replace(tzinfo=UTC)
 
 
-@contextmanager
-def setting(spark, name: str, value):
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-
 @contextmanager
 def stop_at_call(owner, name: str, number: int = 1):
     """Make the body fail, as a lost process would, just before the ``number``-th call of a function."""

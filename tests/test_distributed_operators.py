@@ -13,7 +13,8 @@ from tabletrend.operators.ranking import exact_median, with_ranks
 from tabletrend.operators.similarity import similar_sets
 from tabletrend.operators.skew import BUSY_ROWS_SETTING, busy_sites
 from tabletrend.operators.timeline import SlicedTimeline, Timeline
-from tests.support import at, setting, tuples
+from tabletrend.session import setting
+from tests.support import at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -75,11 +76,11 @@ def test_exact_median(spark):
     assert dict(tuples(exact_median(rows, ["size"], "x"))) == {size: statistics.median(values) for size, values in groups.items()}
 
 
-@pytest.mark.parametrize("max_nodes", [40, 10**6])
-def test_components_of_long_chains_and_stars(spark, max_nodes):
+@pytest.mark.parametrize("max_edges", [40, 10**6])
+def test_components_of_long_chains_and_stars(spark, max_edges):
     edges = [(f"chain-{n:04}", f"chain-{n + 1:04}") for n in range(500)] + [(f"star-{n}", "star-hub") for n in range(500)]
     edges += [("loop-a", "loop-a"), ("pair-a", "pair-b"), ("pair-b", "pair-a")]
-    labels = tuples(connected_components(spark.createDataFrame(edges, "left string, right string"), max_nodes))
+    labels = tuples(connected_components(spark.createDataFrame(edges, "left string, right string"), max_edges))
     assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
     assert len({component for _, component in labels}) == 4
     assert all(node.split("-")[0] == component.split("-")[0] for node, component in labels)

@@ -5,7 +5,18 @@ import re
 import pytest
 
 from tabletrend.plans import analytics, decoding, pages, reports
-from tests.support import physical_plan, setting
+from tabletrend.session import setting
+from tabletrend.sources.tables import read_table, table_path
+from tests.support import physical_plan
+
+
+@pytest.fixture(scope="module")
+def many_files_dir(spark, sample_dir, tmp_path_factory):
+    """Captures in a file per core, as a table of any real size has."""
+    folder = tmp_path_factory.mktemp("many_files")
+    for name, files in {"captures": spark.sparkContext.defaultParallelism, "sites": 1}.items():
+        read_table(spark, sample_dir, name).repartition(files).write.parquet(table_path(folder, name))
+    return folder
 
 
 def shuffles(plan: str) -> list[list[str]]:
@@ -15,12 +26,16 @@ def shuffles(plan: str) -> list[list[str]]:
 @pytest.mark.parametrize(
     "job", [pages.extract_observations, pages.table_cells, pages.section_rows, pages.expand_merged_cells, pages.decode_by_headers]
 )
-def test_pages_are_shuffled_once_and_read_once(spark, sample_dir, job):
-    plan = physical_plan(job(spark, sample_dir))
+def test_pages_are_shuffled_once_and_read_once(spark, many_files_dir, job):
+    plan = physical_plan(job(spark, many_files_dir))
     assert shuffles(plan) == [["site", "captured_at"]]
     assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
 
 
+def test_pages_in_one_file_are_first_dealt_out_to_all_cores(spark, sample_dir):
+    assert "RoundRobinPartitioning" in physical_plan(pages.table_rows(spark, sample_dir))
+
+
 @pytest.mark.parametrize("job", [decoding.clean_rows, decoding.decode_college, decoding.decode_repaired, decoding.keyword_watch])
 def test_rows_are_shuffled_once_and_stay_in_the_jvm(spark, sample_dir, job):
     plan = physical_plan(job(spark, sample_dir))

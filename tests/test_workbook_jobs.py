@@ -62,6 +62,19 @@ def test_trend_job(spark, data_dir, tmp_path, layout):
         assert saved_grid(tmp_path, site)[0] == [*headers.values(), *sorted({row["snapshot"] for row in rows})]
 
 
+def test_all_sites_trend_job(spark, data_dir):
+    expected = brute_force.trend_cells(brute_force.observations(data_dir))
+    assert_same_rows(workbooks.all_sites_trend_job(spark, data_dir), expected)
+
+
+def test_repaired_carrying_gives_pooled_majors_a_ratio(spark, tmp_path):
+    page = "<table><tr><td>Essay<td>Arts<td>Korean<td>10<td>30<td>3.7<tr><td>History<td>7</table>"
+    captures = [("a", at("10:00"), at("10:00"), page)]
+    data = write_tables(tmp_path, sites=[{"site": "a", "layout": "track"}], captures=captures)
+    cells = workbooks.all_sites_trend_job(spark, data, repaired=True)
+    assert tuples(cells, "major", "ratio", order="position") == [("Korean", "3.7"), ("History", "3.7")]
+
+
 def test_a_rerun_leaves_the_same_files(spark, awkward_dir, tmp_path):
     def run():
         workbooks.track_trend_job(spark, awkward_dir, tmp_path)
@@ -216,6 +229,16 @@ def test_an_updated_sheet_keeps_its_columns_and_old_values(spark, tmp_path):
     ]
 
 
+def test_a_folder_of_workbooks_grows_by_a_column_with_each_run(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "가나대학교_2026_수시_경쟁률_추이.xlsx").write_bytes(workbook(STACKED[:2]))
+    for time, source in {"12:00": "old", "13:00": "workbooks"}.items():
+        captures = [("가나대학교", at(time), at(time), f"<table><tr><td>Arts<td>Music<td>1<td>2<td>{time[:2]}")]
+        data = write_tables(tmp_path / time[:2], sites=[{"site": "가나대학교", "layout": "college"}], captures=captures)
+        workbooks.update_workbooks(spark, data, tmp_path, workbooks_dir=tmp_path / source)
+    assert saved_grid(tmp_path, "가나대학교")[1:] == [["Arts", "Music", "3.5", "12", "13"]]
+
+
 def test_exported_workbooks_can_be_imported_from_their_folder(spark, awkward_dir, tmp_path):
     exported = dicts(workbooks.export_workbooks(spark, awkward_dir, tmp_path))
     header = {(cell["site"], cell["column_no"]): cell["cell_text"] for cell in exported if cell["row_no"] == 1}
