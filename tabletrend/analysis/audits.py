@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrend.functions.measures import TOTAL_LABEL, count_value, ratio_value
+from tabletrend.functions.measures import TOTAL_LABEL, count_value, is_count, is_ratio, ratio_value
 from tabletrend.functions.text import cell_at, clean_texts
 from tabletrend.operators.decode import uses_layout
 from tabletrend.operators.layouts import POOLED, TRACK
-from tabletrend.operators.readings import distinct_readings, measured
+from tabletrend.operators.readings import distinct_readings
 from tabletrend.operators.rows import carried, clean_body_rows, clean_rows, name_cells
 from tabletrend.schemas import CAPTURE, MEASURES
 
@@ -22,18 +22,17 @@ RATIO_TOLERANCE = Decimal("0.01")
 _FULL_ROW = ("major", *MEASURES)
 
 
-def with_verdict(history: DataFrame) -> DataFrame:
-    """Add a ``verdict`` on whether the printed ratio is applicants over seats, in exact arithmetic."""
-    seats = F.nullif(F.col("seats"), F.lit(0)).cast("decimal(9,0)")
-    error = F.abs(ratio_value("ratio", data_type="decimal(15,6)") * seats - F.col("applicant_count"))
-    checked = measured(history, totals=True).withColumn("is_off", error > seats * RATIO_TOLERANCE)
-    verdict = F.when(F.col("is_off"), "mismatched").when(~F.col("is_off"), "consistent").otherwise("unreadable")
-    return checked.select(*history.columns, verdict.alias("verdict"))
-
-
 def doubtful_readings(history: DataFrame) -> DataFrame:
-    """The readings that are not consistent, once each, with their verdict."""
-    return with_verdict(history).where(F.col("verdict") != "consistent").distinct()
+    """The readings whose printed ratio is not applicants over seats, once each, with a ``verdict``.
+
+    It is ``unreadable`` if a number is missing or there are no seats. The arithmetic is exact.
+    """
+    seats, applicants = (count_value(field, checked=True).try_cast("decimal(9,0)") for field in ("quota", "applicants"))
+    error = F.abs(ratio_value("ratio", checked=True, data_type="decimal(15,6)") * seats - applicants)
+    has_numbers = is_count("quota") & is_count("applicants") & is_ratio("ratio")
+    is_off = F.when(has_numbers, F.when(seats > 0, error > seats * RATIO_TOLERANCE))
+    doubtful = history.where(F.coalesce(is_off, F.lit(True))).distinct()
+    return doubtful.withColumn("verdict", F.when(is_off, "mismatched").otherwise("unreadable"))
 
 
 def ratio_audit(history: DataFrame, doubtful: DataFrame) -> DataFrame:

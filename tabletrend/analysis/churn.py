@@ -41,7 +41,8 @@ def unit_churn(history: DataFrame) -> DataFrame:
     changes = materialize(_changes(history))
     entered = F.col("entered")
     exits = changes.where(~entered).groupBy(*UNIT).agg(F.min("captured_at").alias("first_exit"))
-    change = F.when(~entered, "vanished").when(F.col("first_exit") < F.col("captured_at"), "returned").otherwise("appeared")
+    left_before = F.col("first_exit") < F.col("captured_at")
+    change = F.when(~entered, "vanished").when(left_before, "returned").otherwise("appeared")
 
     def has_other_quota(side: Column) -> Column:
         namesakes = Window.partitionBy(*CAPTURE, *LABELS)

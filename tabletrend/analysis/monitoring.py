@@ -21,8 +21,9 @@ DEFAULT_POLL_MINUTES = 60
 def with_schedule(df: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the site's planned ``interval`` between loads and its ``patience``, half as long again, in microseconds."""
     planned = df.join(sites.select("site", "poll_minutes").where(F.col("poll_minutes") > 0), "site", "left")
-    minutes = F.coalesce("poll_minutes", F.lit(DEFAULT_POLL_MINUTES)).cast("bigint")
-    return planned.withColumns({"interval": minutes * MINUTE, "patience": minutes * (3 * MINUTE // 2)}).drop("poll_minutes")
+    interval = F.coalesce("poll_minutes", F.lit(DEFAULT_POLL_MINUTES)).cast("bigint") * MINUTE
+    patience = interval + F.shiftright(interval, 1)
+    return planned.withColumns({"interval": interval, "patience": patience}).drop("poll_minutes")
 
 
 def capture_sequence(history: DataFrame) -> DataFrame:

@@ -45,11 +45,8 @@ def closing_examples(history: DataFrame, sites: DataFrame, learn_before: datetim
         )
         .where(F.col("known").isNotNull())
     )
-    return materialize(
-        units.select(
-            *UNIT, "is_past", F.col("known.ratio_value").alias("known_ratio"), "final_ratio", _features().alias("features")
-        )
-    )
+    described = units.withColumns({"known_ratio": F.col("known.ratio_value"), "features": _features()})
+    return materialize(described.drop("known"))
 
 
 def _features() -> Column:

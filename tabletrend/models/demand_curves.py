@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,25 +39,29 @@ def _assign(curves: DataFrame, clusters: int) -> DataFrame:
 
     points = curves.withColumn("features", array_to_vector(point))
     scatter = curves.agg(sum(F.var_pop(share) for share in SHARES) * F.count("*")).first()[0]
-    attempts = []
+    models = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, tol=2e-3).fit(points)
-        flaws = (model.summary.clusterSizes.count(0) + clusters - len(model.clusterCenters()), model.summary.trainingCost)
-        attempts.append((flaws, seed, model))
-        if flaws <= (0, _GOOD_ENOUGH * scatter):
+        models.append(KMeans(k=clusters, seed=seed, tol=2e-3).fit(points))
+        if _clusters_used(models[-1]) == clusters and models[-1].summary.trainingCost <= _GOOD_ENOUGH * scatter:
             break
-    return min(attempts)[-1].transform(points)
+    best = max(models, key=lambda model: (_clusters_used(model), -model.summary.trainingCost))
+    return best.transform(points)
+
+
+def _clusters_used(model: KMeansModel) -> int:
+    return sum(size > 0 for size in model.summary.clusterSizes)
 
 
 def cluster_demand_curves(curves: DataFrame, clusters: int = 4) -> DataFrame:
     """Add a k-means ``cluster`` to :func:`demand_curves`, numbered from 0 by rising mean ``share_24h``."""
     assigned = _assign(materialize(curves), clusters)
-    means = assigned.groupBy("prediction").agg(*[F.avg(share).alias(share) for share in SHARES])
-    order = [row["prediction"] for row in means.orderBy("share_24h", *SHARES).take(clusters)]
+    means = cluster_profiles(assigned.withColumnRenamed("prediction", "cluster"))
+    order = [row["cluster"] for row in means.orderBy("share_24h", *SHARES).take(clusters)]
     cluster = F.array_position(F.lit(order).cast("array<bigint>"), F.col("prediction")) - 1
     return assigned.select(*UNIT, *SHARES, cluster.cast("int").alias("cluster"))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of ``units`` and mean curve."""
-    return clustered.groupBy("cluster").agg(F.count("*").alias("units"), *[F.avg(share).alias(share) for share in SHARES])
+    means = [F.avg(share).alias(share) for share in SHARES]
+    return clustered.groupBy("cluster").agg(F.count("*").alias("units"), *means)

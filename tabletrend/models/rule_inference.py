@@ -6,7 +6,7 @@ on stored rows too, so the grids of a site's pages vote on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrend.schemas import CAPTURE, FIELDS
@@ -26,22 +26,29 @@ def infer_layout_rules(records: DataFrame) -> DataFrame:
     winners = votes.groupBy("site", "cell_count").agg(
         F.max(F.struct("last_seen", "support", "shape")).alias("best"), F.sum("support").alias("rows")
     )
-    rules = winners.select(
-        "site", "cell_count", F.inline("best.shape"), "best.support", (F.col("best.support") / F.col("rows")).alias("confidence")
-    )
+    rules = winners.select("site", "cell_count", F.inline("best.shape"), "best.support", "rows")
     ever_carried = F.bool_or(F.col("cell_idx").isNull()).over(Window.partitionBy("site", "field_name"))
-    anchors = F.col("cell_idx").isNotNull() & ever_carried
-    return rules.select("site", "cell_count", "field_name", "cell_idx", anchors.alias("anchors"), "support", "confidence")
+    return rules.select(
+        "site",
+        "cell_count",
+        "field_name",
+        "cell_idx",
+        (F.col("cell_idx").isNotNull() & ever_carried).alias("anchors"),
+        "support",
+        (F.col("support") / F.col("rows")).alias("confidence"),
+    )
 
 
-def _rule(field: str):
+def _rule(field: str) -> Column:
     return F.struct(F.lit(field).alias("field_name"), F.col(f"{field}.cell_idx").alias("cell_idx"))
 
 
 def compare_with_rules(proposed: DataFrame, sites: DataFrame, layout_rules: DataFrame) -> DataFrame:
     """Add the site's ``layout``, and a ``status``: whether its rule is ``new``, ``confirmed`` or ``changed``."""
     from_left = F.when(F.col("cell_idx") < 0, F.col("cell_idx") + F.col("cell_count")).otherwise(F.col("cell_idx"))
-    written = layout_rules.select("layout", "cell_count", "field_name", F.struct(from_left.alias("cell_idx")).alias("written"))
+    written = layout_rules.select(
+        "layout", "cell_count", "field_name", F.struct(from_left.alias("cell_idx")).alias("written")
+    )
     status = (
         F.when(F.col("written").isNull(), "new")
         .when(F.col("written.cell_idx").eqNullSafe(F.col("cell_idx")), "confirmed")
@@ -58,12 +65,11 @@ def layout_accuracy(decoded: DataFrame, records: DataFrame) -> DataFrame:
     """Per site and field, how many of the records that its layout ``decoded`` differ from the grid's."""
     row = (*CAPTURE, "row_idx")
     truth = records.select(*row, *[F.col(f"{field}.text").alias(f"true_{field}") for field in FIELDS])
-    verdicts = [
-        F.struct(F.lit(field).alias("field_name"), (F.col(field) != F.col(f"true_{field}")).alias("differs")) for field in FIELDS
-    ]
+    differences = {field: F.col(field) != F.col(f"true_{field}") for field in FIELDS}
+    verdicts = F.map_from_arrays(F.lit(list(differences)), F.array(*differences.values()))
     return (
         decoded.join(truth, list(row))
-        .select("site", "layout", F.inline(F.array(*verdicts)))
+        .select("site", "layout", F.explode(verdicts).alias("field_name", "differs"))
         .where(F.col("differs").isNotNull())
         .groupBy("site", "layout", "field_name")
         .agg(F.count("*").alias("records"), F.count_if("differs").alias("misread"))

@@ -110,8 +110,8 @@ def watch_keywords(page_rows: DataFrame, sites: DataFrame) -> DataFrame:
     above. Those records are marked as ``missed``.
     """
     settings = sites.where(uses_layout([KEYWORD])).select("site", "keywords")
-    rows = with_constant(clean_body_rows(page_rows.join(settings, "site"), settings=["keywords"]), "layout", COLLEGE.name)
-    records = decode_rows(rows, shapes_of_layouts(rows.sparkSession, [COLLEGE]))
+    rows = clean_body_rows(page_rows.join(settings, "site"), settings=["keywords"])
+    records = decode_rows(with_constant(rows, "layout", COLLEGE.name), shapes_of_layouts(rows.sparkSession, [COLLEGE]))
     return records.where(contains_any("major", F.col("keywords"))).select(
         *CAPTURE, "row_idx", *COLLEGE.fields, (~F.size("cells").isin(*KEYWORD.widths)).alias("missed")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.batches import map_values
@@ -24,9 +24,12 @@ _ROWS = """array<struct<
     table_idx: int, row_idx: int, section: string, cells: array<string>, headers: array<string>, in_section: boolean
 >>"""
 _SHAPE = "struct<header_count: bigint, table_count: bigint, body_rows: bigint>"
-_PLACED_ROWS = """array<struct<table_idx: int, section: string, cell_count: int, placed: array<struct<
-    row_idxs: array<int>, first_column: int, colspan: int, is_header: boolean, cell_idx: int, cell_text: string
->>>>"""
+_PLACED_ROWS = """array<struct<
+    table_idx: int, section: string, origin_row_idx: int, cell_count: int,
+    strips: array<struct<
+        row_idxs: array<int>, column_idx: int, origin_column_idx: int, cell_idx: int, cell_text: string
+    >>
+>>"""
 
 
 def _rows(html: str | None, heading: str | None) -> list[tuple]:
@@ -59,24 +62,24 @@ def _placed_rows(html: str | None) -> list[tuple]:
 
 
 def _place_cells(rows: list[Element]) -> Iterator[tuple]:
-    """Start each visible cell of a row group in the first column that no cell from above reaches into."""
+    """Place the visible cells of a row group, each as one strip of still free rows per column that it spans."""
     row_idxs = [row.index for row in rows]
     free_from = defaultdict(int)
     for depth, row in enumerate(rows):
-        column, data_cells, placed = 0, 0, []
+        start, data_cells, strips = 0, 0, []
         for cell in row.cells:
             hidden, rowspan, colspan = cell.look
             if cell.parent is row and not hidden:
-                while free_from[column] > depth:
-                    column += 1
-                spanned_rows = row_idxs[depth : depth + rowspan]
-                placed.append((spanned_rows, column, colspan, cell.tag == "th", data_cells, cell.text))
-                if rowspan > 1:
-                    for covered in range(column, column + colspan):
-                        free_from[covered] = max(free_from[covered], depth + rowspan)
-                column += colspan
+                while free_from[start] > depth:
+                    start += 1
+                cell_idx, end = data_cells if cell.tag == "td" else None, depth + rowspan
+                for column in range(start, start + colspan):
+                    if free_rows := row_idxs[max(depth, free_from[column]) : end]:
+                        strips.append((free_rows, column, start, cell_idx, cell.text))
+                        free_from[column] = end
+                start += colspan
             data_cells += cell.tag == "td"
-        yield data_cells, placed
+        yield row.index, data_cells, strips
 
 
 def rows_of_page() -> Column:
@@ -141,22 +144,15 @@ def section_rows(captures: DataFrame, heading: Column | str, strict: bool = Fals
 def grid_slots(captures: DataFrame) -> DataFrame:
     """Every table laid out on a grid by rowspan and colspan: one row per covered slot.
 
-    A slot has the text of the cell that covers it, whether that is a th, and how far ``down`` and ``across``
-    in it the slot lies. For a td, ``cell_idx`` of ``cell_count`` is its place in its own row.
+    A slot has the text of the cell that covers it, and that cell's top left slot as ``origin_row_idx`` and
+    ``origin_column_idx``. In that row, the cell is td number ``cell_idx`` of ``cell_count``; a th has no number.
     """
-    columns = F.sequence("first_column", F.col("first_column") + F.col("colspan") - 1)
-    slots = (
+    is_copy = (F.col("row_idx") != F.col("origin_row_idx")) | (F.col("column_idx") != F.col("origin_column_idx"))
+    return (
         _per_capture(captures, "rows", map_values(_placed_rows, _PLACED_ROWS, "html"))
         .select(*CAPTURE, F.inline("rows"))
-        .select("*", F.inline("placed"))
-        .select("*", F.posexplode("row_idxs").alias("down", "row_idx"))
-        .select("*", F.posexplode(columns).alias("across", "column_idx"))
-    )
-    # Cells of one row never overlap, so the earlier of two cells is the one that started further up.
-    slot = Window.partitionBy("row_idx", "column_idx", *CAPTURE)
-    return (
-        slots.withColumn("keeps_slot", F.row_number().over(slot.orderBy(F.desc("down"))) == 1)
-        .where("keeps_slot")
-        .withColumn("is_copy", (F.col("down") > 0) | (F.col("across") > 0))
-        .drop("placed", "row_idxs", "first_column", "keeps_slot")
+        .select("*", F.inline("strips"))
+        .withColumn("row_idx", F.explode("row_idxs"))
+        .withColumn("is_copy", is_copy)
+        .drop("strips", "row_idxs")
     )

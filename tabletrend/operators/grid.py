@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletrend.functions.measures import count_value, is_total, ratio_value
+from tabletrend.functions.measures import is_count, is_ratio, is_total
 from tabletrend.schemas import CAPTURE, FIELDS, MEASURES
 
 # What pages call the column of each field, without spaces.
@@ -22,66 +22,65 @@ _TABLE = (*CAPTURE, "table_idx")
 
 
 def _field_named(header: Column) -> Column:
-    name = F.regexp_replace(header, r"(?U)\s", "")
-    return F.coalesce(*[F.when(name.isin(*names), field) for field, names in FIELD_HEADERS.items()])
+    pairs = [F.lit(text) for field, names in FIELD_HEADERS.items() for name in names for text in (name, field)]
+    return F.create_map(*pairs)[F.regexp_replace(header, r"(?U)\s", "")]
+
+
+def _table_columns(slots: DataFrame) -> DataFrame:
+    """One row per column of a table: the field its header names, what it mostly holds, and its data ``slots``."""
+    text, is_data = F.col("cell_text"), F.col("cell_idx").isNotNull()
+    in_own_row = F.col("row_idx") == F.col("origin_row_idx")
+    in_own_column = F.col("column_idx") == F.col("origin_column_idx")
+    in_body = is_data & in_own_column & (F.col("section") == "tbody")
+    place = [F.when(in_own_row, F.col(name)).alias(name) for name in ("cell_idx", "cell_count")]
+
+    def mostly(condition: Column) -> Column:
+        return 2 * F.count_if(in_body & condition) > F.count_if(in_body)
+
+    return slots.groupBy(*_TABLE, "column_idx").agg(
+        F.max(F.when(F.col("cell_count") == 0, _field_named(text))).alias("named"),
+        mostly(is_count(text)).alias("has_counts"),
+        mostly(~is_count(text) & is_ratio(text)).alias("has_ratios"),
+        F.collect_list(F.when(in_body, F.struct("row_idx", text.alias("text"), *place))).alias("slots"),
+    )
 
 
-def _with_field_columns(slots: DataFrame) -> DataFrame:
-    """Add ``<field>_column``: where each field stands in the slot's table, if anywhere.
+def _with_field(columns: DataFrame) -> DataFrame:
+    """Add the ``field`` that each column holds, if any.
 
     A known header decides. Failing that, the ratio is the last column of ratios, applicants and quota are
     the last two of counts, and the major is the finest label column before them.
     """
-    column, table = Window.partitionBy(*_TABLE, "column_idx"), Window.partitionBy(*_TABLE)
-    heads = F.col("is_header") & (F.col("cell_count") == 0)
-    own_text = F.when(~F.col("is_header") & ~F.col("is_copy") & (F.col("colspan") == 1), F.col("cell_text"))
-    kind = F.when(count_value(own_text).isNotNull(), "count").when(ratio_value(own_text).isNotNull(), "ratio")
-
-    def mostly(wanted: str) -> Column:
-        return 2 * F.count_if(F.col("kind") == wanted).over(column) > F.count(own_text).over(column)
+    index, named = F.col("column_idx"), F.col("named")
 
     def last(condition: Column) -> Column:
-        return F.max(F.when(condition, F.col("column_idx"))).over(table)
-
-    described = slots.withColumn("kind", kind).withColumns(
-        {
-            "named": F.max(F.when(heads, _field_named(F.col("cell_text")))).over(column),
-            "has_counts": mostly("count"),
-            "has_ratios": mostly("ratio"),
-        }
-    )
-    places = {f"{field}_column": last(F.col("named") == field) for field in FIELDS}
+        return F.max(F.when(condition, index)).over(Window.partitionBy(*_TABLE))
+
     guesses = {
-        "ratio_column": [F.col("has_ratios")],
-        "applicants_column": [F.col("has_counts") & F.col("named").isNull()],
-        "quota_column": [F.col("has_counts") & (F.col("column_idx") < F.col("applicants_column"))],
-        "major_column": [~F.col("named").isin(*MEASURES), F.col("column_idx") < F.col("quota_column")],
+        "ratio": [F.col("has_ratios")],
+        "applicants": [F.col("has_counts") & named.isNull()],
+        "quota": [F.col("has_counts") & (index < F.col("applicants"))],
+        "major": [~named.isin(*MEASURES), index < F.col("quota")],
     }
-    placed = described.withColumns(places)
-    for name, conditions in guesses.items():
-        placed = placed.withColumn(name, F.coalesce(name, *map(last, conditions)))
-    return placed
+    placed = columns.withColumns({field: last(named == field) for field in FIELDS})
+    for field, conditions in guesses.items():
+        placed = placed.withColumn(field, F.coalesce(field, *map(last, conditions)))
+    holds = [F.when(index == F.col(field), field) for field in ("major", *FIELDS)]
+    return placed.withColumn("field", F.coalesce(*holds)).drop(*FIELDS)
 
 
 def grid_records(slots: DataFrame) -> DataFrame:
     """One row per table row that lists a major and its applicants; headers, totals and notes give none.
 
     Each field is a struct of its ``text`` and the ``cell_idx`` of the row's own cell that holds it, which
-    is null if the cell reaches down from above. A field that the table lacks is null.
+    is null if the cell reaches down from above. A field that the table lacks is null. All groups and
+    windows lie within one page.
     """
-    is_own = F.col("down") == 0
-    slot = F.struct(F.col("cell_text").alias("text"), F.when(is_own, F.col("cell_idx")).alias("cell_idx"))
-
-    def holding(field: str) -> Column:
-        here = F.col("column_idx") == F.col(f"{field}_column")
-        if field != "major":
-            here &= F.col("column_idx") != F.col("major_column")
-        return F.max(F.when(here, slot)).alias(field)
-
-    return (
-        _with_field_columns(slots)
-        .where((F.col("section") == "tbody") & ~F.col("is_header") & (F.col("across") == 0))
-        .groupBy(*CAPTURE, "row_idx")
-        .agg(F.max(F.when(is_own, F.col("cell_count"))).alias("cell_count"), *map(holding, FIELDS))
-        .where(F.col("major").isNotNull() & F.col("applicants.cell_idx").isNotNull() & ~is_total("major.text"))
+    cells = _with_field(_table_columns(slots)).dropna(subset="field").select(*CAPTURE, "field", F.inline("slots"))
+    rows = cells.groupBy(*CAPTURE, "row_idx").agg(
+        F.max("cell_count").alias("cell_count"),
+        F.map_from_entries(F.collect_list(F.struct("field", F.struct("text", "cell_idx")))).alias("fields"),
     )
+    records = rows.withColumns({field: F.col("fields")[field] for field in FIELDS}).drop("fields")
+    is_listing = F.col("major").isNotNull() & F.col("applicants.cell_idx").isNotNull()
+    return records.where(is_listing & ~is_total("major.text"))

@@ -44,14 +44,18 @@ def latest(value: Column | str, where: Column | None = None) -> Column:
 
 
 def measured(history: DataFrame, *required: str, totals: bool = False) -> DataFrame:
-    """Add ``seats``, ``applicant_count``, ``ratio_value`` and ``is_total``; those not used cost nothing.
+    """Add ``seats``, ``applicant_count``, ``ratio_value`` and ``is_total``, as far as the fields are there.
 
     Rows that lack one of the ``required`` numbers are dropped, and so are total lines, unless ``totals``.
     """
     rows = history if totals else history.where(~is_total())
     for field, is_number, _ in map(_NUMBERS.get, required):
         rows = rows.where(is_number(field))
-    numbers = {name: read(field, checked=name in required) for name, (field, _, read) in _NUMBERS.items()}
+    numbers = {
+        name: read(field, checked=name in required)
+        for name, (field, _, read) in _NUMBERS.items()
+        if field in rows.columns
+    }
     return rows.withColumns({**numbers, "is_total": is_total()})
 
 

@@ -26,7 +26,8 @@ def distinct_by_capture(rows: DataFrame, settings: Sequence[str] = ()) -> DataFr
     ``settings`` are the same for a whole page, and are sent once.
     """
     row = F.struct(*[name for name in rows.columns if name not in (*CAPTURE, *settings)])
-    pages = rows.groupBy(*CAPTURE).agg(F.collect_set(row).alias("rows"), *[F.first(name).alias(name) for name in settings])
+    shared = [F.first(name).alias(name) for name in settings]
+    pages = rows.groupBy(*CAPTURE).agg(F.collect_set(row).alias("rows"), *shared)
     return pages.select(*CAPTURE, *settings, F.inline("rows"))
 
 

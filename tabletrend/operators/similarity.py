@@ -58,7 +58,8 @@ def _candidates(signatures: DataFrame, threshold: float, tile_side: int) -> Data
         member = F.struct("set_id", "size").alias(name)
         return tiled.select("signature", row.alias("tile_row"), column.alias("tile_column"), member)
 
-    pairs = side("a", own_tile, every_tile).join(side("b", every_tile, own_tile), ["signature", "tile_row", "tile_column"])
+    rows, columns = side("a", own_tile, every_tile), side("b", every_tile, own_tile)
+    pairs = rows.join(columns, ["signature", "tile_row", "tile_column"])
     sizes_allow = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold
     pairs = pairs.where((F.col("a.set_id") < F.col("b.set_id")) & sizes_allow)
     return pairs.select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()

@@ -93,7 +93,8 @@ class SlicedTimeline(Timeline):
         reach = max(abs(step) for _, step in wanted.values())
 
         def near_an_end(rows: int) -> Column:
-            return F.lag("_slice", rows).over(inner.window).isNull() | F.lead("_slice", rows).over(inner.window).isNull()
+            before, after = (F.lead("_slice", step).over(inner.window) for step in (-rows, rows))
+            return before.isNull() | after.isNull()
 
         marked = inner.neighbours(self._sliced(df), **wanted).withColumns(
             {"_unfinished": near_an_end(reach), "_needed": near_an_end(2 * reach)}

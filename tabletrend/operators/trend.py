@@ -72,8 +72,8 @@ def trend_report(history: DataFrame) -> DataFrame:
     aligned = F.map_zip_with(
         F.map_from_arrays("snapshots", "snapshots"), F.map_from_entries("cells"), lambda _, __, ratio: ratio
     )
-    ratios = F.sort_array(F.map_entries(aligned))["value"]
-    return rows.join(site_snapshots(rows), "site").select("site", "position", *LABELS, "snapshots", ratios.alias("ratios"))
+    ratios = F.sort_array(F.map_entries(aligned))["value"].alias("ratios")
+    return rows.join(site_snapshots(rows), "site").select("site", "position", *LABELS, "snapshots", ratios)
 
 
 def site_table(report: DataFrame, site: str) -> DataFrame:

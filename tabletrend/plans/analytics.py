@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrend.analysis import board, deadline, seasons, series, sketches
+from tabletrend.analysis import board, deadline, matching, seasons, series, sketches
 from tabletrend.operators.readings import current_board
 from tabletrend.presets import CURRENT_SEASON
 from tabletrend.sources.tables import read_table, read_tables
@@ -97,4 +97,4 @@ def season_comparison(spark: SparkSession, data_dir: str, season: int = CURRENT_
 
 def match_units_across_seasons(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """Match last season's units to this season's, despite renamed, merged, split or moved departments."""
-    return seasons.match_units(_season_units(spark, data_dir, season))
+    return matching.match_units(_season_units(spark, data_dir, season))

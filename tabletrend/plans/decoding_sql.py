@@ -140,7 +140,8 @@ DECODE_ROWS_SQL = f"""
 WITH {CLEAN_ROWS},
 taken AS (
     SELECT site, captured_at, row_idx, field_name, anchors,
-        CASE WHEN cell_idx >= 0 THEN coalesce(c[cell_idx + 1], '') WHEN cell_idx < 0 THEN coalesce(c[cell_idx], '') END AS own
+        CASE WHEN cell_idx >= 0 THEN coalesce(c[cell_idx + 1], '')
+            WHEN cell_idx < 0 THEN coalesce(c[cell_idx], '') END AS own
     FROM body JOIN layout_rules r ON r.layout = body.layout AND cell_count = n
     WHERE list_contains(string_split('{FIELDS}', ', '), field_name)
 ),

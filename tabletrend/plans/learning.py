@@ -54,7 +54,9 @@ def predict_undersubscription(
     return predictions.select(*UNIT, "known_ratio", "probability")
 
 
-def cluster_demand_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4) -> DataFrame:
+def cluster_demand_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Group units by when their applicants come, from last-minute to early.
 
     Writes ``members``, and each cluster's size and mean curve to ``clusters``.

@@ -45,7 +45,9 @@ def read_captures(
     return _sort_out(page_files.read_captures(files), f"{folder}/captures").select("path", *CAPTURE, "status", "html")
 
 
-def validate_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def validate_captures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Check every page before ingest, and quarantine those that can't give a full set of records.
 
     Writes each capture once, with its page and status, to the table ``captures``, partitioned by outcome.

@@ -20,7 +20,9 @@ from tabletrend.streaming import latest
 SEED = "seed"
 
 
-def append_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_id: str = "pages") -> DataFrame:
+def append_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_id: str = "pages"
+) -> DataFrame:
     """Ingest the waiting pages into ``history``, so that replays and restarts add nothing twice.
 
     A first run starts the history from ``ratio_history``. Give each delivery its own ``ingest_id``: using

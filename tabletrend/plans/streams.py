@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrend.schemas import CAPTURE, FIELDS, KEY, LABELS
+from tabletrend.schemas import CAPTURE, FIELDS, KEY, LABELS, READING_ORDER, UNIT
 from tabletrend.session import output_folder
 from tabletrend.sources.history import History
 from tabletrend.sources.store import Store
@@ -20,10 +20,13 @@ from tabletrend.streaming import alerts, collectors, ingest, latest
 from tabletrend.streaming.runner import stream_table
 
 
-def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None) -> DataFrame:
+def ingest_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Grow ``history`` as pages arrive, surviving restarts, replays and late captures."""
     folder = output_folder(spark, output_dir, "ingest_stream")
-    captures, sites = stream_table(spark, data_dir, "captures", f"{folder}/inbox"), read_table(spark, data_dir, "sites")
+    captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "html"], f"{folder}/inbox")
+    sites = read_table(spark, data_dir, "sites")
     history = History(spark, f"{folder}/history")
     ingest.ingest_stream(captures, sites, history, f"{folder}/checkpoint", every).awaitTermination()
     return history.read().select(*CAPTURE, "capture_date", "snapshot", "row_order", *FIELDS, "occurrence")
@@ -34,10 +37,12 @@ def stream_workbook_refresh(
 ) -> DataFrame:
     """Keep each site's trend workbook current as its pages arrive. Returns the ratio cells in the files."""
     folder = output_folder(spark, output_dir, "stream_workbook_refresh")
-    captures, sites = stream_table(spark, data_dir, "captures", f"{folder}/inbox"), read_table(spark, data_dir, "sites")
-    history, save_log = History(spark, f"{folder}/history"), Store(spark, f"{folder}/saves", ingest.SAVED_WORKBOOKS)
-    workbooks = f"{folder}/workbooks"
-    ingest.refresh_workbooks(captures, sites, history, workbooks, save_log, f"{folder}/checkpoint", every).awaitTermination()
+    captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "html"], f"{folder}/inbox")
+    sites = read_table(spark, data_dir, "sites")
+    history = History(spark, f"{folder}/history")
+    workbooks, save_log = f"{folder}/workbooks", Store(spark, f"{folder}/saves", ingest.SAVED_WORKBOOKS)
+    query = ingest.refresh_workbooks(captures, sites, history, workbooks, save_log, f"{folder}/checkpoint", every)
+    query.awaitTermination()
     rows = read_saved_rows(save_log.read().distinct(), workbooks)
     return rows.select("site", "position", *LABELS, F.inline("cells"))
 
@@ -47,9 +52,8 @@ def stream_latest_board(
 ) -> DataFrame:
     """Keep a live ``board`` of each site's newest page, removing the units that have left it."""
     folder = output_folder(spark, output_dir, "stream_latest_board")
-    readings = stream_table(spark, data_dir, "ratio_history", f"{folder}/inbox").select(
-        "site", "row_order", "captured_at", "snapshot", *KEY, "occurrence", "applicants", "ratio"
-    )
+    columns = ["site", "row_order", "captured_at", "snapshot", *KEY, "occurrence", "applicants", "ratio"]
+    readings = stream_table(spark, data_dir, "ratio_history", columns, f"{folder}/inbox")
     board = Store(spark, f"{folder}/board", readings.schema)
     latest.maintain_board(readings, board, f"{folder}/checkpoint", every).awaitTermination()
     return board.read()
@@ -60,7 +64,7 @@ def stream_ratio_alerts(
 ) -> DataFrame:
     """Log to ``alerts`` when a unit's ratio first reaches 1, 5, 10 and 20. Returns the alerts as corrected."""
     folder = output_folder(spark, output_dir, "stream_ratio_alerts")
-    readings = stream_table(spark, data_dir, "ratio_history", f"{folder}/inbox")
+    readings = stream_table(spark, data_dir, "ratio_history", [*UNIT, *READING_ORDER, "ratio"], f"{folder}/inbox")
     log = Store(spark, f"{folder}/alerts", alerts.ALERT_LOG)
     alerts.raise_alerts(readings, log, f"{folder}/checkpoint", every).awaitTermination()
     return alerts.standing_alerts(log.read())
@@ -71,7 +75,8 @@ def stream_hourly_activity(
 ) -> DataFrame:
     """Monitor the collectors in ``activity``: pages per hour and layout, and how many came empty or late."""
     folder = output_folder(spark, output_dir, "stream_hourly_activity")
-    captures, sites = stream_table(spark, data_dir, "captures", f"{folder}/inbox"), read_table(spark, data_dir, "sites")
+    captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "received_at", "html"], f"{folder}/inbox")
+    sites = read_table(spark, data_dir, "sites")
     table = Store(spark, f"{folder}/activity", collectors.HOURLY_ACTIVITY)
     collectors.count_hourly_activity(captures, sites, table, f"{folder}/checkpoint", every).awaitTermination()
     return table.read()
@@ -82,7 +87,8 @@ def stream_capture_sessions(
 ) -> DataFrame:
     """Track in ``sessions`` each collector's unbroken periods of service; a late capture may join two."""
     folder = output_folder(spark, output_dir, "stream_capture_sessions")
-    readings, sites = stream_table(spark, data_dir, "ratio_history", f"{folder}/inbox"), read_table(spark, data_dir, "sites")
+    readings = stream_table(spark, data_dir, "ratio_history", CAPTURE, f"{folder}/inbox")
+    sites = read_table(spark, data_dir, "sites")
     table = Store(spark, f"{folder}/sessions", collectors.SESSIONS)
     collectors.track_sessions(readings, sites, table, f"{folder}/checkpoint", every).awaitTermination()
     return table.read()

@@ -65,7 +65,9 @@ def series_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return _track(spark, data_dir, output_dir, layouts.SERIES)
 
 
-def section_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def section_trend_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Track the one table under each site's chosen heading, from saved pages to workbooks.
 
     With ``strict``, a page that lacks the heading or the table fails the job before anything is saved.
@@ -90,10 +92,13 @@ def first_run_workbooks(
     folder = f"{output_folder(spark, output_dir, 'first_run_workbooks')}/workbooks"
     saved = reader.read_saved_rows(save_workbooks(rows, folder), folder)
     ratio = blank_if_null(F.get("cells.ratio", 0)).alias("ratio")
-    return saved.join(rows.select("site", "snapshot").distinct(), "site").select("site", "position", *LABELS, "snapshot", ratio)
+    snapshots = rows.select("site", "snapshot").distinct()
+    return saved.join(snapshots, "site").select("site", "position", *LABELS, "snapshot", ratio)
 
 
-def _workbooks(spark: SparkSession, data_dir: str, workbooks_dir: str | None, season: int = CURRENT_SEASON) -> DataFrame:
+def _workbooks(
+    spark: SparkSession, data_dir: str, workbooks_dir: str | None, season: int = CURRENT_SEASON
+) -> DataFrame:
     if workbooks_dir:
         return reader.list_workbook_folder(spark, workbooks_dir, season)
     return read_table(spark, data_dir, "workbooks")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import utc_date
-from tabletrend.schemas import CAPTURE, RATIO_HISTORY, READING
+from tabletrend.schemas import CAPTURE, OBSERVATION, RATIO_HISTORY, READING
 from tabletrend.session import materialize
 from tabletrend.sources.store import Store, partition_value
 
@@ -79,7 +79,7 @@ class History:
         if not stale:
             return
         first_place = places.groupBy(*CAPTURE).agg(F.min(F.struct("ingested_at", "ingest_id")).alias("first"))
-        replaced = observations.drop("ingested_at", *PARTITIONS).join(first_place.select(*CAPTURE, "first.*"), list(CAPTURE))
+        replaced = observations.select(*OBSERVATION).join(first_place.select(*CAPTURE, "first.*"), list(CAPTURE))
         kept = self._read(stale).join(places, list(CAPTURE), "anti").drop("capture_date")
         staged = self._stage(kept.unionByName(replaced))
         self.store.commit([*(part for part in parts if part not in stale), *staged])

@@ -83,7 +83,9 @@ class Store:
         self._own_writes.append(write)
         parts = [write]
         for column in self._partition_by:
-            parts = [f"{part}/{name}" for part in parts for name in self._folder.list(part) if name.startswith(f"{column}=")]
+            parts = [
+                f"{part}/{name}" for part in parts for name in self._folder.list(part) if name.startswith(f"{column}=")
+            ]
         return parts
 
     def commit(self, parts: Sequence[str]) -> None:

@@ -128,13 +128,15 @@ def _read_files(saved: DataFrame, folder: str, interpret: Callable, schema: str)
     """Stream the files that ``saved`` names, without listing the folder."""
     uri = Folder(saved.sparkSession, folder).uri
 
-    def read(listed: Iterator[tuple]) -> Iterator[tuple]:
+    def read(names: Iterator[tuple]) -> Iterator[tuple]:
         files = TaskFolder(uri)
-        for key, name in listed:
+        for key, name in names:
             with files.open(name) as source:
                 yield from ((key, *row) for row in interpret(read_first_sheet(source)))
 
-    return map_rows(spread(saved), read, f"{' '.join(saved.dtypes[0])}, {schema}")
+    # A name is a few bytes and its file is not, so Spark can't size these tasks itself.
+    listed = saved.repartition(saved.sparkSession.sparkContext.defaultParallelism)
+    return map_rows(listed, read, f"{' '.join(saved.dtypes[0])}, {schema}")
 
 
 def read_saved_rows(saved: DataFrame, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ MAX_COLUMNS = 16_384
 
 Row = tuple[int, list[tuple[int, str]]]
 
+_CHUNK_BYTES = 1 << 15
 _FORMATS = "http://schemas.openxmlformats.org"
 _RELATION = f"{_FORMATS}/officeDocument/2006/relationships"
 _MAIN = f'xmlns="{_FORMATS}/spreadsheetml/2006/main"'
@@ -57,6 +58,11 @@ def _escape(match: re.Match) -> str:
     return _ENTITIES.get(match[0]) or f"_x{ord(match[0]):04X}_"
 
 
+def _text_element(text: str) -> str:
+    escaped = _NEEDS_ESCAPE.sub(_escape, text)
+    return f"<t>{escaped}</t>" if text == text.strip() else f'<t xml:space="preserve">{escaped}</t>'
+
+
 def _column_letters(number: int) -> str:
     leading, last = divmod(number - 1, 26)
     return (_column_letters(leading) if leading else "") + chr(ord("A") + last)
@@ -72,7 +78,7 @@ def write_sheet(target: BinaryIO, rows: Iterable[Row], width: int, huge: bool =
     Equal rows give equal bytes. A sheet whose XML may pass 2 GB must be marked ``huge``.
     """
     letters = [""] + [_column_letters(number) for number in range(1, width + 1)]
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=2) as archive:
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, xml in _FIXED_PARTS.items():
             with archive.open(name, "w") as part:
                 part.write((_PROLOG + xml).encode())
@@ -80,8 +86,7 @@ def write_sheet(target: BinaryIO, rows: Iterable[Row], width: int, huge: bool =
             sheet.write(f"{_PROLOG}<worksheet {_MAIN}><sheetData>")
             for number, cells in rows:
                 filled = [
-                    f'<c r="{letters[column]}{number}" t="inlineStr">'
-                    f'<is><t xml:space="preserve">{_NEEDS_ESCAPE.sub(_escape, text)}</t></is></c>'
+                    f'<c r="{letters[column]}{number}" t="inlineStr"><is>{_text_element(text)}</is></c>'
                     for column, text in cells
                     if text
                 ]
@@ -99,23 +104,27 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return targets
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """The children of one element of a part. Each is let go once it is complete, so the tree stays small."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    parent = None
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if (parent := document.find(parent_path)) is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from () if parent is None else parent
 
 
 def _string(item: ElementTree.Element) -> str:
     """A string item's text, plain or in formatted runs, without phonetic guides."""
-    text = ""
-    for child in item:
-        if child.tag.endswith("}t"):
-            text += child.text or ""
-        elif child.tag.endswith("}r"):
-            text += child.findtext("{*}t", "")
+    if len(item) == 1 and len(item[0]) == 0:
+        text = item[0].text or ""
+    else:
+        text = "".join(piece.text or "" for piece in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")])
     return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
@@ -137,11 +146,11 @@ def read_first_sheet(source: BinaryIO) -> Iterator[Row]:
         links = _links(archive, workbook)
         tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
         (sheet,) = [links[value] for name, value in tab.attrib.items() if name.endswith("}id")]
-        strings = _elements(archive, links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        strings = _children(archive, links["sharedStrings"], "{*}sst") if "sharedStrings" in links else ()
         shared = [_string(item) for item in strings]
         columns: dict[str, int] = {}
         number = 0
-        for row in _elements(archive, sheet, "row"):
+        for row in _children(archive, sheet, "{*}worksheet/{*}sheetData"):
             number, column, cells = int(row.get("r", number + 1)), 0, []
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789")

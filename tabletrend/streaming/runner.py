@@ -3,40 +3,44 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tabletrend.sources.store import Store
-from tabletrend.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from tabletrend.sources.tables import read_table, table_path
 
 # However long a stream was down, one batch takes no more than this many files for each core.
 _MAX_FILES_PER_CORE = 4
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that are in ``folder`` or land there later."""
     reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, inbox: str, batches: int = 3) -> DataFrame:
-    """An input table as a stream that takes about this many ``batches`` to catch up, or more if it is large.
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], inbox: str, batches: int = 3
+) -> DataFrame:
+    """Columns of an input table as a stream that catches up in about this many ``batches``, more if it is large.
 
     A table that is a folder is watched where it lies. A file stream can't split a single file, so such a
     table is first copied into ``inbox`` in consecutive pieces; a restart finds and reuses them.
     """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    table, cores = read_table(spark, data_dir, name).select(*columns), spark.sparkContext.defaultParallelism
     folder, files = table_path(data_dir, name), table.inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
         pieces = Store(spark, inbox, table.schema)
         if not pieces.exists():
-            rows_per_file = math.ceil(table.count() / (batches * cores))
-            pieces.commit(pieces.stage(table, maxRecordsPerFile=rows_per_file))
+            pieces.commit(pieces.stage(table, maxRecordsPerFile=math.ceil(table.count() / (batches * cores))))
         folder, files = f"{inbox}/{pieces.parts()[0]}", pieces.read().inputFiles()
     files_per_batch = min(math.ceil(len(files) / batches) or cores, _MAX_FILES_PER_CORE * cores)
-    return watch_folder(spark, folder, TABLE_SCHEMAS[name], files_per_batch)
+    return watch_folder(spark, folder, table.schema, files_per_batch)
 
 
 def start(

@@ -46,19 +46,47 @@ SITES = [
 SITE_NAMES = [site[0] for site in SITES] + ["not-in-sites"]
 
 GROUPS = [None, "", "A", "A", "A", "A_B", " A", "😀", "Ａ"]
-MAJORS = ["Law", "Law", "Law", "law", "B_Law", "의예과", "Computing", "Computinq", "", "합계", "1,234", "a<b&c\r\n_x0041_\x01"]
+MAJORS = [
+    "Law",
+    "Law",
+    "Law",
+    "law",
+    "B_Law",
+    "의예과",
+    "Computing",
+    "Computinq",
+    "",
+    "합계",
+    "1,234",
+    "a<b&c\r\n_x0041_\x01",
+]
 QUOTAS = ["10", "10", "10", "3", "0", "", "1,000", "약간명", " 10"]
 COUNTS = ["0", "3", "7", "10", "25", "25", "40", "1,234", "999999999", "1234567890", "", "-", "5\n", "٣", None]
 RATIOS = ["0", "0.30", "0.71", "0.99:1", "1", "1.00 : 1", "2.5", "2.5", "5  :1", "20.000001", "1.", "3:2", "", "", None]
-CELLS = [*MAJORS[2:11], "합계", "10", "7", "1,234", "2.5", None, " x\xa0", "　Law\x85", "\x1f​", "치의예과"]
-MARKUP = ["Law", "의예과", "A", "10", "7", "2.5 : 1", "", "&nbsp;A ", "<b>x</b>\n y", "a <br> b", "R&amp;D", "<i hidden>z</i>"]
+CELLS = [*MAJORS[2:11], "합계", "10", "7", "1,234", "2.5", None, " x\xa0", "\u3000Law\x85", "\x1f\u200b", "치의예과"]
+MARKUP = [
+    "Law",
+    "의예과",
+    "A",
+    "10",
+    "7",
+    "2.5 : 1",
+    "",
+    "&nbsp;A ",
+    "<b>x</b>\n y",
+    "a <br> b",
+    "R&amp;D",
+    "<i hidden>z</i>",
+]
 STEPS = [timedelta(microseconds=1), timedelta(seconds=20), *(timedelta(minutes=m) for m in (1, 1, 2, 3, 90, 150, 360))]
 
 
 def arrow_table(schema: str, rows: list[tuple] | list[dict]) -> pa.Table:
     """Rows as an Arrow table, given a schema as Spark writes it."""
     fields = {name: TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields, row)) for row in rows], pa.schema(fields))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields, row)) for row in rows], pa.schema(fields)
+    )
 
 
 def write_tables(folder: Path, **tables: list) -> str:
@@ -115,7 +143,9 @@ def _page_rows(rng: random.Random):
 def _page(rng: random.Random) -> str | None:
     def cell():
         tag = rng.choice(["th", "TD", *["td"] * 14])
-        look = rng.choice([" hidden", " rowspan=2", ' rowspan="3" colspan=\'2\'', " colspan=0", " colspan=x", *[""] * 9])
+        look = rng.choice(
+            [" hidden", " rowspan=2", ' rowspan="3" colspan=\'2\'', " colspan=0", " colspan=x", *[""] * 9]
+        )
         nested = "<table><tr><td>inner</td></tr></table>" if rng.random() < 0.02 else ""
         return f"<{tag}{look}>{rng.choice(MARKUP)}{nested}" + rng.choice([f"</{tag}>", f"</{tag}>\n", ""])
 
@@ -127,17 +157,29 @@ def _page(rng: random.Random) -> str | None:
         groups = rng.choices(["{}", "<thead>{}</thead>", "<tbody>{}", "<tbody>{}</tbody>", "<tfoot>{}</tfoot>"], k=2)
         table = "<table>" + "".join(group.format(rows()) for group in groups) + "</table>"
         heading = rng.choice(["<h2><b>R&amp;D</b> 현황</h2>", "<H2>Law</H2>", "<!-- <tr><td>x -->", "<p>note</p>"])
-        return heading + rng.choice(["{}", "{}", "{}", "<div>{}</div>", '<div style="display: none">{}</div>']).format(table)
+        wrapper = rng.choice(["{}", "{}", "{}", "<div>{}</div>", '<div style="display: none">{}</div>'])
+        return heading + wrapper.format(table)
 
     page = "<html><script>'<table><tr>'</script><body>" + "".join(block() for _ in range(3))
     cut_off = page[: page.index(">", len(page) // 2) + 1] if ">" in page[len(page) // 2 :] else page
-    return rng.choice([None, "", "<html><h2>closed</h2></html>", cut_off, page + "</HTML>", *[page + "</body></html>"] * 8])
+    return rng.choice(
+        [None, "", "<html><h2>closed</h2></html>", cut_off, page + "</HTML>", *[page + "</body></html>"] * 8]
+    )
 
 
 def _page_files(rng: random.Random):
     stamps = ["20250908T010203Z.html", "20240229T235959Z.html", "20250229T000000Z.html", "20250908T240000Z.html"]
     stamps += ["20250908T010260Z.html", "20250908T010203Z.html.tmp", "20250908T010203Z.html\n", "00000101T000000Z.html"]
-    contents = [None, b"", b"\xef\xbb\xbf", "﻿﻿표".encode(), "표 똠".encode(), "표 똠".encode("cp949"), b"\xed\xa0\x80", b"a\xff"]
+    contents = [
+        None,
+        b"",
+        b"\xef\xbb\xbf",
+        "\ufeff\ufeff표".encode(),
+        "표 똠".encode(),
+        "표 똠".encode("cp949"),
+        b"\xed\xa0\x80",
+        b"a\xff",
+    ]
     charsets = [None, "UTF-8", "Euc-Kr", "cp949", "latin-1", ""]
     paths = [f"pages/{site}/{stamp}" for site in ("a", "", "a/b", "가 나") for stamp in stamps]
     yield from ((path, at("12:00"), rng.choice(charsets), rng.choice(contents)) for path in paths)
@@ -148,7 +190,9 @@ def _page_files(rng: random.Random):
 
 def _workbook(rng: random.Random, year: int) -> bytes:
     labels = rng.choice([["단과대명", "학과명"], ["전형명", " 모집단위 ", "학과명"], ["학과명", "전형명", "단과대명", "모집인원"]])
-    minutes = [f"{year}-09-{rng.choice(['08', '09'])} {rng.randrange(0, 24, 3):02}:00" for _ in range(rng.choice([0, 1, 4, 5]))]
+    minutes = [
+        f"{year}-09-{rng.choice(['08', '09'])} {rng.randrange(0, 24, 3):02}:00" for _ in range(rng.choice([0, 1, 4, 5]))
+    ]
     choices = {"학과명": MAJORS[:-1], " 모집단위 ": MAJORS[:-1], "모집인원": [10, "3", None]}
     stacked, rows = rng.random() < 0.5, [[*labels, "메모", *minutes]]
     for _ in range(30):
@@ -159,7 +203,12 @@ def _workbook(rng: random.Random, year: int) -> bytes:
 
 
 def _workbooks(rng: random.Random):
-    broken = {1: None, 4: b"", 7: _workbook(rng, 2025)[:400], 11: workbook([["name", "2025-09-08 09:00"], ["Law", "1"]])}
+    broken = {
+        1: None,
+        4: b"",
+        7: _workbook(rng, 2025)[:400],
+        11: workbook([["name", "2025-09-08 09:00"], ["Law", "1"]]),
+    }
     owners = [(site, season) for site in SITE_NAMES for season in (2025, 2026) if season == 2025 or len(site) % 3]
     for number, (site, season) in enumerate(owners):
         yield number, site, season, at("12:00"), broken.get(number, _workbook(rng, rng.choice([season - 1, 2025])))

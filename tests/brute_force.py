@@ -51,7 +51,10 @@ def sites(data_dir: str) -> dict[str, dict]:
 def pages(data_dir: str) -> list[tuple[dict, dict, Document]]:
     """Each distinct capture's identity, its site's settings and its page."""
     captures = {capture_of(row): row for row in input_rows(data_dir, "captures")}.values()
-    return [(pick(row, "site", "captured_at"), sites(data_dir).get(row["site"], {}), Document(row["html"])) for row in captures]
+    return [
+        (pick(row, "site", "captured_at"), sites(data_dir).get(row["site"], {}), Document(row["html"]))
+        for row in captures
+    ]
 
 
 @cache
@@ -63,10 +66,11 @@ def observations(data_dir: str) -> list[dict]:
     ]
     page_rows = arrow_table(PAGE_ROWS, rows)
     labels = {capture_of(row): row["snapshot"] for row in run_sql(MINUTE_LABEL_SQL, data_dir).to_pylist()}
+    decoders = [getattr(decoding_sql, f"DECODE_{layout.upper()}_SQL") for layout in LAYOUTS]
     records = [
         {**dict.fromkeys(FIELDS), **record, "snapshot": labels[capture_of(record)]}
-        for layout in LAYOUTS
-        for record in run_sql(getattr(decoding_sql, f"DECODE_{layout.upper()}_SQL"), data_dir, page_rows=page_rows).to_pylist()
+        for sql in decoders
+        for record in run_sql(sql, data_dir, page_rows=page_rows).to_pylist()
     ]
     return numbered(records, ("site", "captured_at", *KEY), "row_order")
 
@@ -134,7 +138,9 @@ def new_observations(data_dir: str) -> list[dict]:
 
 
 def appended_counts(data_dir: str) -> list[dict]:
-    rows = [{**row, "capture_date": row["captured_at"].date()} for row in readings(data_dir) + new_observations(data_dir)]
+    rows = [
+        {**row, "capture_date": row["captured_at"].date()} for row in readings(data_dir) + new_observations(data_dir)
+    ]
     return [
         {
             **pick(day[0], "site", "capture_date"),

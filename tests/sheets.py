@@ -15,7 +15,9 @@ def package(sheet_data: str, strings: str = "") -> bytes:
     """A workbook whose first tab, stored as its second part, holds ``sheet_data``."""
 
     def links(*targets):
-        items = (f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{RELATION}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(items)}</Relationships>'
 
     parts = {

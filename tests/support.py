@@ -68,13 +68,15 @@ def _comparable(value):
 
 def assert_same_rows(actual, expected) -> None:
     """The same rows, each as often, with the same columns, in any order. There must be some."""
+    actual, expected = dicts(actual), dicts(expected)
+    assert expected, "The input doesn't exercise this job."
+    names = sorted(expected[0])
+    assert actual and sorted(actual[0]) == names
     got, wanted = (
-        Counter(tuple((name, _comparable(row[name])) for name in sorted(row)) for row in dicts(rows))
-        for rows in (actual, expected)
+        Counter(tuple(_comparable(row[name]) for name in names) for row in rows) for rows in (actual, expected)
     )
-    assert wanted, "The input doesn't exercise this job."
     extra, missing = (sorted(rows, key=repr) for rows in (got - wanted, wanted - got))
-    assert not extra and not missing, f"{len(extra)} extra: {extra[:2]}\n{len(missing)} missing: {missing[:2]}"
+    assert not extra and not missing, f"{names}\n{len(extra)} extra: {extra[:2]}\n{len(missing)} missing: {missing[:2]}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str, **tables: pa.Table) -> None:

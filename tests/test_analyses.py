@@ -6,7 +6,7 @@ import unicodedata
 from itertools import combinations
 from operator import itemgetter
 
-from tabletrend.analysis import seasons, spellings
+from tabletrend.analysis import matching, spellings
 from tabletrend.plans import analytics, quality
 from tabletrend.plans.common_sql import BOARD, CAPTURE_DATE
 from tabletrend.schemas import LABELS, UNIT
@@ -42,7 +42,9 @@ def test_major_across_sites(spark, data_dir):
 
 
 def test_similar_sites(spark, sample_dir):
-    rows = select("SELECT site, list(DISTINCT major) AS majors FROM board WHERE NOT is_total GROUP BY 1 ORDER BY 1", sample_dir)
+    rows = select(
+        "SELECT site, list(DISTINCT major) AS majors FROM board WHERE NOT is_total GROUP BY 1 ORDER BY 1", sample_dir
+    )
     sets = [(row["site"], set(row["majors"])) for row in rows if len(row["majors"]) >= 10]
     expected = [
         {"site_a": site_a, "site_b": site_b, "shared_majors": len(a & b), "similarity": len(a & b) / len(a | b)}
@@ -70,14 +72,21 @@ def name_groups(usage: dict[str, int]) -> list[dict]:
             merged = group_of[first] | group_of[second]
             group_of.update(dict.fromkeys(merged, merged))
     return [
-        {"major": major, "sites": usage[major], "group_name": max(sorted(group), key=usage.get), "group_size": len(group)}
+        {
+            "major": major,
+            "sites": usage[major],
+            "group_name": max(sorted(group), key=usage.get),
+            "group_size": len(group),
+        }
         for major, group in group_of.items()
     ]
 
 
 def test_major_name_groups(spark, data_dir):
     rows = select("SELECT major, count(DISTINCT site) AS sites FROM measured WHERE NOT is_total GROUP BY 1", data_dir)
-    assert_same_rows(quality.major_name_groups(spark, data_dir), name_groups({row["major"]: row["sites"] for row in rows}))
+    assert_same_rows(
+        quality.major_name_groups(spark, data_dir), name_groups({row["major"]: row["sites"] for row in rows})
+    )
 
 
 def test_spellings_are_linked_through_chains_but_not_by_two_edits(spark):
@@ -94,10 +103,13 @@ def test_approx_ratio_quantiles(spark, data_dir):
         FROM measured WHERE NOT is_total AND ratio_value IS NOT NULL GROUP BY 1"""
     exact = {row["day"]: row["ratios"] for row in select(query, data_dir)}
     result = dicts(analytics.approx_ratio_quantiles(spark, data_dir))
-    assert {row["capture_date"]: row["readings"] for row in result} == {day: len(ratios) for day, ratios in exact.items()}
+    assert {row["capture_date"]: row["readings"] for row in result} == {
+        day: len(ratios) for day, ratios in exact.items()
+    }
     for row in result:
         for name, quantile in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            lowest, highest = math.floor((quantile - 0.001) * row["readings"]), math.ceil((quantile + 0.001) * row["readings"])
+            lowest = math.floor((quantile - 0.001) * row["readings"])
+            highest = math.ceil((quantile + 0.001) * row["readings"])
             assert row[name] in exact[row["capture_date"]][max(lowest - 1, 0) : highest]
 
 
@@ -127,7 +139,9 @@ def both_seasons(data_dir) -> list[dict]:
     sites = {row["site"] for row in last} & {row["site"] for row in this}
 
     def ratios(rows, order):
-        kept = [row for row in rows if row["site"] in sites and not re.fullmatch("합계|총계|,*([0-9],*){1,9}", row["major"])]
+        kept = [
+            row for row in rows if row["site"] in sites and not re.fullmatch("합계|총계|,*([0-9],*){1,9}", row["major"])
+        ]
         units = numbered(blank_labels(kept), ("site", *LABELS), order)
         return {itemgetter("site", *LABELS, "occurrence")(row): ratio_in(row["ratio"]) for row in units}
 
@@ -172,7 +186,7 @@ def test_matching_names_each_kind_of_change(spark):
         for order, major in enumerate(majors)
     ]
     schema = "site string, track string, college string, major string, occurrence int, is_current boolean, "
-    links = seasons.match_units(spark.createDataFrame(rows, schema + "row_order bigint, ratio_value double"))
+    links = matching.match_units(spark.createDataFrame(rows, schema + "row_order bigint, ratio_value double"))
     assert set(tuples(links, "relation", "last_major", "this_major")) == {
         ("same", "법학과", "법학과"),
         ("respelled", "ai 학과", "AI학과"),

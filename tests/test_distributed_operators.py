@@ -60,7 +60,9 @@ def test_runs(timeline, frame, readings):
 
 
 def test_ranks_of_a_busy_site_equal_those_of_a_window(spark):
-    rows = spark.range(3000).select("id", F.when(F.col("id") < 2900, "hot").otherwise("calm").alias("site"), (F.col("id") % 7).alias("x"))
+    rows = spark.range(3000).select(
+        "id", F.when(F.col("id") < 2900, "hot").otherwise("calm").alias("site"), (F.col("id") % 7).alias("x")
+    )
     with setting(spark, BUSY_ROWS_SETTING, 1000):
         assert busy_sites(rows) == ["hot"]
     orders = {"tied": [F.desc("x")], "unique": [F.nullif("x", F.lit(3)).asc_nulls_last(), "id"]}
@@ -71,14 +73,21 @@ def test_ranks_of_a_busy_site_equal_those_of_a_window(spark):
 
 def test_exact_median(spark):
     rng = random.Random(5)
-    groups = {size: [rng.choice([-2.0, 0.0, 1.0, 1.0001, rng.random(), 1e9]) for _ in range(size)] for size in range(1, 40)}
-    rows = spark.createDataFrame([(size, value) for size, values in groups.items() for value in values], "size int, x double")
-    assert dict(tuples(exact_median(rows, ["size"], "x"))) == {size: statistics.median(values) for size, values in groups.items()}
+    groups = {
+        size: [rng.choice([-2.0, 0.0, 1.0, 1.0001, rng.random(), 1e9]) for _ in range(size)] for size in range(1, 40)
+    }
+    rows = spark.createDataFrame(
+        [(size, value) for size, values in groups.items() for value in values], "size int, x double"
+    )
+    assert dict(tuples(exact_median(rows, ["size"], "x"))) == {
+        size: statistics.median(values) for size, values in groups.items()
+    }
 
 
 @pytest.mark.parametrize("max_edges", [40, 10**6])
 def test_components_of_long_chains_and_stars(spark, max_edges):
-    edges = [(f"chain-{n:04}", f"chain-{n + 1:04}") for n in range(500)] + [(f"star-{n}", "star-hub") for n in range(500)]
+    edges = [(f"chain-{n:04}", f"chain-{n + 1:04}") for n in range(500)]
+    edges += [(f"star-{n}", "star-hub") for n in range(500)]
     edges += [("loop-a", "loop-a"), ("pair-a", "pair-b"), ("pair-b", "pair-a")]
     labels = tuples(connected_components(spark.createDataFrame(edges, "left string, right string"), max_edges))
     assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
@@ -94,8 +103,12 @@ def test_components_of_no_edges(spark):
 def test_similar_sets(spark, rare_item_sets, allowed_misses):
     rng = random.Random(7)
     families = [rng.sample(range(120), rng.choice([5, 15, 30])) for _ in range(12)]
-    sets = {f"{n:03}": {str(item) for item in rng.choice(families) if rng.random() < 0.85} | {"all"} for n in range(150)}
-    owners = spark.createDataFrame([(owner, list(items)) for owner, items in sets.items()], "owner string, items array<string>")
+    sets = {
+        f"{n:03}": {str(item) for item in rng.choice(families) if rng.random() < 0.85} | {"all"} for n in range(150)
+    }
+    owners = spark.createDataFrame(
+        [(owner, list(items)) for owner, items in sets.items()], "owner string, items array<string>"
+    )
     expected = {(x, y, len(a & b), len(a & b) / len(a | b)) for (x, a), (y, b) in combinations(sets.items(), 2)}
     expected = {pair for pair in expected if pair[-1] >= 0.6}
     found = tuples(similar_sets(owners, 0.6, rare_item_sets, tile_side=4))

@@ -30,7 +30,9 @@ def outcomes(data_dir: str, value: str) -> dict[tuple, dict]:
     def latest(condition):
         return f"last({value} ORDER BY captured_at, row_order) FILTER ({condition})"
 
-    early = ", ".join(f"{latest(f'captured_at <= closes_at - INTERVAL {hours} HOUR')} AS at_{hours}h" for hours in (48, 24, 6))
+    early = ", ".join(
+        f"{latest(f'captured_at <= closes_at - INTERVAL {hours} HOUR')} AS at_{hours}h" for hours in (48, 24, 6)
+    )
     sql = f"""WITH {common_sql.MEASURED}
         SELECT {common_sql.UNIT}, closes_at, {early}, {latest("captured_at >= closes_at")} AS final
         FROM measured JOIN sites USING (site) WHERE NOT is_total AND {value} IS NOT NULL GROUP BY ALL"""
@@ -92,18 +94,23 @@ def test_with_nothing_to_learn_from(spark, awkward_dir):
     too_early = "2020-01-01T00:00:00+00:00"
     forecasts = dicts(learning.forecast_final_ratio(spark, awkward_dir, learn_before=too_early))
     assert forecasts and all(row["predicted_ratio"] == row["known_ratio"] for row in forecasts)
-    assert set(tuples(learning.predict_undersubscription(spark, awkward_dir, learn_before=too_early), "probability")) == {(0.5,)}
+    predictions = learning.predict_undersubscription(spark, awkward_dir, learn_before=too_early)
+    assert set(tuples(predictions, "probability")) == {(0.5,)}
 
 
 def test_demand_curves_form_four_tight_ordered_clusters(spark, data_dir, tmp_path):
     rows = dicts(learning.cluster_demand_curves(spark, data_dir, tmp_path))
     expected = [
-        {**brute_force.pick(row, *UNIT), **{f"share_{h}h": min(1.0, row[f"at_{h}h"] / row["final"]) for h in (48, 24, 6)}}
+        {
+            **brute_force.pick(row, *UNIT),
+            **{f"share_{h}h": min(1.0, row[f"at_{h}h"] / row["final"]) for h in (48, 24, 6)},
+        }
         for row in outcomes(data_dir, "applicant_count").values()
         if (row["final"] or 0) >= 20 and row["at_48h"] is not None
     ]
     assert_same_rows([brute_force.pick(row, *UNIT, *demand_curves.SHARES) for row in rows], expected)
-    points, labels = np.array([itemgetter(*demand_curves.SHARES)(row) for row in rows]), np.array([row["cluster"] for row in rows])
+    points = np.array([itemgetter(*demand_curves.SHARES)(row) for row in rows])
+    labels = np.array([row["cluster"] for row in rows])
     assert set(labels) == {0, 1, 2, 3}
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
     assert list(means[:, 1]) == sorted(means[:, 1])
@@ -127,7 +134,11 @@ def test_layouts_are_detected(spark, sample_dir, tmp_path):
     known = [row for row in rows if row["known_layout"]]
     assert fmean(row["predicted_layout"] == row["known_layout"] for row in known) >= 0.85
     expected = [
-        {"known_layout": layout, "sites": len(sites), "accuracy": fmean(row["predicted_layout"] == layout for row in sites)}
+        {
+            "known_layout": layout,
+            "sites": len(sites),
+            "accuracy": fmean(row["predicted_layout"] == layout for row in sites),
+        }
         for layout, sites in brute_force.grouped(known, "known_layout").items()
     ]
     assert_same_rows(read_published(spark, tmp_path / "quality"), expected)
@@ -135,7 +146,11 @@ def test_layouts_are_detected(spark, sample_dir, tmp_path):
 
 def test_every_site_with_rows_gets_a_suggestion(spark, data_dir):
     layouts = {name: name for name in layout_detection.CLASSES} | {"keyword": "college"}
-    expected = {capture["site"]: layouts.get(site.get("layout")) for capture, site, page in brute_force.pages(data_dir) if page.rows}
+    expected = {
+        capture["site"]: layouts.get(site.get("layout"))
+        for capture, site, page in brute_force.pages(data_dir)
+        if page.rows
+    }
     rows = dicts(learning.detect_layout(spark, data_dir))
     assert sorted((row["site"], row["known_layout"]) for row in rows) == sorted(expected.items())
     assert all(row["predicted_layout"] in layout_detection.CLASSES and 0 <= row["confidence"] <= 1 for row in rows)
@@ -163,7 +178,9 @@ KNOWN_HEADER = "<th>대학<th>모집 단위<th>모집인원<th>지원인원<th>
 
 
 def one_page(tmp_path, header: str, **tables) -> str:
-    return write_tables(tmp_path, captures=[("a", at("10:00"), at("10:00"), POOLED_PAGE.format(header=header))], **tables)
+    return write_tables(
+        tmp_path, captures=[("a", at("10:00"), at("10:00"), POOLED_PAGE.format(header=header))], **tables
+    )
 
 
 def test_records_are_read_by_headers_or_else_by_contents(spark, tmp_path):
@@ -200,7 +217,11 @@ def test_inferred_rules_decode_pages_that_they_never_saw(spark, sample_dir):
     decoded = {(row["site"], row["row_idx"]): row for row in dicts(decode_rows(body, shapes_of_rules(rules)))}
     truth = dicts(grid_records(grid_slots(held_out)))
     right = [
-        all(decoded.get((row["site"], row["row_idx"]), {}).get(field) == row[field]["text"] for field in FIELDS if row[field])
+        all(
+            decoded.get((row["site"], row["row_idx"]), {}).get(field) == row[field]["text"]
+            for field in FIELDS
+            if row[field]
+        )
         for row in truth
     ]
     assert len(right) > 1000 and fmean(right) >= 0.9

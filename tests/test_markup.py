@@ -20,7 +20,7 @@ def texts(html: str) -> list[list[str]]:
         ("&#54364;&lt;b&gt;", "표<b>"),
         ("a \t\r\n b", "a b"),
         ("a&nbsp; &nbsp;b", "a   b"),
-        ("　a　b　", "a　b"),
+        ("\u3000a\u3000b\u3000", "a\u3000b"),
         ("<b>x </b> <i> y</i>", "x y"),
         ("one <br> two<BR/><br>three</br>four", "one\ntwo\n\nthree\nfour"),
         ("a&nbsp;<br>b", "a \nb"),
@@ -57,7 +57,10 @@ def test_visible_text(inner, expected, ending):
         ('<table><tr><td>a</td><td class="n', [["a"]]),
         ("<table><tr><td>a</t", [["a"]]),
         ("<table><tr><td>a<!-- <tr><td>b", [["a"]]),
-        ("<table><tr><td>a<table><tr><td>b</td><td>c</td></tr></table>d<td>e", [["a\nb c\nd", "b", "c", "e"], ["b", "c"]]),
+        (
+            "<table><tr><td>a<table><tr><td>b</td><td>c</td></tr></table>d<td>e",
+            [["a\nb c\nd", "b", "c", "e"], ["b", "c"]],
+        ),
     ],
 )
 def test_rows_and_cells(html, expected):
@@ -66,7 +69,11 @@ def test_rows_and_cells(html, expected):
 
 def test_a_table_right_inside_a_table_starts_a_new_one():
     page = Page("<table><thead><tr><th>a</th></tr><table><tr><td>b<tfoot><tr>")
-    assert [(row.parent.parent.index, row.parent.tag) for row in page.rows] == [(0, "thead"), (1, "tbody"), (1, "tfoot")]
+    assert [(row.parent.parent.index, row.parent.tag) for row in page.rows] == [
+        (0, "thead"),
+        (1, "tbody"),
+        (1, "tfoot"),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -89,14 +96,18 @@ PIECES = "table tr td th thead tbody caption div p h2 b br li script body".split
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in PIECES for end in ("", "/")] + [*"x<>\"= &", "<!--", "-->"])))
+@given(
+    st.lists(st.sampled_from([f"<{end}{tag}>" for tag in PIECES for end in ("", "/")] + [*"x<>\"= &", "<!--", "-->"]))
+)
 def test_tag_soup_always_gives_whole_rows(pieces):
     for row in Page("<table>" + "".join(pieces), "x").rows:
         assert row.parent.tag in ("thead", "tbody", "tfoot") and row.parent.parent.tag == "table"
         assert all(cell.text == cell.text.strip() for cell in row.cells)
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", " ", "<td>x", "<div>", "<b></i>", "<p><b>"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a b="', "<!--", "<script>", " ", "<td>x", "<div>", "<b></i>", "<p><b>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     Page("<table><tr><td>" + piece * 50_000)

@@ -118,7 +118,9 @@ def test_strict_mode_fails_only_on_a_missing_section(spark, tmp_path, job):
 def read_file(file: dict) -> dict:
     result = {"path": file["path"], "site": None, "captured_at": None, "html": None}
     try:
-        site, *parts = re.fullmatch(r"pages/([^/]+)/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\.html", file["path"]).groups()
+        site, *parts = re.fullmatch(
+            r"pages/([^/]+)/(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\.html", file["path"]
+        ).groups()
         result |= {"site": site, "captured_at": datetime(*map(int, parts), tzinfo=UTC)}
     except (AttributeError, ValueError):
         return result | {"status": "bad_path"}

@@ -24,7 +24,14 @@ def shuffles(plan: str) -> list[list[str]]:
 
 
 @pytest.mark.parametrize(
-    "job", [pages.extract_observations, pages.table_cells, pages.section_rows, pages.expand_merged_cells, pages.decode_by_headers]
+    "job",
+    [
+        pages.extract_observations,
+        pages.table_cells,
+        pages.section_rows,
+        pages.expand_merged_cells,
+        pages.decode_by_headers,
+    ],
 )
 def test_pages_are_shuffled_once_and_read_once(spark, many_files_dir, job):
     plan = physical_plan(job(spark, many_files_dir))
@@ -36,20 +43,31 @@ def test_pages_in_one_file_are_first_dealt_out_to_all_cores(spark, sample_dir):
     assert "RoundRobinPartitioning" in physical_plan(pages.table_rows(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [decoding.clean_rows, decoding.decode_college, decoding.decode_repaired, decoding.keyword_watch])
+@pytest.mark.parametrize(
+    "job", [decoding.clean_rows, decoding.decode_college, decoding.decode_repaired, decoding.keyword_watch]
+)
 def test_rows_are_shuffled_once_and_stay_in_the_jvm(spark, sample_dir, job):
     plan = physical_plan(job(spark, sample_dir))
     assert shuffles(plan) == [["site", "captured_at"]]
     assert plan.count("Window [") == 1 and "Python" not in plan and "headers" not in plan
 
 
-@pytest.mark.parametrize("job", [reports.to_wide, reports.first_write_wins, analytics.hourly_ratio_grid, analytics.ratio_intervals])
+@pytest.mark.parametrize(
+    "job", [reports.to_wide, reports.first_write_wins, analytics.hourly_ratio_grid, analytics.ratio_intervals]
+)
 def test_unused_history_columns_are_not_read(spark, sample_dir, job):
     assert not re.search("series|applicants|ingested_at", physical_plan(job(spark, sample_dir)))
 
 
 @pytest.mark.parametrize(
-    "job", [reports.trend_report, reports.composite_key, pages.minute_label, decoding.decode_rows, analytics.similar_sites]
+    "job",
+    [
+        reports.trend_report,
+        reports.composite_key,
+        pages.minute_label,
+        decoding.decode_rows,
+        analytics.similar_sites,
+    ],
 )
 def test_tables_that_grow_are_broadcast_only_while_they_are_small(spark, sample_dir, job):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):

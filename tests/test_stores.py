@@ -17,7 +17,10 @@ from tests.support import assert_matches_sql, assert_same_rows, at, file_states,
 
 
 def page(spark, time: str, *ratios: str | None, site: str = "a"):
-    rows = [(site, at(time), time, order, None, None, "", "Law", "10", "5", ratio, order + 1) for order, ratio in enumerate(ratios)]
+    rows = [
+        (site, at(time), time, order, None, None, "", "Law", "10", "5", ratio, order + 1)
+        for order, ratio in enumerate(ratios)
+    ]
     return spark.createDataFrame(rows, OBSERVATIONS)
 
 
@@ -50,7 +53,8 @@ def test_other_read_failures_are_raised(spark, history, tmp_path):
 def test_older_files_without_quota_get_its_default(spark, history):
     history.append(page(spark, "23:59:59.999999", "").drop("quota"), "007")
     history.append(page(spark, "2025-09-09 00:00", None), "new")
-    assert tuples(history.read(), "captured_at", "capture_date", "ingest_id", "track", "college", "quota", "ratio", order="captured_at") == [
+    columns = "captured_at", "capture_date", "ingest_id", "track", "college", "quota", "ratio"
+    assert tuples(history.read(), *columns, order="captured_at") == [
         (at("23:59:59.999999"), date(2025, 9, 8), "007", None, "", "", ""),
         (at("2025-09-09 00:00"), date(2025, 9, 9), "new", None, "", "10", None),
     ]
@@ -77,8 +81,8 @@ def test_an_ingest_stopped_halfway_is_unseen_and_can_be_run_again(spark, history
 
 
 def test_captures_are_replaced_whole_and_other_parts_are_left_alone(spark, history):
-    first = page(spark, "10:00", "1", "2").union(page(spark, "10:00", "3", site="b")).union(page(spark, "2025-09-09 10:00", "4"))
-    history.append(first, "first")
+    monday = page(spark, "10:00", "1", "2").union(page(spark, "10:00", "3", site="b"))
+    history.append(monday.union(page(spark, "2025-09-09 10:00", "4")), "first")
     untouched = [part for part in history.store.parts() if "2025-09-09" in part]
     history.replace_captures(page(spark, "10:00", "9").union(page(spark, "12:00", "never stored")))
     assert contents(history) == [("first", "9"), ("first", "3"), ("first", "4")]
@@ -123,7 +127,9 @@ def test_append_history_job(spark, data_dir, tmp_path):
 def test_a_stopped_backfill_can_be_run_again_and_a_second_changes_nothing(spark, awkward_dir, tmp_path):
     with stop_at_call(Store, "commit", number=2):
         stores.backfill_repaired_layouts(spark, awkward_dir, tmp_path)
-    assert_matches_sql(stores.backfill_repaired_layouts(spark, awkward_dir, tmp_path), BACKFILL_REPAIRED_LAYOUTS_SQL, awkward_dir)
+    assert_matches_sql(
+        stores.backfill_repaired_layouts(spark, awkward_dir, tmp_path), BACKFILL_REPAIRED_LAYOUTS_SQL, awkward_dir
+    )
     files = file_states(tmp_path)
     assert stores.backfill_repaired_layouts(spark, awkward_dir, tmp_path).isEmpty()
     assert file_states(tmp_path) == files

@@ -16,7 +16,12 @@ TEN, ELEVEN = "2025-09-08 10:00", "2025-09-08 11:00"
 PAGES = {
     "10:00:05": [("Korean", "10", "1.0", 1), ("History", "8", "0.5", 1), ("Korean", "10", "0.2", 2)],
     "11:00:05": [("Music", "4", "3.0", 1), ("Korean", "10", "2.0", 1), ("Korean", "10", "0.4", 2)],
-    "11:00:40": [("Korean", "10", "2.1", 1), ("Music", "4", "3.5", 1), ("Korean", "10", "0.6", 2), ("Korean", "5", "9.0", 1)],
+    "11:00:40": [
+        ("Korean", "10", "2.1", 1),
+        ("Music", "4", "3.5", 1),
+        ("Korean", "10", "0.6", 2),
+        ("Korean", "5", "9.0", 1),
+    ],
 }
 
 
@@ -43,7 +48,12 @@ def test_values_come_from_a_minutes_first_capture_and_order_from_the_newest(hist
 
 
 def test_the_report_job_gives_labels_and_single_sites(spark, awkward_dir):
-    listed = tuples(reports.trend_report(spark, awkward_dir, as_lists=True).where("site = 'track'"), "snapshots", "ratios", order="position")
+    listed = tuples(
+        reports.trend_report(spark, awkward_dir, as_lists=True).where("site = 'track'"),
+        "snapshots",
+        "ratios",
+        order="position",
+    )
     snapshots = listed[0][0]
     table = reports.trend_report(spark, awkward_dir, site="track")
     assert table.columns == ["college", "major", *sorted(snapshots)]

@@ -35,7 +35,12 @@ def assert_files_hold(folder, cells: list[dict], by: str = "site") -> None:
         header, *rows = saved_grid(folder, key)
         labels = sum(not name[0].isdigit() for name in header)
         assert header[labels:] == sorted(set(header[labels:]))
-        found = {(n, header[column], text) for n, row in enumerate(rows) for column, text in enumerate(row) if column >= labels}
+        found = {
+            (n, header[column], text)
+            for n, row in enumerate(rows)
+            for column, text in enumerate(row)
+            if column >= labels
+        }
         assert {cell for cell in found if cell[2]} == set(map(itemgetter("position", "snapshot", "ratio"), expected))
 
 
@@ -54,7 +59,9 @@ def assert_quarantined(spark, folder, data_dir, season=None) -> None:
 def test_trend_job(spark, data_dir, tmp_path, layout):
     sites, headers = brute_force.sites(data_dir), LABEL_HEADERS[layout]
     records = [row for row in brute_force.observations(data_dir) if sites[row["site"]]["layout"] == layout]
-    expected = [pick(cell, "site", "position", *headers, "snapshot", "ratio") for cell in brute_force.trend_cells(records)]
+    expected = [
+        pick(cell, "site", "position", *headers, "snapshot", "ratio") for cell in brute_force.trend_cells(records)
+    ]
     assert_same_rows(getattr(workbooks, f"{layout}_trend_job")(spark, data_dir, tmp_path), expected)
     assert_files_hold(tmp_path, expected)
     assert {path.name for path in (tmp_path / "workbooks").iterdir()} == {workbook_name(row["site"]) for row in records}
@@ -179,7 +186,9 @@ def test_merge_legacy_history(spark, data_dir, tmp_path):
     for values in old.keys() | new.keys():
         ratios = [side[values][0]["ratio"] for side in (old, new) if values in side]
         origin = "workbook" if values in old else "history"
-        expected.append({**dict(zip(key, values)), "ratio": ratios[0], "origin": origin, "conflict": len(set(ratios)) > 1})
+        expected.append(
+            {**dict(zip(key, values)), "ratio": ratios[0], "origin": origin, "conflict": len(set(ratios)) > 1}
+        )
     for _ in range(2):
         assert_same_rows(workbooks.merge_legacy_history(spark, data_dir, tmp_path), expected)
     assert read_published(spark, tmp_path / "merged").count() == len(expected)

@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabletrend.schemas import WORKBOOKS
 from tabletrend.sources import xlsx
 from tabletrend.sources.files import TaskFolder
 from tabletrend.sources.workbook_reader import open_workbooks
 from tabletrend.sources.workbook_writer import save_workbooks, workbook_name
-from tabletrend.schemas import WORKBOOKS
 from tests.sheets import package, sheet_cells, workbook
 from tests.support import at, tuples
 
@@ -34,21 +34,34 @@ def test_every_part_is_well_formed_and_declared():
     xlsx.write_sheet(target, [(1, [(1, "a")])], 1)
     archive = zipfile.ZipFile(target)
     parts = {name: minidom.parseString(archive.read(name)) for name in archive.namelist()}
-    declared = {part.getAttribute("PartName")[1:] for part in parts.pop("[Content_Types].xml").getElementsByTagName("Override")}
+    declared = {
+        part.getAttribute("PartName")[1:] for part in parts.pop("[Content_Types].xml").getElementsByTagName("Override")
+    }
     assert declared == {name for name in parts if not name.endswith(".rels")}
 
 
 def test_formatted_runs_formulas_and_cells_without_addresses():
     strings = "<si><r><t>a</t></r><r><rPr><b/></rPr><t>b</t></r><rPh><t>sound</t></rPh></si>"
     data = '<row><c t="s"><v>0</v></c><c/><c><f>1+1</f><v>2.50</v></c></row><row><c r="AB2" t="str"><v>x</v></c></row>'
-    assert list(xlsx.read_first_sheet(io.BytesIO(package(data, strings)))) == [(1, [(1, "ab"), (3, "2.50")]), (2, [(28, "x")])]
+    assert list(xlsx.read_first_sheet(io.BytesIO(package(data, strings)))) == [
+        (1, [(1, "ab"), (3, "2.50")]),
+        (2, [(28, "x")]),
+    ]
 
 
 def test_damage_anywhere_makes_a_workbook_unusable(spark):
     sound = workbook([["학과명", "2025-09-08 10:00"], ["Law", "1.5"]])
-    contents = [sound, sound.replace(b"Law", b"Lax"), package("<row>"), package('<row><c t="s"><v>9</v></c></row>'), b"text"]
+    contents = [
+        sound,
+        sound.replace(b"Law", b"Lax"),
+        package("<row>"),
+        package('<row><c t="s"><v>9</v></c></row>'),
+        b"text",
+    ]
     contents += [package(""), workbook([[], ["학과명"]])]
-    books = spark.createDataFrame([(n, "a", 2026, at("10:00"), content) for n, content in enumerate(contents)], WORKBOOKS)
+    books = spark.createDataFrame(
+        [(n, "a", 2026, at("10:00"), content) for n, content in enumerate(contents)], WORKBOOKS
+    )
     problems = [problem for (problem,) in tuples(open_workbooks(books), "problem", order="workbook_id")]
     assert problems == [None, *["unreadable"] * 4, *["no_major_column"] * 2]
 
@@ -77,7 +90,10 @@ def test_a_stop_while_saving_leaves_the_earlier_file(tmp_path):
 
 
 def two_sheets(spark, last_position: int, snapshots: int):
-    cells = F.transform(F.sequence(F.lit(1), "snapshots"), lambda n: F.struct(n.cast("string").alias("snapshot"), F.lit("1").alias("ratio")))
+    cells = F.transform(
+        F.sequence(F.lit(1), "snapshots"),
+        lambda n: F.struct(n.cast("string").alias("snapshot"), F.lit("1").alias("ratio")),
+    )
     rows = [("small", 0, None, "c", "m", 1), ("large", last_position, None, "c", "m", snapshots)]
     schema = "site string, position bigint, track string, college string, major string, snapshots int"
     return spark.createDataFrame(rows, schema).withColumn("cells", cells)
