@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tabletrend.plans import analytics, decoding, learning, pages, quality, reports, stores, streams, workbooks
-from tabletrend.session import build_session
+from tabletrend.session import build_session, discarding_intermediates
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -50,8 +50,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
-    result = job(build_session(), **options)
-    if save_as:
-        result.write.parquet(save_as)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    with discarding_intermediates(spark):
+        result = job(spark, **options)
+        if save_as:
+            result.write.parquet(save_as)
+        else:
+            result.show(truncate=40)

@@ -27,9 +27,12 @@ class Folder:
     def _path(self, name: str):
         return self._as_path(f"{self.uri}/{name}")
 
+    def exists(self, name: str = "") -> bool:
+        return self._system.exists(self._path(name))
+
     def list(self, name: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it is missing."""
-        if not self._system.exists(self._path(name)):
+        if not self.exists(name):
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(name)))
 
@@ -48,10 +51,11 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path(name)) or not self._system.rename(draft, self._path(name)):
+        if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
     def remove(self, name: str) -> None:
+        """Delete a subfolder. Only ever pass one that this run has made."""
         self._system.delete(self._path(name), True)
 
 

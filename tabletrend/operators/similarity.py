@@ -17,7 +17,8 @@ from tabletrend.session import materialize
 
 # An item in more sets than this is common, and not used as a signature.
 _RARE_ITEM_SETS = 64
-_HASHES_PER_BAND = 6
+# A band has as many hashes as make a pair right at the threshold agree on it about this often.
+_BAND_HIT_RATE = 0.05
 # The chance that bands miss a pair right at the threshold; it falls steeply for more similar pairs.
 _MISS_RATE = 0.001
 # The sets with one signature are compared in tiles of about this many a side, each a join key of its own.
@@ -36,13 +37,15 @@ def _signatures(sets: DataFrame, threshold: float, rare_item_sets: int) -> DataF
     rarest = F.slice("ranked", 1, F.col("size") - least_overlap + 1)
     exact = F.filter(rarest, lambda item: item["count"] <= rare_item_sets)["code"]
 
+    hashes_per_band = max(1, round(math.log(_BAND_HIT_RATE, min(threshold, 0.9))))
+
     def band(number: Column) -> Column:
         def lowest(seed: Column) -> Column:
             return F.array_min(F.transform("ranked", lambda item: F.xxhash64(number, seed, item["code"])))
 
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(_HASHES_PER_BAND)), lowest))
+        return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(hashes_per_band)), lowest))
 
-    band_count = math.ceil(-math.log(_MISS_RATE) / threshold**_HASHES_PER_BAND)
+    band_count = math.ceil(-math.log(_MISS_RATE) / threshold**hashes_per_band)
     bands = F.transform(F.sequence(F.lit(1), F.lit(band_count)), band)
     signatures = F.when(F.size(exact) == F.size(rarest), exact).otherwise(F.concat(exact, bands))
     return ranked.select("set_id", "size", F.explode(signatures).alias("signature"))
@@ -65,6 +68,27 @@ def _candidates(signatures: DataFrame, threshold: float, tile_side: int) -> Data
     return pairs.select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b")).distinct()
 
 
+def _scores(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(sets.toDF(f"set_{side}", f"items_{side}", f"tiles_{side}"), f"set_{side}")
+    shared = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
+    similarity = shared / (F.size("items_a") + F.size("items_b") - shared)
+    return pairs.withColumns({"shared": shared, "similarity": similarity}).drop("items_a", "items_b")
+
+
+def _with_owners(matches: DataFrame, owners: DataFrame, sets: DataFrame) -> DataFrame:
+    """Expand pairs of sets to pairs of their owners, tile by tile, since one set may have very many."""
+    tile = F.pmod(F.xxhash64("owner"), "tiles")
+    members = owners.join(sets.select("set_id", "tiles"), "set_id").select("set_id", tile, "owner")
+    for side in "ab":
+        matches = matches.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)))
+    matches = matches.repartition(matches.sparkSession.sparkContext.defaultParallelism)
+    for side in "ab":
+        keys = [f"set_{side}", f"tile_{side}"]
+        matches = matches.join(members.toDF(*keys, f"owner_{side}"), keys)
+    return matches.where((F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b")))
+
+
 def similar_sets(
     owners: DataFrame, threshold: float, rare_item_sets: int = _RARE_ITEM_SETS, tile_side: int = _TILE_SIDE
 ) -> DataFrame:
@@ -76,25 +100,12 @@ def similar_sets(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     owners = materialize(owners.withColumn("set_id", F.sha2(F.to_json(F.sort_array("items")), 256)))
-    sets = owners.select("set_id", "items").dropDuplicates(["set_id"])
-
-    def on_both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in "ab":
-            named = table.select(F.col("set_id").alias(f"set_{side}"), F.col(column).alias(f"{column}_{side}"))
-            pairs = pairs.join(named, f"set_{side}")
-        return pairs
-
+    tiles = F.ceil(F.count("*") / tile_side).alias("tiles")
+    sets = owners.groupBy("set_id").agg(F.first("items").alias("items"), tiles)
     signatures = materialize(_signatures(sets, threshold, rare_item_sets))
     pairs = _candidates(signatures, threshold, tile_side).union(sets.select("set_id", "set_id"))
-    shared = F.size(F.array_intersect("items_a", "items_b"))
-    scored = on_both_sides(pairs, sets, "items").select(
-        "set_a",
-        "set_b",
-        shared.cast("bigint").alias("shared"),
-        (shared / (F.size("items_a") + F.size("items_b") - shared)).alias("similarity"),
-    )
-    matches = on_both_sides(scored.where(F.col("similarity") >= threshold), owners, "owner")
-    return matches.where((F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b"))).select(
+    matches = _scores(pairs, sets).where(F.col("similarity") >= threshold)
+    return _with_owners(matches, owners, sets).select(
         F.least("owner_a", "owner_b").alias("owner_a"),
         F.greatest("owner_a", "owner_b").alias("owner_b"),
         "shared",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUSY_ROWS_SETTING = "spark.tabletrend.busySiteRows"
@@ -21,11 +21,11 @@ _MAX_BUSY_SITES = 1000
 Step = Callable[[DataFrame], DataFrame]
 
 
-def busy_sites(df: DataFrame) -> list[str]:
-    """The sites with more rows than one task should sort. It reads only the ``site`` column."""
+def busy_sites(df: DataFrame, weight: Column | int = 1) -> list[str]:
+    """The sites with more rows than one task should sort. A row that holds a list counts as ``weight`` rows."""
     limit = int(df.sparkSession.conf.get(BUSY_ROWS_SETTING, _DEFAULT_BUSY_ROWS))
-    sizes = df.groupBy("site").count().where(F.col("count") > limit)
-    return [row["site"] for row in sizes.orderBy(F.desc("count"), "site").take(_MAX_BUSY_SITES)]
+    sizes = df.groupBy("site").agg(F.sum(F.lit(weight)).alias("rows")).where(F.col("rows") > limit)
+    return [row["site"] for row in sizes.orderBy(F.desc("rows"), "site").take(_MAX_BUSY_SITES)]
 
 
 def by_load(df: DataFrame, busy: Sequence[str], whole: Step, sliced: Step) -> DataFrame:

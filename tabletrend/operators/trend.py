@@ -30,9 +30,9 @@ def _last_sighting() -> Column:
     return F.max(F.struct("captured_at", (-F.col("row_order")).alias("height")))
 
 
-def _in_page_order(units: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _in_page_order(units: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
     units = materialize(units)
-    busy, newest = busy_sites(units), F.max("sighting.captured_at")
+    busy, newest = busy_sites(units, weight), F.max("sighting.captured_at")
     if busy:
         units = units.join(units.groupBy("site").agg(newest.alias("newest_at")), "site")
     else:
@@ -56,8 +56,9 @@ def trend_rows(history: DataFrame, keys: Sequence[str] = UNIT, details: Sequence
     units = minutes.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("snapshot", "first.*"))).alias("cells"),
         F.max("sighting").alias("sighting"),
+        F.count("*").alias("minutes"),
     )
-    return _in_page_order(units, keys)
+    return _in_page_order(units, keys, weight=F.col("minutes")).drop("minutes")
 
 
 def site_snapshots(rows: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrend.functions.clock import DAY, period_number
 from tabletrend.operators.layouts import POOLED, REPAIRED
-from tabletrend.operators.migration import changed_records
 from tabletrend.operators.observations import extract_observations, observe_page_rows
 from tabletrend.schemas import CAPTURE, FIELDS, UNIT
 from tabletrend.session import materialize, output_folder
 from tabletrend.sources.history import History, with_capture_date
+from tabletrend.sources.migration import changed_records
 from tabletrend.sources.store import Store
 from tabletrend.sources.tables import read_table, read_tables
 from tabletrend.streaming import latest
@@ -21,13 +22,15 @@ SEED = "seed"
 
 
 def append_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_id: str = "pages"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_id: str | None = None
 ) -> DataFrame:
     """Ingest the waiting pages into ``history``, so that replays and restarts add nothing twice.
 
-    A first run starts the history from ``ratio_history``. Give each delivery its own ``ingest_id``: using
-    a name again replaces that ingest. Returns, per site and date, the rows of earlier ingests and of this one.
+    A first run starts the history from ``ratio_history``. Naming an earlier ``ingest_id`` replaces that
+    ingest; by default, the name is a new one. Returns, per site and date, the rows of earlier ingests and
+    of this one.
     """
+    ingest_id = ingest_id or f"pages-{uuid.uuid4().hex}"
     earlier, captures, sites = read_tables(spark, data_dir, "ratio_history", "captures", "sites")
     history = History(spark, f"{output_folder(spark, output_dir, 'append_history')}/history")
     if not history.store.exists():
@@ -80,10 +83,7 @@ def backfill_repaired_layouts(spark: SparkSession, data_dir: str, output_dir: st
 
 def upsert_latest_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain ``latest_values``, every unit's last known figures, by one upsert per day of ingest."""
-    history = read_table(spark, data_dir, "ratio_history")
     folder = output_folder(spark, output_dir, "upsert_latest_values")
     table = Store(spark, f"{folder}/latest_values", latest.LATEST_VALUES)
-    for (day,) in sorted(history.select(period_number("ingested_at", DAY)).distinct().collect()):
-        first, last = (F.timestamp_micros(F.lit(micros)) for micros in (day * DAY, (day + 1) * DAY - 1))
-        latest.upsert_latest_values(table, history.where(F.col("ingested_at").between(first, last)))
+    latest.load_by_day(table, read_table(spark, data_dir, "ratio_history"))
     return table.read().select(*UNIT, "first_seen", F.col("captured_at").alias("last_seen"), "applicants", "ratio")

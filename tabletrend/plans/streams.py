@@ -40,10 +40,9 @@ def stream_workbook_refresh(
     captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "html"], f"{folder}/inbox")
     sites = read_table(spark, data_dir, "sites")
     history = History(spark, f"{folder}/history")
-    workbooks, save_log = f"{folder}/workbooks", Store(spark, f"{folder}/saves", ingest.SAVED_WORKBOOKS)
-    query = ingest.refresh_workbooks(captures, sites, history, workbooks, save_log, f"{folder}/checkpoint", every)
-    query.awaitTermination()
-    rows = read_saved_rows(save_log.read().distinct(), workbooks)
+    workbooks = f"{folder}/workbooks"
+    ingest.refresh_workbooks(captures, sites, history, workbooks, f"{folder}/checkpoint", every).awaitTermination()
+    rows = read_saved_rows(history.read().select("site").distinct(), workbooks)
     return rows.select("site", "position", *LABELS, F.inline("cells"))
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.functions.text import blank_if_null
-from tabletrend.operators import layouts, migration
+from tabletrend.operators import layouts
 from tabletrend.operators.observations import extract_observations, first_observations
 from tabletrend.operators.readings import with_blank_labels
 from tabletrend.operators.trend import trend_rows
 from tabletrend.presets import CURRENT_SEASON
 from tabletrend.schemas import LABELS
 from tabletrend.session import materialize, output_folder
+from tabletrend.sources import migration
 from tabletrend.sources import workbook_reader as reader
 from tabletrend.sources.store import publish
 from tabletrend.sources.tables import read_table, read_tables
@@ -83,13 +84,17 @@ def keyword_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None
 def first_run_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:
-    """Start a workbook from the first usable page of every site that has none for ``season``."""
+    """Start a workbook from the first usable page of every site that has none for ``season``.
+
+    A site has one if it is in the table ``workbooks``, or already in the output folder.
+    """
     captures, sites, workbooks = read_tables(spark, data_dir, "captures", "sites", "workbooks")
-    new_sites = sites.join(workbooks.where(F.col("season") == season), "site", "anti")
+    folder = f"{output_folder(spark, output_dir, 'first_run_workbooks')}/workbooks"
+    existing = workbooks.unionByName(reader.list_workbook_folder(spark, folder, season))
+    new_sites = sites.join(existing.where(F.col("season") == season), "site", "anti")
     rows = first_observations(captures, new_sites).withColumns(
         {"position": F.col("row_order"), "cells": F.array(F.struct("snapshot", "ratio"))}
     )
-    folder = f"{output_folder(spark, output_dir, 'first_run_workbooks')}/workbooks"
     saved = reader.read_saved_rows(save_workbooks(rows, folder), folder)
     ratio = blank_if_null(F.get("cells.ratio", 0)).alias("ratio")
     snapshots = rows.select("site", "snapshot").distinct()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabletrend.files import Folder
+
 # Captures of one page are near copies and compress to a few bytes per record. Spark's default floors
 # for a scan split (4 MB) and a shuffle partition (1 MB) would leave most cores idle on modest inputs.
 # Both are lower bounds, so they have no effect on large ones.
@@ -17,6 +21,8 @@ _TASK_SIZE_FLOORS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
 }
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -80,9 +86,24 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "step")
     df.write.parquet(path)
+    if (written := _intermediates.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the tables that :func:`materialize` wrote in it."""
+    written = []
+    token = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for parent, name in map(posixpath.split, written):
+            Folder(spark, parent).remove(name)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows out to all cores ahead of costly work, if they come from too few files to do so.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tabletrend.sources.store import Store, partition_value
 
 PARTITIONS = ("capture_date", "ingest_id")
 STORED_HISTORY = f"{RATIO_HISTORY}, capture_date date, ingest_id string"
-COMPACTED = "compacted"
+COMPACTED = "_compacted"
 # What a column reads as in files that were written before it existed.
 _DEFAULTS = {"quota": ""}
 
@@ -25,6 +25,15 @@ def with_capture_date(df: DataFrame) -> DataFrame:
     return df.withColumn("capture_date", utc_date("captured_at"))
 
 
+def _ingest_of(part: str) -> str:
+    return partition_value(part, "ingest_id")
+
+
+def _on_dates(parts: Sequence[str], dates: Iterable[object]) -> list[str]:
+    wanted = set(map(str, dates))
+    return [part for part in parts if partition_value(part, "capture_date") in wanted]
+
+
 class History:
     """The history at ``path``. Every change is one commit, so a job that stops halfway changes nothing."""
 
@@ -33,27 +42,27 @@ class History:
 
     def read(self, ingest_id: str | None = None) -> DataFrame:
         """All rows, or those of one ingest. A missing history is empty; any other failure is raised."""
-        parts = [part for part in self.store.parts() if ingest_id in (None, partition_value(part, "ingest_id"))]
-        return self._read(parts)
+        return self._read([part for part in self.store.parts() if ingest_id in (None, _ingest_of(part))])
 
     def _read(self, parts: Sequence[str]) -> DataFrame:
         return self.store.read(parts).fillna(_DEFAULTS)
 
     def _stage(self, rows: DataFrame) -> list[str]:
-        # Sorted files compress far better, and let a reader of one site skip the others.
-        return self.store.stage(with_capture_date(rows).sortWithinPartitions(*PARTITIONS, *READING))
+        # Rebalancing gives a quiet date one file and splits a busy one. Sorted files compress far better,
+        # and let a reader of one site skip the others.
+        balanced = with_capture_date(rows).hint("rebalance", "capture_date")
+        return self.store.stage(balanced.sortWithinPartitions(*PARTITIONS, *READING))
 
     def unseen(self, captures: DataFrame, ingest_id: str) -> DataFrame:
         """The rows of the captures that no other ingest than ``ingest_id`` has stored.
 
         Only the stored dates that ``captures`` touches are read, and only two of their columns.
         """
-        parts = [part for part in self.store.parts() if partition_value(part, "ingest_id") != ingest_id]
+        parts = [part for part in self.store.parts() if _ingest_of(part) != ingest_id]
         if not parts:
             return captures
-        dates = with_capture_date(captures).select(F.col("capture_date").cast("string")).distinct().collect()
-        stored = self._read(_on_dates(parts, {row["capture_date"] for row in dates}))
-        return captures.join(stored.select(*CAPTURE).distinct(), list(CAPTURE), "anti")
+        dates = [date for (date,) in captures.select(utc_date("captured_at")).distinct().collect()]
+        return captures.join(self._read(_on_dates(parts, dates)).select(*CAPTURE).distinct(), list(CAPTURE), "anti")
 
     def append(self, observations: DataFrame, ingest_id: str) -> None:
         """Store ``observations`` as one ingest. Using its name again replaces it, and nothing else."""
@@ -62,8 +71,7 @@ class History:
         if "ingested_at" not in observations.columns:
             observations = observations.withColumn("ingested_at", F.current_timestamp())
         staged = self._stage(observations.withColumn("ingest_id", F.lit(ingest_id)))
-        others = [part for part in self.store.parts() if partition_value(part, "ingest_id") != ingest_id]
-        self.store.commit([*others, *staged])
+        self.store.commit(staged, removed=[part for part in self.store.parts() if _ingest_of(part) == ingest_id])
 
     def replace_captures(self, observations: DataFrame) -> None:
         """Replace stored captures whole with their rows in ``observations``.
@@ -75,34 +83,27 @@ class History:
         wanted = self._read(parts).join(observations.select(*CAPTURE).distinct(), list(CAPTURE), "semi")
         places = materialize(wanted.groupBy(*CAPTURE, *PARTITIONS).agg(F.min("ingested_at").alias("ingested_at")))
         touched = {(str(date), ingest) for date, ingest in places.select(*PARTITIONS).distinct().collect()}
-        stale = [part for part in parts if tuple(partition_value(part, name) for name in PARTITIONS) in touched]
+        stale = [part for part in parts if (partition_value(part, "capture_date"), _ingest_of(part)) in touched]
         if not stale:
             return
         first_place = places.groupBy(*CAPTURE).agg(F.min(F.struct("ingested_at", "ingest_id")).alias("first"))
         replaced = observations.select(*OBSERVATION).join(first_place.select(*CAPTURE, "first.*"), list(CAPTURE))
         kept = self._read(stale).join(places, list(CAPTURE), "anti").drop("capture_date")
-        staged = self._stage(kept.unionByName(replaced))
-        self.store.commit([*(part for part in parts if part not in stale), *staged])
+        self.store.commit(self._stage(kept.unionByName(replaced)), removed=stale)
 
-    def compact(self, dates: Collection[str] | None = None, adding: DataFrame | None = None) -> None:
+    def compact(self, dates: Iterable[object] | None = None, adding: DataFrame | None = None) -> None:
         """Merge all ingests, or those of some ``dates``, into large files with one copy of each reading.
 
         The rows in ``adding`` are taken in as well. The new files take the place of the old ones only if
         they have as many rows as there were readings.
         """
-        parts = self.store.parts()
-        stale = parts if dates is None else _on_dates(parts, set(map(str, dates)))
+        stale = self.store.parts() if dates is None else _on_dates(self.store.parts(), dates)
         rows = self._read(stale).drop(*PARTITIONS)
         if adding is not None:
             rows = rows.unionByName(adding)
-        values = [name for name in rows.columns if name != "ingested_at"]
-        once = with_capture_date(rows.groupBy(*values).agg(F.min("ingested_at").alias("ingested_at")))
-        staged = self._stage(once.hint("rebalance", "capture_date").withColumn("ingest_id", F.lit(COMPACTED)))
+        once = rows.groupBy(*OBSERVATION).agg(F.min("ingested_at").alias("ingested_at"))
+        staged = self._stage(once.withColumn("ingest_id", F.lit(COMPACTED)))
         readings, written = rows.select(*READING).distinct().count(), self.store.read(staged).count()
         if written != readings:
             raise ValueError(f"Compaction gave {written} rows for {readings} readings, and was not committed.")
-        self.store.commit([*(part for part in parts if part not in stale), *staged])
-
-
-def _on_dates(parts: Sequence[str], dates: Collection[str]) -> list[str]:
-    return [part for part in parts if partition_value(part, "capture_date") in dates]
+        self.store.commit(staged, removed=stale)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.batches import map_values
-from tabletrend.sources.files import Folder
+from tabletrend.files import Folder
 
 _PATH = r"\Apages/([^/]+)/(?!0000)([0-9]{8}T(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9])Z\.html\z"
 # Where year, month, day, hour, minute and second stand in a file's time stamp: (position, length).

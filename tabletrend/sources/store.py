@@ -5,22 +5,23 @@ between loses data, and a job can't read the table that it replaces. Here, each
 folder, and then a small numbered file lists the folders that make up the table::
 
     table/_commits/0000000002.json
-    table/write=6f1c.../capture_date=2025-09-08/part-00000.parquet
+    table/write=w6f1c.../capture_date=2025-09-08/part-00000.parquet
 
-Readers follow the newest list. A table takes one writer at a time.
+Readers follow the newest list. Writers may overlap, as a stream and a compaction do, if the file system
+refuses to rename onto an existing file, like HDFS. Elsewhere, a table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabletrend.sources.files import Folder
+from tabletrend.files import Folder
 
 _COMMITS = "_commits"
 _WRITE = "write="
@@ -37,7 +38,7 @@ class Store:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str | None = None, partition_by: Sequence[str] = ()
     ):
-        self.spark = spark
+        self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._own_writes: list[str] = []
@@ -47,19 +48,16 @@ class Store:
             schema = StructType.fromJson(self._last_commit()["schema"])
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _commits(self) -> list[str]:
-        commits = [name for name in self._folder.list(_COMMITS) if name.endswith(".json")]
-        if not commits and any(not name.startswith((_WRITE, "_", ".")) for name in self._folder.list()):
-            raise OSError(f"{self._folder.uri} exists, but is not a table written by this library.")
-        return commits
-
     def _last_commit(self) -> dict:
-        commits = self._commits()
-        return json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}")) if commits else {"parts": []}
+        if commits := [name for name in self._folder.list(_COMMITS) if name.endswith(".json")]:
+            return json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        if any(not name.startswith((_WRITE, "_", ".")) for name in self._folder.list()):
+            raise OSError(f"{self._folder.uri} exists, but is not a table written by this library.")
+        return {"number": 0, "parts": []}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, was ever committed."""
-        return bool(self._commits())
+        return self._last_commit()["number"] > 0
 
     def parts(self) -> list[str]:
         """The folders that make up the table: one per write and partition."""
@@ -71,7 +69,7 @@ class Store:
         A missing table is empty, and a column that older files lack is null.
         """
         paths = [f"{self._folder.uri}/{part}" for part in (self.parts() if parts is None else parts)]
-        reader = self.spark.read.schema(self.schema)
+        reader = self._spark.read.schema(self.schema)
         if paths:
             reader = reader.option("basePath", self._folder.uri)
         return reader.parquet(*paths).select(*self.schema.names)
@@ -82,41 +80,44 @@ class Store:
         df.write.options(**options).partitionBy(*self._partition_by).parquet(f"{self._folder.uri}/{write}")
         self._own_writes.append(write)
         parts = [write]
-        for column in self._partition_by:
-            parts = [
-                f"{part}/{name}" for part in parts for name in self._folder.list(part) if name.startswith(f"{column}=")
-            ]
+        for _ in self._partition_by:
+            parts = [f"{part}/{name}" for part in parts for name in self._folder.list(part) if "=" in name]
         return parts
 
-    def commit(self, parts: Sequence[str]) -> None:
-        """Make the table consist of exactly ``parts``."""
-        content = json.dumps({"schema": self.schema.jsonValue(), "parts": list(parts)})
-        self._folder.create_text(f"{_COMMITS}/{len(self._commits()) + 1:010}.json", content)
+    def commit(self, added: Sequence[str], removed: Collection[str] = ()) -> None:
+        """Add staged parts and retire others, in one step."""
+        last, removed = self._last_commit(), set(removed)
+        if not removed <= set(last["parts"]):
+            raise RuntimeError(f"Another writer has replaced the same rows of {self._folder.uri}.")
+        parts = [*(part for part in last["parts"] if part not in removed), *added]
+        commit = {"number": last["number"] + 1, "schema": self.schema.jsonValue(), "parts": parts}
+        self._folder.create_text(f"{_COMMITS}/{commit['number']:010}.json", json.dumps(commit))
 
     def append(self, df: DataFrame) -> None:
-        staged = self.stage(df)
-        self.commit([*self.parts(), *staged])
+        """Add rows."""
+        self.commit(self.stage(df))
 
     def replace(self, df: DataFrame) -> None:
         """Replace all rows. ``df`` may read this table."""
-        self.commit(self.stage(df))
+        old = self.parts()
+        self.commit(self.stage(df), removed=old)
+
+    def superseded(self) -> list[str]:
+        """The write folders that the table doesn't use, for a retention policy to clear while no job writes."""
+        used = {part.split("/")[0] for part in self.parts()}
+        return [name for name in self._folder.list() if name.startswith(_WRITE) and name not in used]
 
     def discard_own_history(self, keep: int = 3) -> None:
         """Remove what this object wrote and has since replaced, but for its last ``keep`` writes.
 
         This keeps a stream that replaces a table at every batch from filling the disk. Files from other
-        runs are never removed; :meth:`superseded` lists them.
+        runs are never removed.
         """
         stale = set(self._own_writes[:-keep]) & set(self.superseded())
         for write in stale:
             self._folder.remove(write)
         self._own_writes = [write for write in self._own_writes if write not in stale]
 
-    def superseded(self) -> list[str]:
-        """The write folders that the table doesn't use, for a retention policy to clear."""
-        used = {part.split("/")[0] for part in self.parts()}
-        return [name for name in self._folder.list() if name.startswith(_WRITE) and name not in used]
-
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the table at ``path``, and return it as read from there."""

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.batches import map_rows
+from tabletrend.files import Folder, TaskFolder
 from tabletrend.functions.text import clean_text, strip_text
 from tabletrend.operators.rows import with_occurrence
 from tabletrend.schemas import KEY, LABELS, WORKBOOK, WORKBOOKS
 from tabletrend.session import spread
-from tabletrend.sources.files import Folder, TaskFolder
+from tabletrend.sources.workbook_writer import workbook_name
 from tabletrend.sources.xlsx import Row, read_first_sheet
 
 # The headers of the label columns, and the field under each.
@@ -66,8 +67,12 @@ def _open_each(workbooks: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def list_workbook_folder(spark: SparkSession, folder: str, season: int) -> DataFrame:
-    """The files ``<folder>/<site>.xlsx`` in the schema of ``workbooks``; a name may tell another ``season``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(str(folder))
+    """The files ``<folder>/<site>.xlsx`` as they are now, in the schema of ``workbooks``.
+
+    A file's name may tell another ``season``. A missing folder has no workbooks.
+    """
+    paths = [str(folder)] if Folder(spark, folder).exists() else []
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
     file_name, site, named_season = (F.regexp_extract("path", _FILE_NAME, group) for group in range(3))
     return files.select(
         F.xxhash64(file_name, F.lit(season)).alias("workbook_id"),
@@ -125,18 +130,18 @@ def import_workbooks(opened: DataFrame) -> DataFrame:
 
 
 def _read_files(saved: DataFrame, folder: str, interpret: Callable, schema: str) -> DataFrame:
-    """Stream the files that ``saved`` names, without listing the folder."""
+    """Stream the workbooks of the keys in the one column of ``saved``, without listing the folder."""
     uri = Folder(saved.sparkSession, folder).uri
 
-    def read(names: Iterator[tuple]) -> Iterator[tuple]:
+    def read(keys: Iterator[tuple]) -> Iterator[tuple]:
         files = TaskFolder(uri)
-        for key, name in names:
-            with files.open(name) as source:
+        for (key,) in keys:
+            with files.open(workbook_name(key)) as source:
                 yield from ((key, *row) for row in interpret(read_first_sheet(source)))
 
-    # A name is a few bytes and its file is not, so Spark can't size these tasks itself.
-    listed = saved.repartition(saved.sparkSession.sparkContext.defaultParallelism)
-    return map_rows(listed, read, f"{' '.join(saved.dtypes[0])}, {schema}")
+    # A key is a few bytes and its file is not, so Spark can't size these tasks itself.
+    dealt = saved.repartition(saved.sparkSession.sparkContext.defaultParallelism)
+    return map_rows(dealt, read, f"{saved.schema.toDDL()}, {schema}")
 
 
 def read_saved_rows(saved: DataFrame, folder: str) -> DataFrame:

@@ -8,17 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tabletrend.files import Folder
 from tabletrend.operators.layouts import BUILT_IN, Layout
 from tabletrend.operators.observations import extract_observations
 from tabletrend.operators.trend import trend_rows
-from tabletrend.sources.files import Folder
 from tabletrend.sources.history import History
-from tabletrend.sources.store import Store
 from tabletrend.sources.workbook_writer import save_workbooks
 from tabletrend.streaming.runner import start
 
-SAVED_WORKBOOKS = "site string, file string"
-
 
 def ingest_stream(
     captures: DataFrame,
@@ -52,19 +49,18 @@ def refresh_workbooks(
     sites: DataFrame,
     history: History,
     folder: str,
-    save_log: Store,
     checkpoint: str,
     every: str | None = None,
     layouts: Sequence[Layout] = BUILT_IN,
 ) -> StreamingQuery:
     """:func:`ingest_stream`, saving after each batch the workbooks of the sites that got records.
 
-    Sheets are rebuilt from the history, which keeps the quota that they don't show. Every save is noted in
-    ``save_log``, a table of :data:`SAVED_WORKBOOKS`.
+    Sheets are rebuilt from the history, which keeps the quota that they don't show. A batch that is replayed
+    after a stop finds its own ingest again, and so saves the same sites.
     """
 
     def refresh(ingest_id: str) -> None:
         touched = history.read(ingest_id).select("site").distinct()
-        save_log.append(save_workbooks(trend_rows(history.read().join(touched, "site", "semi")), folder))
+        save_workbooks(trend_rows(history.read().join(touched, "site", "semi")), folder)
 
     return ingest_stream(captures, sites, history, checkpoint, every, layouts, refresh)

@@ -6,10 +6,11 @@ cut, or how often one is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabletrend.functions.clock import DAY, period_number
 from tabletrend.operators.readings import current_board, latest
 from tabletrend.schemas import UNIT
 from tabletrend.sources.store import Store
@@ -17,7 +18,8 @@ from tabletrend.streaming.runner import start
 
 LATEST_VALUES = (
     "site string, track string, college string, major string, quota string, occurrence int, "
-    "first_seen timestamp, captured_at timestamp, row_order bigint, applicants string, ratio string"
+    "first_seen timestamp, captured_at timestamp, row_order bigint, applicants string, ratio string, "
+    "ingested_at timestamp"
 )
 
 
@@ -41,7 +43,21 @@ def upsert_latest_values(table: Store, readings: DataFrame) -> None:
         .agg(
             F.min("first_seen").alias("first_seen"),
             latest(F.struct("captured_at", "row_order", "applicants", "ratio")).alias("last"),
+            F.max("ingested_at").alias("ingested_at"),
         )
     )
-    table.replace(merged.select(*UNIT, "first_seen", "last.*"))
+    table.replace(merged.select(*UNIT, "first_seen", "last.*", "ingested_at"))
     table.discard_own_history()
+
+
+def load_by_day(table: Store, history: DataFrame) -> None:
+    """Upsert one UTC day of ``ingested_at`` after another, going on from the last day that the table has."""
+    ingested_at, day_of_ingest = F.col("ingested_at"), period_number("ingested_at", DAY)
+
+    def start_of(day: int) -> Column:
+        return F.timestamp_micros(F.lit(day * DAY))
+
+    last_day = table.read().agg(F.max(day_of_ingest)).first()[0] if table.exists() else None
+    waiting = history if last_day is None else history.where(ingested_at >= start_of(last_day))
+    for (day,) in sorted(waiting.select(day_of_ingest).distinct().collect()):
+        upsert_latest_values(table, history.where((ingested_at >= start_of(day)) & (ingested_at < start_of(day + 1))))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabletrend.session import discarding_intermediates
 from tabletrend.sources.store import Store
 from tabletrend.sources.tables import read_table, table_path
 
@@ -51,5 +52,10 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Run ``step`` on each batch, at an interval such as ``"1 hour"``, or else once over what is waiting."""
-    writer = stream.writeStream.foreachBatch(step).outputMode(mode).option("checkpointLocation", str(checkpoint))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates(stream.sparkSession):
+            step(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).outputMode(mode).option("checkpointLocation", str(checkpoint))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -1,7 +1,9 @@
 """Stored tables and the history, through replays and stops."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from tabletrend.plans import stores
 from tabletrend.plans.stores_sql import BACKFILL_REPAIRED_LAYOUTS_SQL, UPSERT_LATEST_VALUES_SQL
 from tabletrend.schemas import OBSERVATION, OBSERVATIONS
-from tabletrend.session import materialize, shared_folder
-from tabletrend.sources.history import History
+from tabletrend.session import discarding_intermediates, materialize, shared_folder
+from tabletrend.sources.history import COMPACTED, History
 from tabletrend.sources.store import Store, publish, read_published
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, at, file_states, stop_at_call, tuples
@@ -93,7 +95,7 @@ def test_compaction_merges_ingests_and_drops_only_repeats(spark, history):
     for name, time in {"a": "10:00:05", "b": "10:00:05", "c": "10:00:40", "d": "2025-09-09 10:00"}.items():
         history.append(page(spark, time, "", None), name)
     history.compact(dates=["2025-09-08"])
-    assert contents(history) == [("compacted", ""), ("compacted", None)] * 2 + [("d", ""), ("d", None)]
+    assert contents(history) == [(COMPACTED, ""), (COMPACTED, None)] * 2 + [("d", ""), ("d", None)]
     history.compact()
     assert history.read().count() == 6 and len(history.read().inputFiles()) == 2
 
@@ -106,6 +108,17 @@ def test_a_compaction_that_fails_its_count_leaves_the_old_store(spark, history):
     assert sorted(contents(history)) == [("first", "1"), ("second", "other")]
 
 
+def test_overlapping_writers_keep_each_others_rows_or_fail(spark, tmp_path):
+    store = Store(spark, tmp_path, "id bigint")
+    store.append(spark.range(1))
+    old, rewritten = store.parts(), store.stage(spark.range(10, 11))
+    Store(spark, tmp_path).append(spark.range(1, 2))
+    store.commit(rewritten, removed=old)
+    assert tuples(store.read(), order="id") == [(1,), (10,)]
+    with pytest.raises(RuntimeError, match="Another writer"):
+        store.commit(rewritten, removed=old)
+
+
 def test_a_store_discards_only_its_own_replaced_writes(spark, tmp_path):
     from_earlier_run = publish(spark.range(1), tmp_path)
     store = Store(spark, tmp_path)
@@ -118,7 +131,9 @@ def test_a_store_discards_only_its_own_replaced_writes(spark, tmp_path):
 
 def test_append_history_job(spark, data_dir, tmp_path):
     for _ in range(2):
-        assert_same_rows(stores.append_history(spark, data_dir, tmp_path), brute_force.appended_counts(data_dir))
+        counts = stores.append_history(spark, data_dir, tmp_path, "monday")
+        assert_same_rows(counts, brute_force.appended_counts(data_dir))
+    assert stores.append_history(spark, data_dir, tmp_path).where("new_rows > 0").isEmpty()
     stored = History(spark, tmp_path / "history").read().select(*OBSERVATION)
     rows = brute_force.readings(data_dir) + brute_force.new_observations(data_dir)
     assert_same_rows(stored, [brute_force.pick(row, *OBSERVATION) for row in rows])
@@ -146,6 +161,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_discards_only_its_own_intermediate_tables(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_intermediates(spark):
+        files = [Path(urlparse(uri).path) for uri in materialize(earlier).inputFiles()]
+        assert all(map(Path.exists, files))
+    assert files and not any(map(Path.exists, files))
+    assert earlier.count() == 3
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.awkward import write_tables
 from tests.brute_force import blank_labels, grouped, numbered, pick
 from tests.sheets import sheet_grid, workbook
-from tests.support import assert_same_rows, at, dicts, tuples
+from tests.support import assert_same_rows, at, dicts, file_states, tuples
 
 LABEL_HEADERS = {
     "college": {"college": "단과대명", "major": "학과명"},
@@ -110,6 +110,9 @@ def test_first_run_workbooks(spark, data_dir, tmp_path):
     assert_same_rows(workbooks.first_run_workbooks(spark, data_dir, tmp_path), expected)
     assert_files_hold(tmp_path, [row for row in expected if row["ratio"]])
     assert existing.read_bytes() == b"untouched"
+    files = file_states(tmp_path, "*.xlsx")
+    assert workbooks.first_run_workbooks(spark, data_dir, tmp_path).isEmpty()
+    assert file_states(tmp_path, "*.xlsx") == files
 
 
 def rekeyed_cells(data_dir):

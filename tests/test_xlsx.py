@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabletrend.files import TaskFolder
 from tabletrend.schemas import WORKBOOKS
 from tabletrend.sources import xlsx
-from tabletrend.sources.files import TaskFolder
 from tabletrend.sources.workbook_reader import open_workbooks
 from tabletrend.sources.workbook_writer import save_workbooks, workbook_name
 from tests.sheets import package, sheet_cells, workbook
