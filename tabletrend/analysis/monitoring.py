@@ -1,6 +1,6 @@
 """Watch the collectors and the pages: missed loads, stalled figures and redesigned tables.
 
-Each check reduces its input to one row per capture, and then compares a site's captures in time order.
+Each check first reduces its input to one row per capture, and only then compares a site's captures.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from tabletrend.schemas import CAPTURE, FIELDS
 from tabletrend.session import materialize
 
 DEFAULT_POLL_MINUTES = 60
+# How a page dates its figures: year, month, day, hour and minute, then "as of".
+_AS_OF = r"([1-9][0-9]{3})[-.]([0-9]{2})[-.]([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]) ?기준"
 
 
 def with_schedule(df: DataFrame, sites: DataFrame) -> DataFrame:
@@ -71,6 +73,25 @@ def frozen_pages(history: DataFrame) -> DataFrame:
     )
 
 
+def page_staleness(captures: DataFrame, page_zone: str) -> DataFrame:
+    """How old each capture's figures were, by the time ``as_of`` that the page prints on the clock of ``page_zone``.
+
+    ``is_redundant`` marks a load that found the same figures as an earlier one. Pages that print no time
+    give no row.
+    """
+    stamps = captures.select(*CAPTURE, F.regexp_extract("html", _AS_OF, 0).alias("stamp"))
+    parts = [F.regexp_extract("stamp", _AS_OF, group).try_cast("int") for group in range(1, 6)]
+    as_of = F.try_make_timestamp(*parts, F.lit(0), F.lit(page_zone)).alias("as_of")
+    dated = materialize(stamps.distinct()).select(*CAPTURE, as_of).dropna()
+    first_loads = dated.groupBy("site", "as_of").agg(F.min("captured_at").alias("first_at"))
+    return dated.join(first_loads, ["site", "as_of"]).select(
+        *CAPTURE,
+        "as_of",
+        (micros_between("as_of", "captured_at") / MINUTE).alias("age_minutes"),
+        (F.col("captured_at") > F.col("first_at")).alias("is_redundant"),
+    )
+
+
 def layout_drift(page_rows: DataFrame) -> DataFrame:
     """The captures whose row widths or header names differ from those of the capture before."""
     has_cells = F.coalesce(F.size("cells") > 0, F.lit(False))

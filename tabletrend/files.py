@@ -10,6 +10,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -71,7 +72,8 @@ class TaskFolder:
         if scheme == "file":
             self._system, self._root = arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
-            self._system, self._root = arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+            scheme = "s3" if scheme == "s3a" else scheme
+            self._system, self._root = arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
     def open(self, name: str) -> BinaryIO:
         return self._system.open_input_file(f"{self._root}/{name}")

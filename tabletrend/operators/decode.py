@@ -22,7 +22,7 @@ from tabletrend.operators.layouts import (
     shapes_of_layouts,
     shapes_of_rules,
 )
-from tabletrend.operators.rows import carried, clean_body_rows, clean_rows, with_row_order
+from tabletrend.operators.rows import carried, clean_body_rows, clean_rows, filter_width, with_row_order
 from tabletrend.schemas import CAPTURE, FIELDS, MEASURES, READING
 
 
@@ -79,6 +79,8 @@ def decode_page_rows(page_rows: DataFrame, sites: DataFrame, layouts: Sequence[L
 
     For a site with a headed layout, the stored rows are those of the wanted table.
     """
+    if not any(layout.fallback for layout in layouts):
+        page_rows = filter_width(page_rows, *{width for layout in layouts for width in layout.widths})
     settings = sites.where(uses_layout(layouts)).select("site", "layout", "keywords", "fixed_college")
     rows = clean_rows(page_rows.join(settings, "site"), "section", settings=settings.columns[1:])
     return decode_site_rows(with_constant(rows, "in_section", True), layouts)

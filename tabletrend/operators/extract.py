@@ -82,9 +82,14 @@ def _place_cells(rows: list[Element]) -> Iterator[tuple]:
         yield row.index, data_cells, strips
 
 
+def _html() -> Column:
+    """The page as text that Python can take, even if it was cut off in the middle of a character."""
+    return F.make_valid_utf8("html")
+
+
 def rows_of_page() -> Column:
     """The rows of the page in the column ``html``, as a list; see :func:`page_rows` for the column ``heading``."""
-    return map_values(_rows, _ROWS, "html", "heading")
+    return map_values(_rows, _ROWS, _html(), "heading")
 
 
 def has_section() -> Column:
@@ -133,7 +138,7 @@ def table_cells(captures: DataFrame) -> DataFrame:
 
 def header_count(captures: DataFrame) -> DataFrame:
     """How many header cells, tables and body rows each page has."""
-    return _per_capture(captures, "shape", map_values(_shape, _SHAPE, "html")).select(*CAPTURE, "shape.*")
+    return _per_capture(captures, "shape", map_values(_shape, _SHAPE, _html())).select(*CAPTURE, "shape.*")
 
 
 def section_rows(captures: DataFrame, heading: Column | str, strict: bool = False) -> DataFrame:
@@ -149,7 +154,7 @@ def grid_slots(captures: DataFrame) -> DataFrame:
     """
     is_copy = (F.col("row_idx") != F.col("origin_row_idx")) | (F.col("column_idx") != F.col("origin_column_idx"))
     return (
-        _per_capture(captures, "rows", map_values(_placed_rows, _PLACED_ROWS, "html"))
+        _per_capture(captures, "rows", map_values(_placed_rows, _PLACED_ROWS, _html()))
         .select(*CAPTURE, F.inline("rows"))
         .select("*", F.inline("strips"))
         .withColumn("row_idx", F.explode("row_idxs"))

@@ -8,7 +8,7 @@ a cell is (implied tags, scopes, hidden text) and builds no document tree.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html import unescape
 from itertools import islice
 from typing import NamedTuple
@@ -47,10 +47,11 @@ _MAY_CHANGE_LOOK = re.compile("hidden|style|span", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([\w-]+)")
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,2}|1000)\s*", re.ASCII)
+# A character number too long for any character, and possibly for Python to parse.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 # Once white space is collapsed, "\n" can stand for a br and "\r" for the edge of a block.
-_BLOCK_EDGE = re.compile(r"\n? *\r[ \r]*")
-_LINE_BREAK = re.compile(r" *\n *")
+_LINE_END = re.compile(r" ?(?:\n ?)?\r[ \r]*| ?\n ?")
 _SPACE_RUN = re.compile(r"  +")
 
 
@@ -63,9 +64,12 @@ class Look(NamedTuple):
 
 
 class Element:
-    """An element of the page. Rows and cells outlive the scan; the others are dropped when they close."""
+    """An element of the page; it is ``unseen`` if it or an ancestor is hidden.
 
-    __slots__ = ("tag", "look", "parent", "unseen", "index", "text", "cells")
+    Tables and rows get an ``index``, rows their ``cells``, and cells their ``text``.
+    """
+
+    __slots__ = ("tag", "look", "parent", "unseen", "index", "cells", "text", "text_start")
 
     def __init__(self, tag: str, look: Look, parent: Element | None):
         self.tag = tag
@@ -84,11 +88,15 @@ class Element:
 _PLAIN = Look()
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
+
+
 def _read_look(attributes: str) -> Look:
     if not _MAY_CHANGE_LOOK.search(attributes):
         return _PLAIN
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
-    display = _DISPLAY.findall(unescape(values.get("style", "")).lower())
+    display = _DISPLAY.findall(_decoded(values.get("style", "")).lower())
     spans = [_SPAN.fullmatch(values.get(name, "")) for name in ("rowspan", "colspan")]
     return Look("hidden" in values or display[-1:] == ["none"], *[int(span[1]) if span else 1 for span in spans])
 
@@ -109,7 +117,7 @@ class Page:
         self._heading_open: Element | None = None
         self._heading_text: list[str] = []
         self._heading_parent: Element | None = None
-        self._current = Element("", Look(), None)
+        self._current = Element("", _PLAIN, None)
         self._open_rows: list[Element] = []
         self._shown: list[str] = []
         self._scan(html or "")
@@ -131,23 +139,23 @@ class Page:
             self._close()
 
     def _add_plain_cell(self, tag: str, look: Look, text: str) -> None:
-        """Add a cell that holds only text. In a row that nothing else is listening to, it need not be opened."""
+        """Add a cell that holds only text. Unless an outer cell or a heading needs that too, it is never opened."""
         row = self._current
         if self._open_rows != [row] or self._heading_open:
             self._start_tag(tag, look)
             self._add_text(text)
             return
         if not text.isalnum():
-            text = _SPACES.sub(" ", unescape(text)).replace("\xa0", " ").strip()
+            text = _SPACES.sub(" ", _decoded(text)).replace("\xa0", " ").strip()
         cell = Element(tag, look, row)
         cell.text = "" if cell.unseen else text
         row.cells.append(cell)
 
     def _add_text(self, text: str) -> None:
         if self._heading_open is not None:
-            self._heading_text.append(unescape(text))
+            self._heading_text.append(_decoded(text))
         if self._open_rows:
-            self._show(_SPACES.sub(" ", unescape(text)))
+            self._show(_SPACES.sub(" ", _decoded(text)))
 
     def _show(self, text: str) -> None:
         if self._open_rows and not self._current.unseen:
@@ -197,12 +205,13 @@ class Page:
         while self._current is not parent:
             self._close()
         if parents and parent.tag == "table":
-            self._open("tbody", Look())
+            self._open("tbody", _PLAIN)
         if tag in _CELLS and parent.tag != "tr":
-            self._open("tr", Look())
+            self._open("tr", _PLAIN)
         return True
 
-    def _close_nearest(self, tags, limits) -> None:
+    def _close_nearest(self, tags: Set[str], limits: Set[str]) -> None:
+        """Close the nearest open element in ``tags``, and all inside it, unless one in ``limits`` is nearer."""
         for element in islice(self._current.lineage(), _MAX_DEPTH):
             if element.tag in tags:
                 while self._current is not element.parent:
@@ -213,7 +222,7 @@ class Page:
     def _open(self, tag: str, look: Look) -> None:
         element = self._current = Element(tag, look, self._current)
         if tag in _CELLS:
-            element.index = len(self._shown)
+            element.text_start = len(self._shown)
             for row in self._open_rows:
                 row.cells.append(element)
         elif tag == "br":
@@ -235,9 +244,9 @@ class Page:
     def _close(self) -> None:
         element = self._current
         if element.tag in _CELLS:
-            text = "".join(self._shown[element.index :])
-            if len(self._shown) - element.index > 1:
-                text = _SPACE_RUN.sub(" ", _LINE_BREAK.sub("\n", _BLOCK_EDGE.sub("\n", text)))
+            text = "".join(self._shown[element.text_start :])
+            if len(self._shown) - element.text_start > 1:
+                text = _LINE_END.sub("\n", _SPACE_RUN.sub(" ", text))
             element.text = text.replace("\xa0", " ").strip()
             self._show(" ")
         elif element.tag in _BLOCKS:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.functions.text import clean_text, composite_key
-from tabletrend.operators.columns import column_named, ensure_columns, label_snapshot, labels_first
+from tabletrend.operators.columns import column_named, drop_columns, ensure_columns, label_snapshot, labels_first
 from tabletrend.operators.joins import join_nulls_equal
 from tabletrend.operators.ranking import with_ranks
 from tabletrend.operators.reshape import snapshot_column
@@ -35,7 +35,7 @@ def merge_snapshot(wide: DataFrame | None, new: DataFrame, keys: Sequence[str])
     )
     side = F.when(F.col("_new").isNull(), "old").when(F.col("_old").isNull(), "new").otherwise("both")
     filled = {name: F.coalesce(column_named(name), column_named(twin)) for name, twin in overlap.items()}
-    return joined.withColumns({**filled, "side": side}).drop("_old", "_new", *overlap.values())
+    return drop_columns(joined.withColumns({**filled, "side": side}), ["_old", "_new", *overlap.values()])
 
 
 def with_clean_keys(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.operators.columns import column_named
 from tabletrend.operators.readings import distinct_readings, earliest
-from tabletrend.schemas import UNIT
+from tabletrend.schemas import READING_ORDER, UNIT
 
 
 def snapshot_column(label: str) -> str:
@@ -42,12 +42,15 @@ def to_wide(
     A column holds the earliest non-null value of its minute. The caller names the snapshots because an
     hourly history gains 8,760 a year.
     """
-    has_value = F.col(value).isNotNull()
+    # Most readings only show that their key exists. Blanking them lets the cheap first step collapse them.
+    is_wanted = F.col("snapshot").isin(list(snapshots)) & F.col(value).isNotNull()
+    details = [F.when(is_wanted, F.col(name)).alias(name) for name in ("snapshot", *READING_ORDER, value)]
+    readings = history.select(*keys, *details).distinct()
     columns = [
-        earliest(value, where=has_value & (F.col("snapshot") == label)).alias(snapshot_column(label))
+        earliest(value, where=F.col("snapshot") == label).alias(snapshot_column(label))
         for label in sorted(set(snapshots))
     ]
-    return history.groupBy(*keys).agg(*columns) if columns else history.select(*keys).distinct()
+    return readings.groupBy(*keys).agg(*columns) if columns else readings.select(*keys)
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], value: str = "ratio") -> DataFrame:

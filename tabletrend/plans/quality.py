@@ -20,6 +20,11 @@ def frozen_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.frozen_pages(read_table(spark, data_dir, "ratio_history"))
 
 
+def page_staleness(spark: SparkSession, data_dir: str, page_zone: str = "Asia/Seoul") -> DataFrame:
+    """Show how far the time that a page prints lags behind its capture, and which loads brought nothing new."""
+    return monitoring.page_staleness(read_table(spark, data_dir, "captures"), page_zone)
+
+
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn when a site changes the shape of its tables, which silently breaks decoding by cell count."""
     return monitoring.layout_drift(read_table(spark, data_dir, "page_rows"))

@@ -35,6 +35,18 @@ SELECT site, min(captured_at) AS frozen_from, max(captured_at) AS frozen_to, cou
 FROM islands GROUP BY site, content, island HAVING count(*) > 1
 """
 
+PAGE_STALENESS_SQL = r"""
+WITH stamped AS (
+    SELECT DISTINCT site, captured_at,
+        regexp_extract(html, '([1-9]\d{3}[-.]\d\d[-.]\d\d ([01]\d|2[0-3]):[0-5]\d) ?기준', 1) AS stamp
+    FROM captures
+)
+SELECT site, captured_at, timezone('Asia/Seoul', try_strptime(replace(stamp, '.', '-'), '%Y-%m-%d %H:%M')) AS as_of,
+    (epoch_us(captured_at) - epoch_us(as_of)) / 6e7 AS age_minutes,
+    row_number() OVER (PARTITION BY site, as_of ORDER BY captured_at) > 1 AS is_redundant
+FROM stamped WHERE as_of IS NOT NULL
+"""
+
 LAYOUT_DRIFT_SQL = f"""
 WITH shapes AS (
     SELECT site, captured_at,

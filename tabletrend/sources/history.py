@@ -48,10 +48,8 @@ class History:
         return self.store.read(parts).fillna(_DEFAULTS)
 
     def _stage(self, rows: DataFrame) -> list[str]:
-        # Rebalancing gives a quiet date one file and splits a busy one. Sorted files compress far better,
-        # and let a reader of one site skip the others.
-        balanced = with_capture_date(rows).hint("rebalance", "capture_date")
-        return self.store.stage(balanced.sortWithinPartitions(*PARTITIONS, *READING))
+        # Sorted files compress far better, and let a reader of one site skip the others.
+        return self.store.stage(with_capture_date(rows).sortWithinPartitions(*PARTITIONS, *READING))
 
     def unseen(self, captures: DataFrame, ingest_id: str) -> DataFrame:
         """The rows of the captures that no other ingest than ``ingest_id`` has stored.
@@ -102,7 +100,9 @@ class History:
         if adding is not None:
             rows = rows.unionByName(adding)
         once = rows.groupBy(*OBSERVATION).agg(F.min("ingested_at").alias("ingested_at"))
-        staged = self._stage(once.withColumn("ingest_id", F.lit(COMPACTED)))
+        # Rebalancing gives a quiet date one file, and splits a busy one into several of the right size.
+        balanced = with_capture_date(once).hint("rebalance", "capture_date")
+        staged = self._stage(balanced.withColumn("ingest_id", F.lit(COMPACTED)))
         readings, written = rows.select(*READING).distinct().count(), self.store.read(staged).count()
         if written != readings:
             raise ValueError(f"Compaction gave {written} rows for {readings} readings, and was not committed.")

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabletrend.session import discarding_intermediates
+from tabletrend.session import discarding_intermediates, is_local, setting
 from tabletrend.sources.store import Store
 from tabletrend.sources.tables import read_table, table_path
 
 # However long a stream was down, one batch takes no more than this many files for each core.
 _MAX_FILES_PER_CORE = 4
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def watch_folder(
@@ -44,6 +45,13 @@ def stream_table(
     return watch_folder(spark, folder, table.schema, files_per_batch)
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions. Those with state are never coalesced, so one machine skips the default 200."""
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def start(
     stream: DataFrame,
     step: Callable[[DataFrame, int], None],
@@ -52,10 +60,13 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Run ``step`` on each batch, at an interval such as ``"1 hour"``, or else once over what is waiting."""
+    spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with discarding_intermediates(stream.sparkSession):
+        with discarding_intermediates(spark):
             step(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(run).outputMode(mode).option("checkpointLocation", str(checkpoint))
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with setting(spark, _PARTITIONS, _state_partitions(spark)):
+        return writer.start()

@@ -78,6 +78,7 @@ MARKUP = [
     "R&amp;D",
     "<i hidden>z</i>",
 ]
+PRINTED_TIMES = ["2025-09-08 09:00", "2025.09.08 09:00", "2025-09-12 23:59", "2025-02-30 09:00", "2025-09-08 24:00", ""]
 STEPS = [timedelta(microseconds=1), timedelta(seconds=20), *(timedelta(minutes=m) for m in (1, 1, 2, 3, 90, 150, 360))]
 
 
@@ -161,6 +162,7 @@ def _page(rng: random.Random) -> str | None:
         return heading + wrapper.format(table)
 
     page = "<html><script>'<table><tr>'</script><body>" + "".join(block() for _ in range(3))
+    page += f"<p>{PRINTED_TIMES[len(page) % len(PRINTED_TIMES)]} 기준</p>"
     cut_off = page[: page.index(">", len(page) // 2) + 1] if ">" in page[len(page) // 2 :] else page
     return rng.choice(
         [None, "", "<html><h2>closed</h2></html>", cut_off, page + "</HTML>", *[page + "</body></html>"] * 8]

@@ -66,6 +66,7 @@ SQL_OF_JOB = {
     analytics.deadline_profile: analytics_sql.DEADLINE_PROFILE_SQL,
     quality.capture_gaps: quality_sql.CAPTURE_GAPS_SQL,
     quality.frozen_pages: quality_sql.FROZEN_PAGES_SQL,
+    quality.page_staleness: quality_sql.PAGE_STALENESS_SQL,
     quality.layout_drift: quality_sql.LAYOUT_DRIFT_SQL,
     quality.ratio_audit: quality_sql.RATIO_AUDIT_SQL,
     quality.total_row_audit: quality_sql.TOTAL_ROW_AUDIT_SQL,

@@ -18,6 +18,7 @@ def texts(html: str) -> list[list[str]]:
     [
         ("&nbsp;R&amp;D ", "R&D"),
         ("&#54364;&lt;b&gt;", "표<b>"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="overlong entity"),
         ("a \t\r\n b", "a b"),
         ("a&nbsp; &nbsp;b", "a   b"),
         ("\u3000a\u3000b\u3000", "a\u3000b"),

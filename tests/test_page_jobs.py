@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from tabletrend.operators import extract
 from tabletrend.plans import pages
 from tabletrend.schemas import CAPTURES
 from tabletrend.sources.store import read_published
@@ -82,6 +83,13 @@ def test_extract_observations(spark, data_dir):
     assert_same_rows(pages.extract_observations(spark, data_dir), brute_force.observations(data_dir))
 
 
+def test_a_page_cut_off_inside_a_character_gives_what_it_has(spark):
+    cut_off = [("a", at("10:00"), "<table><tr><td>표<td>표".encode()[:-1])]
+    captures = spark.createDataFrame(cut_off, "site string, captured_at timestamp, html binary")
+    rows = extract.table_rows(captures.withColumn("html", captures["html"].cast("string")))
+    assert tuples(rows, "cells") == [(["표", "\ufffd"],)]
+
+
 def test_validate_captures(spark, data_dir, tmp_path):
     delivered = brute_force.grouped(input_rows(data_dir, "captures"), "site", "captured_at")
     records = Counter(map(capture_of, brute_force.observations(data_dir)))
