@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabletrend.analysis.monitoring import capture_sequence
 from tabletrend.functions.measures import is_total
 from tabletrend.operators.components import connected_components
-from tabletrend.operators.joins import join_nulls_equal
+from tabletrend.operators.joins import join_nulls_equal, join_summary
 from tabletrend.schemas import CAPTURE, LABELS, READING_ORDER, UNIT
 from tabletrend.session import materialize
 
@@ -86,7 +86,7 @@ def unit_lineage(history: DataFrame) -> DataFrame:
     lineages = units.groupBy("lineage").agg(
         F.min(F.struct(*READING_ORDER, "major")).alias("origin"), F.count("*").alias("lineage_size")
     )
-    return units.join(lineages, "lineage").select(
+    return join_summary(units, lineages, ["lineage"]).select(
         *UNIT,
         F.col("origin.captured_at").alias("origin_at"),
         F.col("origin.row_order").alias("origin_row_order"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import MINUTE, micros_between
 from tabletrend.functions.text import clean_texts, fingerprint
+from tabletrend.operators.joins import join_summary
 from tabletrend.operators.skew import busy_sites
 from tabletrend.operators.timeline import SITE_CAPTURES, runs_of, with_neighbours
 from tabletrend.schemas import CAPTURE, FIELDS
@@ -84,7 +85,7 @@ def page_staleness(captures: DataFrame, page_zone: str) -> DataFrame:
     as_of = F.try_make_timestamp(*parts, F.lit(0), F.lit(page_zone)).alias("as_of")
     dated = materialize(stamps.distinct()).select(*CAPTURE, as_of).dropna()
     first_loads = dated.groupBy("site", "as_of").agg(F.min("captured_at").alias("first_at"))
-    return dated.join(first_loads, ["site", "as_of"]).select(
+    return join_summary(dated, first_loads, ["site", "as_of"]).select(
         *CAPTURE,
         "as_of",
         (micros_between("as_of", "captured_at") / MINUTE).alias("age_minutes"),

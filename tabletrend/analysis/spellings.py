@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabletrend.functions.measures import is_total
 from tabletrend.functions.names import plain_name
 from tabletrend.operators.components import connected_components
+from tabletrend.operators.joins import join_summary
 from tabletrend.session import materialize
 
 # In a shorter name, one character is likely to make a different major.
@@ -34,7 +35,7 @@ def _one_edit_apart(forms: DataFrame) -> DataFrame:
         )
     )
     shared = rests.groupBy("rest", "place").agg(F.min("left").alias("right"), F.count("*").alias("forms"))
-    replaced = rests.join(shared.where(F.col("forms") > 1), ["rest", "place"]).select("left", "right")
+    replaced = join_summary(rests, shared.where(F.col("forms") > 1), ["rest", "place"]).select("left", "right")
     deleted = rests.join(forms.select(F.col("node").alias("rest")), "rest", "semi").select("left", "rest")
     return replaced.union(deleted)
 
@@ -55,4 +56,4 @@ def major_name_groups(history: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
     groups = members.groupBy("group").agg(
         F.min_by("major", F.struct(-F.col("sites"), "major")).alias("group_name"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "group").drop("group")
+    return join_summary(members, groups, ["group"]).drop("group")

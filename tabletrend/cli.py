@@ -37,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabletrend", description="Turn captured HTML tables into time series.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
+        description = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletrend.operators.joins import join_summary
 from tabletrend.operators.layouts import COLLEGE, KEYWORD, PRACTICAL, SECTION, SERIES, TRACK
 from tabletrend.session import materialize
 
@@ -49,7 +50,7 @@ def detect_layout(rows: DataFrame, sites: DataFrame) -> DataFrame:
         return F.when(size > 0, F.log(size) + evidence)
 
     scored = (
-        traits.join(traits.groupBy("trait").agg(*per_class), "trait")
+        join_summary(traits, traits.groupBy("trait").agg(*per_class), ["trait"])
         .groupBy("site", "known_layout")
         .agg(F.array(*map(score, CLASSES)).alias("scores"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.batches import map_rows
+from tabletrend.operators.joins import join_summary
 from tabletrend.session import materialize
 
 # A task starts afresh after this many edges, which bounds its memory.
@@ -59,7 +60,7 @@ def connected_components(edges: DataFrame, max_edges: int = _MAX_EDGES_AT_ONCE)
         groups = materialize(map_rows(drawn.hint("rebalance", "right"), merge, "node string, root string"))
         labels = groups.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(labels)
-        shared = groups.join(labels, "node").where(F.col("root") != F.col("component"))
+        shared = join_summary(groups, labels, ["node"]).where(F.col("root") != F.col("component"))
         edges = shared.select(F.col("root").alias("left"), F.col("component").alias("right")).distinct()
         if edges.isEmpty():
             break
@@ -67,7 +68,7 @@ def connected_components(edges: DataFrame, max_edges: int = _MAX_EDGES_AT_ONCE)
     components = levels.pop()
     for labels in reversed(levels):
         merged = components.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        components = labels.join(merged, "component", "left").select(
+        components = join_summary(labels, merged, ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return components

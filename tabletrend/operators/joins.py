@@ -1,4 +1,4 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null or very common."""
 
 from __future__ import annotations
 
@@ -16,3 +16,12 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that was grouped by the same ``keys``, one of which may hold most of the rows.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, which a grouped side does not.
+    Giving it one allows that, and tells Spark its true size, in case it is small enough to broadcast.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.text import clean_text, composite_key
 from tabletrend.operators.columns import column_named, drop_columns, ensure_columns, label_snapshot, labels_first
-from tabletrend.operators.joins import join_nulls_equal
+from tabletrend.operators.joins import join_nulls_equal, join_summary
 from tabletrend.operators.ranking import with_ranks
 from tabletrend.operators.reshape import snapshot_column
 from tabletrend.operators.rows import with_occurrence
@@ -90,4 +90,5 @@ def audit_merge_keys(wide: DataFrame) -> DataFrame:
     )
     ambiguous = (F.min("first_cut") < F.max("first_cut")) | (F.min("second_cut") < F.max("second_cut"))
     usage = keyed.groupBy("site", "merge_key").agg(F.count("*").alias("key_rows"), ambiguous.alias("ambiguous"))
-    return keyed.join(usage, ["site", "merge_key"]).select("site", "row_no", "merge_key", "key_rows", "ambiguous")
+    audited = join_summary(keyed, usage, ["site", "merge_key"])
+    return audited.select("site", "row_no", "merge_key", "key_rows", "ambiguous")

@@ -11,6 +11,7 @@ from tabletrend.functions.clock import minute_label, zone_or_utc
 from tabletrend.operators.decode import decode_page_rows, decode_site_rows, gives_record, is_headed, uses_layout
 from tabletrend.operators.extract import has_section, page_rows, require_section, rows_of_page
 from tabletrend.operators.layouts import BUILT_IN, Layout
+from tabletrend.operators.readings import one_capture_per_site
 from tabletrend.operators.rows import with_occurrence
 from tabletrend.schemas import CAPTURE, OBSERVATION
 from tabletrend.session import materialize
@@ -71,14 +72,10 @@ def first_observations(captures: DataFrame, sites: DataFrame, layouts: Sequence[
 
     That is nearly always its very first page, so the later pages of a site are read only if it wasn't.
     """
-
-    def earliest(df: DataFrame) -> DataFrame:
-        return df.join(df.groupBy("site").agg(F.min("captured_at").alias("captured_at")), list(CAPTURE), "semi")
-
-    at_once = materialize(extract_observations(earliest(captures), sites, layouts))
+    at_once = materialize(extract_observations(one_capture_per_site(captures, F.min), sites, layouts))
     remaining_sites = sites.join(at_once.select("site").distinct(), "site", "anti")
     later = materialize(extract_observations(captures, remaining_sites, layouts))
-    return at_once.unionByName(earliest(later))
+    return at_once.unionByName(one_capture_per_site(later, F.min))
 
 
 def check_captures(

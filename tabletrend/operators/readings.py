@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,21 +61,24 @@ def measured(history: DataFrame, *required: str, totals: bool = False) -> DataFr
     return rows.withColumns({**numbers, "is_total": is_total()})
 
 
-def current_board(history: DataFrame) -> DataFrame:
-    """The readings of each site's newest capture.
+def one_capture_per_site(df: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
+    """The rows of each site's first capture, given ``F.min``, or of its last, given ``F.max``.
 
     The list of those captures is written out first. Spark then knows its size, and if it is small
-    enough to broadcast, the history is filtered where it lies and never shuffled.
+    enough to broadcast, the table is filtered where it lies and never shuffled.
     """
-    newest = materialize(history.groupBy("site").agg(F.max("captured_at").alias("captured_at")))
-    return history.join(newest, list(CAPTURE), "semi").dropDuplicates(list(READING))
+    chosen = materialize(df.groupBy("site").agg(pick("captured_at").alias("captured_at")))
+    return df.join(chosen, list(CAPTURE), "semi")
+
+
+def current_board(history: DataFrame) -> DataFrame:
+    """The readings of each site's newest capture."""
+    return one_capture_per_site(history, F.max).dropDuplicates(list(READING))
 
 
 def snapshot_board(history: DataFrame, snapshot: str) -> DataFrame:
     """The readings of each site's first capture in the minute ``snapshot``."""
-    minute = history.where(F.col("snapshot") == snapshot)
-    first = minute.groupBy("site").agg(F.min("captured_at").alias("captured_at"))
-    return minute.join(first, list(CAPTURE), "semi").dropDuplicates(list(READING))
+    return one_capture_per_site(history.where(F.col("snapshot") == snapshot), F.min).dropDuplicates(list(READING))
 
 
 def with_blank_labels(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletrend.operators.joins import join_summary
 from tabletrend.session import materialize
 
 # An item in more sets than this is common, and not used as a signature.
@@ -28,7 +29,7 @@ _TILE_SIDE = 256
 def _signatures(sets: DataFrame, threshold: float, rare_item_sets: int) -> DataFrame:
     items = sets.select("set_id", F.explode("items").alias("item"))
     ranked = (
-        items.join(items.groupBy("item").count(), "item")
+        join_summary(items, items.groupBy("item").count(), ["item"])
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", F.xxhash64("item").alias("code")))).alias("ranked"))
         .withColumn("size", F.size("ranked"))
@@ -53,7 +54,7 @@ def _signatures(sets: DataFrame, threshold: float, rare_item_sets: int) -> DataF
 
 def _candidates(signatures: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     buckets = signatures.groupBy("signature").count().where(F.col("count") > 1)
-    tiled = signatures.join(buckets, "signature").withColumn("tiles", F.ceil(F.col("count") / tile_side))
+    tiled = join_summary(signatures, buckets, ["signature"]).withColumn("tiles", F.ceil(F.col("count") / tile_side))
     own_tile = F.pmod(F.xxhash64("set_id"), "tiles")
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
 
@@ -101,7 +102,7 @@ def similar_sets(
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     owners = materialize(owners.withColumn("set_id", F.sha2(F.to_json(F.sort_array("items")), 256)))
     tiles = F.ceil(F.count("*") / tile_side).alias("tiles")
-    sets = owners.groupBy("set_id").agg(F.first("items").alias("items"), tiles)
+    sets = materialize(owners.groupBy("set_id").agg(F.first("items").alias("items"), tiles))
     signatures = materialize(_signatures(sets, threshold, rare_item_sets))
     pairs = _candidates(signatures, threshold, tile_side).union(sets.select("set_id", "set_id"))
     matches = _scores(pairs, sets).where(F.col("similarity") >= threshold)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabletrend.operators.joins import join_summary
 from tabletrend.operators.ranking import with_ranks
 from tabletrend.operators.readings import earliest
 from tabletrend.operators.skew import busy_sites
@@ -34,7 +35,7 @@ def _in_page_order(units: DataFrame, keys: Sequence[str], weight: Column | int =
     units = materialize(units)
     busy, newest = busy_sites(units, weight), F.max("sighting.captured_at")
     if busy:
-        units = units.join(units.groupBy("site").agg(newest.alias("newest_at")), "site")
+        units = join_summary(units, units.groupBy("site").agg(newest.alias("newest_at")), ["site"])
     else:
         units = units.withColumn("newest_at", newest.over(Window.partitionBy("site")))
     row_order = F.when(F.col("sighting.captured_at") == F.col("newest_at"), -F.col("sighting.height"))
@@ -74,7 +75,7 @@ def trend_report(history: DataFrame) -> DataFrame:
         F.map_from_arrays("snapshots", "snapshots"), F.map_from_entries("cells"), lambda _, __, ratio: ratio
     )
     ratios = F.sort_array(F.map_entries(aligned))["value"].alias("ratios")
-    return rows.join(site_snapshots(rows), "site").select("site", "position", *LABELS, "snapshots", ratios)
+    return join_summary(rows, site_snapshots(rows), ["site"]).select("site", "position", *LABELS, "snapshots", ratios)
 
 
 def site_table(report: DataFrame, site: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tabletrend.session import materialize, output_folder
 from tabletrend.sources.history import History, with_capture_date
 from tabletrend.sources.migration import changed_records
 from tabletrend.sources.store import Store
-from tabletrend.sources.tables import read_table, read_tables
+from tabletrend.sources.tables import find_table, read_table, read_tables
 from tabletrend.streaming import latest
 
 # The ingest with which a new history is started.
@@ -26,14 +26,14 @@ def append_history(
 ) -> DataFrame:
     """Ingest the waiting pages into ``history``, so that replays and restarts add nothing twice.
 
-    A first run starts the history from ``ratio_history``. Naming an earlier ``ingest_id`` replaces that
-    ingest; by default, the name is a new one. Returns, per site and date, the rows of earlier ingests and
-    of this one.
+    A first run starts the history from ``ratio_history``, if there is one. Naming an earlier ``ingest_id``
+    replaces that ingest; by default, the name is a new one. Returns, per site and date, the rows of earlier
+    ingests and of this one.
     """
     ingest_id = ingest_id or f"pages-{uuid.uuid4().hex}"
-    earlier, captures, sites = read_tables(spark, data_dir, "ratio_history", "captures", "sites")
+    captures, sites = read_tables(spark, data_dir, "captures", "sites")
     history = History(spark, f"{output_folder(spark, output_dir, 'append_history')}/history")
-    if not history.store.exists():
+    if not history.store.exists() and (earlier := find_table(spark, data_dir, "ratio_history")) is not None:
         history.append(earlier.distinct(), SEED)
     history.append(extract_observations(history.unseen(captures, ingest_id), sites), ingest_id)
     is_new = F.col("ingest_id") == ingest_id

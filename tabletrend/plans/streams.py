@@ -77,7 +77,8 @@ def stream_hourly_activity(
     captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "received_at", "html"], f"{folder}/inbox")
     sites = read_table(spark, data_dir, "sites")
     table = Store(spark, f"{folder}/activity", collectors.HOURLY_ACTIVITY)
-    collectors.count_hourly_activity(captures, sites, table, f"{folder}/checkpoint", every).awaitTermination()
+    query = collectors.count_hourly_activity(captures, sites, table, f"{folder}/ledger", f"{folder}/checkpoint", every)
+    query.awaitTermination()
     return table.read()
 
 
@@ -89,5 +90,6 @@ def stream_capture_sessions(
     readings = stream_table(spark, data_dir, "ratio_history", CAPTURE, f"{folder}/inbox")
     sites = read_table(spark, data_dir, "sites")
     table = Store(spark, f"{folder}/sessions", collectors.SESSIONS)
-    collectors.track_sessions(readings, sites, table, f"{folder}/checkpoint", every).awaitTermination()
+    query = collectors.track_sessions(readings, sites, table, f"{folder}/ledger", f"{folder}/checkpoint", every)
+    query.awaitTermination()
     return table.read()

@@ -20,7 +20,7 @@ from tabletrend.session import materialize, output_folder
 from tabletrend.sources import migration
 from tabletrend.sources import workbook_reader as reader
 from tabletrend.sources.store import publish
-from tabletrend.sources.tables import read_table, read_tables
+from tabletrend.sources.tables import find_table, read_table, read_tables
 from tabletrend.sources.workbook_writer import save_workbooks
 
 
@@ -88,9 +88,11 @@ def first_run_workbooks(
 
     A site has one if it is in the table ``workbooks``, or already in the output folder.
     """
-    captures, sites, workbooks = read_tables(spark, data_dir, "captures", "sites", "workbooks")
+    captures, sites = read_tables(spark, data_dir, "captures", "sites")
     folder = f"{output_folder(spark, output_dir, 'first_run_workbooks')}/workbooks"
-    existing = workbooks.unionByName(reader.list_workbook_folder(spark, folder, season))
+    existing = reader.list_workbook_folder(spark, folder, season)
+    if (workbooks := find_table(spark, data_dir, "workbooks")) is not None:
+        existing = existing.unionByName(workbooks)
     new_sites = sites.join(existing.where(F.col("season") == season), "site", "anti")
     rows = first_observations(captures, new_sites).withColumns(
         {"position": F.col("row_order"), "cells": F.array(F.struct("snapshot", "ratio"))}

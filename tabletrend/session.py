@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabletrend.files import Folder
 
-# Captures of one page are near copies and compress to a few bytes per record. Spark's default floors
-# for a scan split (4 MB) and a shuffle partition (1 MB) would leave most cores idle on modest inputs.
-# Both are lower bounds, so they have no effect on large ones.
-_TASK_SIZE_FLOORS = {
+_DEFAULTS = {
+    # Captures of one page are near copies and compress to a few bytes per record. Spark's own floors for a
+    # scan split (4 MB) and a shuffle partition (1 MB) would leave most cores idle on modest inputs.
     "spark.sql.files.openCostInBytes": "131072",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
+    # Whatever follows a join by site could reuse its partitioning. Spark would rather do that than split a
+    # busy site, which would then be joined, parsed and grouped in one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
@@ -35,12 +37,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark
 
 
-def size_tasks(spark: SparkSession) -> None:
-    """Lower the minimum task sizes, unless the session sets its own."""
-    for name, value in _TASK_SIZE_FLOORS.items():
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session the settings that the plans count on, except where it has its own."""
+    for name, value in _DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import utc_date
+from tabletrend.operators.joins import join_summary
 from tabletrend.schemas import CAPTURE, OBSERVATION, RATIO_HISTORY, READING
 from tabletrend.session import materialize
 from tabletrend.sources.store import Store, partition_value
@@ -34,6 +35,17 @@ def _on_dates(parts: Sequence[str], dates: Iterable[object]) -> list[str]:
     return [part for part in parts if partition_value(part, "capture_date") in wanted]
 
 
+def not_stored(captures: DataFrame, store: Store, parts: Sequence[str]) -> DataFrame:
+    """The rows of the captures that are in none of the ``parts`` of a table laid out by capture date.
+
+    Only the dates that ``captures`` touches are read, and only two of their columns.
+    """
+    if not parts:
+        return captures
+    dates = [date for (date,) in captures.select(utc_date("captured_at")).distinct().collect()]
+    return join_summary(captures, store.read(_on_dates(parts, dates)).select(*CAPTURE).distinct(), CAPTURE, "anti")
+
+
 class History:
     """The history at ``path``. Every change is one commit, so a job that stops halfway changes nothing."""
 
@@ -52,15 +64,8 @@ class History:
         return self.store.stage(with_capture_date(rows).sortWithinPartitions(*PARTITIONS, *READING))
 
     def unseen(self, captures: DataFrame, ingest_id: str) -> DataFrame:
-        """The rows of the captures that no other ingest than ``ingest_id`` has stored.
-
-        Only the stored dates that ``captures`` touches are read, and only two of their columns.
-        """
-        parts = [part for part in self.store.parts() if _ingest_of(part) != ingest_id]
-        if not parts:
-            return captures
-        dates = [date for (date,) in captures.select(utc_date("captured_at")).distinct().collect()]
-        return captures.join(self._read(_on_dates(parts, dates)).select(*CAPTURE).distinct(), list(CAPTURE), "anti")
+        """The rows of the captures that no other ingest than ``ingest_id`` has stored."""
+        return not_stored(captures, self.store, [part for part in self.store.parts() if _ingest_of(part) != ingest_id])
 
     def append(self, observations: DataFrame, ingest_id: str) -> None:
         """Store ``observations`` as one ingest. Using its name again replaces it, and nothing else."""

@@ -53,7 +53,7 @@ class Store:
             return json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
         if any(not name.startswith((_WRITE, "_", ".")) for name in self._folder.list()):
             raise OSError(f"{self._folder.uri} exists, but is not a table written by this library.")
-        return {"number": 0, "parts": []}
+        return {"number": 0, "parts": [], "progress": 0}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, was ever committed."""
@@ -63,6 +63,10 @@ class Store:
         """The folders that make up the table: one per write and partition."""
         return self._last_commit()["parts"]
 
+    def progress(self) -> int:
+        """How far the last writer said it had got in its input."""
+        return self._last_commit()["progress"]
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The table as it is now, or some ``parts``. Later commits don't change the result.
 
@@ -84,23 +88,23 @@ class Store:
             parts = [f"{part}/{name}" for part in parts for name in self._folder.list(part) if "=" in name]
         return parts
 
-    def commit(self, added: Sequence[str], removed: Collection[str] = ()) -> None:
+    def commit(self, added: Sequence[str], removed: Collection[str] = (), progress: int = 0) -> None:
         """Add staged parts and retire others, in one step."""
         last, removed = self._last_commit(), set(removed)
         if not removed <= set(last["parts"]):
             raise RuntimeError(f"Another writer has replaced the same rows of {self._folder.uri}.")
         parts = [*(part for part in last["parts"] if part not in removed), *added]
-        commit = {"number": last["number"] + 1, "schema": self.schema.jsonValue(), "parts": parts}
+        commit = {"number": last["number"] + 1, "schema": self.schema.jsonValue(), "parts": parts, "progress": progress}
         self._folder.create_text(f"{_COMMITS}/{commit['number']:010}.json", json.dumps(commit))
 
     def append(self, df: DataFrame) -> None:
         """Add rows."""
         self.commit(self.stage(df))
 
-    def replace(self, df: DataFrame) -> None:
+    def replace(self, df: DataFrame, progress: int = 0) -> None:
         """Replace all rows. ``df`` may read this table."""
         old = self.parts()
-        self.commit(self.stage(df), removed=old)
+        self.commit(self.stage(df), removed=old, progress=progress)
 
     def superseded(self) -> list[str]:
         """The write folders that the table doesn't use, for a retention policy to clear while no job writes."""

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabletrend import schemas
-from tabletrend.session import size_tasks
+from tabletrend.files import Folder
+from tabletrend.session import apply_defaults
+from tabletrend.sources.history import History
+from tabletrend.sources.store import read_published
 
 TABLE_SCHEMAS = {
     "sites": schemas.SITES,
@@ -25,11 +30,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """One of the tables in :data:`TABLE_SCHEMAS`, or None if the folder lacks it.
+
+    It is ``<name>.parquet`` or, for settings that are kept by hand, a list of objects in ``<name>.json``.
+    Failing those, captures and history are what earlier jobs stored in the folder, so that jobs can be chained.
+    """
+    apply_defaults(spark)
+    folder, schema = Folder(spark, data_dir), TABLE_SCHEMAS[name]
+    reader = spark.read.schema(schema) if schema else spark.read
+    if folder.exists(f"{name}.parquet"):
+        return reader.parquet(table_path(data_dir, name))
+    if folder.exists(f"{name}.json"):
+        return reader.json(f"{folder.uri}/{name}.json", multiLine=True, mode="FAILFAST")
+    if name == "captures" and folder.exists("captures"):
+        stored = read_published(spark, f"{folder.uri}/captures").where(F.col("outcome") == "accepted")
+    elif name == "ratio_history" and folder.exists("history"):
+        stored = History(spark, f"{folder.uri}/history").read()
+    else:
+        return None
+    return stored.select(*StructType.fromDDL(schema).names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in :data:`TABLE_SCHEMAS`."""
-    size_tasks(spark)
-    schema = TABLE_SCHEMAS[name]
-    return (spark.read.schema(schema) if schema else spark.read).parquet(table_path(data_dir, name))
+    """:func:`find_table` for a table that must be there."""
+    if (table := find_table(spark, data_dir, name)) is None:
+        raise FileNotFoundError(f"The table {table_path(data_dir, name)} is missing.")
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,19 +1,22 @@
 """Monitor the collectors as their captures arrive.
 
-Both jobs count each capture once by keeping its key in Spark's state store, where a page leaves only its
-site and time. On a cluster, use the RocksDB state store provider.
+Both jobs must count a capture once, however late it comes again. Spark's state store would have to hold
+every capture for ever to tell. They keep a *ledger* instead: a Parquet table with one small row per capture,
+of which a batch reads only the dates that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabletrend.analysis.monitoring import with_schedule
-from tabletrend.functions.clock import HOUR, micros_between, utc_hour
+from tabletrend.functions.clock import HOUR, MINUTE, micros_between, period_number, utc_hour
 from tabletrend.schemas import CAPTURE
-from tabletrend.session import setting
+from tabletrend.sources.history import not_stored, with_capture_date
 from tabletrend.sources.store import Store
 from tabletrend.streaming.runner import start
 
@@ -24,48 +27,82 @@ SESSIONS = "site string, session_start timestamp, session_end timestamp, capture
 LATE_AFTER = HOUR
 
 
-def _keep_current(totals: DataFrame, table: Store, checkpoint: str, every: str | None) -> StreamingQuery:
-    def replace(batch: DataFrame, _: int) -> None:
-        table.replace(batch)
+def _fold_each_once(
+    captures: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], table: Store, ledger_path: str
+) -> Callable[[DataFrame, int], None]:
+    """A step that replaces ``table`` with ``fold(its rows, the captures that are new)``.
+
+    The table's commit says how much of the ledger it includes, so a stop between the two writes neither
+    loses a capture nor counts one twice.
+    """
+    ledger = Store(captures.sparkSession, ledger_path, with_capture_date(captures).schema, ["capture_date"])
+
+    def step(batch: DataFrame, _: int) -> None:
+        new = with_capture_date(not_stored(batch.distinct(), ledger, ledger.parts()))
+        ledger.append(new.hint("rebalance", "capture_date"))
+        parts = ledger.parts()
+        table.replace(fold(table.read(), ledger.read(parts[table.progress() :])), progress=len(parts))
         table.discard_own_history()
 
-    return start(totals, replace, checkpoint, every, mode="complete")
+    return step
 
 
 def count_hourly_activity(
-    captures: DataFrame, sites: DataFrame, table: Store, checkpoint: str, every: str | None = None
+    captures: DataFrame, sites: DataFrame, table: Store, ledger: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of :data:`HOURLY_ACTIVITY`: pages per hour and layout, and how many came empty or late."""
+
+    def add_up(totals: DataFrame, new: DataFrame) -> DataFrame:
+        counts = new.join(sites.select("site", "layout"), "site", "left").select(
+            utc_hour("captured_at").alias("hour_start"),
+            F.coalesce("layout", F.lit("unknown")).alias("layout"),
+            F.lit(1).alias("captures"),
+            (F.col("html_bytes") == 0).cast("int").alias("empty_pages"),
+            F.col("is_late").cast("int").alias("late_pages"),
+            "html_bytes",
+        )
+        sums = [F.sum(name).alias(name) for name in ("captures", "empty_pages", "late_pages", "html_bytes")]
+        return totals.unionByName(counts).groupBy("hour_start", "layout").agg(*sums)
+
     pages = captures.select(
         *CAPTURE,
         F.coalesce(F.octet_length("html"), F.lit(0)).alias("html_bytes"),
         (micros_between("captured_at", "received_at") > LATE_AFTER).alias("is_late"),
     )
-    totals = (
-        pages.dropDuplicates(list(CAPTURE))
-        .join(sites.select("site", "layout"), "site", "left")
-        .groupBy(utc_hour("captured_at").alias("hour_start"), F.coalesce("layout", F.lit("unknown")).alias("layout"))
+    return start(pages, _fold_each_once(pages, add_up, table, ledger), checkpoint, every)
+
+
+def extend_sessions(sessions: DataFrame, captures: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add new ``captures`` to a table of :data:`SESSIONS`. One may extend a session, start one or join two.
+
+    No schedule is finer than a minute, so a minute's captures are merged first. A site's window then holds
+    at most a row per minute and stored session, however often its page was loaded.
+    """
+    minutes = captures.groupBy("site", period_number("captured_at", MINUTE)).agg(
+        F.min("captured_at").alias("session_start"),
+        F.max("captured_at").alias("session_end"),
+        F.count("*").alias("captures"),
+    )
+    pieces = with_schedule(sessions.unionByName(minutes.select(*sessions.columns)), sites)
+    in_time = Window.partitionBy("site").orderBy("session_start")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("follows_gap", micros_between(reached, "session_start") > F.col("patience"))
+        .withColumn("session", F.count_if("follows_gap").over(in_time))
+        .groupBy("site", "session")
         .agg(
-            F.count("*").alias("captures"),
-            F.count_if(F.col("html_bytes") == 0).alias("empty_pages"),
-            F.count_if("is_late").alias("late_pages"),
-            F.sum("html_bytes").alias("html_bytes"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("captures").alias("captures"),
         )
+        .drop("session")
     )
-    return _keep_current(totals, table, checkpoint, every)
 
 
 def track_sessions(
-    readings: DataFrame, sites: DataFrame, table: Store, checkpoint: str, every: str | None = None
+    readings: DataFrame, sites: DataFrame, table: Store, ledger: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of :data:`SESSIONS`: each site's stretches of captures without a missed load."""
-    captures = with_schedule(readings.select(*CAPTURE).dropDuplicates(), sites)
-    gap = F.make_interval(secs=(F.col("patience") / 1_000_000).cast("decimal(18,6)"))
-    sessions = captures.groupBy("site", F.session_window("captured_at", gap)).agg(
-        F.min("captured_at").alias("session_start"),
-        F.max("captured_at").alias("session_end"),
-        F.count("*").alias("captures"),
-    )
-    # A site's sessions meet in one task, so its captures are merged into sessions before that shuffle.
-    with setting(readings.sparkSession, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True):
-        return _keep_current(sessions.drop("session_window"), table, checkpoint, every)
+    captures = readings.select(*CAPTURE)
+    step = _fold_each_once(captures, lambda sessions, new: extend_sessions(sessions, new, sites), table, ledger)
+    return start(captures, step, checkpoint, every)

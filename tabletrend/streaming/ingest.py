@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tabletrend.files import Folder
+from tabletrend.operators.joins import join_summary
 from tabletrend.operators.layouts import BUILT_IN, Layout
 from tabletrend.operators.observations import extract_observations
 from tabletrend.operators.trend import trend_rows
@@ -61,6 +62,6 @@ def refresh_workbooks(
 
     def refresh(ingest_id: str) -> None:
         touched = history.read(ingest_id).select("site").distinct()
-        save_workbooks(trend_rows(history.read().join(touched, "site", "semi")), folder)
+        save_workbooks(trend_rows(join_summary(history.read(), touched, ["site"], "semi")), folder)
 
     return ingest_stream(captures, sites, history, checkpoint, every, layouts, refresh)

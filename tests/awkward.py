@@ -231,7 +231,7 @@ def _rules(rng: random.Random):
     yield "series", 4, "memo", 0, True
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> str:
+def write_awkward_tables(folder: Path, seed: int) -> str:
     rng = random.Random(seed)
     delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1)]
     captures = [(site, time, time + rng.choice(delays), _page(rng)) for site in SITE_NAMES for time in _times(rng, 6)]

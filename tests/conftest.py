@@ -10,6 +10,10 @@ from tabletrend.session import build_session, setting
 from tests.awkward import write_awkward_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--awkward-seed", type=int, default=1, help="draw other corner cases")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -32,10 +36,8 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
+def awkward_dir(tmp_path_factory, pytestconfig) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("awkward_seed", 1))
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward"])

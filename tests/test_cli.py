@@ -6,6 +6,7 @@ import pytest
 
 from tabletrend import cli
 from tests.awkward import write_tables
+from tests.sheets import sheet_grid
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +33,25 @@ def test_workbooks_go_to_the_output_folder(spark, awkward_dir, tmp_path, capsys)
     cli.main(["track_trend_job", awkward_dir, "--output-dir", str(tmp_path)])
     assert [path.name for path in (tmp_path / "workbooks").iterdir()] == ["track.xlsx"]
     assert "position" in capsys.readouterr().out
+
+
+def test_jobs_chain_from_saved_pages_to_workbooks(spark, tmp_path):
+    work, pages = tmp_path / "work", tmp_path / "pages"
+    work.mkdir()
+    (pages / "north").mkdir(parents=True)
+    (work / "sites.json").write_text('[{"site": "north", "layout": "college", "time_zone": "Asia/Seoul"}]')
+    for hour in (1, 2):
+        (pages / "north" / f"20250908T0{hour}0000Z.html").write_text(f"<table><tr><td>Arts<td>Law<td>1<td>2<td>{hour}")
+        cli.main(["read_captures", str(work), "--output-dir", str(work), "--pages-dir", str(pages)])
+        cli.main(["append_history", str(work), "--output-dir", str(work)])
+    for job in ("compact_history", "export_workbooks"):
+        cli.main([job, str(work), "--output-dir", str(work)])
+    assert sheet_grid((work / "workbooks" / "north.xlsx").read_bytes()) == [
+        ["단과대명", "학과명", "2025-09-08 10:00", "2025-09-08 11:00"],
+        ["Arts", "Law", "1", "2"],
+    ]
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="ratio_history.parquet is missing"):
+        cli.main(["top_units", str(tmp_path)])

@@ -1,10 +1,15 @@
 """The shape of the plans: what is read, shuffled and handed to Python."""
 
 import re
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabletrend.operators.decode import decode_page_rows
+from tabletrend.operators.joins import join_summary
 from tabletrend.plans import analytics, decoding, pages, reports
+from tabletrend.presets import Site, sites_table
 from tabletrend.session import setting
 from tabletrend.sources.tables import read_table, table_path
 from tests.support import physical_plan
@@ -72,3 +77,44 @@ def test_unused_history_columns_are_not_read(spark, sample_dir, job):
 def test_tables_that_grow_are_broadcast_only_while_they_are_small(spark, sample_dir, job):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert not re.search("Broadcast|Cartesian|SinglePartition", physical_plan(job(spark, sample_dir)))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Scale Spark's limits down, so that nothing is broadcast and a few kilobytes count as skew."""
+    limits = {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionFactor": 2,
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.coalescePartitions.enabled": False,
+    }
+    with ExitStack() as settings:
+        for name, value in limits.items():
+            settings.enter_context(setting(spark, f"spark.sql.{name}", value))
+        yield
+
+
+def half_from_one_site(spark):
+    site = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100).cast("string")
+    return spark.range(0, 4000, numPartitions=8).select(
+        site.alias("site"), F.timestamp_seconds("id").alias("captured_at")
+    )
+
+
+def largest_task_share(df) -> float:
+    sizes = df.rdd.glom().map(len).collect()
+    return max(sizes) / sum(sizes)
+
+
+def test_a_busy_site_is_spread_when_the_sites_are_too_many_to_broadcast(spark, as_if_large):
+    rows = half_from_one_site(spark).withColumns(
+        {"row_idx": F.lit(0), "section": F.lit("tbody"), "cells": F.lit(["a"])}
+    )
+    sites = sites_table(spark, [Site(str(number), "college") for number in range(100)])
+    assert largest_task_share(decode_page_rows(rows, sites)) < 0.25
+
+
+def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, as_if_large):
+    rows = half_from_one_site(spark)
+    assert largest_task_share(join_summary(rows, rows.groupBy("site").count(), ["site"])) < 0.25
