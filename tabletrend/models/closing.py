@@ -10,8 +10,8 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabletrend.analysis.deadline import after_closing, hours_ahead, with_deadline
@@ -23,6 +23,9 @@ from tabletrend.session import materialize
 LEAD_HOURS = 24
 # With fewer examples than this, their average says more than a fitted model.
 _MIN_EXAMPLES = 30
+# Each reweighting moves a least-squares fit towards the least absolute error. Smaller errors weigh the same.
+_REWEIGHTINGS = 2
+_SMALL_ERROR = 0.05
 # No printed ratio has more than nine digits.
 _MAX_LOG_RATIO = 21.0
 # Probabilities are ranked in this many steps for the area under the ROC curve.
@@ -41,12 +44,13 @@ def closing_examples(history: DataFrame, sites: DataFrame, learn_before: datetim
         .groupBy(*UNIT, (F.col("closes_at") < learn_before).alias("is_past"))
         .agg(
             latest(known, where=hours_ahead(LEAD_HOURS)).alias("known"),
+            latest("ratio_value", where=hours_ahead(2 * LEAD_HOURS)).alias("earlier_ratio"),
             latest("ratio_value", where=after_closing()).alias("final_ratio"),
         )
         .where(F.col("known").isNotNull())
     )
     described = units.withColumns({"known_ratio": F.col("known.ratio_value"), "features": _features()})
-    return materialize(described.drop("known"))
+    return materialize(described.drop("known", "earlier_ratio"))
 
 
 def _features() -> Column:
@@ -55,7 +59,17 @@ def _features() -> Column:
     # What one applicant adds to the ratio: in a small unit, a low ratio says little.
     step = 1 / F.greatest(F.coalesce("known.seats", F.lit(10)), F.lit(1))
     staleness = F.log(F.col("known.time_left") / (LEAD_HOURS * HOUR))
-    return F.array(level, F.log(ratio + step / 2), F.log1p(4 * ratio), step, staleness, staleness * level)
+    # A unit that grew fast the day before is one whose applicants come late.
+    momentum = level - F.log1p("earlier_ratio")
+    return F.array(
+        level,
+        F.log(ratio + step / 2),
+        step,
+        staleness,
+        staleness * level,
+        F.coalesce(momentum, F.lit(0.0)),
+        momentum.isNull().cast("double"),
+    )
 
 
 def _past(examples: DataFrame, label: Column) -> DataFrame:
@@ -67,14 +81,24 @@ def _upcoming(examples: DataFrame) -> DataFrame:
     return examples.where(~F.col("is_past")).withColumn("features", array_to_vector(F.col("features")))
 
 
-def _label_summary(past: DataFrame):
+def _label_summary(past: DataFrame) -> Row:
     return past.agg(
         F.count("*").alias("examples"), F.avg("label").alias("mean"), (F.min("label") < F.max("label")).alias("varies")
     ).first()
 
 
+def _fit_absolute_error(past: DataFrame, examples: int) -> LinearRegressionModel:
+    """Ridge regression, refitted with less weight on large errors, so that misread ratios don't bend it."""
+    regression = LinearRegression(regParam=1 / examples, solver="normal", weightCol="weight")
+    model = regression.fit(past.withColumn("weight", F.lit(1.0)))
+    weight = 1 / F.greatest(F.abs(F.col("prediction") - F.col("label")), F.lit(_SMALL_ERROR))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(model.transform(past).select("features", "label", weight.alias("weight")))
+    return model
+
+
 def forecast_final_ratio(examples: DataFrame) -> DataFrame:
-    """The upcoming units with their ``predicted_ratio``, from a ridge regression on the growth of ln(1 + ratio)."""
+    """The upcoming units with their ``predicted_ratio``, from a regression on the growth of ln(1 + ratio)."""
     past, upcoming = _past(examples, F.log1p("final_ratio") - F.log1p("known_ratio")), _upcoming(examples)
     summary = _label_summary(past)
     if not summary.examples:
@@ -82,7 +106,7 @@ def forecast_final_ratio(examples: DataFrame) -> DataFrame:
     if summary.examples < _MIN_EXAMPLES or not summary.varies:
         scored = upcoming.withColumn("prediction", F.lit(summary.mean))
     else:
-        scored = LinearRegression(regParam=1 / summary.examples, solver="normal").fit(past).transform(upcoming)
+        scored = _fit_absolute_error(past, summary.examples).transform(upcoming)
     level = F.least(F.greatest(F.log1p("known_ratio") + F.col("prediction"), F.lit(0.0)), F.lit(_MAX_LOG_RATIO))
     return scored.select(*UNIT, "known_ratio", F.expm1(level).alias("predicted_ratio"), "final_ratio")
 
