@@ -32,16 +32,23 @@ def decode_rows(rows: DataFrame, shapes: DataFrame) -> DataFrame:
     Rows for which ``shapes`` has no entry are dropped.
     """
     fitted = rows.join(shapes, "layout").where(F.size("cells").between(F.col("min_cells"), F.col("max_cells")))
-    decoded = fitted.withColumns({field: _decoded(field) for field in FIELDS})
+    # Taking the cells first keeps the rules themselves out of the window's sort.
+    taken = fitted.withColumns({name: column for field in FIELDS for name, column in _apply_rule(field).items()})
+    decoded = taken.withColumns({field: _own_or_carried(field) for field in FIELDS})
     return with_row_order(decoded).select(*rows.columns, "row_order", *FIELDS, "is_fallback")
 
 
-def _decoded(field: str) -> Column:
-    rule = F.col(f"{field}_rule")
-    own = F.when(rule["cell_idx"].isNotNull(), cell_at("cells", rule["cell_idx"]))
+def _apply_rule(field: str) -> dict[str, Column]:
+    rule, index = F.col(f"{field}_rule"), F.col(f"{field}_rule.cell_idx")
+    own = F.when(index.isNotNull(), cell_at("cells", index))
     if field == "major":
         own = F.coalesce(qualified_label(own, F.get("cells", "subject_idx")), own)
-    return F.when(rule.isNotNull(), F.coalesce(own, carried(own, rule["anchors"]), F.lit("")))
+    return {f"has_{field}": rule.isNotNull(), f"own_{field}": own, f"anchors_{field}": rule["anchors"]}
+
+
+def _own_or_carried(field: str) -> Column:
+    own, anchors = F.col(f"own_{field}"), F.col(f"anchors_{field}")
+    return F.when(F.col(f"has_{field}"), F.coalesce(own, carried(own, anchors), F.lit("")))
 
 
 def uses_layout(layouts: Sequence[Layout]) -> Column:

@@ -49,7 +49,8 @@ def _rows(html: str | None, heading: str | None) -> list[tuple]:
 
 def _shape(html: str | None) -> tuple[int, int, int]:
     page = Page(html)
-    head_cells = {cell for row in page.rows if row.parent.tag == "thead" for cell in row.cells}
+    head_rows = [row for row in page.rows if any(element.tag == "thead" for element in row.lineage())]
+    head_cells = [cell for row in head_rows for cell in row.cells if not cell.nested]
     body_rows = [row for row in page.rows if row.parent.tag == "tbody"]
     return sum(cell.tag == "th" for cell in head_cells), page.table_count, len(body_rows)
 
@@ -69,7 +70,7 @@ def _place_cells(rows: list[Element]) -> Iterator[tuple]:
         start, data_cells, strips = 0, 0, []
         for cell in row.cells:
             hidden, rowspan, colspan = cell.look
-            if cell.parent is row and not hidden:
+            if not cell.nested and not hidden:
                 while free_from[start] > depth:
                     start += 1
                 cell_idx, end = data_cells if cell.tag == "td" else None, depth + rowspan

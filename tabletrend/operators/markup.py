@@ -8,7 +8,7 @@ a cell is (implied tags, scopes, hidden text) and builds no document tree.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Set
+from collections.abc import Callable, Iterator, Set
 from html import unescape
 from itertools import islice
 from typing import NamedTuple
@@ -29,21 +29,23 @@ _SCOPES = _CELLS | {"table", "caption"}
 _ITEMS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 # How far up an open element is looked for. Browsers limit nesting too; it keeps the scan linear.
 _MAX_DEPTH = 512
+_MEMO_ENTRIES = 50_000
+_MEMO_TEXT_LENGTH = 200
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
+# A cell that holds nothing but text, and that the next tag is sure to end. Nearly all cells are like this.
+_PLAIN_CELL = r"""(t[dh]) (?:\s(?:[^<>"'=]++|="[^<>"]*+"|=\w)*+)? > [^<]*+ (?:</\2>\s*+)? (?=<t[dhr][\s>]|</tr>)"""
 _TOKEN = re.compile(
-    rf"""<(?: (t[dh])(?=[\s>])({_INSIDE_TAG})>([^<]*+)     # a whole cell of plain text, as nearly all are,
-              (?:</\1>\s*+)? (?=<t[dhr][\s>]|</tr>)        # if the next tag is sure to end it
-            | (script|style|title|textarea|template|noscript|iframe)(?=[\s/>]) .*? (?:</\4\b[^>]*+>?|\Z)
-            | (/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>         # any other tag
-            | !--(?:-?>|.*?(?:--!?>|\Z))                   # a comment
-            | /?[a-z].*                                    # a tag in which the page was cut off
-            | [!?/][^>]*>? )
-        ((?:[^<]++|<(?![a-z!?/]))*+)                       # and the text that follows
+    rf"""(?: ((?:<{_PLAIN_CELL})+)
+           | <(script|style|title|textarea|template|noscript|iframe)(?=[\s/>]) .*? (?:</\3\b[^>]*+>?|\Z)
+           | <(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>     # any other tag
+           | <!--(?:-?>|.*?(?:--!?>|\Z))               # a comment
+           | </?[a-z].*                                # a tag in which the page was cut off
+           | <[!?/][^>]*>? )
+         ((?:[^<]++|<(?![a-z!?/]))*+)                  # and the text that follows
     """,
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_MAY_CHANGE_LOOK = re.compile("hidden|style|span", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([\w-]+)")
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,2}|1000)\s*", re.ASCII)
@@ -63,13 +65,22 @@ class Look(NamedTuple):
     colspan: int = 1
 
 
+class Cell(NamedTuple):
+    """A td or th with its visible text. It is ``nested`` in the rows that hold its table."""
+
+    tag: str
+    look: Look
+    text: str
+    nested: bool = False
+
+
 class Element:
     """An element of the page; it is ``unseen`` if it or an ancestor is hidden.
 
-    Tables and rows get an ``index``, rows their ``cells``, and cells their ``text``.
+    A table or a row has its ``index`` on the page, and an open cell its index in the ``cells`` of its row.
     """
 
-    __slots__ = ("tag", "look", "parent", "unseen", "index", "cells", "text", "text_start")
+    __slots__ = ("tag", "look", "parent", "unseen", "index", "cells", "text_start")
 
     def __init__(self, tag: str, look: Look, parent: Element | None):
         self.tag = tag
@@ -85,7 +96,19 @@ class Element:
             element = element.parent
 
 
-_PLAIN = Look()
+class _Memo(dict):
+    """The recent results of a function of a short text. Pages repeat the same few labels and numbers."""
+
+    def __init__(self, function: Callable[[str], object]):
+        self._function = function
+
+    def __missing__(self, text: str):
+        result = self._function(text)
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        if len(text) <= _MEMO_TEXT_LENGTH:
+            self[text] = result
+        return result
 
 
 def _decoded(text: str) -> str:
@@ -93,19 +116,30 @@ def _decoded(text: str) -> str:
 
 
 def _read_look(attributes: str) -> Look:
-    if not _MAY_CHANGE_LOOK.search(attributes):
-        return _PLAIN
     values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
     display = _DISPLAY.findall(_decoded(values.get("style", "")).lower())
     spans = [_SPAN.fullmatch(values.get(name, "")) for name in ("rowspan", "colspan")]
     return Look("hidden" in values or display[-1:] == ["none"], *[int(span[1]) if span else 1 for span in spans])
 
 
+def _read_plain_cell(markup: str) -> Cell | None:
+    """The cell that ``markup`` starts, given from after its ``<`` up to the next; None for an end tag."""
+    if not markup or markup[0] == "/":
+        return None
+    start_tag, _, text = markup.partition(">")
+    look = _LOOKS[start_tag[2:]]
+    shown = "" if look.hidden else _SPACES.sub(" ", _decoded(text))
+    return Cell(start_tag[:2].lower(), look, shown.replace("\xa0", " ").strip())
+
+
+_LOOKS, _PLAIN_CELLS = _Memo(_read_look), _Memo(_read_plain_cell)
+
+
 class Page:
     """The tables of a page.
 
     ``rows`` are the tr elements in document order. Each has its ``index`` on the page, a row group and a
-    table as its ancestors, and as ``cells`` all td and th inside it, each with its visible ``text``.
+    table as its ancestors, and as ``cells`` all td and th inside it.
     ``section_table`` is the first table among the later siblings of the first h2 containing ``heading``.
     """
 
@@ -117,44 +151,39 @@ class Page:
         self._heading_open: Element | None = None
         self._heading_text: list[str] = []
         self._heading_parent: Element | None = None
-        self._current = Element("", _PLAIN, None)
+        self._current = Element("", Look(), None)
         self._open_rows: list[Element] = []
         self._shown: list[str] = []
         self._scan(html or "")
 
     def _scan(self, html: str) -> None:
-        looks = {"": _PLAIN}
-        for cell, cell_attributes, cell_text, _, closing, tag, attributes, text in _TOKEN.findall(html):
-            attributes = attributes or cell_attributes
-            look = looks.get(attributes) or looks.setdefault(attributes, _read_look(attributes))
-            if cell:
-                self._add_plain_cell(cell.lower(), look, cell_text)
+        for plain_cells, _, _, closing, tag, attributes, text in _TOKEN.findall(html):
+            if plain_cells:
+                self._add_plain_cells(plain_cells.split("<"))
             elif closing:
                 self._end_tag(tag.lower())
             elif tag:
-                self._start_tag(tag.lower(), look)
+                self._start_tag(tag.lower(), _LOOKS[attributes])
             if text:
                 self._add_text(text)
         while self._current.parent is not None:
             self._close()
 
-    def _add_plain_cell(self, tag: str, look: Look, text: str) -> None:
-        """Add a cell that holds only text. Unless an outer cell or a heading needs that too, it is never opened."""
+    def _add_plain_cells(self, pieces: list[str]) -> None:
+        """Add cells that hold only text. In a visible row of a table that stands alone, they are never opened."""
         row = self._current
-        if self._open_rows != [row] or self._heading_open:
-            self._start_tag(tag, look)
-            self._add_text(text)
+        if self._open_rows == [row] and not row.unseen and not self._heading_open:
+            row.cells += filter(None, map(_PLAIN_CELLS.__getitem__, pieces))
             return
-        if not text.isalnum():
-            text = _SPACES.sub(" ", _decoded(text)).replace("\xa0", " ").strip()
-        cell = Element(tag, look, row)
-        cell.text = "" if cell.unseen else text
-        row.cells.append(cell)
+        for piece in pieces:
+            if cell := _PLAIN_CELLS[piece]:
+                self._start_tag(cell.tag, cell.look)
+                self._add_text(piece.partition(">")[2])
 
     def _add_text(self, text: str) -> None:
         if self._heading_open is not None:
             self._heading_text.append(_decoded(text))
-        if self._open_rows:
+        if self._open_rows and self._current is not self._open_rows[0]:
             self._show(_SPACES.sub(" ", _decoded(text)))
 
     def _show(self, text: str) -> None:
@@ -205,9 +234,9 @@ class Page:
         while self._current is not parent:
             self._close()
         if parents and parent.tag == "table":
-            self._open("tbody", _PLAIN)
+            self._open("tbody", Look())
         if tag in _CELLS and parent.tag != "tr":
-            self._open("tr", _PLAIN)
+            self._open("tr", Look())
         return True
 
     def _close_nearest(self, tags: Set[str], limits: Set[str]) -> None:
@@ -222,9 +251,7 @@ class Page:
     def _open(self, tag: str, look: Look) -> None:
         element = self._current = Element(tag, look, self._current)
         if tag in _CELLS:
-            element.text_start = len(self._shown)
-            for row in self._open_rows:
-                row.cells.append(element)
+            element.index, element.text_start = len(element.parent.cells), len(self._shown)
         elif tag == "br":
             self._show("\n")
         elif tag in _BLOCKS:
@@ -247,11 +274,14 @@ class Page:
             text = "".join(self._shown[element.text_start :])
             if len(self._shown) - element.text_start > 1:
                 text = _LINE_END.sub("\n", _SPACE_RUN.sub(" ", text))
-            element.text = text.replace("\xa0", " ").strip()
+            cell = Cell(element.tag, element.look, text.replace("\xa0", " ").strip())
+            element.parent.cells.insert(element.index, cell)
             self._show(" ")
         elif element.tag in _BLOCKS:
             if element.tag == "tr":
                 self._open_rows.pop()
+                if self._open_rows:
+                    self._open_rows[-1].cells += [cell._replace(nested=True) for cell in element.cells]
             elif element is self._heading_open:
                 self._heading_open = None
                 if self._heading in "".join(self._heading_text):
