@@ -13,7 +13,12 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_file_count(df: DataFrame) -> int:
+    """How many files ``df`` reads, without fetching their names one by one as ``inputFiles`` does."""
+    return len(df._jdf.inputFiles())
 
 
 class Folder:

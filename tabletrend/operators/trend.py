@@ -62,20 +62,33 @@ def trend_rows(history: DataFrame, keys: Sequence[str] = UNIT, details: Sequence
     return _in_page_order(units, keys, weight=F.col("minutes")).drop("minutes")
 
 
-def site_snapshots(rows: DataFrame) -> DataFrame:
-    """Each site's ``snapshots`` in its trend rows, oldest first."""
-    labels = rows.select("site", F.explode("cells.snapshot").alias("snapshot"))
-    return labels.groupBy("site").agg(F.sort_array(F.collect_set("snapshot")).alias("snapshots"))
+def trend_report(history: DataFrame) -> DataFrame:
+    """Trend rows with their site's ``snapshots``, oldest first, and the ``snapshot_count``.
 
+    The ``cells`` are those with a value, and each knows its ``column`` in that list, from 0.
+    """
+    column = F.row_number().over(Window.partitionBy("site").orderBy("snapshot")) - 1
+    columns = materialize(history.select("site", "snapshot").distinct().withColumn("column", column))
+    headers = columns.groupBy("site").agg(
+        F.sort_array(F.collect_list("snapshot")).alias("snapshots"), F.count("*").alias("snapshot_count")
+    )
+    rows = trend_rows(history.join(columns, ["site", "snapshot"]), details=["column"])
+    filled = F.filter("cells", lambda cell: cell["ratio"].isNotNull()).alias("cells")
+    return join_summary(rows, headers, ["site"]).select("site", "position", *LABELS, *headers.columns[1:], filled)
 
-def trend_report(history: DataFrame) -> DataFrame:
-    """Trend rows with their site's ``snapshots`` and, aligned with these, their ``ratios`` or nulls."""
-    rows = trend_rows(history)
-    aligned = F.map_zip_with(
-        F.map_from_arrays("snapshots", "snapshots"), F.map_from_entries("cells"), lambda _, __, ratio: ratio
+
+def joined_ratios(separator: str = "|") -> Column:
+    """A row of :func:`trend_report` as one text: a ratio per snapshot, with nothing where there is none.
+
+    Gaps are written in one step each, so a sparse row of a very wide sheet costs no more than its values.
+    """
+    columns = F.col("cells.column")
+    gaps = F.zip_with(
+        F.array_prepend(columns, 0),
+        F.array_append(columns, F.col("snapshot_count").cast("int") - 1),
+        lambda previous, column: F.repeat(F.lit(separator), column - previous),
     )
-    ratios = F.sort_array(F.map_entries(aligned))["value"].alias("ratios")
-    return join_summary(rows, site_snapshots(rows), ["site"]).select("site", "position", *LABELS, "snapshots", ratios)
+    return F.concat_ws("", F.zip_with(gaps, "cells.ratio", lambda gap, ratio: F.concat_ws("", gap, ratio)))
 
 
 def site_table(report: DataFrame, site: str) -> DataFrame:
@@ -83,5 +96,7 @@ def site_table(report: DataFrame, site: str) -> DataFrame:
     rows = report.where(F.col("site") == site)
     header = rows.agg(F.first("snapshots").alias("snapshots"), *[F.count(name).alias(name) for name in LABELS]).first()
     labels = [name for name in LABELS if header[name] or name == "major"]
+    every, filled = F.map_from_arrays("snapshots", "snapshots"), F.map_from_arrays("cells.snapshot", "cells.ratio")
+    aligned = F.sort_array(F.map_entries(F.map_zip_with(every, filled, lambda _, __, ratio: ratio)))["value"]
     columns = [F.col("ratios")[index].alias(label) for index, label in enumerate(header["snapshots"] or [])]
-    return rows.orderBy("position").select(*labels, *columns)
+    return rows.withColumn("ratios", aligned).orderBy("position").select(*labels, *columns)

@@ -17,8 +17,8 @@ EVENINGS = tuple(f"2025-09-{day:02} 18:00" for day in range(8, 13))
 def trend_report(spark: SparkSession, data_dir: str, as_lists: bool = False, site: str | None = None) -> DataFrame:
     """Produce every site's trend table: labels, then a ratio per snapshot, in page order.
 
-    The ratios are joined with ``|`` or, with ``as_lists``, given as a list beside that of the site's
-    snapshot labels. Naming a ``site`` gives its report alone, with one column per snapshot.
+    The ratios are joined with ``|`` or, with ``as_lists``, given as labelled cells beside the site's list of
+    snapshots. Naming a ``site`` gives its report alone, with one column per snapshot.
     """
     history = read_table(spark, data_dir, "ratio_history")
     if site is not None:
@@ -26,14 +26,8 @@ def trend_report(spark: SparkSession, data_dir: str, as_lists: bool = False, sit
     report = trend.trend_report(history)
     if as_lists:
         return report
-    return report.select(
-        "site",
-        "position",
-        *LABELS,
-        F.size("snapshots").cast("bigint").alias("snapshot_count"),
-        F.size(F.array_compact("ratios")).cast("bigint").alias("filled_count"),
-        F.array_join("ratios", "|", "").alias("ratios"),
-    )
+    filled_count, ratios = F.size("cells").cast("bigint").alias("filled_count"), trend.joined_ratios().alias("ratios")
+    return report.select("site", "position", *LABELS, "snapshot_count", filled_count, ratios)
 
 
 def to_wide(spark: SparkSession, data_dir: str, snapshots: Sequence[str] = EVENINGS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.operators.layouts import POOLED, REPAIRED
 from tabletrend.operators.observations import extract_observations, observe_page_rows
-from tabletrend.schemas import CAPTURE, FIELDS, UNIT
+from tabletrend.schemas import CAPTURE, FIELDS, READING, UNIT
 from tabletrend.session import materialize, output_folder
 from tabletrend.sources.history import History, with_capture_date
 from tabletrend.sources.migration import changed_records
@@ -21,6 +21,12 @@ from tabletrend.streaming import latest
 SEED = "seed"
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored ``history`` under one fixed schema, even if it is missing or older files lack quota."""
+    stored = History(spark, f"{data_dir}/history").read()
+    return stored.select(*READING, "capture_date", "snapshot", *FIELDS, "occurrence")
+
+
 def append_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_id: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletrend.files import Folder
+from tabletrend.files import Folder, input_file_count
 
 _DEFAULTS = {
     # Captures of one page are near copies and compress to a few bytes per record. Spark's own floors for a
@@ -119,7 +119,7 @@ def spread(df: DataFrame) -> DataFrame:
     A large table has enough scan splits of its own, and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    return df.repartition(cores) if input_file_count(df) < cores else df
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:

@@ -27,6 +27,10 @@ _COMMITS = "_commits"
 _WRITE = "write="
 
 
+def _commit_file(number: int) -> str:
+    return f"{_COMMITS}/{number:010}.json"
+
+
 def partition_value(part: str, column: str) -> str:
     """The value of a partition column in one of :meth:`Store.parts`."""
     return unquote(dict(level.split("=", 1) for level in part.split("/"))[column])
@@ -42,6 +46,7 @@ class Store:
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
         self._own_writes: list[str] = []
+        self._last_number = 0
         if schema is None:
             if not self.exists():
                 raise FileNotFoundError(f"No table at {self._folder.uri}")
@@ -49,8 +54,14 @@ class Store:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _last_commit(self) -> dict:
-        if commits := [name for name in self._folder.list(_COMMITS) if name.endswith(".json")]:
-            return json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
+        if not self._last_number:
+            names = [name.removesuffix(".json") for name in self._folder.list(_COMMITS)]
+            self._last_number = max(map(int, filter(str.isdigit, names)), default=0)
+        # Looking for the next commit spares a long-running stream from listing all earlier ones.
+        while self._folder.exists(_commit_file(self._last_number + 1)):
+            self._last_number += 1
+        if self._last_number:
+            return json.loads(self._folder.read_text(_commit_file(self._last_number)))
         if any(not name.startswith((_WRITE, "_", ".")) for name in self._folder.list()):
             raise OSError(f"{self._folder.uri} exists, but is not a table written by this library.")
         return {"number": 0, "parts": [], "progress": 0}
@@ -95,7 +106,7 @@ class Store:
             raise RuntimeError(f"Another writer has replaced the same rows of {self._folder.uri}.")
         parts = [*(part for part in last["parts"] if part not in removed), *added]
         commit = {"number": last["number"] + 1, "schema": self.schema.jsonValue(), "parts": parts, "progress": progress}
-        self._folder.create_text(f"{_COMMITS}/{commit['number']:010}.json", json.dumps(commit))
+        self._folder.create_text(_commit_file(commit["number"]), json.dumps(commit))
 
     def append(self, df: DataFrame) -> None:
         """Add rows."""

@@ -72,17 +72,23 @@ def _column_number(letters: str) -> int:
     return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
 
 
+def _entry(name: str) -> zipfile.ZipInfo:
+    """A compressed entry without a time."""
+    entry = zipfile.ZipInfo(name)
+    entry.compress_type = zipfile.ZIP_DEFLATED
+    return entry
+
+
 def write_sheet(target: BinaryIO, rows: Iterable[Row], width: int, huge: bool = False) -> None:
     """Write rows of up to ``width`` columns, in ascending order, as text. Null and ``''`` leave a cell empty.
 
     Equal rows give equal bytes. A sheet whose XML may pass 2 GB must be marked ``huge``.
     """
     letters = [""] + [_column_letters(number) for number in range(1, width + 1)]
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(target, "w") as archive:
         for name, xml in _FIXED_PARTS.items():
-            with archive.open(name, "w") as part:
-                part.write((_PROLOG + xml).encode())
-        with io.TextIOWrapper(archive.open(_SHEET_PART, "w", force_zip64=huge), "utf-8", newline="") as sheet:
+            archive.writestr(_entry(name), _PROLOG + xml)
+        with io.TextIOWrapper(archive.open(_entry(_SHEET_PART), "w", force_zip64=huge), "utf-8", newline="") as sheet:
             sheet.write(f"{_PROLOG}<worksheet {_MAIN}><sheetData>")
             for number, cells in rows:
                 filled = [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabletrend.files import input_file_count
 from tabletrend.session import discarding_intermediates, is_local, setting
 from tabletrend.sources.store import Store
 from tabletrend.sources.tables import read_table, table_path
@@ -35,13 +36,13 @@ def stream_table(
     table is first copied into ``inbox`` in consecutive pieces; a restart finds and reuses them.
     """
     table, cores = read_table(spark, data_dir, name).select(*columns), spark.sparkContext.defaultParallelism
-    folder, files = table_path(data_dir, name), table.inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+    folder, files = table_path(data_dir, name), input_file_count(table)
+    if files == 1 and table.inputFiles()[0].endswith(f"/{name}.parquet"):
         pieces = Store(spark, inbox, table.schema)
         if not pieces.exists():
             pieces.commit(pieces.stage(table, maxRecordsPerFile=math.ceil(table.count() / (batches * cores))))
-        folder, files = f"{inbox}/{pieces.parts()[0]}", pieces.read().inputFiles()
-    files_per_batch = min(math.ceil(len(files) / batches) or cores, _MAX_FILES_PER_CORE * cores)
+        folder, files = f"{inbox}/{pieces.parts()[0]}", input_file_count(pieces.read())
+    files_per_batch = min(math.ceil(files / batches) or cores, _MAX_FILES_PER_CORE * cores)
     return watch_folder(spark, folder, table.schema, files_per_batch)
 
 

@@ -1,5 +1,6 @@
 """The command line, and what all jobs have in common."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,11 @@ from tests.awkward import write_tables
 from tests.sheets import sheet_grid
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", cli.jobs())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert cli.jobs()[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_empty_results_with_jobs_running_side_by_side(spark, tmp_path):
+    empty = write_tables(tmp_path)
+    with ThreadPoolExecutor(6) as pool:
+        results = dict(zip(cli.jobs(), pool.map(lambda job: job(spark, empty).collect(), cli.jobs().values())))
+    assert results == dict.fromkeys(cli.jobs(), [])
 
 
 def test_the_readme_lists_every_job():

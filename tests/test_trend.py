@@ -48,16 +48,13 @@ def test_values_come_from_a_minutes_first_capture_and_order_from_the_newest(hist
 
 
 def test_the_report_job_gives_labels_and_single_sites(spark, awkward_dir):
-    listed = tuples(
-        reports.trend_report(spark, awkward_dir, as_lists=True).where("site = 'track'"),
-        "snapshots",
-        "ratios",
-        order="position",
-    )
-    snapshots = listed[0][0]
+    report = reports.trend_report(spark, awkward_dir, as_lists=True).where("site = 'track'")
+    listed = tuples(report, "snapshots", "cells", order="position")
     table = reports.trend_report(spark, awkward_dir, site="track")
+    snapshots = listed[0][0]
     assert table.columns == ["college", "major", *sorted(snapshots)]
-    assert tuples(table, *snapshots) == [tuple(ratios) for _, ratios in listed]
+    ratios = [{cell["snapshot"]: cell["ratio"] for cell in cells} for _, cells in listed]
+    assert tuples(table, *snapshots) == [tuple(map(row.get, snapshots)) for row in ratios]
     assert reports.trend_report(spark, awkward_dir, site="absent").isEmpty()
 
 
