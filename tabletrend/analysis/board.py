@@ -1,4 +1,7 @@
-"""Where things stand now. Each function takes a board: one capture per site, each reading once."""
+"""Where things stand now.
+
+Each function takes a board: one capture per site, each reading once. A site's group is thus a single page.
+"""
 
 from __future__ import annotations
 

@@ -65,7 +65,8 @@ def trend_rows(history: DataFrame, keys: Sequence[str] = UNIT, details: Sequence
 def trend_report(history: DataFrame) -> DataFrame:
     """Trend rows with their site's ``snapshots``, oldest first, and the ``snapshot_count``.
 
-    The ``cells`` are those with a value, and each knows its ``column`` in that list, from 0.
+    The ``cells`` are those with a value, and each knows its ``column`` in that list, from 0. The window
+    that numbers them has one row per minute.
     """
     column = F.row_number().over(Window.partitionBy("site").orderBy("snapshot")) - 1
     columns = materialize(history.select("site", "snapshot").distinct().withColumn("column", column))

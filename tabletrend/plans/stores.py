@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabletrend.operators.layouts import POOLED, REPAIRED
 from tabletrend.operators.observations import extract_observations, observe_page_rows
 from tabletrend.schemas import CAPTURE, FIELDS, READING, UNIT
-from tabletrend.session import materialize, output_folder
+from tabletrend.session import materialize, output_folder, spread
 from tabletrend.sources.history import History, with_capture_date
 from tabletrend.sources.migration import changed_records
 from tabletrend.sources.store import Store
@@ -41,7 +41,7 @@ def append_history(
     history = History(spark, f"{output_folder(spark, output_dir, 'append_history')}/history")
     if not history.store.exists() and (earlier := find_table(spark, data_dir, "ratio_history")) is not None:
         history.append(earlier.distinct(), SEED)
-    history.append(extract_observations(history.unseen(captures, ingest_id), sites), ingest_id)
+    history.append(extract_observations(history.unseen(spread(captures), ingest_id), sites), ingest_id)
     is_new = F.col("ingest_id") == ingest_id
     return (
         history.read()

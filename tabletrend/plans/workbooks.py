@@ -111,7 +111,7 @@ def _workbooks(
     return read_table(spark, data_dir, "workbooks")
 
 
-def _open_usable(workbooks: DataFrame, folder: str) -> DataFrame:
+def _open_or_quarantine(workbooks: DataFrame, folder: str) -> DataFrame:
     """Open the workbooks once, and set the unusable ones aside, with their reason, in the table ``quarantine``."""
     opened = materialize(reader.open_workbooks(workbooks))
     publish(reader.unusable_workbooks(opened), f"{folder}/quarantine")
@@ -133,7 +133,7 @@ def update_workbooks(
     folder = output_folder(spark, output_dir, "update_workbooks")
     existing = _workbooks(spark, data_dir, workbooks_dir, season).where(F.col("season") == season)
     observations = extract_observations(captures, sites.join(existing, "site", "semi"))
-    rows = migration.extend_workbooks(reader.workbook_cells(_open_usable(existing, folder)), observations)
+    rows = migration.extend_workbooks(reader.workbook_cells(_open_or_quarantine(existing, folder)), observations)
     save_workbooks(rows, f"{folder}/workbooks")
     values = with_blank_labels(rows).select("site", "position", *LABELS, "occurrence", F.inline("cells"))
     return values.drop("has_track", "has_college")
@@ -156,7 +156,7 @@ def import_workbooks(
     """Bulk-load wide Excel histories into the long table ``cells``, quarantining the unusable ones."""
     workbooks = _workbooks(spark, data_dir, workbooks_dir, season)
     folder = output_folder(spark, output_dir, "import_workbooks")
-    return publish(reader.import_workbooks(_open_usable(workbooks, folder)), f"{folder}/cells")
+    return publish(reader.import_workbooks(_open_or_quarantine(workbooks, folder)), f"{folder}/cells")
 
 
 def audit_workbooks(spark: SparkSession, data_dir: str, workbooks_dir: str | None = None) -> DataFrame:
@@ -169,7 +169,7 @@ def repair_stacked_workbooks(
 ) -> DataFrame:
     """Fold workbooks whose runs piled up as blocks of rows into one row per unit, saved under their ids."""
     folder = output_folder(spark, output_dir, "repair_stacked_workbooks")
-    imported = reader.import_workbooks(_open_usable(_workbooks(spark, data_dir, workbooks_dir), folder))
+    imported = reader.import_workbooks(_open_or_quarantine(_workbooks(spark, data_dir, workbooks_dir), folder))
     rows = materialize(migration.unstack(imported))
     save_workbooks(rows, f"{folder}/workbooks", by="workbook_id")
     return rows.drop("cells")
@@ -179,5 +179,5 @@ def merge_legacy_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """Migrate old workbooks and the stored history into the table ``merged``, keyed without quota."""
     workbooks, history = read_tables(spark, data_dir, "workbooks", "ratio_history")
     folder = output_folder(spark, output_dir, "merge_legacy_history")
-    cells = reader.workbook_cells(_open_usable(workbooks, folder))
+    cells = reader.workbook_cells(_open_or_quarantine(workbooks, folder))
     return publish(migration.merge_legacy_history(cells, history), f"{folder}/merged")

@@ -84,9 +84,9 @@ class Store:
         A missing table is empty, and a column that older files lack is null.
         """
         paths = [f"{self._folder.uri}/{part}" for part in (self.parts() if parts is None else parts)]
-        reader = self._spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self._folder.uri)
+        if not paths:
+            return self._spark.createDataFrame([], self.schema).limit(0)
+        reader = self._spark.read.schema(self.schema).option("basePath", self._folder.uri)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def stage(self, df: DataFrame, **options: object) -> list[str]:

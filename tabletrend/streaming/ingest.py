@@ -29,9 +29,9 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Store each batch of pages as one ingest, and pass its name to ``after_ingest``.
 
-    The history itself tells which captures are repeats, so the stream keeps no state, and repeats are
-    never parsed. An ingest is named after the checkpoint and the batch: a replayed batch replaces itself,
-    and a fresh checkpoint replaces nothing.
+    The history itself tells which captures are repeats, so the stream keeps no state, and a stored page is
+    not parsed again. An ingest is named after the checkpoint and the batch: a replayed batch replaces
+    itself, and a fresh checkpoint replaces nothing.
     """
     checkpoint_folder = Folder(captures.sparkSession, checkpoint)
 

@@ -23,7 +23,8 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that are in ``folder`` or land there later."""
-    reader = spark.readStream.schema(schema)
+    # By default, Spark ignores a file that lands with a time stamp a week older than the newest.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 

@@ -1,4 +1,4 @@
-"""The models, judged on what they did not learn from."""
+"""The models, scored on what they did not learn from."""
 
 import math
 from datetime import timedelta
