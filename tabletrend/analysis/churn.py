@@ -77,7 +77,8 @@ def _successions(changes: DataFrame) -> DataFrame:
 def unit_lineage(history: DataFrame) -> DataFrame:
     """Each unit with the first reading and the size of its lineage: the units it was or became."""
     components = connected_components(_successions(_changes(history)))
-    units = history.groupBy(*UNIT).agg(F.min(F.struct(*READING_ORDER)).alias("first"))
+    places = history.groupBy(*UNIT, "row_order").agg(F.min("captured_at").alias("captured_at"))
+    units = places.groupBy(*UNIT).agg(F.min(F.struct(*READING_ORDER)).alias("first"))
     units = materialize(
         units.withColumn("node", _unit_name())
         .join(components, "node", "left")

@@ -1,7 +1,7 @@
 """What happens as the deadline nears.
 
 Each "value so many hours before closing" is a conditional aggregate, so that any number of them takes one
-pass over the history, and only one row per unit is shuffled from each task.
+pass over the history, and only a few rows per unit are shuffled from each task.
 """
 
 from __future__ import annotations
@@ -15,17 +15,12 @@ from tabletrend.functions.clock import HOUR, micros_between
 from tabletrend.operators.ranking import exact_median, with_ranks
 from tabletrend.operators.readings import latest, measured
 from tabletrend.operators.skew import busy_sites
-from tabletrend.schemas import UNIT
+from tabletrend.schemas import READING_ORDER, UNIT
 from tabletrend.session import materialize
 
 PROFILE_HOURS = (72, 48, 24, 12, 6, 3, 1)
 
 
-def with_deadline(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """The readings of the sites that have a deadline, with their ``closes_at``."""
-    return readings.join(sites.select("site", "closes_at").dropna(), "site")
-
-
 def hours_ahead(hours: int) -> Column:
     """Whether a reading was taken at least ``hours`` before its site's deadline."""
     return micros_between("captured_at", "closes_at") >= hours * HOUR
@@ -36,10 +31,26 @@ def after_closing() -> Column:
     return F.col("captured_at") >= F.col("closes_at")
 
 
+def readings_at_marks(readings: DataFrame, sites: DataFrame, hours: Sequence[int], *numbers: str) -> DataFrame:
+    """Thin out the readings of sites with a deadline, keeping ``closes_at`` and the columns in ``numbers``.
+
+    The deadline and the marks ``hours`` before it cut time into periods, and a unit's last reading in each
+    is kept. Doing so for each of its places on the page leaves nothing to compare but a time. Spark can then
+    aggregate in a hash table, where :func:`latest` would make it sort the whole history.
+    """
+    last_numbers = [F.max_by(name, "captured_at").alias(name) for name in numbers]
+    return (
+        readings.join(sites.select("site", "closes_at").dropna(), "site")
+        .groupBy(*UNIT, "closes_at", "row_order", after_closing(), *map(hours_ahead, hours))
+        .agg(F.max("captured_at").alias("captured_at"), *last_numbers)
+        .select(*UNIT, "closes_at", *READING_ORDER, *numbers)
+    )
+
+
 def closing_surge(history: DataFrame, sites: DataFrame, hours: int = 24) -> DataFrame:
     """How much each unit's ratio grew in the last ``hours``, and its rank in the site before and after."""
     units = materialize(
-        with_deadline(measured(history, "ratio_value"), sites)
+        readings_at_marks(measured(history, "ratio_value"), sites, [hours], "ratio_value")
         .groupBy(*UNIT)
         .agg(
             latest("ratio_value", where=hours_ahead(hours)).alias("ratio_before"),
@@ -57,7 +68,7 @@ def count_curves(history: DataFrame, sites: DataFrame, hours: Sequence[int]) ->
     """The units that closed with applicants: their ``final_count``, and ``count_<h>h`` that long before."""
     early = [latest("applicant_count", where=hours_ahead(ahead)).alias(f"count_{ahead}h") for ahead in hours]
     return (
-        with_deadline(measured(history, "applicant_count"), sites)
+        readings_at_marks(measured(history, "applicant_count"), sites, hours, "applicant_count")
         .groupBy(*UNIT)
         .agg(latest("applicant_count", where=after_closing()).alias("final_count"), *early)
         .where(F.col("final_count") > 0)

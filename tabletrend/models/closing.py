@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tabletrend.analysis.deadline import after_closing, hours_ahead, with_deadline
+from tabletrend.analysis.deadline import after_closing, hours_ahead, readings_at_marks
 from tabletrend.functions.clock import HOUR, micros_between
 from tabletrend.operators.readings import latest, measured
 from tabletrend.schemas import UNIT
@@ -40,7 +40,7 @@ def closing_examples(history: DataFrame, sites: DataFrame, learn_before: datetim
     """
     known = F.struct("ratio_value", "seats", micros_between("captured_at", "closes_at").alias("time_left"))
     units = (
-        with_deadline(measured(history, "ratio_value"), sites)
+        readings_at_marks(measured(history, "ratio_value"), sites, [2 * LEAD_HOURS, LEAD_HOURS], "ratio_value", "seats")
         .groupBy(*UNIT, (F.col("closes_at") < learn_before).alias("is_past"))
         .agg(
             latest(known, where=hours_ahead(LEAD_HOURS)).alias("known"),

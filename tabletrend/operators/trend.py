@@ -44,7 +44,9 @@ def _in_page_order(units: DataFrame, keys: Sequence[str], weight: Column | int =
 
 def order_rows(history: DataFrame, keys: Sequence[str] = UNIT) -> DataFrame:
     """Each unit's ``position`` as on its site's newest page, with the vanished units last."""
-    return _in_page_order(history.groupBy(*keys).agg(_last_sighting().alias("sighting")), keys)
+    # Comparing structs takes a sort, so a hash aggregation on plain times does nearly all the work first.
+    places = history.groupBy(*keys, "row_order").agg(F.max("captured_at").alias("captured_at"))
+    return _in_page_order(places.groupBy(*keys).agg(_last_sighting().alias("sighting")), keys)
 
 
 def trend_rows(history: DataFrame, keys: Sequence[str] = UNIT, details: Sequence[str] = ()) -> DataFrame:
