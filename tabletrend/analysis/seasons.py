@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.measures import is_total, ratio_value
 from tabletrend.operators.readings import with_blank_labels
-from tabletrend.operators.rows import with_occurrence
-from tabletrend.schemas import LABELS, SHEET_UNIT
+from tabletrend.operators.rows import distinct_by_capture, with_occurrence
+from tabletrend.schemas import CAPTURE, LABELS, READING, SHEET_UNIT
+from tabletrend.session import materialize
+from tabletrend.sources.workbook_reader import number_cells
+
+# Applications open on the same weekday every year.
+SEASON_DAYS = 52 * 7
 
 
 def season_units(last_cells: DataFrame, board: DataFrame) -> DataFrame:
@@ -45,3 +50,42 @@ def season_comparison(units: DataFrame) -> DataFrame:
         )
         .withColumn("growth", F.try_divide("this_ratio", "last_ratio"))
     )
+
+
+def _matching_captures(last_cells: DataFrame, history: DataFrame, days: int) -> DataFrame:
+    """For each site's ``last_snapshot``, its latest capture up to the same minute ``days`` later.
+
+    A moment that the site's history hasn't reached yet is left out. The window has a row per minute at most.
+    """
+    day_later = F.date_add(F.substring("snapshot", 1, 10).try_cast("date"), days).cast("string")
+    shifted = F.overlay("snapshot", day_later, 1).alias("snapshot")
+    marks = last_cells.select("site", F.col("snapshot").alias("last_snapshot"), shifted).distinct()
+    minutes = history.groupBy("site", "snapshot").agg(F.max("captured_at").alias("captured_at"))
+    capture = F.max(F.when(F.col("captured_at").isNotNull(), F.struct("snapshot", "captured_at")))
+    site = Window.partitionBy("site")
+    return (
+        minutes.unionByName(marks, allowMissingColumns=True)
+        .withColumns({"match": capture.over(site.orderBy("snapshot")), "newest": capture.over(site)})
+        .where(F.col("snapshot") <= F.col("newest.snapshot"))
+        .select("site", "match.captured_at", "last_snapshot", F.col("match.snapshot").alias("this_snapshot"))
+        .dropna()
+    )
+
+
+def season_pace(last_cells: DataFrame, history: DataFrame, days: int = SEASON_DAYS) -> DataFrame:
+    """Each ratio of last season beside this season's at the same weekday and time, and their ``pace``.
+
+    Unlike :func:`season_comparison`, this is fair while applications are still open. Captures are matched
+    per site first, so only their few rows of the history are shuffled.
+    """
+    last_cells = materialize(number_cells(with_blank_labels(last_cells), LABELS))
+    matches = materialize(_matching_captures(last_cells, history, days))
+    pages = history.join(matches, list(CAPTURE), "semi").select(*READING, *LABELS, "ratio")
+    this = with_occurrence(with_blank_labels(distinct_by_capture(pages)), LABELS).join(matches, list(CAPTURE))
+    last = last_cells.select(*SHEET_UNIT, F.col("snapshot").alias("last_snapshot"), F.col("ratio").alias("last"))
+    ratios = ratio_value("last").alias("last_ratio"), ratio_value("ratio").alias("this_ratio")
+    return (
+        last.join(this.where(~is_total()), [*SHEET_UNIT, "last_snapshot"])
+        .select(*SHEET_UNIT, "last_snapshot", "this_snapshot", *ratios)
+        .withColumn("pace", F.try_divide("this_ratio", "last_ratio"))
+    )

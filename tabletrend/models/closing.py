@@ -26,6 +26,8 @@ _MIN_EXAMPLES = 30
 # Each reweighting moves a least-squares fit towards the least absolute error. Smaller errors weigh the same.
 _REWEIGHTINGS = 2
 _SMALL_ERROR = 0.05
+# Assumed for a unit whose quota is a word.
+_USUAL_SEATS = 10
 # No printed ratio has more than nine digits.
 _MAX_LOG_RATIO = 21.0
 # Probabilities are ranked in this many steps for the area under the ROC curve.
@@ -57,7 +59,7 @@ def _features() -> Column:
     ratio = F.col("known.ratio_value")
     level = F.log1p(ratio)
     # What one applicant adds to the ratio: in a small unit, a low ratio says little.
-    step = 1 / F.greatest(F.coalesce("known.seats", F.lit(10)), F.lit(1))
+    step = 1 / F.greatest(F.coalesce("known.seats", F.lit(_USUAL_SEATS)), F.lit(1))
     staleness = F.log(F.col("known.time_left") / (LEAD_HOURS * HOUR))
     # A unit that grew fast the day before is one whose applicants come late.
     momentum = level - F.log1p("earlier_ratio")

@@ -85,9 +85,20 @@ def approx_distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_units(_history(spark, data_dir))
 
 
-def _season_units(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
+def _cells_before(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
     last_season = read_table(spark, data_dir, "workbooks").where(F.col("season") == season - 1)
-    return seasons.season_units(workbook_cells(open_workbooks(last_season)), _board(spark, data_dir))
+    return workbook_cells(open_workbooks(last_season))
+
+
+def _season_units(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
+    return seasons.season_units(_cells_before(spark, data_dir, season), _board(spark, data_dir))
+
+
+def season_pace(
+    spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, days: int = seasons.SEASON_DAYS
+) -> DataFrame:
+    """Show whether each unit is ahead of or behind the season before, at the same weekday and time."""
+    return seasons.season_pace(_cells_before(spark, data_dir, season), _history(spark, data_dir), days)
 
 
 def season_comparison(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:

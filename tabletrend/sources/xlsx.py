@@ -11,6 +11,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import BinaryIO
 from xml.etree import ElementTree
 
@@ -143,6 +144,22 @@ def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
     return None
 
 
+def _numbered(rows: Iterable[ElementTree.Element], shared: list[str]) -> Iterator[Row]:
+    """Rows and cells by their address or, where they have none, as following the one before."""
+    column_number = cache(_column_number)
+    number = 0
+    for row in rows:
+        previous, number = number, int(row.get("r", number + 1))
+        if not previous < number <= MAX_ROWS:
+            raise ValueError(f"Row {number} can't follow row {previous}.")
+        column, cells = 0, []
+        for cell in row:
+            column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+            if text := _cell_text(cell, shared):
+                cells.append((column, text))
+        yield number, cells
+
+
 def read_first_sheet(source: BinaryIO) -> Iterator[Row]:
     """The rows of the first sheet in tab order, without their empty cells. Numbers are given as stored."""
     with zipfile.ZipFile(source) as archive:
@@ -154,13 +171,4 @@ def read_first_sheet(source: BinaryIO) -> Iterator[Row]:
         (sheet,) = [links[value] for name, value in tab.attrib.items() if name.endswith("}id")]
         strings = _children(archive, links["sharedStrings"], "{*}sst") if "sharedStrings" in links else ()
         shared = [_string(item) for item in strings]
-        columns: dict[str, int] = {}
-        number = 0
-        for row in _children(archive, sheet, "{*}worksheet/{*}sheetData"):
-            number, column, cells = int(row.get("r", number + 1)), 0, []
-            for cell in row:
-                letters = cell.get("r", "").rstrip("0123456789")
-                column = columns.get(letters) or columns.setdefault(letters, _column_number(letters)) or column + 1
-                if text := _cell_text(cell, shared):
-                    cells.append((column, text))
-            yield number, cells
+        yield from _numbered(_children(archive, sheet, "{*}worksheet/{*}sheetData"), shared)

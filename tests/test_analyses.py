@@ -3,6 +3,7 @@
 import math
 import re
 import unicodedata
+from datetime import datetime, timedelta
 from itertools import combinations
 from operator import itemgetter
 
@@ -11,7 +12,7 @@ from tabletrend.plans import analytics, quality
 from tabletrend.plans.common_sql import BOARD, CAPTURE_DATE
 from tabletrend.schemas import LABELS, UNIT
 from tests import brute_force
-from tests.brute_force import blank_labels, grouped, numbered
+from tests.brute_force import blank_labels, grouped, numbered, pick
 from tests.support import assert_same_rows, dicts, run_sql, tuples
 
 
@@ -163,6 +164,25 @@ def test_season_comparison(spark, data_dir):
     assert_same_rows(analytics.season_comparison(spark, data_dir), expected)
 
 
+def test_season_pace(spark, data_dir):
+    cells = [cell for cell in brute_force.workbook_cells(data_dir) if cell["season"] == 2025]
+    readings = numbered(blank_labels(select("FROM measured", data_dir)), ("site", "captured_at", *LABELS), "row_order")
+    by_site, unit, expected = grouped(readings, "site"), ("site", *LABELS, "occurrence"), []
+    for (site, label), old in grouped(blank_labels(cells), "site", "snapshot").items():
+        moment = f"{datetime.fromisoformat(label) + timedelta(weeks=52):%Y-%m-%d %H:%M}"
+        so_far = [row for row in by_site[site] if row["snapshot"] <= moment]
+        if not so_far or all(row["snapshot"] < moment for row in by_site[site]):
+            continue
+        last = {itemgetter(*unit)(cell): ratio_in(cell["ratio"]) for cell in numbered(old, LABELS, "row_no")}
+        for row in max(grouped(so_far, "captured_at").items())[1]:
+            if itemgetter(*unit)(row) in last and not row["is_total"]:
+                before, now = last[itemgetter(*unit)(row)], ratio_in(row["ratio"])
+                pace = now / before if before and now is not None else None
+                times = {"last_snapshot": label, "this_snapshot": row["snapshot"]}
+                expected.append(pick(row, *unit) | times | {"last_ratio": before, "this_ratio": now, "pace": pace})
+    assert_same_rows(analytics.season_pace(spark, data_dir), expected)
+
+
 def test_matching_accounts_for_every_unit_and_keeps_exact_matches(spark, data_dir):
     last, this = both_seasons(data_dir)
     links = dicts(analytics.match_units_across_seasons(spark, data_dir))

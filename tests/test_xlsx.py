@@ -56,6 +56,7 @@ def test_damage_anywhere_makes_a_workbook_unusable(spark):
         sound.replace(b"Law", b"Lax"),
         package("<row>"),
         package('<row><c t="s"><v>9</v></c></row>'),
+        package(f'<row r="{10**30}"/>'),
         b"text",
     ]
     contents += [package(""), workbook([[], ["학과명"]])]
@@ -63,7 +64,7 @@ def test_damage_anywhere_makes_a_workbook_unusable(spark):
         [(n, "a", 2026, at("10:00"), content) for n, content in enumerate(contents)], WORKBOOKS
     )
     problems = [problem for (problem,) in tuples(open_workbooks(books), "problem", order="workbook_id")]
-    assert problems == [None, *["unreadable"] * 4, *["no_major_column"] * 2]
+    assert problems == [None, *["unreadable"] * 5, *["no_major_column"] * 2]
 
 
 @settings(database=None)
