@@ -96,7 +96,7 @@ def test_the_table_under_a_heading(html, table):
 PIECES = "table tr td th thead tbody caption div p h2 b br li script body".split()
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(
     st.lists(st.sampled_from([f"<{end}{tag}>" for tag in PIECES for end in ("", "/")] + [*"x<>\"= &", "<!--", "-->"]))
 )

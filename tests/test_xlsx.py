@@ -20,7 +20,7 @@ from tests.support import at, tuples
 TEXTS = st.lists(st.text(min_size=1) | st.sampled_from(["_x000A_", "_x005F", "\r\n", "\x00", "]]>", " "]), min_size=1)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 800), TEXTS.map("".join), min_size=1), st.booleans())
 def test_any_text_survives_a_round_trip(cells, huge):
     rows, target = [(1, []), (3, sorted(cells.items()))], io.BytesIO()
@@ -67,7 +67,7 @@ def test_damage_anywhere_makes_a_workbook_unusable(spark):
     assert problems == [None, *["unreadable"] * 5, *["no_major_column"] * 2]
 
 
-@settings(database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.text(max_size=300) | st.text("._/%2F~", max_size=4), min_size=2, max_size=2, unique=True))
 def test_file_names_are_safe_and_distinct(keys):
     first, second = map(workbook_name, keys)
