@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -21,6 +21,11 @@ def input_file_count(df: DataFrame) -> int:
     return len(df._jdf.inputFiles())
 
 
+def input_file_names(df: DataFrame) -> str:
+    """The names of the files that ``df`` reads, fetched as one text."""
+    return df.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(df._jdf.inputFiles())
+
+
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
@@ -42,6 +47,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
+    def file_version(self, name: str) -> str | None:
+        """A text that changes when the file is rewritten; None for a subfolder."""
+        status = self._system.getFileStatus(self._path(name))
+        return f"{self.uri}/{name} {status.getLen()} {status.getModificationTime()}" if status.isFile() else None
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
@@ -80,6 +94,11 @@ class TaskFolder:
             scheme = "s3" if scheme == "s3a" else scheme
             self._system, self._root = arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
+    def list(self, name: str = "", recursive: bool = False) -> Iterator[tuple[str, arrow_fs.FileInfo]]:
+        """Every entry of a subfolder, hidden and empty ones too, with its name relative to this folder."""
+        for entry in self._system.get_file_info(arrow_fs.FileSelector(f"{self._root}/{name}", recursive=recursive)):
+            yield entry.path.removeprefix(self._root).lstrip("/"), entry
+
     def open(self, name: str) -> BinaryIO:
         return self._system.open_input_file(f"{self._root}/{name}")
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabletrend.files import Folder, input_file_count
+from tabletrend.files import Folder, input_file_count, input_file_names
 
 _DEFAULTS = {
     # Captures of one page are near copies and compress to a few bytes per record. Spark's own floors for a
@@ -88,31 +89,50 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tabletrend/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and return it as read from there.
 
     The result survives the loss of executors, and Spark plans joins with its real size.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
     if (written := _intermediates.get()) is not None:
         written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of a block, the tables that :func:`materialize` wrote in it."""
+def discarding_intermediates(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove, at the end of a block, the tables that :func:`materialize` wrote in it. Gives the list of their paths."""
     written = []
     token = _intermediates.set(written)
     try:
-        yield
+        yield written
     finally:
         _intermediates.reset(token)
         for parent, name in map(posixpath.split, written):
             Folder(spark, parent).remove(name)
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job or operator remove those of its intermediate tables that its result doesn't read."""
+
+    @wraps(step)
+    def tidied(*args, **kwargs) -> DataFrame:
+        given = next(value for value in (*args, *kwargs.values()) if isinstance(value, SparkSession | DataFrame))
+        outer = _intermediates.get()
+        with discarding_intermediates(given if isinstance(given, SparkSession) else given.sparkSession) as written:
+            result = step(*args, **kwargs)
+            inputs = input_file_names(result) if written else ""
+            for path in [path for path in written if posixpath.basename(path) in inputs]:
+                written.remove(path)
+                if outer is not None:
+                    outer.append(path)
+        return result
+
+    return tidied
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal the rows out to all cores ahead of costly work, if they come from too few files to do so.
 
