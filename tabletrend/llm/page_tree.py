@@ -154,26 +154,53 @@ class PageTrees:
 
 def _features(forest: Forest, group: np.ndarray, hints: np.ndarray, size, linked, stops) -> np.ndarray:
     """What a node is and is called, how much text and links it holds, and where it lies on the page."""
-    is_text, is_title = group == _TEXT, group == _TAG_GROUP["h1"]
-    own = np.column_stack([size - linked, linked, is_text, is_text & (size < 25) & (stops == 0), stops, is_title])
-    prose, links, blocks, labels, sentences, titles = forest.subtree_sums(own).T
-    root, above = forest.roots, np.where(forest.parent < 0, forest.roots, forest.parent)
-    passed = np.cumsum(own, axis=0) - own
-    prose_before, titles_before = (passed - passed[root]).T[[0, -1]]
-    share, link_share = prose / np.maximum(prose[root], 1), links / np.maximum(prose + links, 1)
-    before_title = (titles[root] > 0) & (titles_before == 0) & (titles == 0)
-    of_any = [link_share, link_share > 0.9, np.log1p(prose / np.maximum(blocks, 1)) / 4, before_title]
+    root, is_text = forest.roots, group == _TEXT
+    above = np.where(forest.parent < 0, root, forest.parent)
+    is_prose = is_text & (2 * linked < size)
+    is_title, is_subtitle = (is_prose & (group[above] == _TAG_GROUP[tag]) for tag in ("h1", "h2"))
+    # A page without a first-level heading of its own has its title in the first of the second level.
+    so_far = np.cumsum(is_subtitle)
+    is_title |= is_subtitle & (so_far - so_far[root] == 1) & (np.bincount(root, is_title)[root] == 0)
+
+    own = np.column_stack([size - linked, is_title, linked, is_text, is_text & ~is_prose, is_text & (size < 25), stops])
+    prose, titles, links, blocks, link_blocks, short_blocks, sentences = forest.subtree_sums(own).T
+    passed = np.cumsum(own[:, :2], axis=0) - own[:, :2]
+    prose_before, titles_before = (passed - passed[root]).T
+
+    def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return part / np.maximum(whole, 1)
+
+    def of_children(values: np.ndarray) -> np.ndarray:
+        return np.bincount(above, values * (forest.parent >= 0), len(above))
+
+    # An article's paragraphs are its children, while a list of comments or teasers wraps each in a box.
+    is_box = np.isin(group, [_TAG_GROUP[tag] for tag in ("article", "div", "li")]) & (of_children(~is_text) > 0)
+    paragraphs = of_children((is_text | (group == _TAG_GROUP["p"])) * prose)
+    titled_blocks = of_children((titles > 0) * (blocks - link_blocks))
+    beside_title = (titles == 0) & (titles[above] > 0)
+    of_any = [
+        share(links, prose + links),
+        (links > 0) & (link_blocks == blocks),
+        np.log1p(share(prose, blocks)) / 4,
+        (titles[root] > 0) & (titles_before == 0) & (titles == 0),
+    ]
     of_element = [
-        share,
-        share > 0.5,
-        prose / np.maximum(prose[above], 1),
-        prose_before / np.maximum(prose[root], 1),
+        share(prose, prose[root]),
+        share(prose, prose[above]),
+        share(prose_before, prose[root]),
         titles > 0,
-        (titles == 0) & (titles[above] > 0),
+        beside_title,
+        beside_title & (titled_blocks[above] > 2),
+        beside_title & (of_children((titles > 0) * (prose > 200))[above] > 0),
         blocks == 0,
         np.log1p(blocks) / 3,
-        (blocks > 1) * labels / np.maximum(blocks, 1),
-        (blocks > 1) * sentences / np.maximum(blocks, 1),
+        is_box,
+        is_box & (hints == 0),
+        is_box * share(paragraphs, prose),
+        is_box * share(paragraphs[above], prose[above]),
+        (titles == 0) * share(of_children(is_box * prose), prose),
+        (titles == 0) & (hints > 1),
+        *[(blocks > 1) * share(some, blocks) for some in (link_blocks, short_blocks, sentences)],
     ]
     columns = [
         group[:, None] == np.arange(_PAGE + 1),

@@ -124,17 +124,19 @@ class _Site(random.Random):
         tag = self.choice(["p"] * 6 + ["div", ""])
         head = self.maybe(0.9, lambda: self.block(self.choice(["h1"] * 5 + ["h2"]), self.prose(6)))
         head += self.maybe(0.3, lambda: self.furniture("byline"))
-        body = self.block(tag, self.prose(self.wordiness)) + self.several(0, self.choice([1, 6, 12]), lambda: self.passage(tag))
+        body = self.block(tag, self.prose(self.wordiness))
+        body += self.several(0, self.choice([1, 6, 12]), lambda: self.passage(tag))
         if self.random() < 0.2:
             body += self.several(1, 3, lambda: self.part("section", self.several(2, 4, lambda: self.passage(tag))))
         head, body = self.choice([head, head, self.part("heading", head)]), self.choice([body, self.part("body", body)])
-        return self.part("article", head + body + self.maybe(0.3, lambda: self.furniture("byline", "footer", "comments")))
+        foot = self.maybe(0.3, lambda: self.furniture("byline", "footer", "comments"))
+        return self.part("article", head + body + foot)
 
     def page(self) -> str:
         middle = self.article() + self.maybe(0.4, lambda: self.furniture("comments"))
         middle = self.choice([middle, self.part("main", self.maybe(0.2, lambda: self.furniture("menu")) + middle)])
         left, right = (self.maybe(chance, lambda: self.furniture("sidebar")) for chance in (0.25, 0.4))
-        columns = self.choice(["{}{}{}"] * 4 + [self.part("frame", "{}{}{}")] * 4 + ["<table><tr><td>{}<td>{}<td>{}</table>"])
+        columns = self.choice(["{}{}{}", self.part("frame", "{}{}{}")] * 4 + ["<table><tr><td>{}<td>{}<td>{}</table>"])
         top = self.maybe(0.9, lambda: self.furniture("header", "menu"))
         top += self.several(0, 2, lambda: self.furniture("advert", "notice", "menu", "form"))
         bottom = self.maybe(0.3, lambda: self.furniture("advert", "notice", "form"))

@@ -1,7 +1,7 @@
 """A conditional random field over trees, with exact inference by sum-product message passing.
 
-Each node has a potential for each state, linear in its features, and each edge one for each pair of the parent's and
-the child's states. Messages pass for all nodes of one depth at a time, over many trees at once.
+Each node has a potential for each state, and each edge one for each pair of the parent's and the child's states.
+Both are log-linear in features of the node. Messages pass for all nodes of one depth at a time, in many trees at once.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ import numpy as np
 
 from tabletrend.llm.arrays import runs
 
+# Log potentials and log odds are kept within this range, so that their products stay ordinary 32-bit numbers.
+_LIMIT = 20
+
 
 class Forest:
     """Trees whose nodes are numbered in document order, given each node's parent (-1 for a root) and depth."""
@@ -31,43 +34,44 @@ class Forest:
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    weights = np.exp(scores - scores.max(axis=0))
+    weights = np.exp(np.maximum(scores - scores.max(axis=0), -2 * _LIMIT))
     return weights / weights.sum(axis=0)
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Log potentials: ``node`` by state and feature, and ``edge`` by the parent's state and the child's."""
+    """Weights of the features: ``node`` by state, and ``edge`` by the parent's state and the child's."""
 
     node: np.ndarray
     edge: np.ndarray
 
     def marginals(self, forest: Forest, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each state at each node, and the expected number of edges with each pair of states."""
-        inside, edge = (self.node.astype(features.dtype) @ features.T).astype(np.float64), np.exp(self.edge)
+        """For each node, the probability of each state, and of each pair of its parent's state and its own."""
+        inside = (self.node.astype(features.dtype) @ features.T).astype(np.float64)
+        pairs = np.exp(np.tensordot(self.edge.astype(features.dtype), features.T, 1).clip(-_LIMIT, _LIMIT))
+        given_parent = []
         for nodes, families in reversed(forest.levels):
-            upward = np.log(edge @ _softmax(inside.take(nodes, axis=1)))
-            inside[:, forest.parent[nodes[families]]] += np.add.reduceat(upward, families, axis=1)
-        beliefs, pairs = _softmax(inside), np.zeros_like(edge)
+            joint = pairs.take(nodes, axis=2) * _softmax(inside.take(nodes, axis=1)).astype(pairs.dtype)
+            upward = joint.sum(axis=1)
+            inside[:, forest.parent[nodes[families]]] += np.add.reduceat(np.log(upward), families, axis=1)
+            given_parent.append(joint / upward[:, None])
+        beliefs, pairs = _softmax(inside).astype(pairs.dtype), np.zeros_like(pairs)
         for nodes, _ in forest.levels:
-            below = beliefs.take(nodes, axis=1)
-            downward = beliefs.take(forest.parent[nodes], axis=1) / (edge @ below)
-            beliefs[:, nodes] = below * (edge.T @ downward)
-            pairs += edge * (downward @ below.T)
+            downward = beliefs.take(forest.parent[nodes], axis=1)[:, None] * given_parent.pop()
+            pairs[:, :, nodes], beliefs[:, nodes] = downward, downward.sum(axis=0)
         return beliefs, pairs
 
     @classmethod
-    def fit(cls, forest: Forest, features: np.ndarray, labels: np.ndarray, states: int, steps: int = 120) -> TreeModel:
+    def fit(cls, forest: Forest, features: np.ndarray, labels: np.ndarray, states: int, steps: int = 150) -> TreeModel:
         """Maximise the likelihood of the ``labels`` under a weak Gaussian prior, with Adam."""
-        truth, children = np.eye(states)[:, labels], np.flatnonzero(forest.parent >= 0)
-        true_pairs = truth[:, forest.parent[children]] @ truth[:, children].T
-        weights = np.zeros((states, features.shape[1] + states))
+        truth = np.eye(states, dtype=features.dtype)[:, labels]
+        observed = np.vstack([truth[None], truth[:, None, forest.parent] * truth * (forest.parent >= 0)])
+        weights = np.zeros((1 + states, states, features.shape[1]))
         mean, variance = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, steps + 1):
-            beliefs, pairs = cls(weights[:, :-states], weights[:, -states:]).marginals(forest, features)
-            errors = (truth - beliefs).astype(features.dtype)
-            gradient = np.hstack([errors @ features, true_pairs - pairs]) - 0.1 * weights
-            mean, variance = 0.8 * mean + 0.2 * gradient, 0.9 * variance + 0.1 * gradient**2
-            pace = 0.6 * min(1, 2 * (1 - step / steps) + 0.02)
-            weights += pace * mean / (1 - 0.8**step) / (np.sqrt(variance / (1 - 0.9**step)) + 1e-8)
-        return cls(weights[:, :-states], weights[:, -states:])
+            beliefs, pairs = cls(weights[0], weights[1:]).marginals(forest, features)
+            gradient = np.tensordot(observed - np.vstack([beliefs[None], pairs]), features, 1) - 0.3 * weights
+            mean, variance = 0.9 * mean + 0.1 * gradient, 0.95 * variance + 0.05 * gradient**2
+            pace = 0.3 * min(1, 2 * (1 - step / steps) + 0.02)
+            weights += pace * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.95**step)) + 1e-8)
+        return cls(weights[0], weights[1:])

@@ -13,6 +13,7 @@ from tabletrend.llm.html_extraction import main_text, train_extractor
 from tabletrend.llm.page_tree import PageTrees
 from tabletrend.llm.starter_pages import starter_pages
 from tabletrend.llm.tree_model import Forest, TreeModel
+from tests.brute_force import pick
 from tests.support import dicts, input_rows, tuples
 
 TITLE = "Rivers of the north"
@@ -23,7 +24,7 @@ PARAGRAPHS = [
 ]
 ARTICLE = f"<h1>{TITLE}</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/about'>About us</a></ul>"
-CHATTER = "<p>I have lived by that river for thirty years and have never seen anything like it, nor has my neighbour.</p>"
+CHATTER = "<p>I have lived by that river for thirty years and never seen anything like it, nor has my neighbour.</p>"
 LAYOUTS = [
     f"<header><h1><a href='/'>Daily</a></h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}</article>"
     f"<section id='comments'><h2>Comments</h2>{f'<article>{CHATTER}</article>' * 9}</section></main>"
@@ -55,7 +56,7 @@ def test_page_texts(spark, sample_dir):
         article = (page["html"] or "").partition("<article>")[2].partition("</article>")[0]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split(r"<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
-        assert found.pop(page["page_id"]) == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert found.pop(page["page_id"]) == pick(page, "page_id", "url") | {"text": text, "n_chars": len(text)}
     assert not found
 
 
@@ -106,12 +107,12 @@ def test_broken_markup_takes_linear_time(piece):
 
 def test_message_passing_gives_the_exact_marginals():
     draw, parent = np.random.default_rng(1), np.array([-1, 0, 1, 1, 0, -1, 5])
-    features, model = draw.normal(size=(7, 4)), TreeModel(draw.normal(size=(3, 4)), draw.normal(size=(3, 3)))
+    features, model = draw.normal(size=(7, 4)), TreeModel(draw.normal(size=(3, 4)), draw.normal(size=(3, 3, 4)))
     nodes, children = np.arange(7), np.flatnonzero(parent >= 0)
-    beliefs, pairs = np.zeros((3, 7)), np.zeros((3, 3))
+    beliefs, pairs = np.zeros((3, 7)), np.zeros((3, 3, 7))
     for states in map(np.array, product(range(3), repeat=7)):
-        edges = states[parent[children]], states[children]
-        weight = np.exp((model.node @ features.T)[states, nodes].sum() + model.edge[edges].sum())
+        edges = states[parent[children]], states[children], children
+        weight = np.exp((model.node @ features.T)[states, nodes].sum() + (model.edge @ features.T)[edges].sum())
         beliefs[states, nodes] += weight
         np.add.at(pairs, edges, weight)
     found, total = model.marginals(Forest(parent, np.array([0, 1, 2, 2, 1, 0, 1])), features), beliefs[:, 0].sum()
