@@ -19,9 +19,10 @@ from tabletrend.llm.frames import read_corpus_table, settle
 from tabletrend.llm.language import keep_known_languages, learn_profiles
 from tabletrend.llm.sharding import SlotMaps, assign_shards
 from tabletrend.llm.simhash import drop_near_duplicates
-from tabletrend.session import scratch_path
+from tabletrend.session import scratch_path, tidy
 
 
+@tidy
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that read like one of the languages that the documents are labelled with."""
     return keep_known_languages(docs, learn_profiles(docs))
@@ -37,15 +38,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
+@tidy
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 5, 2, 1 in turn. A document comes out as often as the mix uses it: up to three times, or never."""
+    """Weigh the sources 5, 2, 1 in turn. A document comes out as often as the mix uses it, 0 to 3 times."""
     sizes = mixing.document_sizes(docs)
     targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (5, 2, 1)), max_epochs=3)
     return mixing.mixed_documents(docs, mixing.fair_queue(sizes, targets, max_epochs=3))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row one of eight shards of nearly equal bytes, adding ``virtual_slot``, ``shard`` and ``map_version``."""
+    """Add each row's ``shard``, one of eight of nearly equal bytes, its ``virtual_slot`` and the ``map_version``."""
     return assign_shards(docs, SlotMaps(spark, scratch_path(spark, "slot_maps")).balance(docs, shards=8))
 
 
@@ -58,6 +60,7 @@ STAGES = [
 ]
 
 
+@tidy
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a data folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.llm.frames import one_row_per_id, settle
 from tabletrend.llm.phrase_index import PhraseIndex
+from tabletrend.session import tidy
 
 
 def contamination(index: PhraseIndex, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
@@ -25,6 +26,7 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, window: int = 10, sl
     return report.fillna({"n_hit": 0}).withColumn("item_ids", F.coalesce("item_ids", F.array()))
 
 
+@tidy
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents in which no window of the benchmark occurs, with all their columns.
 

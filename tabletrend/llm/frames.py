@@ -44,7 +44,8 @@ def utf8(text: str = "text") -> Column:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` once, with its ``text`` as bytes."""
-    return spread(one_row_per_id(docs.select("doc_id", "text")).select(F.col("doc_id").cast("bigint"), utf8().alias("text")))
+    once = one_row_per_id(docs.select("doc_id", "text"))
+    return spread(once.select(F.col("doc_id").cast("bigint"), utf8().alias("text")))
 
 
 def total_bytes(texts: DataFrame) -> int:
@@ -57,7 +58,9 @@ def bucket_count(spark: SparkSession, load: int, per_bucket: int) -> int:
     return max(even, math.ceil(load / per_bucket))
 
 
-def with_total_before(df: DataFrame, name: str, value: Column, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def with_total_before(
+    df: DataFrame, name: str, value: Column, order: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of each group of ``keys``, however large the group.
 
     The rows are range-partitioned and written out, so that the ranges hold still. Each range is summed in a task

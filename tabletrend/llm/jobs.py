@@ -23,13 +23,14 @@ from tabletrend.llm.substring_dedup import remove_repeated_passages
 from tabletrend.llm.suffix_dedup import remove_later_copies
 from tabletrend.llm.top_k import quantised, top_inner_products
 from tabletrend.operators.joins import join_nulls_equal
-from tabletrend.session import output_folder, spread
+from tabletrend.session import output_folder, spread, tidy
 
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+@tidy
 def shard_layout(spark: SparkSession, data_dir: str, shards: int = 8, map_dir: str | None = None) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes; ``slot`` is a row's place in its shard, from 0.
 
@@ -59,6 +60,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@tidy
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item, and of which items."""
     index = PhraseIndex.build(read_corpus_table(spark, data_dir, "documents"))
@@ -100,6 +102,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, queries, k=10)
 
 
+@tidy
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of nine tenths of them, beside a unigram baseline."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -107,10 +110,11 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel.train(docs.where(~held_out))
     baseline = settle(model.unigram_baseline(docs))
     scored = model.score(docs).join(baseline, "doc_id")
-    train_tokens = F.lit(model.totals.tokens).cast("bigint").alias("train_tokens")
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scored = scored.withColumns({"held_out": held_out, "train_tokens": F.lit(model.totals.tokens).cast("bigint")})
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+@tidy
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from two thirds of them."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
@@ -120,6 +124,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score")
 
 
+@tidy
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, with sources weighed 5, 2, 1 in turn."""
     sizes = mixing.document_sizes(read_corpus_table(spark, data_dir, "documents"))

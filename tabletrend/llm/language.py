@@ -73,8 +73,8 @@ def _decoded(texts: list[bytes]) -> list[str]:
 
 
 def _count_by_language(rows: pa.RecordBatch) -> tuple:
-    languages = rows["lang"].dictionary_encode()
-    groups, grams, counts = _count_grams(_decoded(rows["text"].to_pylist()), languages.indices.to_numpy().astype(np.int64))
+    texts, languages = _decoded(rows["text"].to_pylist()), rows["lang"].dictionary_encode()
+    groups, grams, counts = _count_grams(texts, languages.indices.to_numpy().astype(np.int64))
     return languages.dictionary.take(groups), grams, counts
 
 

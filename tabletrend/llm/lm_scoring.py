@@ -198,7 +198,8 @@ class LanguageModel:
         # Fewer than n tokens can each make up more than an n-th of all.
         is_common = F.col("count") > self.totals.tokens // max_broadcast_tokens
         common = numbers(self.vocabulary.where(is_common).toArrow().sort_by("token"), "token", "count")
-        score = partial(_score_common_tokens, common=docs.sparkSession.sparkContext.broadcast(common), totals=self.totals)
+        common = docs.sparkSession.sparkContext.broadcast(common)
+        score = partial(_score_common_tokens, common=common, totals=self.totals)
         schema = "doc_id bigint, n_known bigint, base_score double, rare array<bigint>"
         scored = settle(map_texts(texts_of(docs), score, schema))
 

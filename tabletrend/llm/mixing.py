@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.llm.frames import one_row_per_id, settle, with_total_before
 from tabletrend.operators.joins import join_nulls_equal
+from tabletrend.session import tidy
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,7 +27,8 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     A null source is a source like any other. Rows that share an id are one document; rows without one are left out.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
-    return settle(one_row_per_id(docs.select("doc_id", "text", "source")).select("doc_id", "source", size.alias("size")))
+    once = one_row_per_id(docs.select("doc_id", "text", "source"))
+    return settle(once.select("doc_id", "source", size.alias("size")))
 
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -45,7 +47,8 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: int | None = No
     weights for one source the largest counts.
     """
     given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
-    sources = join_nulls_equal(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), given, ["source"], "left")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = join_nulls_equal(sources, given, ["source"], "left")
     sources = settle(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
@@ -62,6 +65,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: int | None = No
     return sources.select("source", "source_size", F.least(ceiling, F.col("weight") * level).alias("target"))
 
 
+@tidy
 def fair_queue(sizes: DataFrame, targets: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mix, one row per use of a document: ``doc_id``, ``source``, ``size``, ``epoch``, ``finish`` and ``offset``.
 

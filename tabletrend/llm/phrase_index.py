@@ -140,7 +140,7 @@ class PhraseIndex:
         return self.postings.select(F.inline("documents"))
 
     def search(self, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = 4 << 20) -> DataFrame:
-        """Where any ``window`` consecutive words of an item's ``text`` occur: ``doc_id``, ``item_id``, ``start``, ``end``.
+        """Where ``window`` consecutive words of an item occur: ``doc_id``, ``item_id``, ``start`` and ``end``.
 
         A shorter item is one window, and one without words matches nothing. A match has the window's words in order,
         with at most ``slop`` other words among them. The lists of a window's terms are intersected from the rarest

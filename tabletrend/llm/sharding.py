@@ -94,7 +94,8 @@ def _first_map(docs: DataFrame, shards: int, slots: int) -> SlotMap:
     total = texts.agg(F.sum("size")).first()[0] or 0
     # At most 2 * shards texts can be this heavy.
     heavy = texts.groupBy("content").agg(F.sum("size").alias("size")).where(F.col("size") >= total / (2 * shards))
-    return SlotMap(0, shards, [slot % shards for slot in range(slots)], sorted(row["content"] for row in heavy.collect()))
+    scattered = sorted(row["content"] for row in heavy.collect())
+    return SlotMap(0, shards, [slot % shards for slot in range(slots)], scattered)
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:

@@ -26,6 +26,7 @@ from tabletrend.llm.tasks import map_each_group, map_texts, numbers
 from tabletrend.llm.words import LOWER_CASE, Words
 from tabletrend.operators.components import connected_components
 from tabletrend.operators.joins import join_summary
+from tabletrend.session import tidy
 
 _SEED = 42
 
@@ -124,13 +125,14 @@ def _links(distinct: DataFrame, distance: int, crowd: int) -> DataFrame:
         loads = stems.groupBy("stem").agg(F.sum(F.lit(ball_sizes)[_flips(stem_bits)]).alias("variants"))
         crowded = settle(loads.where((F.col("variants") > crowd) & F.lit(stem_bits < 64)))
         collide = partial(_collide, stem_bits=stem_bits, distance=distance)
-        links.append(map_each_group(stems.join(crowded, "stem", "left_anti"), "stem", collide, "left bigint, right bigint"))
+        links.append(map_each_group(stems.join(crowded, "stem", "anti"), "stem", collide, "left bigint, right bigint"))
         if crowded.isEmpty():
             break
-        stems = settle(stems.join(crowded, "stem", "left_semi"))
+        stems = settle(stems.join(crowded, "stem", "semi"))
     return reduce(DataFrame.union, links).distinct()
 
 
+@tidy
 def group_fingerprints(prints: DataFrame, max_distance: int = 4, crowd: int = 3_000_000) -> DataFrame:
     """Add ``component_id``: the least ``doc_id`` that steps of at most ``max_distance`` differing bits lead to.
 
@@ -157,6 +159,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance)
 
 
+@tidy
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The row with the least ``doc_id`` of each of the :func:`near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)

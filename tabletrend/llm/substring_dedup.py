@@ -26,6 +26,7 @@ from tabletrend.llm.arrays import classes, merge_spans, owners, ranges, window_h
 from tabletrend.llm.frames import settle, texts_of, total_bytes
 from tabletrend.llm.tasks import map_sorted_groups, map_texts, numbers
 from tabletrend.llm.words import VERBATIM, Words
+from tabletrend.session import tidy
 
 
 def _anchors(rows: pa.RecordBatch, seed: int, window: int) -> tuple:
@@ -79,6 +80,7 @@ def _extensions(rows: pa.RecordBatch, seed: int, window: int) -> tuple:
     return np.frombuffer(digests, np.uint64).reshape(-1, 2), row, starts - words.bounds[row]
 
 
+@tidy
 def _matches(texts: DataFrame, window: int, seed: int, crowd: int) -> DataFrame:
     """Spans of words that together cover exactly the repeated windows."""
     sizes = {"seed": seed, "window": window}
@@ -113,7 +115,9 @@ def _cut_words(rows: pa.RecordBatch) -> tuple:
     return rows["doc_id"], words.counts, removed, spans, kept
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 35, seed_words: int = 12, crowd: int = 1000) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 35, seed_words: int = 12, crowd: int = 1000
+) -> DataFrame:
     """Cut every occurrence, the first too, of each passage of ``min_words`` or more that the corpus holds twice.
 
     Words are separated by ASCII white space and compared exactly. The other occurrence may be in the same document,

@@ -112,7 +112,7 @@ def top_inner_products(
     is null or holds a null, takes no part. Of rows that share an id, the vector that sorts first counts.
     """
     vectors, queries = _usable(vectors, "vec_id"), _usable(queries, "query_id")
-    shards, blocks = (max(1, math.ceil(df.count() / rows)) for df, rows in ((vectors, shard_rows), (queries, block_rows)))
+    shards, blocks = vectors.count() // shard_rows + 1, queries.count() // block_rows + 1
 
     def tiled(df: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
         placed = df.withColumn(own[0], F.pmod(F.xxhash64(key), F.lit(own[1])).cast("int"))

@@ -6,10 +6,13 @@ import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
+from operator import mul
 
 import numpy as np
 import xxhash
 
+from tests.brute_force import grouped
+
 
 def utf8(text: str | None) -> bytes:
     return (text or "").encode()
@@ -35,7 +38,8 @@ def components(prints: dict[int, int], distance: int) -> dict[int, int]:
     for least in sorted(prints):
         queue = [] if least in found else [least]
         for doc_id in queue:
-            near = [other for other in prints.keys() - found.keys() if (prints[other] ^ prints[doc_id]).bit_count() <= distance]
+            rest = prints.keys() - found.keys()
+            near = [other for other in rest if (prints[other] ^ prints[doc_id]).bit_count() <= distance]
             found.update(dict.fromkeys(near, least))
             queue += near
     return found
@@ -107,9 +111,9 @@ def nearest_vectors(embeddings: list[dict]) -> list[dict]:
     }
     rows = []
     for query in (vec_id for vec_id in vectors if vec_id % 100 == 0):
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
-        best = sorted(scores, key=lambda other: (-scores[other], other))[:10]
-        rows += [{"query_id": query, "rank": rank, "vec_id": hit, "score": scores[hit]} for rank, hit in enumerate(best, 1)]
+        scores = {other: sum(map(mul, vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        best = enumerate(sorted(scores, key=lambda other: (-scores[other], other))[:10], 1)
+        rows += [{"query_id": query, "rank": rank, "vec_id": hit, "score": scores[hit]} for rank, hit in best]
     return rows
 
 
@@ -146,8 +150,8 @@ def profile(texts: list[str | None], size: int) -> list[str]:
 def document_languages(docs: list[dict]) -> list[dict]:
     training = [doc for doc in docs if fold(doc, 3) != 1 and doc["lang"] is not None]
     ranks = {
-        lang: {gram: rank for rank, gram in enumerate(profile([doc["text"] for doc in training if doc["lang"] == lang], 1000))}
-        for lang in {doc["lang"] for doc in training}
+        lang: {gram: rank for rank, gram in enumerate(profile([doc["text"] for doc in own], 1000))}
+        for lang, own in grouped(training, "lang").items()
     }
     penalty, rows = max([300, *map(len, ranks.values())]), []
     for doc in docs:

@@ -39,7 +39,8 @@ def _texts(draw: random.Random, items: list[str]) -> list[tuple]:
         texts.append(" ".join(words))
     for item in items:
         words = item.split()
-        texts += [f"{prose(draw, 9)} {', '.join(words).upper()}. {prose(draw, 4)}", " ".join(words[:9]), " ".join(words[9:19])]
+        texts += [f"{prose(draw, 9)} {', '.join(words).upper()}. {prose(draw, 4)}"]
+        texts += [" ".join(words[:9]), " ".join(words[9:19])]
     return plain + [(text, draw.choice(["en", "en", None])) for text in [*texts, " ".join(items)]]
 
 

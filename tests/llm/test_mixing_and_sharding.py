@@ -81,7 +81,8 @@ def test_adding_a_shard_edits_the_map_and_moves_little(spark, tmp_path):
     assert 0.09 < moved_records(docs, eight, nine).count() / 3050 < 0.13
 
     for slot_map in (nine, maps.balance(docs, 3)):
-        loads = [size for _, size in tuples(assign_shards(docs.withColumn("n", record_size()), slot_map).groupBy("shard").sum("n"))]
+        sized = assign_shards(docs, slot_map).withColumn("size", record_size())
+        loads = [size for _, size in tuples(sized.groupBy("shard").sum("size"))]
         assert len(loads) == slot_map.shards and max(loads) < 1.02 * min(loads)
 
     write_shards(docs, nine, str(tmp_path / "shards"))

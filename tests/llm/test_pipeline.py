@@ -37,8 +37,8 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def odd_ids_dir(spark, tmp_path_factory):
     first, second, third = (prose(random.Random(seed), 80) for seed in range(3))
-    rows = [(1, first, "en", "a")] * 2 + [(2, "z " + first, "en", "a"), (2, second, None, "a"), (None, third, "en", None)]
-    return _folder_of(spark, tmp_path_factory.mktemp("odd"), rows)
+    rows = [(1, first, "en", "a")] * 2 + [(2, "z " + first, "en", "a"), (2, second, None, "a")]
+    return _folder_of(spark, tmp_path_factory.mktemp("odd"), [*rows, (None, third, "en", None)])
 
 
 def test_each_stage_takes_effect(spark, awkward_corpus, tmp_path):
@@ -56,7 +56,8 @@ def test_each_stage_takes_effect(spark, awkward_corpus, tmp_path):
 
     assert all(any(map(str.isalpha, row["text"])) for row in readable)
     assert ids(row for row in raw if len(set((row["text"] or "").split())) > 10) <= ids(readable)
-    assert ids(distinct) == ids(row for row in brute_force.simhash_groups(readable) if row["doc_id"] == row["component_id"])
+    groups = brute_force.simhash_groups(readable)
+    assert ids(distinct) == ids(row for row in groups if row["doc_id"] == row["component_id"])
     overlap = brute_force.benchmark_overlap(distinct, input_rows(awkward_corpus, "benchmark"))
     assert ids(clean) == ids(row for row in overlap if not row["contaminated"])
     assert len(raw) > len(readable) > len(distinct) > len(clean)

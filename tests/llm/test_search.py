@@ -36,7 +36,8 @@ def _words_near(words: list[str], phrase: list[str], slop: int) -> set[int]:
 @pytest.mark.parametrize("slop", [0, 2])
 def test_a_stored_index_of_many_segments_is_searched_in_blocks(spark, tmp_path, slop):
     draw = random.Random(slop)
-    texts, items = ([draw.choices("abcde", k=draw.randint(1, most)) for _ in range(n)] for most, n in ((60, 40), (9, 8)))
+    texts = [draw.choices("abcde", k=draw.randint(1, 60)) for _ in range(40)]
+    items = [draw.choices("abcde", k=draw.randint(1, 9)) for _ in range(8)]
     PhraseIndex.build(documents(spark, map(" ".join, texts)), str(tmp_path / "index"), segment_bytes=1000)
     queries = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
     matches = PhraseIndex.open(spark, str(tmp_path / "index")).search(queries, 4, slop, block_bytes=1200)

@@ -66,7 +66,8 @@ def test_scores_are_near_those_of_exact_counts_with_or_without_a_broadcast(spark
     model, docs = LanguageModel.train(documents(spark, training), order), documents(spark, texts)
 
     scores = [score for score, in tuples(model.score(docs), "score", order="doc_id")]
-    assert scores == pytest.approx([brute_force.exact_log_probability(training, text, order) for text in texts], rel=0.05)
+    exact = [brute_force.exact_log_probability(training, text, order) for text in texts]
+    assert scores == pytest.approx(exact, rel=0.05)
     assert scores[0] > scores[1] > scores[2]
     assert [score for score, in tuples(model.score(docs, 0), "score", order="doc_id")] == pytest.approx(scores)
 
