@@ -32,8 +32,7 @@ _PLACED_ROWS = """array<struct<
 >>"""
 
 
-def _rows(html: str | None, heading: str | None) -> list[tuple]:
-    page = Page(html, heading)
+def _rows_in(page: Page) -> list[tuple]:
     return [
         (
             row.parent.parent.index,
@@ -41,27 +40,39 @@ def _rows(html: str | None, heading: str | None) -> list[tuple]:
             row.parent.tag,
             [cell.text for cell in row.cells if cell.tag == "td"],
             [cell.text for cell in row.cells if cell.tag == "th"],
-            page.section_table is not None and page.section_table in row.lineage(),
+            row.in_section,
         )
         for row in page.rows
     ]
 
 
+def _grid_in(page: Page) -> list[tuple]:
+    groups = defaultdict(list)
+    for row in page.rows:
+        groups[row.parent].append(row)
+    return [(group.parent.index, group.tag, *row) for group, rows in groups.items() for row in _place_cells(rows)]
+
+
+def _rows(html: str | None, heading: str | None) -> list[tuple]:
+    return _rows_in(Page(html, heading))
+
+
+def _grid(html: str | None) -> list[tuple]:
+    return _grid_in(Page(html))
+
+
+def _rows_and_grid(html: str | None, heading: str | None) -> tuple[list, list]:
+    page = Page(html, heading)
+    return _rows_in(page), _grid_in(page)
+
+
 def _shape(html: str | None) -> tuple[int, int, int]:
     page = Page(html)
-    head_rows = [row for row in page.rows if any(element.tag == "thead" for element in row.lineage())]
-    head_cells = [cell for row in head_rows for cell in row.cells if not cell.nested]
+    head_cells = [cell for row in page.rows if row.in_head for cell in row.cells if not cell.nested]
     body_rows = [row for row in page.rows if row.parent.tag == "tbody"]
     return sum(cell.tag == "th" for cell in head_cells), page.table_count, len(body_rows)
 
 
-def _placed_rows(html: str | None) -> list[tuple]:
-    groups = defaultdict(list)
-    for row in Page(html).rows:
-        groups[row.parent].append(row)
-    return [(group.parent.index, group.tag, *row) for group, rows in groups.items() for row in _place_cells(rows)]
-
-
 def _place_cells(rows: list[Element]) -> Iterator[tuple]:
     """Place the visible cells of a row group, each as one strip of still free rows per column that it spans."""
     row_idxs = [row.index for row in rows]
@@ -153,10 +164,20 @@ def grid_slots(captures: DataFrame) -> DataFrame:
     A slot has the text of the cell that covers it, and that cell's top left slot as ``origin_row_idx`` and
     ``origin_column_idx``. In that row, the cell is td number ``cell_idx`` of ``cell_count``; a th has no number.
     """
+    return slots_of(_per_capture(captures, "grid", map_values(_grid, _PLACED_ROWS, _html())))
+
+
+def rows_and_grids(captures: DataFrame) -> DataFrame:
+    """Each capture once, with its ``rows`` as in :func:`rows_of_page` and its ``grid``, from one reading."""
+    both = map_values(_rows_and_grid, f"rows {_ROWS}, grid {_PLACED_ROWS}", _html(), "heading")
+    return _per_capture(captures, "page", both).select("*", "page.*").drop("page")
+
+
+def slots_of(pages: DataFrame) -> DataFrame:
+    """:func:`grid_slots` of pages whose ``grid`` has been read."""
     is_copy = (F.col("row_idx") != F.col("origin_row_idx")) | (F.col("column_idx") != F.col("origin_column_idx"))
     return (
-        _per_capture(captures, "rows", map_values(_placed_rows, _PLACED_ROWS, _html()))
-        .select(*CAPTURE, F.inline("rows"))
+        pages.select(*CAPTURE, F.inline("grid"))
         .select("*", F.inline("strips"))
         .withColumn("row_idx", F.explode("row_idxs"))
         .withColumn("is_copy", is_copy)

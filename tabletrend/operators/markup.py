@@ -8,9 +8,9 @@ a cell is (implied tags, scopes, hidden text) and builds no document tree.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Set
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Set
 from html import unescape
-from itertools import islice
 from typing import NamedTuple
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -27,8 +27,8 @@ _DOCUMENT = frozenset("html head body".split())
 _SCOPES = _CELLS | {"table", "caption"}
 # Blocks that are closed by the next one of their kind.
 _ITEMS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
-# How far up an open element is looked for. Browsers limit nesting too; it keeps the scan linear.
-_MAX_DEPTH = 512
+# The elements that a table part may start in. Any other part starts right in its table.
+_PARENTS = {"tr": _ROW_GROUPS | {"table"}, **dict.fromkeys(_CELLS, _ROW_GROUPS | {"table", "tr"})}
 _MEMO_ENTRIES = 50_000
 _MEMO_TEXT_LENGTH = 200
 
@@ -49,8 +49,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([\w-]+)")
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,2}|1000)\s*", re.ASCII)
-# A character number too long for any character, and possibly for Python to parse.
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+# A character number that may be too long for Python to parse. Eight digits already say that it is no character.
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 # Once white space is collapsed, "\n" can stand for a br and "\r" for the edge of a block.
 _LINE_END = re.compile(r" ?(?:\n ?)?\r[ \r]*| ?\n ?")
@@ -78,9 +78,10 @@ class Element:
     """An element of the page; it is ``unseen`` if it or an ancestor is hidden.
 
     A table or a row has its ``index`` on the page, and an open cell its index in the ``cells`` of its row.
+    A row knows whether it lies, however deep, ``in_head`` of a table and ``in_section``.
     """
 
-    __slots__ = ("tag", "look", "parent", "unseen", "index", "cells", "text_start")
+    __slots__ = ("tag", "look", "parent", "unseen", "index", "cells", "text_start", "in_head", "in_section")
 
     def __init__(self, tag: str, look: Look, parent: Element | None):
         self.tag = tag
@@ -88,13 +89,6 @@ class Element:
         self.parent = parent
         self.unseen = look.hidden or (parent is not None and parent.unseen)
 
-    def lineage(self) -> Iterator[Element]:
-        """This element and its ancestors, nearest first."""
-        element = self
-        while element is not None:
-            yield element
-            element = element.parent
-
 
 class _Memo(dict):
     """The recent results of a function of a short text. Pages repeat the same few labels and numbers."""
@@ -112,7 +106,7 @@ class _Memo(dict):
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _read_look(attributes: str) -> Look:
@@ -152,6 +146,10 @@ class Page:
         self._heading_text: list[str] = []
         self._heading_parent: Element | None = None
         self._current = Element("", Look(), None)
+        self._depth = 0
+        # For each tag, the depths at which it is open. So finding an open element costs the same at any depth.
+        self._open_at: dict[str, list[int]] = defaultdict(list)
+        self._in_section = False
         self._open_rows: list[Element] = []
         self._shown: list[str] = []
         self._scan(html or "")
@@ -225,31 +223,30 @@ class Page:
         """Close and imply elements until a table part can start. Outside a table, it can't."""
         if tag == "tr" and self._current.tag in _ROW_GROUPS:
             return True
-        parents = _ROW_GROUPS if tag == "tr" or tag in _CELLS else ()
-        for parent in islice(self._current.lineage(), _MAX_DEPTH):
-            if parent.tag == "table" or parent.tag in parents or (parent.tag == "tr" and tag in _CELLS):
-                break
-        else:
+        if not (depth := self._nearest(_PARENTS.get(tag, ["table"]))):
             return False
-        while self._current is not parent:
+        while self._depth > depth:
             self._close()
-        if parents and parent.tag == "table":
+        if tag in _PARENTS and self._current.tag == "table":
             self._open("tbody", Look())
-        if tag in _CELLS and parent.tag != "tr":
+        if tag in _CELLS and self._current.tag != "tr":
             self._open("tr", Look())
         return True
 
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element in ``tags``; 0 if there is none."""
+        return max([depths[-1] for depths in map(self._open_at.get, tags) if depths], default=0)
+
     def _close_nearest(self, tags: Set[str], limits: Set[str]) -> None:
         """Close the nearest open element in ``tags``, and all inside it, unless one in ``limits`` is nearer."""
-        for element in islice(self._current.lineage(), _MAX_DEPTH):
-            if element.tag in tags:
-                while self._current is not element.parent:
-                    self._close()
-            if element.tag in tags or element.tag in limits:
-                return
+        if (depth := self._nearest(tags)) and depth >= self._nearest(limits):
+            while self._depth >= depth:
+                self._close()
 
     def _open(self, tag: str, look: Look) -> None:
         element = self._current = Element(tag, look, self._current)
+        self._depth += 1
+        self._open_at[tag].append(self._depth)
         if tag in _CELLS:
             element.index, element.text_start = len(element.parent.cells), len(self._shown)
         elif tag == "br":
@@ -258,13 +255,14 @@ class Page:
             self._show("\r")
             if tag == "tr":
                 element.index, element.cells = len(self.rows), []
+                element.in_head, element.in_section = bool(self._open_at["thead"]), self._in_section
                 self.rows.append(element)
                 self._open_rows.append(element)
             elif tag == "table":
                 element.index = self.table_count
                 self.table_count += 1
                 if self.section_table is None and element.parent is self._heading_parent:
-                    self.section_table = element
+                    self.section_table, self._in_section = element, True
             elif tag == "h2" and self._heading is not None and self._heading_open is None:
                 self._heading_open, self._heading_text = element, []
 
@@ -282,9 +280,13 @@ class Page:
                 self._open_rows.pop()
                 if self._open_rows:
                     self._open_rows[-1].cells += [cell._replace(nested=True) for cell in element.cells]
+            elif element is self.section_table:
+                self._in_section = False
             elif element is self._heading_open:
                 self._heading_open = None
                 if self._heading in "".join(self._heading_text):
                     self._heading, self._heading_parent = None, element.parent
             self._show("\r")
+        self._open_at[element.tag].pop()
+        self._depth -= 1
         self._current = element.parent

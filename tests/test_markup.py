@@ -19,6 +19,7 @@ def texts(html: str) -> list[list[str]]:
         ("&nbsp;R&amp;D ", "R&D"),
         ("&#54364;&lt;b&gt;", "표<b>"),
         pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="overlong entity"),
+        pytest.param(f"a&#{'0' * 5000}66;c", "aBc", id="zero-padded entity"),
         ("a \t\r\n b", "a b"),
         ("a&nbsp; &nbsp;b", "a   b"),
         ("\u3000a\u3000b\u3000", "a\u3000b"),
@@ -93,6 +94,13 @@ def test_the_table_under_a_heading(html, table):
     assert (found and found.index) == table
 
 
+@pytest.mark.parametrize("tag", ["font", "div", "ul"])
+def test_thousands_of_unclosed_tags_in_a_cell_lose_no_later_row(tag):
+    rows = "".join(f"<tr><td>{number}" for number in range(50))
+    page = f"<table><tr><td>{f'<{tag}>' * 5000}a<td>b{rows}</table>"
+    assert texts(page) == [["a", "b"], *([str(number)] for number in range(50))]
+
+
 PIECES = "table tr td th thead tbody caption div p h2 b br li script body".split()
 
 
