@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrend.functions.names import compact_name
+from tabletrend.operators.joins import join_summary
 from tabletrend.operators.ranking import value_distribution
 from tabletrend.operators.readings import measured
 from tabletrend.operators.similarity import similar_sets
@@ -55,9 +56,10 @@ def board_rollup(board: DataFrame) -> DataFrame:
 
 def major_across_sites(board: DataFrame) -> DataFrame:
     """Each major's demand over all sites, and where it is easiest and hardest to enter."""
-    offers = measured(board, *_NUMBERS).select("site", compact_name("major").alias("major_name"), *_NUMBERS)
+    offers = materialize(measured(board, *_NUMBERS).select("site", "major", *_NUMBERS))
+    names = offers.select("major").distinct().withColumn("major_name", compact_name("major"))
     return (
-        offers.where(F.col("major_name") != "")
+        join_summary(offers, names.where(F.col("major_name") != ""), ["major"])
         .groupBy("major_name")
         .agg(
             F.count_distinct("site").alias("sites"),
@@ -72,8 +74,10 @@ def major_across_sites(board: DataFrame) -> DataFrame:
     )
 
 
-def similar_sites(board: DataFrame, threshold: float = 0.6, min_majors: int = 10) -> DataFrame:
+def similar_sites(
+    board: DataFrame, threshold: float = 0.6, miss_rate: float = 0.001, min_majors: int = 10
+) -> DataFrame:
     """Pairs of sites whose sets of majors have a Jaccard similarity of at least ``threshold``."""
     offers = measured(board).groupBy(F.col("site").alias("owner")).agg(F.collect_set("major").alias("items"))
-    pairs = similar_sets(offers.where(F.size("items") >= min_majors), threshold)
+    pairs = similar_sets(offers.where(F.size("items") >= min_majors), threshold, miss_rate)
     return pairs.toDF("site_a", "site_b", "shared_majors", "similarity")

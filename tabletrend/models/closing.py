@@ -11,18 +11,17 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabletrend.analysis.deadline import after_closing, hours_ahead, readings_at_marks
 from tabletrend.functions.clock import HOUR, micros_between
+from tabletrend.operators.ranking import value_distribution
 from tabletrend.operators.readings import latest, measured
 from tabletrend.schemas import UNIT
 from tabletrend.session import materialize
 
 LEAD_HOURS = 24
-# With fewer examples than this, their average says more than a fitted model.
-_MIN_EXAMPLES = 30
 # Each reweighting moves a least-squares fit towards the least absolute error. Smaller errors weigh the same.
 _REWEIGHTINGS = 2
 _SMALL_ERROR = 0.05
@@ -30,8 +29,6 @@ _SMALL_ERROR = 0.05
 _USUAL_SEATS = 10
 # No printed ratio has more than nine digits.
 _MAX_LOG_RATIO = 21.0
-# Probabilities are ranked in this many steps for the area under the ROC curve.
-_ROC_STEPS = 10_000
 
 
 def closing_examples(history: DataFrame, sites: DataFrame, learn_before: datetime) -> DataFrame:
@@ -105,7 +102,7 @@ def forecast_final_ratio(examples: DataFrame) -> DataFrame:
     summary = _label_summary(past)
     if not summary.examples:
         return upcoming.select(*UNIT, "known_ratio", F.col("known_ratio").alias("predicted_ratio"), "final_ratio")
-    if summary.examples < _MIN_EXAMPLES or not summary.varies:
+    if not summary.varies:
         scored = upcoming.withColumn("prediction", F.lit(summary.mean))
     else:
         scored = _fit_absolute_error(past, summary.examples).transform(upcoming)
@@ -130,7 +127,7 @@ def predict_undersubscription(examples: DataFrame) -> DataFrame:
     """The upcoming units with the ``probability`` of closing below 1, and the past units' ``base_rate``."""
     past, upcoming = _past(examples, F.col("final_ratio") < 1), _upcoming(examples)
     summary = _label_summary(past)
-    if summary.examples < _MIN_EXAMPLES or not summary.varies:
+    if not summary.varies:
         smoothed_share = ((summary.mean or 0) * summary.examples + 1) / (summary.examples + 2)
         scored = upcoming.withColumn("probability", F.lit(smoothed_share))
     else:
@@ -143,21 +140,14 @@ def predict_undersubscription(examples: DataFrame) -> DataFrame:
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve and the mean squared error, beside that of always answering the base rate."""
     outcome = (F.col("final_ratio") < 1).cast("double")
-    steps = (
-        predictions.where(F.col("final_ratio").isNotNull())
-        .groupBy(F.floor(F.col("probability") * _ROC_STEPS).alias("step"))
-        .agg(
-            F.sum(outcome).alias("short"),
-            F.sum(1 - outcome).alias("full"),
-            F.sum((F.col("probability") - outcome) ** 2).alias("model_loss"),
-            F.sum((F.col("base_rate") - outcome) ** 2).alias("baseline_loss"),
-        )
-    )
-    outranked = F.sum("full").over(Window.orderBy("step")) - F.col("full") / 2
-    units = F.sum("short") + F.sum("full")
-    return steps.withColumn("ordered_pairs", F.col("short") * outranked).agg(
-        F.coalesce(units.cast("bigint"), F.lit(0)).alias("units"),
-        F.try_divide(F.sum("ordered_pairs"), F.sum("short") * F.sum("full")).alias("roc_area"),
-        (F.sum("model_loss") / units).alias("model_error"),
-        (F.sum("baseline_loss") / units).alias("baseline_error"),
+    closed = predictions.where(F.col("final_ratio").isNotNull())
+    ranked = closed.join(value_distribution(closed, [], "probability"), "probability")
+    # The Mann-Whitney count: how many units each short one outranks, less those that are short themselves.
+    short = F.sum(outcome)
+    ordered_pairs = F.sum(outcome * (F.col("below") + F.col("rows") / 2)) - short * short / 2
+    return ranked.agg(
+        F.count("*").alias("units"),
+        F.try_divide(ordered_pairs, short * F.sum(1 - outcome)).alias("roc_area"),
+        F.avg((F.col("probability") - outcome) ** 2).alias("model_error"),
+        F.avg((F.col("base_rate") - outcome) ** 2).alias("baseline_error"),
     )

@@ -13,7 +13,7 @@ from tabletrend.operators.joins import join_nulls_equal, join_summary
 from tabletrend.operators.ranking import with_ranks
 from tabletrend.operators.reshape import snapshot_column
 from tabletrend.operators.rows import with_occurrence
-from tabletrend.operators.skew import busy_sites
+from tabletrend.operators.skew import Busy, busy_sites
 from tabletrend.operators.trend import with_position
 from tabletrend.schemas import KEY, UNIT
 
@@ -43,7 +43,7 @@ def with_clean_keys(df: DataFrame) -> DataFrame:
     return ensure_columns(df, dict.fromkeys(KEY, "")).withColumns({name: clean_text(name) for name in KEY})
 
 
-def _sheet_units(wide: DataFrame, busy: Sequence[str]) -> DataFrame:
+def _sheet_units(wide: DataFrame, busy: Busy) -> DataFrame:
     numbered = with_ranks(with_clean_keys(wide), ("site", *KEY), busy, occurrence=["row_no"])
     return numbered.withColumn("occurrence", F.col("occurrence").cast("int")).drop("row_no")
 

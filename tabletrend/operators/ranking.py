@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrend.operators.joins import join_nulls_equal
-from tabletrend.operators.skew import by_load
+from tabletrend.operators.skew import Busy, by_load
 from tabletrend.session import materialize
 
 Order = Sequence[Column | str]
@@ -34,7 +34,7 @@ def _with_offset(sliced: DataFrame, keys: Sequence[str], size: Column) -> DataFr
     return join_nulls_equal(sliced, offsets, [*keys, "_slice"])
 
 
-def with_ranks(df: DataFrame, keys: Sequence[str], busy: Sequence[str], **orders: Order) -> DataFrame:
+def with_ranks(df: DataFrame, keys: Sequence[str], busy: Busy, **orders: Order) -> DataFrame:
     """Add a rank from 1 within ``keys`` for each ``name=order``; ties share a rank.
 
     The rows of ``busy`` sites are range-partitioned, and written out so that the ranges hold still.

@@ -1,9 +1,7 @@
 """Find the pairs of sets with a high Jaccard similarity, without comparing all pairs.
 
-Equal sets are collapsed first. Each distinct set then gets signatures, and only sets that share one are
-compared. Two similar sets must share one of their rarest few items (prefix filtering, Chaudhuri et al.
-2006), which makes those items exact signatures. An item that many sets hold would pair them all, so a set
-that has one among its rarest is given MinHash bands in its place (Broder 1997).
+Equal sets are collapsed first. Each distinct set then gets MinHash bands as its signatures (Broder 1997),
+and only sets that share one are compared, exactly.
 """
 
 from __future__ import annotations
@@ -14,42 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.operators.joins import join_summary
-from tabletrend.session import materialize
+from tabletrend.session import materialize, spread
 
-# An item in more sets than this is common, and not used as a signature.
-_RARE_ITEM_SETS = 64
 # A band has as many hashes as make a pair right at the threshold agree on it about this often.
 _BAND_HIT_RATE = 0.05
-# The chance that bands miss a pair right at the threshold; it falls steeply for more similar pairs.
-_MISS_RATE = 0.001
 # The sets with one signature are compared in tiles of about this many a side, each a join key of its own.
 _TILE_SIDE = 256
 
 
-def _signatures(sets: DataFrame, threshold: float, rare_item_sets: int) -> DataFrame:
-    items = sets.select("set_id", F.explode("items").alias("item"))
-    ranked = (
-        join_summary(items, items.groupBy("item").count(), ["item"])
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", F.xxhash64("item").alias("code")))).alias("ranked"))
-        .withColumn("size", F.size("ranked"))
-    )
-    least_overlap = F.ceil(F.col("size") * threshold - 1e-9).cast("int")
-    rarest = F.slice("ranked", 1, F.col("size") - least_overlap + 1)
-    exact = F.filter(rarest, lambda item: item["count"] <= rare_item_sets)["code"]
-
+def _signatures(sets: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     hashes_per_band = max(1, round(math.log(_BAND_HIT_RATE, min(threshold, 0.9))))
+    band_count = math.ceil(-math.log(miss_rate) / threshold**hashes_per_band)
 
-    def band(number: Column) -> Column:
-        def lowest(seed: Column) -> Column:
-            return F.array_min(F.transform("ranked", lambda item: F.xxhash64(number, seed, item["code"])))
-
-        return F.xxhash64(F.transform(F.sequence(F.lit(1), F.lit(hashes_per_band)), lowest))
+    def lowest(seed: int) -> Column:
+        return F.array_min(F.transform("codes", lambda code: F.xxhash64(code, F.col("band") * hashes_per_band + seed)))
 
-    band_count = math.ceil(-math.log(_MISS_RATE) / threshold**hashes_per_band)
-    bands = F.transform(F.sequence(F.lit(1), F.lit(band_count)), band)
-    signatures = F.when(F.size(exact) == F.size(rarest), exact).otherwise(F.concat(exact, bands))
-    return ranked.select("set_id", "size", F.explode(signatures).alias("signature"))
+    coded = spread(sets).select("set_id", F.transform("items", lambda item: F.xxhash64(item)).alias("codes"))
+    bands = coded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(band_count))))
+    signature = F.xxhash64(*map(lowest, range(hashes_per_band)))
+    return bands.select("set_id", F.size("codes").alias("size"), signature.alias("signature"))
 
 
 def _candidates(signatures: DataFrame, threshold: float, tile_side: int) -> DataFrame:
@@ -91,19 +72,22 @@ def _with_owners(matches: DataFrame, owners: DataFrame, sets: DataFrame) -> Data
 
 
 def similar_sets(
-    owners: DataFrame, threshold: float, rare_item_sets: int = _RARE_ITEM_SETS, tile_side: int = _TILE_SIDE
+    owners: DataFrame, threshold: float, miss_rate: float = 0.001, tile_side: int = _TILE_SIDE
 ) -> DataFrame:
     """Pairs of ``owner`` whose non-empty sets of ``items`` have a similarity of at least ``threshold``.
 
     Returns ``owner_a`` < ``owner_b``, and their exact ``shared`` count and ``similarity``. Pairs of equal
-    sets, and pairs found through a rare item, are never missed.
+    sets are never missed. One right at the threshold is missed with a chance of at most ``miss_rate``, and more
+    similar ones far less often, whatever other sets there are.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
+    if not 0 < miss_rate < 1:
+        raise ValueError(f"The miss rate must be between 0 and 1, not {miss_rate}.")
     owners = materialize(owners.withColumn("set_id", F.sha2(F.to_json(F.sort_array("items")), 256)))
     tiles = F.ceil(F.count("*") / tile_side).alias("tiles")
     sets = materialize(owners.groupBy("set_id").agg(F.first("items").alias("items"), tiles))
-    signatures = materialize(_signatures(sets, threshold, rare_item_sets))
+    signatures = materialize(_signatures(sets, threshold, miss_rate))
     pairs = _candidates(signatures, threshold, tile_side).union(sets.select("set_id", "set_id"))
     matches = _scores(pairs, sets).where(F.col("similarity") >= threshold)
     return _with_owners(matches, owners, sets).select(

@@ -8,29 +8,32 @@ the same rows; only the time depends on which is used.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletrend.session import materialize
+
 BUSY_ROWS_SETTING = "spark.tabletrend.busySiteRows"
 _DEFAULT_BUSY_ROWS = "1000000"
-# A site that isn't among this many of the largest holds under a thousandth of the table.
-_MAX_BUSY_SITES = 1000
 
 Step = Callable[[DataFrame], DataFrame]
+# A table with each busy ``site``, or None if there is no such site.
+Busy = DataFrame | None
 
 
-def busy_sites(df: DataFrame, weight: Column | int = 1) -> list[str]:
+def busy_sites(df: DataFrame, weight: Column | int = 1) -> Busy:
     """The sites with more rows than one task should sort. A row that holds a list counts as ``weight`` rows."""
     limit = int(df.sparkSession.conf.get(BUSY_ROWS_SETTING, _DEFAULT_BUSY_ROWS))
-    sizes = df.groupBy("site").agg(F.sum(F.lit(weight)).alias("rows")).where(F.col("rows") > limit)
-    return [row["site"] for row in sizes.orderBy(F.desc("rows"), "site").take(_MAX_BUSY_SITES)]
+    sizes = df.groupBy("site").agg(F.sum(F.lit(weight)).alias("rows"))
+    busy = materialize(sizes.where(F.col("rows") > limit).select("site"))
+    return None if busy.isEmpty() else busy
 
 
-def by_load(df: DataFrame, busy: Sequence[str], whole: Step, sliced: Step) -> DataFrame:
+def by_load(df: DataFrame, busy: Busy, whole: Step, sliced: Step) -> DataFrame:
     """Apply ``sliced`` to the rows of the ``busy`` sites and ``whole`` to the others."""
-    if not busy:
+    if busy is None:
         return whole(df)
-    is_busy = F.col("site").isin(*busy)
-    return whole(df.where(~is_busy)).unionByName(sliced(df.where(is_busy)))
+    calm, crowded = (df.join(busy, "site", how).select(df.columns) for how in ("anti", "semi"))
+    return whole(calm).unionByName(sliced(crowded))

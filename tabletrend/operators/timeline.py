@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import MINUTE, period_number
 from tabletrend.operators.joins import join_nulls_equal
-from tabletrend.operators.skew import Step, by_load
+from tabletrend.operators.skew import Busy, Step, by_load
 from tabletrend.schemas import READING_ORDER, UNIT
 
 _SLICE = 10 * MINUTE
@@ -156,7 +156,7 @@ UNIT_READINGS = Timeline(UNIT, READING_ORDER)
 
 
 def along(
-    timeline: Timeline, df: DataFrame, busy: Sequence[str], step: Callable[[Timeline, DataFrame], DataFrame]
+    timeline: Timeline, df: DataFrame, busy: Busy, step: Callable[[Timeline, DataFrame], DataFrame]
 ) -> DataFrame:
     """Run ``step(timeline, rows)`` on the distinct rows, with the timeline cut into slices for ``busy`` sites."""
 
@@ -166,11 +166,11 @@ def along(
     return by_load(df, busy, on(timeline), on(SlicedTimeline(timeline.keys, timeline.order)))
 
 
-def with_neighbours(timeline: Timeline, df: DataFrame, busy: Sequence[str], **wanted: tuple[str, int]) -> DataFrame:
+def with_neighbours(timeline: Timeline, df: DataFrame, busy: Busy, **wanted: tuple[str, int]) -> DataFrame:
     """:meth:`Timeline.neighbours`, safe for ``busy`` sites."""
     return along(timeline, df, busy, lambda line, rows: line.neighbours(rows, **wanted))
 
 
-def runs_of(timeline: Timeline, df: DataFrame, busy: Sequence[str], column: str) -> DataFrame:
+def runs_of(timeline: Timeline, df: DataFrame, busy: Busy, column: str) -> DataFrame:
     """:meth:`Timeline.runs`, safe for ``busy`` sites."""
     return along(timeline, df, busy, lambda line, rows: line.runs(rows, column))

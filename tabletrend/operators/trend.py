@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tabletrend.operators.joins import join_summary
 from tabletrend.operators.ranking import with_ranks
 from tabletrend.operators.readings import earliest
-from tabletrend.operators.skew import busy_sites
+from tabletrend.operators.skew import Busy, busy_sites
 from tabletrend.schemas import LABELS, UNIT
 from tabletrend.session import materialize
 
 
-def with_position(units: DataFrame, keys: Sequence[str], busy: Sequence[str]) -> DataFrame:
+def with_position(units: DataFrame, keys: Sequence[str], busy: Busy) -> DataFrame:
     """Number each site's units from 0 by ``newest_row_order``; those without one follow in key order."""
     order = [F.asc_nulls_last("newest_row_order"), *[key for key in keys if key != "site"]]
     return with_ranks(units, ["site"], busy, position=order).withColumn("position", F.col("position") - 1)
@@ -67,19 +67,38 @@ def trend_rows(history: DataFrame, keys: Sequence[str] = UNIT, details: Sequence
 def trend_report(history: DataFrame) -> DataFrame:
     """Trend rows with their site's ``snapshots``, oldest first, and the ``snapshot_count``.
 
-    The ``cells`` are those with a value, and each knows its ``column`` in that list, from 0. The window
-    that numbers them has one row per minute.
+    The ``cells`` are those with a value, and each knows its ``column`` in that list, from 0. The history is read
+    once; the labels come from the rows that it was reduced to.
     """
-    column = F.row_number().over(Window.partitionBy("site").orderBy("snapshot")) - 1
-    columns = materialize(history.select("site", "snapshot").distinct().withColumn("column", column))
-    headers = columns.groupBy("site").agg(
+    rows = trend_rows(history)
+    labels = rows.select("site", F.explode("cells.snapshot").alias("snapshot")).distinct()
+    headers = labels.groupBy("site").agg(
         F.sort_array(F.collect_list("snapshot")).alias("snapshots"), F.count("*").alias("snapshot_count")
     )
-    rows = trend_rows(history.join(columns, ["site", "snapshot"]), details=["column"])
-    filled = F.filter("cells", lambda cell: cell["ratio"].isNotNull()).alias("cells")
+    filled = F.filter(_numbered_cells(), lambda cell: cell["ratio"].isNotNull()).alias("cells")
     return join_summary(rows, headers, ["site"]).select("site", "position", *LABELS, *headers.columns[1:], filled)
 
 
+def _numbered_cells() -> Column:
+    """A row's ``cells``, each with its ``column`` among the ``snapshots``.
+
+    Both lists are sorted, so a cell's column is past its index by at most the number of snapshots that the row lacks.
+    A binary search over just that range costs a full row nothing, and a sparse row of a wide sheet little.
+    """
+    lacking = (F.size("snapshots") - F.size("cells")).cast("bigint")
+    bits = F.sequence(F.length(F.bin(lacking)) - 1, F.lit(0))
+
+    def numbered(cell: Column, index: Column) -> Column:
+        def advance(column: Column, bit: Column) -> Column:
+            further = column + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get("snapshots", further) <= cell["snapshot"], further).otherwise(column)
+
+        in_place = F.get("snapshots", index) == cell["snapshot"]
+        return cell.withField("column", F.when(in_place, index).otherwise(F.aggregate(bits, index, advance)))
+
+    return F.transform("cells", numbered)
+
+
 def joined_ratios(separator: str = "|") -> Column:
     """A row of :func:`trend_report` as one text: a ratio per snapshot, with nothing where there is none.
 

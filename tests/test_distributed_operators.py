@@ -3,15 +3,17 @@
 import random
 import statistics
 from datetime import timedelta
+from functools import partial
 from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from tabletrend.operators.columns import with_constant
 from tabletrend.operators.components import connected_components
 from tabletrend.operators.ranking import exact_median, with_ranks
 from tabletrend.operators.similarity import similar_sets
-from tabletrend.operators.skew import BUSY_ROWS_SETTING, busy_sites
+from tabletrend.operators.skew import BUSY_ROWS_SETTING, busy_sites, by_load
 from tabletrend.operators.timeline import SlicedTimeline, Timeline
 from tabletrend.session import setting
 from tests.support import at, tuples
@@ -64,11 +66,20 @@ def test_ranks_of_a_busy_site_equal_those_of_a_window(spark):
         "id", F.when(F.col("id") < 2900, "hot").otherwise("calm").alias("site"), (F.col("id") % 7).alias("x")
     )
     with setting(spark, BUSY_ROWS_SETTING, 1000):
-        assert busy_sites(rows) == ["hot"]
+        busy = busy_sites(rows)
+    assert tuples(busy) == [("hot",)]
     orders = {"tied": [F.desc("x")], "unique": [F.nullif("x", F.lit(3)).asc_nulls_last(), "id"]}
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        sliced = with_ranks(rows, ["site"], ["hot"], **orders)
-    assert tuples(sliced, order="id") == tuples(with_ranks(rows, ["site"], [], **orders), order="id")
+        sliced = with_ranks(rows, ["site"], busy, **orders)
+    assert tuples(sliced, order="id") == tuples(with_ranks(rows, ["site"], None, **orders), order="id")
+
+
+def test_every_busy_site_is_split_however_many_there_are(spark):
+    rows = spark.range(5000).select((F.col("id") % 3000).cast("string").alias("site"))
+    with setting(spark, BUSY_ROWS_SETTING, 1):
+        steps = (partial(with_constant, name="plan", value=plan) for plan in ("whole", "sliced"))
+        plans = by_load(rows, busy_sites(rows), *steps)
+    assert dict(tuples(plans.groupBy("plan").count())) == {"whole": 1000, "sliced": 4000}
 
 
 def test_exact_median(spark):
@@ -99,8 +110,8 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "left string, right string")).isEmpty()
 
 
-@pytest.mark.parametrize("rare_item_sets, allowed_misses", [(10**6, 0), (12, 0.01), (0, 0.01)])
-def test_similar_sets(spark, rare_item_sets, allowed_misses):
+@pytest.mark.parametrize("miss_rate, allowed_misses", [(1e-6, 0), (0.001, 0.01)])
+def test_similar_sets(spark, miss_rate, allowed_misses):
     rng = random.Random(7)
     families = [rng.sample(range(120), rng.choice([5, 15, 30])) for _ in range(12)]
     sets = {
@@ -111,7 +122,7 @@ def test_similar_sets(spark, rare_item_sets, allowed_misses):
     )
     expected = {(x, y, len(a & b), len(a & b) / len(a | b)) for (x, a), (y, b) in combinations(sets.items(), 2)}
     expected = {pair for pair in expected if pair[-1] >= 0.6}
-    found = tuples(similar_sets(owners, 0.6, rare_item_sets, tile_side=4))
+    found = tuples(similar_sets(owners, 0.6, miss_rate, tile_side=4))
     missed = expected - set(found)
     assert len(set(found)) == len(found) and set(found) <= expected
     assert len(missed) <= allowed_misses * len(expected) and all(pair[-1] < 1 for pair in missed)
