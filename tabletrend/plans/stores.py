@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tabletrend.operators.layouts import POOLED, REPAIRED
 from tabletrend.operators.observations import extract_observations, observe_page_rows
 from tabletrend.schemas import CAPTURE, FIELDS, READING, UNIT
-from tabletrend.session import materialize, output_folder, spread
+from tabletrend.session import materialize, output_folder, spread, tidy
 from tabletrend.sources.history import History, with_capture_date
 from tabletrend.sources.migration import changed_records
-from tabletrend.sources.store import Store
+from tabletrend.sources.site_table import SiteTable
 from tabletrend.sources.tables import find_table, read_table, read_tables
 from tabletrend.streaming import latest
 
@@ -70,6 +70,7 @@ def compact_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return before.join(after, "capture_date", "right").fillna(0, ["rows_before"])
 
 
+@tidy
 def backfill_repaired_layouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the stored track and series captures again with repaired carrying, and list the corrections.
 
@@ -90,6 +91,6 @@ def backfill_repaired_layouts(spark: SparkSession, data_dir: str, output_dir: st
 def upsert_latest_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain ``latest_values``, every unit's last known figures, by one upsert per day of ingest."""
     folder = output_folder(spark, output_dir, "upsert_latest_values")
-    table = Store(spark, f"{folder}/latest_values", latest.LATEST_VALUES)
+    table = SiteTable(spark, f"{folder}/latest_values", latest.LATEST_VALUES)
     latest.load_by_day(table, read_table(spark, data_dir, "ratio_history"))
     return table.read().select(*UNIT, "first_seen", F.col("captured_at").alias("last_seen"), "applicants", "ratio")

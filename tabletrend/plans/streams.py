@@ -1,34 +1,43 @@
 """Streaming jobs.
 
 Each catches up with its input table in a few batches and returns what it has stored. Given ``every``, such
-as ``"10 minutes"``, it keeps watching the table's folder instead. Run it again on the same output folder
-to resume from its checkpoint.
+as ``"10 minutes"``, it keeps watching the table instead. Run it again on the same output folder to resume
+from its checkpoint, which is named after the job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.schemas import CAPTURE, FIELDS, KEY, LABELS, READING_ORDER, UNIT
 from tabletrend.session import output_folder
 from tabletrend.sources.history import History
+from tabletrend.sources.site_table import SiteTable
 from tabletrend.sources.store import Store
 from tabletrend.sources.tables import read_table
 from tabletrend.sources.workbook_reader import read_saved_rows
 from tabletrend.streaming import alerts, collectors, ingest, latest
-from tabletrend.streaming.runner import stream_table
+from tabletrend.streaming.runner import TableFeed
+
+
+def _prepare(
+    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, table: str, columns: Sequence[str]
+) -> tuple[str, TableFeed, str]:
+    """A job's output folder, its input and its checkpoint."""
+    folder = output_folder(spark, output_dir, job)
+    return folder, TableFeed(spark, data_dir, table, columns, f"{folder}/inboxes/{job}"), f"{folder}/checkpoints/{job}"
 
 
 def ingest_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Grow ``history`` as pages arrive, surviving restarts, replays and late captures."""
-    folder = output_folder(spark, output_dir, "ingest_stream")
-    captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "html"], f"{folder}/inbox")
-    sites = read_table(spark, data_dir, "sites")
+    folder, feed, checkpoint = _prepare(spark, data_dir, output_dir, "ingest_stream", "captures", [*CAPTURE, "html"])
     history = History(spark, f"{folder}/history")
-    ingest.ingest_stream(captures, sites, history, f"{folder}/checkpoint", every).awaitTermination()
+    feed.supply(ingest.ingest_stream(feed.stream, read_table(spark, data_dir, "sites"), history, checkpoint, every))
     return history.read().select(*CAPTURE, "capture_date", "snapshot", "row_order", *FIELDS, "occurrence")
 
 
@@ -36,13 +45,12 @@ def stream_workbook_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each site's trend workbook current as its pages arrive. Returns the ratio cells in the files."""
-    folder = output_folder(spark, output_dir, "stream_workbook_refresh")
-    captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "html"], f"{folder}/inbox")
-    sites = read_table(spark, data_dir, "sites")
-    history = History(spark, f"{folder}/history")
-    workbooks = f"{folder}/workbooks"
-    ingest.refresh_workbooks(captures, sites, history, workbooks, f"{folder}/checkpoint", every).awaitTermination()
-    rows = read_saved_rows(history.read().select("site").distinct(), workbooks)
+    columns = [*CAPTURE, "html"]
+    folder, feed, checkpoint = _prepare(spark, data_dir, output_dir, "stream_workbook_refresh", "captures", columns)
+    sites, history = read_table(spark, data_dir, "sites"), History(spark, f"{folder}/history")
+    by_site, workbooks = SiteTable(spark, f"{folder}/sheet_readings", ingest.SHEET_READINGS), f"{folder}/workbooks"
+    feed.supply(ingest.refresh_workbooks(feed.stream, sites, history, by_site, workbooks, checkpoint, every))
+    rows = read_saved_rows(by_site.read().select("site").distinct(), workbooks)
     return rows.select("site", "position", *LABELS, F.inline("cells"))
 
 
@@ -50,11 +58,10 @@ def stream_latest_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a live ``board`` of each site's newest page, removing the units that have left it."""
-    folder = output_folder(spark, output_dir, "stream_latest_board")
     columns = ["site", "row_order", "captured_at", "snapshot", *KEY, "occurrence", "applicants", "ratio"]
-    readings = stream_table(spark, data_dir, "ratio_history", columns, f"{folder}/inbox")
-    board = Store(spark, f"{folder}/board", readings.schema)
-    latest.maintain_board(readings, board, f"{folder}/checkpoint", every).awaitTermination()
+    folder, feed, checkpoint = _prepare(spark, data_dir, output_dir, "stream_latest_board", "ratio_history", columns)
+    board = SiteTable(spark, f"{folder}/board", feed.stream.schema)
+    feed.supply(latest.maintain_board(feed.stream, board, checkpoint, every))
     return board.read()
 
 
@@ -62,10 +69,10 @@ def stream_ratio_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Log to ``alerts`` when a unit's ratio first reaches 1, 5, 10 and 20. Returns the alerts as corrected."""
-    folder = output_folder(spark, output_dir, "stream_ratio_alerts")
-    readings = stream_table(spark, data_dir, "ratio_history", [*UNIT, *READING_ORDER, "ratio"], f"{folder}/inbox")
+    columns = [*UNIT, *READING_ORDER, "ratio"]
+    folder, feed, checkpoint = _prepare(spark, data_dir, output_dir, "stream_ratio_alerts", "ratio_history", columns)
     log = Store(spark, f"{folder}/alerts", alerts.ALERT_LOG)
-    alerts.raise_alerts(readings, log, f"{folder}/checkpoint", every).awaitTermination()
+    feed.supply(alerts.raise_alerts(feed.stream, log, checkpoint, every))
     return alerts.standing_alerts(log.read())
 
 
@@ -73,12 +80,11 @@ def stream_hourly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Monitor the collectors in ``activity``: pages per hour and layout, and how many came empty or late."""
-    folder = output_folder(spark, output_dir, "stream_hourly_activity")
-    captures = stream_table(spark, data_dir, "captures", [*CAPTURE, "received_at", "html"], f"{folder}/inbox")
-    sites = read_table(spark, data_dir, "sites")
+    columns = [*CAPTURE, "received_at", "html"]
+    folder, feed, checkpoint = _prepare(spark, data_dir, output_dir, "stream_hourly_activity", "captures", columns)
+    sites, ledger = read_table(spark, data_dir, "sites"), f"{folder}/activity_ledger"
     table = Store(spark, f"{folder}/activity", collectors.HOURLY_ACTIVITY)
-    query = collectors.count_hourly_activity(captures, sites, table, f"{folder}/ledger", f"{folder}/checkpoint", every)
-    query.awaitTermination()
+    feed.supply(collectors.count_hourly_activity(feed.stream, sites, table, ledger, checkpoint, every))
     return table.read()
 
 
@@ -86,10 +92,9 @@ def stream_capture_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track in ``sessions`` each collector's unbroken periods of service; a late capture may join two."""
-    folder = output_folder(spark, output_dir, "stream_capture_sessions")
-    readings = stream_table(spark, data_dir, "ratio_history", CAPTURE, f"{folder}/inbox")
-    sites = read_table(spark, data_dir, "sites")
-    table = Store(spark, f"{folder}/sessions", collectors.SESSIONS)
-    query = collectors.track_sessions(readings, sites, table, f"{folder}/ledger", f"{folder}/checkpoint", every)
-    query.awaitTermination()
+    job = "stream_capture_sessions"
+    folder, feed, checkpoint = _prepare(spark, data_dir, output_dir, job, "ratio_history", CAPTURE)
+    sites, ledger = read_table(spark, data_dir, "sites"), f"{folder}/sessions_ledger"
+    table = SiteTable(spark, f"{folder}/sessions", collectors.SESSIONS)
+    feed.supply(collectors.track_sessions(feed.stream, sites, table, ledger, checkpoint, every))
     return table.read()

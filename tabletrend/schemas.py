@@ -37,3 +37,7 @@ OBSERVATIONS = (
 )
 RATIO_HISTORY = f"{OBSERVATIONS}, ingested_at timestamp"
 WORKBOOKS = "workbook_id bigint, site string, season int, saved_at timestamp, content binary"
+PAST_BOARDS = (
+    "site string, row_no bigint, track string, college string, major string, quota string, applicants string, "
+    "ratio string"
+)

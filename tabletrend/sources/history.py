@@ -38,12 +38,18 @@ def _on_dates(parts: Sequence[str], dates: Iterable[object]) -> list[str]:
 def not_stored(captures: DataFrame, store: Store, parts: Sequence[str]) -> DataFrame:
     """The rows of the captures that are in none of the ``parts`` of a table laid out by capture date.
 
-    Only the dates that ``captures`` touches are read, and only two of their columns.
+    Only the dates and the span of time that ``captures`` touches are read, and only two of their columns.
     """
     if not parts:
         return captures
-    dates = [date for (date,) in captures.select(utc_date("captured_at")).distinct().collect()]
-    return join_summary(captures, store.read(_on_dates(parts, dates)).select(*CAPTURE).distinct(), CAPTURE, "anti")
+    time = F.unix_micros("captured_at")
+    spans = captures.groupBy(utc_date("captured_at")).agg(F.min(time), F.max(time)).collect()
+    if not spans:
+        return captures
+    dates, firsts, lasts = zip(*spans)
+    in_span = F.col("captured_at").between(*(F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts))))
+    stored = store.read(_on_dates(parts, dates)).where(in_span).select(*CAPTURE).distinct()
+    return join_summary(captures, stored, CAPTURE, "anti")
 
 
 class History:
@@ -54,14 +60,17 @@ class History:
 
     def read(self, ingest_id: str | None = None) -> DataFrame:
         """All rows, or those of one ingest. A missing history is empty; any other failure is raised."""
-        return self._read([part for part in self.store.parts() if ingest_id in (None, _ingest_of(part))])
+        return self.read_parts([part for part in self.store.parts() if ingest_id in (None, _ingest_of(part))])
 
-    def _read(self, parts: Sequence[str]) -> DataFrame:
+    def read_parts(self, parts: Sequence[str] | None) -> DataFrame:
+        """The rows in some of the store's parts, or in all."""
         return self.store.read(parts).fillna(_DEFAULTS)
 
     def _stage(self, rows: DataFrame) -> list[str]:
+        # Rebalancing gives a quiet date one file, and splits a busy one into several of the right size.
+        balanced = with_capture_date(rows).hint("rebalance", "capture_date")
         # Sorted files compress far better, and let a reader of one site skip the others.
-        return self.store.stage(with_capture_date(rows).sortWithinPartitions(*PARTITIONS, *READING))
+        return self.store.stage(balanced.sortWithinPartitions(*PARTITIONS, *READING))
 
     def unseen(self, captures: DataFrame, ingest_id: str) -> DataFrame:
         """The rows of the captures that no other ingest than ``ingest_id`` has stored."""
@@ -83,7 +92,7 @@ class History:
         never stored are ignored.
         """
         parts = self.store.parts()
-        wanted = self._read(parts).join(observations.select(*CAPTURE).distinct(), list(CAPTURE), "semi")
+        wanted = self.read_parts(parts).join(observations.select(*CAPTURE).distinct(), list(CAPTURE), "semi")
         places = materialize(wanted.groupBy(*CAPTURE, *PARTITIONS).agg(F.min("ingested_at").alias("ingested_at")))
         touched = {(str(date), ingest) for date, ingest in places.select(*PARTITIONS).distinct().collect()}
         stale = [part for part in parts if (partition_value(part, "capture_date"), _ingest_of(part)) in touched]
@@ -91,7 +100,7 @@ class History:
             return
         first_place = places.groupBy(*CAPTURE).agg(F.min(F.struct("ingested_at", "ingest_id")).alias("first"))
         replaced = observations.select(*OBSERVATION).join(first_place.select(*CAPTURE, "first.*"), list(CAPTURE))
-        kept = self._read(stale).join(places, list(CAPTURE), "anti").drop("capture_date")
+        kept = self.read_parts(stale).join(places, list(CAPTURE), "anti").drop("capture_date")
         self.store.commit(self._stage(kept.unionByName(replaced)), removed=stale)
 
     def compact(self, dates: Iterable[object] | None = None, adding: DataFrame | None = None) -> None:
@@ -101,13 +110,11 @@ class History:
         they have as many rows as there were readings.
         """
         stale = self.store.parts() if dates is None else _on_dates(self.store.parts(), dates)
-        rows = self._read(stale).drop(*PARTITIONS)
+        rows = self.read_parts(stale).drop(*PARTITIONS)
         if adding is not None:
             rows = rows.unionByName(adding)
         once = rows.groupBy(*OBSERVATION).agg(F.min("ingested_at").alias("ingested_at"))
-        # Rebalancing gives a quiet date one file, and splits a busy one into several of the right size.
-        balanced = with_capture_date(once).hint("rebalance", "capture_date")
-        staged = self._stage(balanced.withColumn("ingest_id", F.lit(COMPACTED)))
+        staged = self._stage(once.withColumn("ingest_id", F.lit(COMPACTED)))
         readings, written = rows.select(*READING).distinct().count(), self.store.read(staged).count()
         if written != readings:
             raise ValueError(f"Compaction gave {written} rows for {readings} readings, and was not committed.")

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +27,17 @@ from tabletrend.files import Folder
 
 _COMMITS = "_commits"
 _WRITE = "write="
+_MAX_LOOSE_PARTS = 8
 
 
 def _commit_file(number: int) -> str:
     return f"{_COMMITS}/{number:010}.json"
 
 
+def _write_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
 def partition_value(part: str, column: str) -> str:
     """The value of a partition column in one of :meth:`Store.parts`."""
     return unquote(dict(level.split("=", 1) for level in part.split("/"))[column])
@@ -45,7 +52,8 @@ class Store:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = list(partition_by)
-        self._own_writes: list[str] = []
+        self._own_parts: set[str] = set()
+        self._retired_by_commit: list[set[str]] = []
         self._last_number = 0
         if schema is None:
             if not self.exists():
@@ -64,7 +72,7 @@ class Store:
             return json.loads(self._folder.read_text(_commit_file(self._last_number)))
         if any(not name.startswith((_WRITE, "_", ".")) for name in self._folder.list()):
             raise OSError(f"{self._folder.uri} exists, but is not a table written by this library.")
-        return {"number": 0, "parts": [], "progress": 0}
+        return {"number": 0, "parts": [], "progress": None}
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, was ever committed."""
@@ -74,8 +82,8 @@ class Store:
         """The folders that make up the table: one per write and partition."""
         return self._last_commit()["parts"]
 
-    def progress(self) -> int:
-        """How far the last writer said it had got in its input."""
+    def progress(self) -> Any:
+        """What a writer last noted about the input that the table includes, as any JSON value."""
         return self._last_commit()["progress"]
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
@@ -93,45 +101,73 @@ class Store:
         """Write ``df``, with Spark's writer ``options``, and return its parts. Readers don't see them yet."""
         write = f"{_WRITE}w{uuid.uuid4().hex}"
         df.write.options(**options).partitionBy(*self._partition_by).parquet(f"{self._folder.uri}/{write}")
-        self._own_writes.append(write)
         parts = [write]
         for _ in self._partition_by:
             parts = [f"{part}/{name}" for part in parts for name in self._folder.list(part) if "=" in name]
+        if not parts:
+            self._folder.remove(write)
+        self._own_parts.update(parts)
         return parts
 
-    def commit(self, added: Sequence[str], removed: Collection[str] = (), progress: int = 0) -> None:
-        """Add staged parts and retire others, in one step."""
+    def commit(self, added: Sequence[str], removed: Collection[str] = (), progress: Any = None) -> None:
+        """Add staged parts and retire others, in one step. Without ``progress``, the earlier one stands."""
         last, removed = self._last_commit(), set(removed)
+        progress = last["progress"] if progress is None else progress
         if not removed <= set(last["parts"]):
             raise RuntimeError(f"Another writer has replaced the same rows of {self._folder.uri}.")
         parts = [*(part for part in last["parts"] if part not in removed), *added]
         commit = {"number": last["number"] + 1, "schema": self.schema.jsonValue(), "parts": parts, "progress": progress}
         self._folder.create_text(_commit_file(commit["number"]), json.dumps(commit))
+        self._retired_by_commit.append(removed & self._own_parts)
 
     def append(self, df: DataFrame) -> None:
         """Add rows."""
         self.commit(self.stage(df))
 
-    def replace(self, df: DataFrame, progress: int = 0) -> None:
+    def replace(self, df: DataFrame, progress: Any = None) -> None:
         """Replace all rows. ``df`` may read this table."""
         old = self.parts()
         self.commit(self.stage(df), removed=old, progress=progress)
 
+    def update(self, new: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], progress: Any = None) -> None:
+        """Replace all rows with ``merge(those rows, new)``. It suits a small table that changes often."""
+        self.replace(merge(self.read(), new), progress)
+        self.discard_own_history()
+
+    def merge_small_parts(self, max_parts: int = _MAX_LOOSE_PARTS) -> None:
+        """Merge the parts of each partition that has more than ``max_parts``, so that appends don't pile up.
+
+        A part that outweighs all smaller ones together is left alone. A row is thus rewritten only when its part
+        doubles, and the cost of an append stays nearly independent of the table's size.
+        """
+        partitions, small = defaultdict(list), []
+        for part in self.parts():
+            partitions[part.partition("/")[2]].append(part)
+        for parts in (parts for parts in partitions.values() if len(parts) > max_parts):
+            sized = sorted((self._folder.size(part), part) for part in parts)
+            while sized and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                sized.pop()
+            small += [part for _, part in sized]
+        if small:
+            self.commit(self.stage(self.read(small).hint("rebalance", *self._partition_by)), removed=small)
+
     def superseded(self) -> list[str]:
         """The write folders that the table doesn't use, for a retention policy to clear while no job writes."""
-        used = {part.split("/")[0] for part in self.parts()}
+        used = set(map(_write_of, self.parts()))
         return [name for name in self._folder.list() if name.startswith(_WRITE) and name not in used]
 
     def discard_own_history(self, keep: int = 3) -> None:
-        """Remove what this object wrote and has since replaced, but for its last ``keep`` writes.
+        """Remove what this object wrote and has since replaced, but for what the last ``keep`` versions need.
 
         This keeps a stream that replaces a table at every batch from filling the disk. Files from other
         runs are never removed.
         """
-        stale = set(self._own_writes[:-keep]) & set(self.superseded())
-        for write in stale:
-            self._folder.remove(write)
-        self._own_writes = [write for write in self._own_writes if write not in stale]
+        while len(self._retired_by_commit) >= keep:
+            stale = self._retired_by_commit.pop(0)
+            self._own_parts -= stale
+            still_used = set(map(_write_of, self._own_parts))
+            for name in {part if _write_of(part) in still_used else _write_of(part) for part in stale}:
+                self._folder.remove(name)
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

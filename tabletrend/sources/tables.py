@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,19 +12,23 @@ from tabletrend import schemas
 from tabletrend.files import Folder
 from tabletrend.session import apply_defaults
 from tabletrend.sources.history import History
-from tabletrend.sources.store import read_published
+from tabletrend.sources.store import Store
 
 TABLE_SCHEMAS = {
     "sites": schemas.SITES,
     "layout_rules": schemas.LAYOUT_RULES,
     "captures": schemas.CAPTURES,
+    "trial_captures": schemas.CAPTURES,
     "page_files": schemas.PAGE_FILES,
     "page_rows": schemas.PAGE_ROWS,
     "ratio_history": schemas.RATIO_HISTORY,
     "workbooks": schemas.WORKBOOKS,
+    "past_boards": schemas.PAST_BOARDS,
     # It has one column per snapshot, so only its files know its schema.
     "wide_board": None,
 }
+# The names under which jobs store tables that other jobs take as input.
+STORED_AS = {"captures": "captures", "ratio_history": "history"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,13 +49,19 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | Non
         return reader.parquet(table_path(data_dir, name))
     if folder.exists(f"{name}.json"):
         return reader.json(f"{folder.uri}/{name}.json", multiLine=True, mode="FAILFAST")
-    if name == "captures" and folder.exists("captures"):
-        stored = read_published(spark, f"{folder.uri}/captures").where(F.col("outcome") == "accepted")
-    elif name == "ratio_history" and folder.exists("history"):
-        stored = History(spark, f"{folder.uri}/history").read()
+    if name in STORED_AS and folder.exists(STORED_AS[name]):
+        return read_stored(spark, data_dir, name)
+    return None
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+    """An input table, or some ``parts`` of it, from what an earlier job stored."""
+    path = f"{data_dir}/{STORED_AS[name]}"
+    if name == "captures":
+        stored = Store(spark, path).read(parts).where(F.col("outcome") == "accepted")
     else:
-        return None
-    return stored.select(*StructType.fromDDL(schema).names)
+        stored = History(spark, path).read_parts(parts)
+    return stored.select(*StructType.fromDDL(TABLE_SCHEMAS[name]).names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +74,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_pages_of_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``captures`` together with ``trial_captures``, the pages of sites that nobody has set up, if there are any."""
+    captures, trials = read_table(spark, data_dir, "captures"), find_table(spark, data_dir, "trial_captures")
+    return captures if trials is None else captures.unionByName(trials)

@@ -43,7 +43,13 @@ def raise_alerts(
         .where(F.col("first.raised_at") == F.current_timestamp())
         .select(*UNIT, "threshold", "first.*")
     )
-    return start(alerts, lambda batch, _: log.append(batch), checkpoint, every, mode="update")
+
+    def write(batch: DataFrame, _: int) -> None:
+        log.append(batch)
+        log.merge_small_parts()
+        log.discard_own_history()
+
+    return start(alerts, write, checkpoint, every, mode="update")
 
 
 def standing_alerts(log: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ of which a batch reads only the dates that it touches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tabletrend.analysis.monitoring import with_schedule
 from tabletrend.functions.clock import HOUR, MINUTE, micros_between, period_number, utc_hour
 from tabletrend.schemas import CAPTURE
 from tabletrend.sources.history import not_stored, with_capture_date
+from tabletrend.sources.site_table import SiteTable
 from tabletrend.sources.store import Store
 from tabletrend.streaming.runner import start
 
@@ -28,21 +30,29 @@ LATE_AFTER = HOUR
 
 
 def _fold_each_once(
-    captures: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], table: Store, ledger_path: str
+    captures: DataFrame, fold: Callable[[DataFrame, DataFrame], DataFrame], table: Store | SiteTable, ledger_path: str
 ) -> Callable[[DataFrame, int], None]:
-    """A step that replaces ``table`` with ``fold(its rows, the captures that are new)``.
+    """A step that updates ``table`` with ``fold(its rows, the captures that are new)``.
 
-    The table's commit says how much of the ledger it includes, so a stop between the two writes neither
-    loses a capture nor counts one twice.
+    Both the ledger and the table note the parts of the last entry that they took in. If the notes differ, the job
+    stopped between the two commits, and the table catches up first. So no capture is lost or counted twice.
     """
     ledger = Store(captures.sparkSession, ledger_path, with_capture_date(captures).schema, ["capture_date"])
+    if table.exists() and not ledger.exists():
+        raise FileNotFoundError(f"The table has rows but no ledger at {ledger_path}, so captures would count twice.")
+
+    def catch_up() -> None:
+        if (entry := ledger.progress()) and entry != table.progress():
+            table.update(ledger.read(entry), fold, progress=entry)
 
     def step(batch: DataFrame, _: int) -> None:
+        catch_up()
         new = with_capture_date(not_stored(batch.distinct(), ledger, ledger.parts()))
-        ledger.append(new.hint("rebalance", "capture_date"))
-        parts = ledger.parts()
-        table.replace(fold(table.read(), ledger.read(parts[table.progress() :])), progress=len(parts))
-        table.discard_own_history()
+        if entry := ledger.stage(new.hint("rebalance", "capture_date")):
+            ledger.commit(entry, progress=entry)
+            catch_up()
+            ledger.merge_small_parts()
+            ledger.discard_own_history()
 
     return step
 
@@ -100,9 +110,9 @@ def extend_sessions(sessions: DataFrame, captures: DataFrame, sites: DataFrame)
 
 
 def track_sessions(
-    readings: DataFrame, sites: DataFrame, table: Store, ledger: str, checkpoint: str, every: str | None = None
+    readings: DataFrame, sites: DataFrame, table: SiteTable, ledger: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of :data:`SESSIONS`: each site's stretches of captures without a missed load."""
     captures = readings.select(*CAPTURE)
-    step = _fold_each_once(captures, lambda sessions, new: extend_sessions(sessions, new, sites), table, ledger)
+    step = _fold_each_once(captures, partial(extend_sessions, sites=sites), table, ledger)
     return start(captures, step, checkpoint, every)

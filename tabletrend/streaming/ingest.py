@@ -13,10 +13,18 @@ from tabletrend.operators.joins import join_summary
 from tabletrend.operators.layouts import BUILT_IN, Layout
 from tabletrend.operators.observations import extract_observations
 from tabletrend.operators.trend import trend_rows
+from tabletrend.schemas import CAPTURE
 from tabletrend.sources.history import History
+from tabletrend.sources.site_table import SiteTable
 from tabletrend.sources.workbook_writer import save_workbooks
 from tabletrend.streaming.runner import start
 
+# What a sheet is built from.
+SHEET_READINGS = (
+    "site string, captured_at timestamp, snapshot string, row_order bigint, track string, college string, "
+    "major string, quota string, occurrence int, ratio string"
+)
+
 
 def ingest_stream(
     captures: DataFrame,
@@ -45,10 +53,15 @@ def ingest_stream(
     return start(captures, ingest, checkpoint, every)
 
 
+def _with_captures(old: DataFrame, new: DataFrame) -> DataFrame:
+    return join_summary(old, new.select(*CAPTURE).distinct(), CAPTURE, "anti").unionByName(new)
+
+
 def refresh_workbooks(
     captures: DataFrame,
     sites: DataFrame,
     history: History,
+    by_site: SiteTable,
     folder: str,
     checkpoint: str,
     every: str | None = None,
@@ -56,12 +69,15 @@ def refresh_workbooks(
 ) -> StreamingQuery:
     """:func:`ingest_stream`, saving after each batch the workbooks of the sites that got records.
 
-    Sheets are rebuilt from the history, which keeps the quota that they don't show. A batch that is replayed
-    after a stop finds its own ingest again, and so saves the same sites.
+    The history is laid out by date, so a site's rows are all over it. Sheets are therefore rebuilt from ``by_site``,
+    a table of :data:`SHEET_READINGS` that takes in the history's new parts and keeps the quota that sheets don't show.
+    A batch that is replayed after a stop finds its own ingest again, and so saves the same sites.
     """
 
     def refresh(ingest_id: str) -> None:
-        touched = history.read(ingest_id).select("site").distinct()
-        save_workbooks(trend_rows(join_summary(history.read(), touched, ["site"], "semi")), folder)
+        parts = history.store.parts()
+        if new := sorted(set(parts) - set(by_site.progress() or ())):
+            by_site.update(history.read_parts(new).select(*by_site.schema.names), _with_captures, progress=parts)
+        save_workbooks(trend_rows(by_site.read(sites=history.read(ingest_id))), folder)
 
     return ingest_stream(captures, sites, history, checkpoint, every, layouts, refresh)

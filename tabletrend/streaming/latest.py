@@ -6,14 +6,15 @@ cut, or how often one is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabletrend.functions.clock import DAY, period_number
 from tabletrend.operators.readings import current_board, latest
-from tabletrend.schemas import UNIT
-from tabletrend.sources.store import Store
+from tabletrend.schemas import READING, UNIT
+from tabletrend.session import discarding_intermediates, materialize
+from tabletrend.sources.site_table import SiteTable
 from tabletrend.streaming.runner import start
 
 LATEST_VALUES = (
@@ -23,41 +24,52 @@ LATEST_VALUES = (
 )
 
 
-def maintain_board(readings: DataFrame, board: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def maintain_board(readings: DataFrame, board: SiteTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep ``board`` equal to each site's newest capture in the stream ``readings``."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        board.replace(current_board(batch.unionByName(board.read())))
-        board.discard_own_history()
+        board.update(batch, lambda old, new: current_board(old.unionByName(new)))
 
     return start(readings, merge, checkpoint, every)
 
 
-def upsert_latest_values(table: Store, readings: DataFrame) -> None:
-    """Merge ``readings`` that have a ratio into a table of :data:`LATEST_VALUES`, creating it if need be."""
-    new = readings.where(F.col("ratio").isNotNull()).withColumn("first_seen", F.col("captured_at"))
-    merged = (
-        table.read()
-        .unionByName(new.select(*table.schema.names))
-        .groupBy(*UNIT)
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            latest(F.struct("captured_at", "row_order", "applicants", "ratio")).alias("last"),
-            F.max("ingested_at").alias("ingested_at"),
-        )
+def _as_values(readings: DataFrame) -> DataFrame:
+    return readings.where(F.col("ratio").isNotNull()).withColumn("first_seen", F.col("captured_at"))
+
+
+def _latest_values(values: DataFrame, *keys: str) -> DataFrame:
+    units = values.groupBy(*UNIT, *keys).agg(
+        F.min("first_seen").alias("first_seen"),
+        latest(F.struct("captured_at", "row_order", "applicants", "ratio")).alias("last"),
+        F.max("ingested_at").alias("ingested_at"),
     )
-    table.replace(merged.select(*UNIT, "first_seen", "last.*", "ingested_at"))
-    table.discard_own_history()
+    return units.select(*UNIT, "first_seen", "last.*", "ingested_at", *keys)
+
 
+def _merge_values(old: DataFrame, new: DataFrame) -> DataFrame:
+    return _latest_values(old.unionByName(new.select(*old.columns)))
+
+
+def upsert_latest_values(table: SiteTable, readings: DataFrame) -> None:
+    """Merge ``readings`` that have a ratio into a table of :data:`LATEST_VALUES`, creating it if need be."""
+    table.update(_as_values(readings), _merge_values, table.progress())
 
-def load_by_day(table: Store, history: DataFrame) -> None:
-    """Upsert one UTC day of ``ingested_at`` after another, going on from the last day that the table has."""
-    ingested_at, day_of_ingest = F.col("ingested_at"), period_number("ingested_at", DAY)
 
-    def start_of(day: int) -> Column:
-        return F.timestamp_micros(F.lit(day * DAY))
+def load_by_day(table: SiteTable, history: DataFrame) -> None:
+    """Upsert, oldest first, each UTC day of ``ingested_at`` that the table doesn't include as it is now.
 
-    last_day = table.read().agg(F.max(day_of_ingest)).first()[0] if table.exists() else None
-    waiting = history if last_day is None else history.where(ingested_at >= start_of(last_day))
-    for (day,) in sorted(waiting.select(day_of_ingest).distinct().collect()):
-        upsert_latest_values(table, history.where((ingested_at >= start_of(day)) & (ingested_at < start_of(day + 1))))
+    The table notes a checksum of each day's readings. A day that comes late, or gains rows later, is thus loaded
+    like any other. The waiting days are read and reduced together, once.
+    """
+    dated, loaded = history.withColumn("day", period_number("ingested_at", DAY)), table.progress() or {}
+    checksum = F.sum(F.xxhash64(*READING).cast("decimal(20,0)")).cast("string")
+    days = sorted(dated.groupBy("day").agg(checksum).collect())
+    if not (waiting := {day: checksum for day, checksum in days if loaded.get(str(day)) != checksum}):
+        return
+    since = F.col("ingested_at") >= F.timestamp_micros(F.lit(min(waiting) * DAY))
+    with discarding_intermediates(history.sparkSession):
+        values = _as_values(dated.where(since & F.col("day").isin(*waiting)))
+        by_day = materialize(_latest_values(values, "day"), partition_by=["day"])
+        for day, checksum in waiting.items():
+            loaded[str(day)] = checksum
+            table.update(by_day.where(F.col("day") == day), _merge_values, progress=loaded)

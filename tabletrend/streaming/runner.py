@@ -9,42 +9,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabletrend.files import input_file_count
+from tabletrend.files import Folder, input_file_count
 from tabletrend.session import discarding_intermediates, is_local, setting
 from tabletrend.sources.store import Store
-from tabletrend.sources.tables import read_table, table_path
+from tabletrend.sources.tables import STORED_AS, read_stored, read_table, table_path
 
 # However long a stream was down, one batch takes no more than this many files for each core.
 _MAX_FILES_PER_CORE = 4
+_POLL_SECONDS = 5
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark ignores a file that is this much older than the newest. Ten thousand years reach back past any time stamp.
+_ANY_AGE = "3652500d"
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None, **options: object
 ) -> DataFrame:
-    """The Parquet files that are in ``folder`` or land there later."""
-    # By default, Spark ignores a file that lands with a time stamp a week older than the newest.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    """The Parquet files that are in ``folder`` or land there later, read with Spark's ``options``."""
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **options)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(folder))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], inbox: str, batches: int = 3
-) -> DataFrame:
-    """Columns of an input table as a stream that catches up in about this many ``batches``, more if it is large.
+class TableFeed:
+    """Columns of an input table as a ``stream`` that catches up in about this many ``batches``, more if it is large.
 
-    A table that is a folder is watched where it lies. A file stream can't split a single file, so such a
-    table is first copied into ``inbox`` in consecutive pieces; a restart finds and reuses them.
+    A table that is a folder of files is watched where it lies. Spark can neither split a single file nor notice that
+    it was rewritten, and can't tell which parts of a stored table are committed. So whatever is new in those is
+    copied to the folder ``inbox``, which notes the versions of the source that it holds.
     """
-    table, cores = read_table(spark, data_dir, name).select(*columns), spark.sparkContext.defaultParallelism
-    folder, files = table_path(data_dir, name), input_file_count(table)
-    if files == 1 and table.inputFiles()[0].endswith(f"/{name}.parquet"):
-        pieces = Store(spark, inbox, table.schema)
-        if not pieces.exists():
-            pieces.commit(pieces.stage(table, maxRecordsPerFile=math.ceil(table.count() / (batches * cores))))
-        folder, files = f"{inbox}/{pieces.parts()[0]}", input_file_count(pieces.read())
-    files_per_batch = min(math.ceil(files / batches) or cores, _MAX_FILES_PER_CORE * cores)
-    return watch_folder(spark, folder, table.schema, files_per_batch)
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], inbox: str, batches: int = 3
+    ):
+        table, cores = read_table(spark, data_dir, name).select(*columns), spark.sparkContext.defaultParallelism
+        self._spark, self._data, self._name, self._pieces = spark, Folder(spark, data_dir), name, batches * cores
+        self._file = next((file for file in (f"{name}.parquet", f"{name}.json") if self._data.exists(file)), None)
+        in_place = self._file == f"{name}.parquet" and self._data.file_version(self._file) is None
+        self._inbox = None if in_place else Store(spark, inbox, table.schema)
+        self._top_up()
+
+        folder, waiting = (table_path(data_dir, name), table) if in_place else (inbox, self._inbox.read())
+        files_per_batch = min(math.ceil(input_file_count(waiting) / batches) or cores, _MAX_FILES_PER_CORE * cores)
+        self.stream = watch_folder(spark, folder, table.schema, files_per_batch, recursiveFileLookup=not in_place)
+
+    def _top_up(self) -> None:
+        if (inbox := self._inbox) is None:
+            return
+        source, held = (self._spark, self._data.uri, self._name), set(inbox.progress() or ())
+        if self._file:
+            versions = [self._data.file_version(self._file)]
+        else:
+            versions = Store(self._spark, f"{self._data.uri}/{STORED_AS[self._name]}").parts()
+        if inbox.exists() and held.issuperset(versions):
+            return
+        new = read_table(*source) if self._file else read_stored(*source, sorted(set(versions) - held))
+        new = new.select(*inbox.schema.names)
+        rows_per_piece = math.ceil(new.count() / self._pieces)
+        if self._file and inbox.exists():
+            new = new.subtract(inbox.read())
+        inbox.commit(inbox.stage(new, maxRecordsPerFile=rows_per_piece), progress=versions)
+
+    def supply(self, query: StreamingQuery) -> None:
+        """Wait for a query on this stream to end, and meanwhile pass on what the table gains."""
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                self._top_up()
+        finally:
+            query.stop()
 
 
 def _state_partitions(spark: SparkSession) -> int:
