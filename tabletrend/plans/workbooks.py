@@ -9,21 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrend.functions.text import blank_if_null
+from tabletrend.functions.text import blank_if_null, strip_text
 from tabletrend.operators import layouts
 from tabletrend.operators.observations import extract_observations, first_observations
 from tabletrend.operators.readings import with_blank_labels
 from tabletrend.operators.trend import trend_rows
 from tabletrend.presets import CURRENT_SEASON
 from tabletrend.schemas import LABELS
-from tabletrend.session import materialize, output_folder
-from tabletrend.sources import migration
+from tabletrend.session import materialize, output_folder, tidy
+from tabletrend.sources import migration, workbook_sync
 from tabletrend.sources import workbook_reader as reader
 from tabletrend.sources.store import publish
 from tabletrend.sources.tables import find_table, read_table, read_tables
 from tabletrend.sources.workbook_writer import save_workbooks
 
 
+@tidy
 def _track(
     spark: SparkSession, data_dir: str, output_dir: str | None, *wanted: layouts.Layout, strict: bool = False
 ) -> DataFrame:
@@ -81,6 +82,7 @@ def keyword_trend_job(spark: SparkSession, data_dir: str, output_dir: str | None
     return _track(spark, data_dir, output_dir, layouts.KEYWORD)
 
 
+@tidy
 def first_run_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, season: int = CURRENT_SEASON
 ) -> DataFrame:
@@ -90,9 +92,9 @@ def first_run_workbooks(
     """
     captures, sites = read_tables(spark, data_dir, "captures", "sites")
     folder = f"{output_folder(spark, output_dir, 'first_run_workbooks')}/workbooks"
-    existing = reader.list_workbook_folder(spark, folder, season)
+    existing = reader.workbook_files(spark, folder, season, sites).select("site", "season")
     if (workbooks := find_table(spark, data_dir, "workbooks")) is not None:
-        existing = existing.unionByName(workbooks)
+        existing = existing.union(workbooks.select("site", "season"))
     new_sites = sites.join(existing.where(F.col("season") == season), "site", "anti")
     rows = first_observations(captures, new_sites).withColumns(
         {"position": F.col("row_order"), "cells": F.array(F.struct("snapshot", "ratio"))}
@@ -107,7 +109,7 @@ def _workbooks(
     spark: SparkSession, data_dir: str, workbooks_dir: str | None, season: int = CURRENT_SEASON
 ) -> DataFrame:
     if workbooks_dir:
-        return reader.list_workbook_folder(spark, workbooks_dir, season)
+        return reader.list_workbook_folder(spark, workbooks_dir, season, find_table(spark, data_dir, "sites"))
     return read_table(spark, data_dir, "workbooks")
 
 
@@ -118,6 +120,7 @@ def _open_or_quarantine(workbooks: DataFrame, folder: str) -> DataFrame:
     return opened
 
 
+@tidy
 def update_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -127,18 +130,48 @@ def update_workbooks(
 ) -> DataFrame:
     """Merge the waiting pages into each site's workbook of ``season``, and save it wider.
 
-    No old value is lost or changed. An unusable workbook is quarantined, and its site starts afresh.
+    No old ratio is lost or changed, but the sheet is built anew, without notes; ``sync_workbooks`` keeps those.
+    An unusable workbook is quarantined, and its site starts afresh.
     """
     captures, sites = read_tables(spark, data_dir, "captures", "sites")
     folder = output_folder(spark, output_dir, "update_workbooks")
     existing = _workbooks(spark, data_dir, workbooks_dir, season).where(F.col("season") == season)
     observations = extract_observations(captures, sites.join(existing, "site", "semi"))
-    rows = migration.extend_workbooks(reader.workbook_cells(_open_or_quarantine(existing, folder)), observations)
+    cells = reader.workbook_cells(_open_or_quarantine(existing, folder))
+    rows = materialize(migration.extend_workbooks(cells, observations))
     save_workbooks(rows, f"{folder}/workbooks")
     values = with_blank_labels(rows).select("site", "position", *LABELS, "occurrence", F.inline("cells"))
     return values.drop("has_track", "has_college")
 
 
+@tidy
+def sync_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbooks_dir: str | None = None,
+    season: int = CURRENT_SEASON,
+) -> DataFrame:
+    """Create each site's workbook or widen it in place, losing no row, note or file name.
+
+    It works on ``workbooks_dir`` or else the output's ``workbooks``. A site without a file of ``season`` there starts
+    from its workbook in the input table, if it has one. Unusable workbooks stay as they are, and are listed with a
+    reason in the table ``unusable``. Returns the non-blank cells of the saved sheets, as read back and stripped.
+    """
+    captures, sites = read_tables(spark, data_dir, "captures", "sites")
+    output = output_folder(spark, output_dir, "sync_workbooks")
+    folder = workbooks_dir or f"{output}/workbooks"
+    existing = materialize(reader.list_workbook_folder(spark, folder, season, sites).where(F.col("season") == season))
+    if (table := find_table(spark, data_dir, "workbooks")) is not None:
+        unfiled = table.where(F.col("season") == season).join(existing, "site", "anti")
+        existing = existing.unionByName(unfiled, allowMissingColumns=True)
+    opened = materialize(workbook_sync.open_whole_sheets(existing))
+    publish(opened.where(F.col("problem").isNotNull()).drop("content", "header", "line"), f"{output}/unusable")
+    saved = workbook_sync.sync_workbooks(opened, materialize(extract_observations(captures, sites)), folder)
+    return reader.read_saved_cells(saved, folder).withColumn("cell_text", strip_text("cell_text"))
+
+
+@tidy
 def export_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the history as one trend workbook per site. Returns every cell as read back from the files."""
     folder = f"{output_folder(spark, output_dir, 'export_workbooks')}/workbooks"
@@ -146,6 +179,7 @@ def export_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None
     return reader.read_saved_cells(saved, folder)
 
 
+@tidy
 def import_workbooks(
     spark: SparkSession,
     data_dir: str,
@@ -164,6 +198,7 @@ def audit_workbooks(spark: SparkSession, data_dir: str, workbooks_dir: str | Non
     return migration.audit_workbooks(reader.open_workbooks(_workbooks(spark, data_dir, workbooks_dir)))
 
 
+@tidy
 def repair_stacked_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, workbooks_dir: str | None = None
 ) -> DataFrame:
@@ -175,6 +210,7 @@ def repair_stacked_workbooks(
     return rows.drop("cells")
 
 
+@tidy
 def merge_legacy_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Migrate old workbooks and the stored history into the table ``merged``, keyed without quota."""
     workbooks, history = read_tables(spark, data_dir, "workbooks", "ratio_history")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.batches import map_values
 from tabletrend.files import Folder
+from tabletrend.sources.listing import list_files, with_content
 
 _PATH = r"\Apages/([^/]+)/(?!0000)([0-9]{8}T(?:[01][0-9]|2[0-3])[0-5][0-9][0-5][0-9])Z\.html\z"
 # Where year, month, day, hour, minute and second stand in a file's time stamp: (position, length).
@@ -18,15 +19,12 @@ _KOREAN_CHARSETS = ("euc-kr", "cp949")
 
 
 def list_page_folder(spark: SparkSession, folder: str, charset: str | None = None) -> DataFrame:
-    """The files ``<folder>/<site>/<time>.html``, all in one ``charset``, in the schema of ``page_files``.
-
-    Spark leaves out files of zero bytes and names that start with ``.`` or ``_``.
-    """
-    uri = Folder(spark, folder).uri
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(uri)
-    return files.select(
-        F.concat(F.lit("pages"), F.substr("path", F.lit(len(uri) + 1))).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
+    """Every file in a folder of ``<site>/<time>.html``, all in one ``charset``, in the schema of ``page_files``."""
+    if not Folder(spark, folder).exists():
+        raise FileNotFoundError(f"The folder {folder} is missing.")
+    return with_content(list_files(spark, folder, recursive=True), folder).select(
+        F.concat(F.lit("pages/"), "file_name").alias("path"),
+        "modified_at",
         F.lit(charset).cast("string").alias("charset"),
         "content",
     )

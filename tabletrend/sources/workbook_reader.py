@@ -9,12 +9,13 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrend.batches import map_rows
+from tabletrend.batches import map_rows, map_values
 from tabletrend.files import Folder, TaskFolder
 from tabletrend.functions.text import clean_text, strip_text
 from tabletrend.operators.rows import with_occurrence
 from tabletrend.schemas import KEY, LABELS, WORKBOOK, WORKBOOKS
 from tabletrend.session import spread
+from tabletrend.sources.listing import list_files, with_content
 from tabletrend.sources.workbook_writer import workbook_name
 from tabletrend.sources.xlsx import Row, read_first_sheet
 
@@ -22,7 +23,7 @@ from tabletrend.sources.xlsx import Row, read_first_sheet
 FIELD_OF_HEADER = {"전형명": "track", "단과대명": "college", "학과명": "major", "모집단위": "major", "모집인원": "quota"}
 _SNAPSHOT_HEADER = re.compile(r"\d{4}-\d\d-\d\d \d\d:\d\d", re.ASCII)
 # A file is named for its site, optionally followed by the season and "early admission ratio trend".
-_FILE_NAME = r"/([^/]*?)(?:_([0-9]{4})_수시_경쟁률_추이)?\.xlsx\z"
+_FILE_NAME = r"(?s)\A(.*?)(?:_([0-9]{4})_수시_경쟁률_추이)?\.xlsx\z"
 
 _SHEET_ROW = """row_no bigint, track string, college string, major string, quota string,
     cells array<struct<snapshot: string, ratio: string>>"""
@@ -33,16 +34,22 @@ class NoMajorColumn(ValueError):
     """A sheet's header names no major, so its rows can't be told apart."""
 
 
-def _under_headers(rows: Iterator[Row]) -> Iterator[tuple]:
-    """The rows below the header, with their cells named by it. Of equal headers the leftmost counts."""
-    first_number, header = next(rows, (1, []))
+def named_columns(first_row: Row) -> dict[str, int]:
+    """The column of each field and snapshot that a sheet's header names, in order. Of equals the leftmost counts."""
+    number, header = first_row
     column_of = {}
-    for column, text in sorted(header) if first_number == 1 else ():
+    for column, text in sorted(header) if number == 1 else ():
         text = text.strip()
         if text in FIELD_OF_HEADER or _SNAPSHOT_HEADER.fullmatch(text):
             column_of.setdefault(FIELD_OF_HEADER.get(text, text), column)
     if "major" not in column_of:
         raise NoMajorColumn("The first row names no major column.")
+    return column_of
+
+
+def _under_headers(rows: Iterator[Row]) -> Iterator[tuple]:
+    """The rows below the header, with their cells named by it."""
+    column_of = named_columns(next(rows, (1, [])))
     key_columns = [column_of.pop(field, None) for field in KEY]
     snapshot_of = {column: snapshot for snapshot, column in column_of.items()}
     for number, cells in rows:
@@ -51,38 +58,53 @@ def _under_headers(rows: Iterator[Row]) -> Iterator[tuple]:
         yield number - 2, *labels, [(snapshot_of[column], text) for column, text in cells if column in snapshot_of]
 
 
+def try_reading(content: bytes | None, interpret: Callable) -> tuple[list, str | None, str | None]:
+    """All that ``interpret`` makes of a workbook's first sheet, or else nothing, with a problem and a reason."""
+    try:
+        # Damage may show only at the end, and must leave no rows.
+        return list(interpret(read_first_sheet(io.BytesIO(content or b"")))), None, None
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damaged bytes surface as almost any error of the zip, zlib and XML readers.
+        problem = "no_major_column" if isinstance(error, NoMajorColumn) else "unreadable"
+        return [], problem, repr(error) if content else "The file is empty."
+
+
 def _open_each(workbooks: Iterator[tuple]) -> Iterator[tuple]:
     for *workbook, content in workbooks:
-        try:
-            # Damage may show only at the end, and must leave no rows.
-            rows = list(_under_headers(read_first_sheet(io.BytesIO(content or b""))))
-        except MemoryError:
-            raise
-        except Exception as error:
-            # Damaged bytes surface as almost any error of the zip, zlib and XML readers.
-            problem = "no_major_column" if isinstance(error, NoMajorColumn) else "unreadable"
-            yield *workbook, content, problem, repr(error) if content else "The file is empty.", None
-        else:
-            yield from ((*workbook, None, None, None, row) for row in rows or [None])
-
-
-def list_workbook_folder(spark: SparkSession, folder: str, season: int) -> DataFrame:
-    """The files ``<folder>/<site>.xlsx`` as they are now, in the schema of ``workbooks``.
-
-    A file's name may tell another ``season``. A missing folder has no workbooks.
+        rows, problem, reason = try_reading(content, _under_headers)
+        yield from ((*workbook, problem and content, problem, reason, row) for row in rows or [None])
+
+
+def workbook_files(spark: SparkSession, folder: str, season: int, sites: DataFrame | None = None) -> DataFrame:
+    """The listing of the files ``<folder>/<site>.xlsx``, each with its ``workbook_id``, ``site`` and ``season``.
+
+    A file's name may tell another ``season``. One with the name that a site in ``sites`` is saved under is that
+    site's, even if the name had to be shortened. A missing folder has no workbooks.
     """
-    paths = [str(folder)] if Folder(spark, folder).exists() else []
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths)
-    file_name, site, named_season = (F.regexp_extract("path", _FILE_NAME, group) for group in range(3))
-    return files.select(
-        F.xxhash64(file_name, F.lit(season)).alias("workbook_id"),
-        F.coalesce(F.try_url_decode(F.replace(site, F.lit("+"), F.lit("%2B"))), site).alias("site"),
-        F.coalesce(named_season.try_cast("int"), F.lit(season)).alias("season"),
-        F.col("modificationTime").alias("saved_at"),
-        "content",
+    site, named_season = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2))
+    site = F.coalesce(F.try_url_decode(F.replace(site, F.lit("+"), F.lit("%2B"))), site)
+    files = list_files(spark, folder).where(F.col("file_name").endswith(".xlsx"))
+    if sites is not None:
+        owners = sites.select("site", map_values(workbook_name, "string", "site").alias("file_name"))
+        files = files.join(owners, "file_name", "left")
+        site, named_season = F.coalesce("site", site), F.when(F.col("site").isNull(), named_season)
+    return files.withColumns(
+        {
+            "workbook_id": F.xxhash64("file_name", F.lit(season)),
+            "site": site,
+            "season": F.coalesce(named_season.try_cast("int"), F.lit(season)),
+        }
     )
 
 
+def list_workbook_folder(spark: SparkSession, folder: str, season: int, sites: DataFrame | None = None) -> DataFrame:
+    """The :func:`workbook_files` in the schema of ``workbooks``, and with their ``file_name``."""
+    files = with_content(workbook_files(spark, folder, season, sites), folder)
+    return files.select(*WORKBOOK, F.col("modified_at").alias("saved_at"), "content", "file_name")
+
+
 def open_workbooks(workbooks: DataFrame) -> DataFrame:
     """One row per ``sheet_row`` of each workbook's first sheet, or a single one without if it has none.
 
@@ -130,18 +152,18 @@ def import_workbooks(opened: DataFrame) -> DataFrame:
 
 
 def _read_files(saved: DataFrame, folder: str, interpret: Callable, schema: str) -> DataFrame:
-    """Stream the workbooks of the keys in the one column of ``saved``, without listing the folder."""
+    """Stream the workbooks of the keys in the first column of ``saved``. A second column may name their files."""
     uri = Folder(saved.sparkSession, folder).uri
 
     def read(keys: Iterator[tuple]) -> Iterator[tuple]:
         files = TaskFolder(uri)
-        for (key,) in keys:
-            with files.open(workbook_name(key)) as source:
-                yield from ((key, *row) for row in interpret(read_first_sheet(source)))
+        for key, *name in keys:
+            with files.open(name[0] if name else workbook_name(key)) as source:
+                yield from ((key, *row) for row in interpret(read_first_sheet(source, check_all_parts=False)))
 
     # A key is a few bytes and its file is not, so Spark can't size these tasks itself.
     dealt = saved.repartition(saved.sparkSession.sparkContext.defaultParallelism)
-    return map_rows(dealt, read, f"{saved.schema.toDDL()}, {schema}")
+    return map_rows(dealt, read, f"{saved.schema[:1].toDDL()}, {schema}")
 
 
 def read_saved_rows(saved: DataFrame, folder: str) -> DataFrame:

@@ -80,16 +80,32 @@ def _entry(name: str) -> zipfile.ZipInfo:
     return entry
 
 
-def write_sheet(target: BinaryIO, rows: Iterable[Row], width: int, huge: bool = False) -> None:
+def _write_other_parts(archive: zipfile.ZipFile, base: bytes | None) -> str:
+    """Write all parts but the first sheet, and return the name that it must have."""
+    if base is None:
+        for name, xml in _FIXED_PARTS.items():
+            archive.writestr(_entry(name), _PROLOG + xml)
+        return _SHEET_PART
+    with zipfile.ZipFile(io.BytesIO(base)) as old:
+        sheet, _ = _first_sheet(old)
+        # Excel rebuilds a missing list of formulas, but rejects one that names cells without any.
+        for name in sorted(set(old.namelist()) - {sheet, "xl/calcChain.xml"}):
+            archive.writestr(_entry(name), old.read(name))
+    return sheet
+
+
+def write_sheet(
+    target: BinaryIO, rows: Iterable[Row], width: int, huge: bool = False, base: bytes | None = None
+) -> None:
     """Write rows of up to ``width`` columns, in ascending order, as text. Null and ``''`` leave a cell empty.
 
+    They become the only sheet of a new workbook, or replace the first sheet in a copy of the workbook ``base``.
     Equal rows give equal bytes. A sheet whose XML may pass 2 GB must be marked ``huge``.
     """
     letters = [""] + [_column_letters(number) for number in range(1, width + 1)]
     with zipfile.ZipFile(target, "w") as archive:
-        for name, xml in _FIXED_PARTS.items():
-            archive.writestr(_entry(name), _PROLOG + xml)
-        with io.TextIOWrapper(archive.open(_entry(_SHEET_PART), "w", force_zip64=huge), "utf-8", newline="") as sheet:
+        part = _write_other_parts(archive, base)
+        with io.TextIOWrapper(archive.open(_entry(part), "w", force_zip64=huge), "utf-8", newline="") as sheet:
             sheet.write(f"{_PROLOG}<worksheet {_MAIN}><sheetData>")
             for number, cells in rows:
                 filled = [
@@ -160,15 +176,21 @@ def _numbered(rows: Iterable[ElementTree.Element], shared: list[str]) -> Iterato
         yield number, cells
 
 
-def read_first_sheet(source: BinaryIO) -> Iterator[Row]:
+def _first_sheet(archive: zipfile.ZipFile) -> tuple[str, dict[str, str]]:
+    """The part that is the first sheet in tab order, and all the workbook's links."""
+    workbook = _links(archive, "")["officeDocument"]
+    links = _links(archive, workbook)
+    tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
+    (sheet,) = [links[value] for name, value in tab.attrib.items() if name.endswith("}id")]
+    return sheet, links
+
+
+def read_first_sheet(source: BinaryIO, check_all_parts: bool = True) -> Iterator[Row]:
     """The rows of the first sheet in tab order, without their empty cells. Numbers are given as stored."""
     with zipfile.ZipFile(source) as archive:
-        if damaged := archive.testzip():
+        if check_all_parts and (damaged := archive.testzip()):
             raise zipfile.BadZipFile(f"Damaged part {damaged}")
-        workbook = _links(archive, "")["officeDocument"]
-        links = _links(archive, workbook)
-        tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
-        (sheet,) = [links[value] for name, value in tab.attrib.items() if name.endswith("}id")]
+        sheet, links = _first_sheet(archive)
         strings = _children(archive, links["sharedStrings"], "{*}sst") if "sharedStrings" in links else ()
         shared = [_string(item) for item in strings]
         yield from _numbered(_children(archive, sheet, "{*}worksheet/{*}sheetData"), shared)

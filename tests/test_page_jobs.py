@@ -159,13 +159,19 @@ def test_read_captures_from_a_folder(spark, tmp_path):
         "가 나%20+/20250908T010203Z.html": "표 똠".encode("cp949"),
         "b/20250908T010203Z.html": b"\xef\xbb\xbf" + "표".encode(),
         "b/20250908T010204Z.html.tmp": b"x",
+        "b/20250908T010205Z.html": b"",
+        "_b/20250908T010203Z.html": b"x",
+        ".stray": b"x",
     }
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     result = pages.read_captures(spark, "unused", pages_dir=folder, charset="euc-kr")
     assert tuples(result, order="path") == [
+        ("pages/.stray", None, None, "bad_path", None),
+        ("pages/_b/20250908T010203Z.html", "_b", at("01:02:03"), "ok", "x"),
         ("pages/b/20250908T010203Z.html", "b", at("01:02:03"), "ok", "표"),
         ("pages/b/20250908T010204Z.html.tmp", None, None, "bad_path", None),
+        ("pages/b/20250908T010205Z.html", "b", at("01:02:05"), "empty", None),
         ("pages/가 나%20+/20250908T010203Z.html", "가 나%20+", at("01:02:03"), "ok", "표 똠"),
     ]

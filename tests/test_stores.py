@@ -8,14 +8,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tabletrend.plans import stores
+from tabletrend.plans import stores, workbooks
 from tabletrend.plans.stores_sql import BACKFILL_REPAIRED_LAYOUTS_SQL, UPSERT_LATEST_VALUES_SQL
 from tabletrend.schemas import OBSERVATION, OBSERVATIONS
-from tabletrend.session import discarding_intermediates, materialize, shared_folder
+from tabletrend.session import discarding_intermediates, materialize, shared_folder, tidy
 from tabletrend.sources.history import COMPACTED, History
 from tabletrend.sources.store import Store, publish, read_published
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, at, file_states, stop_at_call, tuples
+from tests.awkward import write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, file_states, input_rows, stop_at_call, tuples
 
 
 def page(spark, time: str, *ratios: str | None, site: str = "a"):
@@ -157,6 +158,50 @@ def test_upserts_go_on_after_a_stop(spark, awkward_dir, tmp_path):
     assert_matches_sql(stores.upsert_latest_values(spark, awkward_dir, tmp_path), UPSERT_LATEST_VALUES_SQL, awkward_dir)
 
 
+def test_days_that_come_in_reverse_order_or_grow_later_are_upserted(spark, awkward_dir, tmp_path):
+    rows = sorted(input_rows(awkward_dir, "ratio_history"), key=lambda row: row["ingested_at"], reverse=True)
+    for count in (len(rows) // 3, len(rows) * 2 // 3, len(rows)):
+        data = write_tables(tmp_path / "in", ratio_history=rows[:count])
+        loaded = stores.upsert_latest_values(spark, data, tmp_path)
+    assert_matches_sql(loaded, UPSERT_LATEST_VALUES_SQL, awkward_dir)
+    files = file_states(tmp_path)
+    stores.upsert_latest_values(spark, data, tmp_path)
+    assert file_states(tmp_path) == files
+
+
+def test_read_history_job(spark, tmp_path):
+    assert stores.read_history(spark, tmp_path).isEmpty()
+    History(spark, tmp_path / "history").append(page(spark, "10:00", "1.5").drop("quota"), "old")
+    assert tuples(stores.read_history(spark, tmp_path)) == [
+        ("a", at("10:00"), 0, date(2025, 9, 8), "10:00", None, None, "", "Law", "", "5", "1.5", 1)
+    ]
+
+
+def test_a_small_ingest_makes_one_file_per_date(spark, history):
+    history.append(page(spark, "10:00", *"12345678").union(page(spark, "2025-09-09 10:00", *"12345678")), "first")
+    assert len(history.read().inputFiles()) == 2
+
+
+def test_merging_small_parts_leaves_a_large_one_alone(spark, tmp_path):
+    store = Store(spark, tmp_path, "id bigint")
+    for rows in (100_000, 1, 1, 1):
+        store.commit(store.stage(spark.range(rows)), progress=rows)
+    large = store.parts()[0]
+    store.merge_small_parts(max_parts=3)
+    assert (store.parts()[:-1], store.read().count(), store.progress()) == ([large], 100_003, 1)
+
+
+def test_a_job_leaves_only_the_intermediate_tables_that_its_result_reads(spark, awkward_dir, tmp_path):
+    def tables() -> int:
+        return len(list(Path(shared_folder(spark)).glob("*/step-*")))
+
+    before = tables()
+    workbooks.import_workbooks(spark, awkward_dir, tmp_path)
+    assert tables() == before
+    result = tidy(lambda df: materialize(materialize(df)))(spark.range(3))
+    assert tables() == before + 1 and result.count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 

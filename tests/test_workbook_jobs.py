@@ -261,3 +261,21 @@ def test_exported_workbooks_can_be_imported_from_their_folder(spark, awkward_dir
     ]
     imported = workbooks.import_workbooks(spark, "unused", workbooks_dir=tmp_path / "workbooks")
     assert sorted(tuples(imported, "site", "row_no", "snapshot", "ratio")) == sorted(expected)
+
+
+def test_empty_and_underscored_files_in_a_folder_are_audited(spark, tmp_path):
+    (tmp_path / "a.xlsx").write_bytes(b"")
+    (tmp_path / "_b.xlsx").write_bytes(workbook(STACKED))
+    audit = workbooks.audit_workbooks(spark, "unused", workbooks_dir=tmp_path)
+    assert tuples(audit, "site", "status", order="site") == [("_b", "stacked"), ("a", "unreadable")]
+
+
+def test_the_workbook_of_a_site_with_a_very_long_name_is_found_again(spark, tmp_path):
+    site = "가" * 70
+    captures = [(site, at(time), at(time), "<table><tr><td>Arts<td>Law<td>1<td>2<td>3") for time in ("10:00", "11:00")]
+    data = write_tables(tmp_path / "in", sites=[{"site": site, "layout": "college"}], captures=captures)
+    workbooks.college_trend_job(spark, data, tmp_path)
+    files = file_states(tmp_path, "*.xlsx")
+    assert workbooks.first_run_workbooks(spark, data, tmp_path).isEmpty()
+    assert file_states(tmp_path, "*.xlsx") == files
+    assert tuples(workbooks.audit_workbooks(spark, data, tmp_path / "workbooks"), "site", "snapshots") == [(site, 2)]
