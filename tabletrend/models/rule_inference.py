@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabletrend.operators.grid import field_texts
 from tabletrend.schemas import CAPTURE, FIELDS
 
 
@@ -18,8 +19,9 @@ def infer_layout_rules(records: DataFrame) -> DataFrame:
     For each width, the shape on the newest page wins, so that a redesign takes effect at once; if several
     are there, the one seen most. ``support`` is the number of rows with that shape and ``confidence``
     their share of the width's rows. A low one means that width alone can't tell the shapes apart.
+    Rules see only td cells, so a field that is printed in a th gets none.
     """
-    sources = F.array(*[F.when(F.col(field).isNotNull(), _rule(field)) for field in FIELDS])
+    sources = F.array(*map(_rule, FIELDS))
     votes = records.groupBy("site", "cell_count", F.array_compact(sources).alias("shape")).agg(
         F.max("captured_at").alias("last_seen"), F.count("*").alias("support")
     )
@@ -40,18 +42,24 @@ def infer_layout_rules(records: DataFrame) -> DataFrame:
 
 
 def _rule(field: str) -> Column:
-    return F.struct(F.lit(field).alias("field_name"), F.col(f"{field}.cell_idx").alias("cell_idx"))
+    cell_idx = F.col(f"{field}.cell_idx")
+    rule = F.struct(F.lit(field).alias("field_name"), cell_idx.alias("cell_idx"))
+    return F.when(cell_idx.isNotNull() | F.col(f"{field}.is_carried"), rule)
 
 
 def compare_with_rules(proposed: DataFrame, sites: DataFrame, layout_rules: DataFrame) -> DataFrame:
-    """Add the site's ``layout``, and a ``status``: whether its rule is ``new``, ``confirmed`` or ``changed``."""
+    """Add the site's ``layout``, and a ``status``: whether its rule is ``new``, ``confirmed`` or ``changed``.
+
+    A written rule is confirmed if it takes the same cell and, where the site's pages carry the field, anchors it.
+    """
     from_left = F.when(F.col("cell_idx") < 0, F.col("cell_idx") + F.col("cell_count")).otherwise(F.col("cell_idx"))
     written = layout_rules.select(
-        "layout", "cell_count", "field_name", F.struct(from_left.alias("cell_idx")).alias("written")
+        "layout", "cell_count", "field_name", F.struct(from_left.alias("cell_idx"), "anchors").alias("written")
     )
+    carries_alike = F.col("written.anchors") | ~F.col("anchors")
     status = (
         F.when(F.col("written").isNull(), "new")
-        .when(F.col("written.cell_idx").eqNullSafe(F.col("cell_idx")), "confirmed")
+        .when(F.col("written.cell_idx").eqNullSafe(F.col("cell_idx")) & carries_alike, "confirmed")
         .otherwise("changed")
     )
     return (
@@ -64,7 +72,7 @@ def compare_with_rules(proposed: DataFrame, sites: DataFrame, layout_rules: Data
 def layout_accuracy(decoded: DataFrame, records: DataFrame) -> DataFrame:
     """Per site and field, how many of the records that its layout ``decoded`` differ from the grid's."""
     row = (*CAPTURE, "row_idx")
-    truth = records.select(*row, *[F.col(f"{field}.text").alias(f"true_{field}") for field in FIELDS])
+    truth = records.select(*row, *[text.alias(f"true_{field}") for field, text in field_texts().items()])
     differences = {field: F.col(field) != F.col(f"true_{field}") for field in FIELDS}
     verdicts = F.map_from_arrays(F.lit(list(differences)), F.array(*differences.values()))
     return (

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletrend.functions.measures import is_count, is_ratio, is_total
+from tabletrend.functions.measures import is_count, is_ratio
+from tabletrend.functions.text import qualified_label
+from tabletrend.operators.layouts import SUBJECT
 from tabletrend.schemas import CAPTURE, FIELDS, MEASURES
 
 # What pages call the column of each field, without spaces.
@@ -14,10 +16,18 @@ FIELD_HEADERS = {
     "series": ("계열",),
     "college": ("대학", "단과대", "단과대명", "단과대학"),
     "major": ("모집단위", "학과", "학과명", "전공"),
+    SUBJECT: ("실기", "실기과목", "실기종목"),
     "quota": ("모집인원", "모집정원"),
     "applicants": ("지원인원", "지원자", "지원자수"),
     "ratio": ("경쟁률",),
 }
+# A header, or a header above one, that says "last year". Its column holds no field.
+_LAST_YEAR = r"(?U)\A(?:전\s*년|작\s*년)(?:\s*도)?(?:\z|\s*[경지모])"
+# A label that is or ends in the word for a sum, subtotal, total or grand total.
+_TOTAL = r"(?U)(?:\A|(?:\A|\s)[소합총]\s*)계\z"
+# The header "category", under which a summary lists the page's other tables.
+_CATEGORY = r"(?U)\A구\s*분\z"
+_GROUP_LABELS = tuple(field for field in FIELDS if field not in MEASURES)
 _TABLE = (*CAPTURE, "table_idx")
 
 
@@ -27,31 +37,47 @@ def _field_named(header: Column) -> Column:
 
 
 def _table_columns(slots: DataFrame) -> DataFrame:
-    """One row per column of a table: the field its header names, what it mostly holds, and its data ``slots``."""
-    text, is_data = F.col("cell_text"), F.col("cell_idx").isNotNull()
+    """One row per column of a table: the field its header names, what it mostly holds, and its body ``slots``."""
+    text, in_body = F.col("cell_text"), F.col("section") == "tbody"
     in_own_row = F.col("row_idx") == F.col("origin_row_idx")
     in_own_column = F.col("column_idx") == F.col("origin_column_idx")
-    in_body = is_data & in_own_column & (F.col("section") == "tbody")
-    place = [F.when(in_own_row, F.col(name)).alias(name) for name in ("cell_idx", "cell_count")]
+    is_value = in_body & in_own_column & F.col("cell_idx").isNotNull() & (text != "")
+    slot = F.struct(
+        "row_idx",
+        text.alias("text"),
+        *[F.when(in_own_row, F.col(name)).alias(name) for name in ("cell_idx", "cell_count")],
+        (~in_own_row).alias("is_carried"),
+        in_own_column.alias("in_own_column"),
+    )
 
     def mostly(condition: Column) -> Column:
-        return 2 * F.count_if(in_body & condition) > F.count_if(in_body)
+        return 2 * F.count_if(is_value & condition) > F.count_if(is_value)
+
+    def first_row(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("row_idx")))
 
-    return slots.groupBy(*_TABLE, "column_idx").agg(
-        F.max(F.when(F.col("cell_count") == 0, _field_named(text))).alias("named"),
+    # A note or title is a row of one cell, and says nothing about the columns that it spans.
+    says_last_year = text.rlike(_LAST_YEAR) & (F.col("origin_column_idx") > 0)
+    columns = slots.groupBy(*_TABLE, "column_idx").agg(
+        F.min_by(_field_named(text), F.when(_field_named(text).isNotNull(), F.col("row_idx"))).alias("named"),
+        (first_row(says_last_year) < first_row(is_count(text) | is_ratio(text))).alias("is_last_year"),
         mostly(is_count(text)).alias("has_counts"),
         mostly(~is_count(text) & is_ratio(text)).alias("has_ratios"),
-        F.collect_list(F.when(in_body, F.struct("row_idx", text.alias("text"), *place))).alias("slots"),
+        F.bool_or(text.rlike(_CATEGORY)).alias("has_categories"),
+        F.collect_list(F.when(in_body, slot)).alias("slots"),
     )
+    return columns.where(~F.col("is_last_year").eqNullSafe(True))
 
 
 def _with_field(columns: DataFrame) -> DataFrame:
     """Add the ``field`` that each column holds, if any.
 
     A known header decides. Failing that, the ratio is the last column of ratios, applicants and quota are
-    the last two of counts, and the major is the finest label column before them.
+    the last two of counts, and the major is the finest label column before them. A summary of the page's
+    other tables has no major.
     """
     index, named = F.col("column_idx"), F.col("named")
+    sums_up = F.col("has_categories") & (F.count_if(named.isin(*_GROUP_LABELS)).over(Window.partitionBy(*CAPTURE)) > 0)
 
     def last(condition: Column) -> Column:
         return F.max(F.when(condition, index)).over(Window.partitionBy(*_TABLE))
@@ -60,27 +86,42 @@ def _with_field(columns: DataFrame) -> DataFrame:
         "ratio": [F.col("has_ratios")],
         "applicants": [F.col("has_counts") & named.isNull()],
         "quota": [F.col("has_counts") & (index < F.col("applicants"))],
-        "major": [~named.isin(*MEASURES), index < F.col("quota")],
+        "major": [named.isin(*_GROUP_LABELS), named.isNull() & ~F.col("sums_up") & (index < F.col("quota"))],
     }
-    placed = columns.withColumns({field: last(named == field) for field in FIELDS})
+    placed = columns.withColumns({field: last(named == field) for field in FIELD_HEADERS} | {"sums_up": sums_up})
     for field, conditions in guesses.items():
         placed = placed.withColumn(field, F.coalesce(field, *map(last, conditions)))
-    holds = [F.when(index == F.col(field), field) for field in ("major", *FIELDS)]
-    return placed.withColumn("field", F.coalesce(*holds)).drop(*FIELDS)
+    holds = [F.when(index == F.col(field), field) for field in ("major", *FIELD_HEADERS)]
+    return placed.withColumn("field", F.coalesce(*holds)).drop(*FIELD_HEADERS)
 
 
 def grid_records(slots: DataFrame) -> DataFrame:
     """One row per table row that lists a major and its applicants; headers, totals and notes give none.
 
-    Each field is a struct of its ``text`` and the ``cell_idx`` of the row's own cell that holds it, which
-    is null if the cell reaches down from above. A field that the table lacks is null. All groups and
+    A label comes from whatever cell covers its column, and a number only from a cell that starts in its column.
+    Each field, and the exam ``subject``, is a struct of its ``text``, whether it ``is_carried`` down from a row above,
+    and its ``cell_idx`` if it is one of the row's own td cells. A field that the table lacks is null. All groups and
     windows lie within one page.
     """
     cells = _with_field(_table_columns(slots)).dropna(subset="field").select(*CAPTURE, "field", F.inline("slots"))
-    rows = cells.groupBy(*CAPTURE, "row_idx").agg(
-        F.max("cell_count").alias("cell_count"),
-        F.map_from_entries(F.collect_list(F.struct("field", F.struct("text", "cell_idx")))).alias("fields"),
+    value = F.struct("text", "cell_idx", "is_carried")
+    rows = (
+        cells.where(F.col("in_own_column") | F.col("field").isin(*_GROUP_LABELS))
+        .groupBy(*CAPTURE, "row_idx")
+        .agg(
+            F.max("cell_count").alias("cell_count"),
+            F.map_from_entries(F.collect_list(F.struct("field", value))).alias("fields"),
+        )
     )
-    records = rows.withColumns({field: F.col("fields")[field] for field in FIELDS}).drop("fields")
-    is_listing = F.col("major").isNotNull() & F.col("applicants.cell_idx").isNotNull()
-    return records.where(is_listing & ~is_total("major.text"))
+    records = rows.withColumns({field: F.col("fields")[field] for field in FIELD_HEADERS}).drop("fields")
+    major, applicants = F.col("major.text"), F.col("applicants.text")
+    is_listing = F.col("applicants.cell_idx").isNotNull() & (F.concat(major, applicants) != "")
+    is_header = F.coalesce(_field_named(major), _field_named(applicants)).isNotNull() & ~is_count(applicants)
+    finest_label = F.coalesce(*[F.nullif(f"{label}.text", F.lit("")) for label in reversed(_GROUP_LABELS)], major)
+    return records.where(is_listing & ~is_header & ~finest_label.rlike(_TOTAL) & ~is_count(major))
+
+
+def field_texts() -> dict[str, Column]:
+    """The text of each field of :func:`grid_records`, with an exam subject folded into the major."""
+    texts = {field: F.col(f"{field}.text") for field in FIELDS}
+    return texts | {"major": F.coalesce(qualified_label("major.text", f"{SUBJECT}.text"), "major.text")}

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import minute_label, zone_or_utc
 from tabletrend.operators.decode import decode_page_rows, decode_site_rows, gives_record, is_headed, uses_layout
-from tabletrend.operators.extract import has_section, page_rows, require_section, rows_of_page
+from tabletrend.operators.extract import has_section, page_rows, require_section, rows_and_grids, rows_of_page, slots_of
 from tabletrend.operators.layouts import BUILT_IN, Layout
 from tabletrend.operators.readings import one_capture_per_site
 from tabletrend.operators.rows import with_occurrence
 from tabletrend.schemas import CAPTURE, OBSERVATION
-from tabletrend.session import materialize
+from tabletrend.session import materialize, spread
+
+# The 64-bit words of the bitmap that marks repeated captures. This bounds what is broadcast.
+_REPEAT_BITMAP_WORDS = 1 << 21
 
 
 def _settings(sites: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -41,6 +44,11 @@ def label_captures(captures: DataFrame, sites: DataFrame) -> DataFrame:
     return labelled.withColumn("nth_in_minute", F.row_number().over(same_minute))
 
 
+def _pages_to_decode(captures: DataFrame, sites: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    pages = captures.select(*CAPTURE, "html").join(_settings(sites, layouts), "site")
+    return pages.withColumn("snapshot", minute_label("captured_at", F.col("time_zone")))
+
+
 def decode_captures(
     captures: DataFrame, sites: DataFrame, layouts: Sequence[Layout] = BUILT_IN, strict: bool = False
 ) -> DataFrame:
@@ -49,9 +57,15 @@ def decode_captures(
     It takes one shuffle, by capture. A bad page gives the rows it has, if any; with ``strict``, a page
     that lacks its headed table fails the job.
     """
-    pages = captures.select(*CAPTURE, "html").join(_settings(sites, layouts), "site")
-    labelled = pages.withColumn("snapshot", minute_label("captured_at", F.col("time_zone")))
-    return decode_site_rows(page_rows(labelled, F.col("heading"), strict), layouts)
+    return decode_site_rows(page_rows(_pages_to_decode(captures, sites, layouts), F.col("heading"), strict), layouts)
+
+
+def decode_with_grids(
+    captures: DataFrame, sites: DataFrame, layouts: Sequence[Layout] = BUILT_IN
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`decode_captures` and the grid slots of the same pages, each of which is read once."""
+    pages = materialize(rows_and_grids(_pages_to_decode(captures, sites, layouts)))
+    return decode_site_rows(pages.select("*", F.inline("rows")).drop("rows", "grid"), layouts), slots_of(pages)
 
 
 def extract_observations(
@@ -78,6 +92,24 @@ def first_observations(captures: DataFrame, sites: DataFrame, layouts: Sequence[
     return at_once.unionByName(one_capture_per_site(later, F.min))
 
 
+def count_deliveries(captures: DataFrame, bitmap_words: int = _REPEAT_BITMAP_WORDS) -> DataFrame:
+    """Each capture once, with its number of ``deliveries``.
+
+    Repeats are found from the keys alone and marked in a bitmap. Only the pages whose bit is set are shuffled.
+    A page that merely shares a bit with a repeat takes that way too, and comes out the same.
+    """
+    code = F.xxhash64(*CAPTURE)
+    word = F.pmod(F.shiftright(code, 6), F.lit(bitmap_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    repeats = captures.groupBy(*CAPTURE).count().where(F.col("count") > 1)
+    bitmap = materialize(repeats.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    single, marked = (captures.join(F.broadcast(bitmap), is_marked, how) for how in ("anti", "semi"))
+    firsts = [F.first(name).alias(name) for name in captures.columns if name not in CAPTURE]
+    merged = marked.groupBy(*CAPTURE).agg(F.count("*").alias("deliveries"), *firsts)
+    return spread(single).withColumn("deliveries", F.lit(1)).unionByName(merged)
+
+
 def check_captures(
     captures: DataFrame, sites: DataFrame, layouts: Sequence[Layout] = BUILT_IN, strict: bool = False
 ) -> DataFrame:
@@ -86,11 +118,7 @@ def check_captures(
     The status is ``ok`` or the first thing wrong with it: ``no_layout``, ``empty_page``, ``cut_off``,
     ``no_table``, ``no_section`` or ``no_records``.
     """
-    deliveries = captures.join(_settings(sites, layouts), "site", "left")
-    pages = deliveries.groupBy(*CAPTURE).agg(
-        F.count("*").alias("deliveries"),
-        *[F.first(name).alias(name) for name in deliveries.columns if name not in CAPTURE],
-    )
+    pages = count_deliveries(captures).join(_settings(sites, layouts), "site", "left")
     pages = pages.withColumn("rows", rows_of_page())
     records = F.filter("rows", lambda row: gives_record(layouts, row["cells"], row["section"], row["in_section"]))
     status = (

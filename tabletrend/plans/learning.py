@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrend.models import closing, demand_curves, layout_detection, rule_inference
 from tabletrend.operators.extract import grid_slots, table_rows
 from tabletrend.operators.grid import grid_records
-from tabletrend.operators.observations import decode_captures
+from tabletrend.operators.observations import decode_with_grids
 from tabletrend.schemas import UNIT
-from tabletrend.session import output_folder
+from tabletrend.session import output_folder, tidy
 from tabletrend.sources.store import publish
-from tabletrend.sources.tables import read_tables
+from tabletrend.sources.tables import read_pages_of_all_sites, read_tables
 
 # The start of the last closing day; the sites that closed before it are learned from.
 LAST_CLOSING_DAY = "2025-09-12T00:00:00+00:00"
@@ -26,6 +26,7 @@ def _closing_examples(spark: SparkSession, data_dir: str, learn_before: str) ->
     return closing.closing_examples(*read_tables(spark, data_dir, "ratio_history", "sites"), instant)
 
 
+@tidy
 def forecast_final_ratio(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_before: str = LAST_CLOSING_DAY
 ) -> DataFrame:
@@ -40,6 +41,7 @@ def forecast_final_ratio(
     return forecasts.select(*UNIT, "known_ratio", "predicted_ratio")
 
 
+@tidy
 def predict_undersubscription(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learn_before: str = LAST_CLOSING_DAY
 ) -> DataFrame:
@@ -54,6 +56,7 @@ def predict_undersubscription(
     return predictions.select(*UNIT, "known_ratio", "probability")
 
 
+@tidy
 def cluster_demand_curves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def cluster_demand_curves(
     return members
 
 
+@tidy
 def detect_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest a layout for the sites that are not set up yet, learning from the pages of those that are.
 
@@ -83,14 +87,13 @@ def detect_layout(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def infer_layout_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose cell-to-field and carry rules for each site from its pages' headers, spans and contents.
 
-    With ``site`` as the layout's name, the result can be used as ``layout_rules``.
+    Sites on trial are included. With ``site`` as the layout's name, the result can be used as ``layout_rules``.
     """
-    captures, sites, rules = read_tables(spark, data_dir, "captures", "sites", "layout_rules")
-    proposed = rule_inference.infer_layout_rules(grid_records(grid_slots(captures)))
-    return rule_inference.compare_with_rules(proposed, sites, rules)
+    proposed = rule_inference.infer_layout_rules(grid_records(grid_slots(read_pages_of_all_sites(spark, data_dir))))
+    return rule_inference.compare_with_rules(proposed, *read_tables(spark, data_dir, "sites", "layout_rules"))
 
 
 def layout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per site and field, the records that decoding by cell count reads otherwise than the page shows."""
-    captures, sites = read_tables(spark, data_dir, "captures", "sites")
-    return rule_inference.layout_accuracy(decode_captures(captures, sites), grid_records(grid_slots(captures)))
+    decoded, slots = decode_with_grids(*read_tables(spark, data_dir, "captures", "sites"))
+    return rule_inference.layout_accuracy(decoded, grid_records(slots))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.operators import extract, observations
-from tabletrend.operators.grid import grid_records
+from tabletrend.operators.grid import field_texts, grid_records
 from tabletrend.schemas import CAPTURE, FIELDS
-from tabletrend.session import output_folder
+from tabletrend.session import output_folder, tidy
 from tabletrend.sources import page_files
 from tabletrend.sources.store import publish
-from tabletrend.sources.tables import read_table, read_tables
+from tabletrend.sources.tables import read_pages_of_all_sites, read_table, read_tables
 
 
 def _sort_out(checked: DataFrame, path: str) -> DataFrame:
@@ -25,6 +25,7 @@ def _as_text(rows: DataFrame, *lists: str) -> DataFrame:
     return rows.select(*CAPTURE, "table_idx", "row_idx", "section", F.size("cells").alias("cell_count"), *joined)
 
 
+@tidy
 def read_captures(
     spark: SparkSession,
     data_dir: str,
@@ -45,6 +46,7 @@ def read_captures(
     return _sort_out(page_files.read_captures(files), f"{folder}/captures").select("path", *CAPTURE, "status", "html")
 
 
+@tidy
 def validate_captures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -93,9 +95,9 @@ def expand_merged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_by_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read records from any page by its column headers and merged cells, even for sites without a layout."""
-    records = grid_records(extract.grid_slots(read_table(spark, data_dir, "captures")))
-    return records.select(*CAPTURE, "row_idx", *[F.col(f"{field}.text").alias(field) for field in FIELDS])
+    """Read records from any page by its column headers and merged cells, even for sites that are not set up."""
+    records = grid_records(extract.grid_slots(read_pages_of_all_sites(spark, data_dir)))
+    return records.withColumns(field_texts()).select(*CAPTURE, "row_idx", *FIELDS)
 
 
 def minute_label(spark: SparkSession, data_dir: str) -> DataFrame:

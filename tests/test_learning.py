@@ -67,7 +67,7 @@ def test_undersubscription_is_ranked_and_calibrated(spark, sample_dir, tmp_path)
     model, baseline = ((chance - short) ** 2).mean(), ((base_rate - short) ** 2).mean()
     assert roc_area >= 0.85 and model < baseline
     reported = tuples(read_published(spark, tmp_path / "quality"))
-    assert reported == [pytest.approx((len(rows), roc_area, model, baseline), abs=1e-3)]
+    assert reported == [pytest.approx((len(rows), roc_area, model, baseline))]
 
 
 def test_predictions_stay_in_range_on_awkward_rows(spark, awkward_dir):
@@ -98,6 +98,20 @@ def test_with_nothing_to_learn_from(spark, awkward_dir):
     assert set(tuples(predictions, "probability")) == {(0.5,)}
 
 
+def test_a_handful_of_examples_is_fitted_like_any_number(spark):
+    rows = [
+        ("a", "", "", "", "", n, n < 8, known, [math.log1p(known)], known**2)
+        for n, known in enumerate([0.2, 0.4, 0.6, 0.8, 1.5, 2.0, 3.0, 4.0, 0.3, 3.5])
+    ]
+    schema = "site string, track string, college string, major string, quota string, occurrence int, is_past boolean, "
+    examples = spark.createDataFrame(rows, schema + "known_ratio double, features array<double>, final_ratio double")
+    (low,), (high,) = tuples(closing.forecast_final_ratio(examples), "predicted_ratio", order="occurrence")
+    # The mean growth alone would give about 0.7 and 5.
+    assert low < 0.3 and high > 7
+    (low,), (high,) = tuples(closing.predict_undersubscription(examples), "probability", order="occurrence")
+    assert low > 0.7 and high < 0.3
+
+
 def test_demand_curves_form_four_tight_ordered_clusters(spark, data_dir, tmp_path):
     rows = dicts(learning.cluster_demand_curves(spark, data_dir, tmp_path))
     expected = [
@@ -195,6 +209,7 @@ def test_records_are_read_by_headers_or_else_by_contents(spark, tmp_path):
 
 def test_rules_are_proposed_and_compared_with_the_written_ones(spark, tmp_path):
     rules = [("mine", 2, "applicants", -1, False), ("mine", 2, "quota", 0, False)]
+    rules += [("mine", 5, "college", 0, True), ("mine", 5, "major", 1, True), ("mine", 5, "quota", 2, False)]
     data = one_page(tmp_path, KNOWN_HEADER, sites=[{"site": "a", "layout": "mine"}], layout_rules=rules)
     proposed = learning.infer_layout_rules(spark, data)
     assert set(tuples(proposed.where("cell_count = 2"), "field_name", "cell_idx", "status")) == {
@@ -204,6 +219,11 @@ def test_rules_are_proposed_and_compared_with_the_written_ones(spark, tmp_path):
         ("applicants", 1, "confirmed"),
         ("ratio", None, "new"),
     }
+    assert dict(tuples(proposed.where("cell_count = 5 AND status != 'new'"), "field_name", "status")) == {
+        "college": "confirmed",
+        "major": "confirmed",
+        "quota": "changed",
+    }
     anchors = {(5, "college", 0), (5, "quota", 2), (5, "ratio", 4), (4, "quota", 1), (4, "ratio", 3)}
     assert set(tuples(proposed.where("anchors"), "cell_count", "field_name", "cell_idx")) == anchors
 

@@ -2,17 +2,20 @@
 
 import re
 from contextlib import ExitStack
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tabletrend.operators.decode import decode_page_rows
 from tabletrend.operators.joins import join_summary
-from tabletrend.plans import analytics, decoding, pages, reports
+from tabletrend.operators.observations import count_deliveries
+from tabletrend.plans import analytics, decoding, learning, pages, reports
 from tabletrend.presets import Site, sites_table
 from tabletrend.session import setting
 from tabletrend.sources.tables import read_table, table_path
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +98,40 @@ def as_if_large(spark):
         yield
 
 
+def all_plans(job, spark, data_dir) -> list[str]:
+    """The plan of everything that a job writes on its way, and then that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record), setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        result = job(spark, data_dir)
+        return [*plans, physical_plan(result)]
+
+
+def test_the_trend_report_scans_the_history_once_and_joins_only_reduced_rows(spark, awkward_dir, as_if_large):
+    (plan,) = [plan for plan in all_plans(reports.trend_report, spark, awkward_dir) if "ratio_history" in plan]
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_layout_accuracy_reads_each_page_once(spark, awkward_dir):
+    assert "".join(all_plans(learning.layout_accuracy, spark, awkward_dir)).count("ArrowEvalPython") == 1
+
+
+def test_pages_that_were_delivered_once_are_validated_without_a_shuffle(spark, many_files_dir):
+    (plan,) = [plan for plan in all_plans(pages.validate_captures, spark, many_files_dir) if "html#" in plan]
+    assert shuffles(plan) == [["site", "captured_at"]]
+    assert plan.index("LeftAnti") < plan.index(" Exchange") < plan.index("LeftSemi")
+
+
+def test_pages_that_share_a_bit_with_a_repeat_come_out_the_same(spark, awkward_dir):
+    captures = read_table(spark, awkward_dir, "captures")
+    expected = captures.groupBy(captures.columns).agg(F.count("*").alias("deliveries"))
+    assert_same_rows(count_deliveries(captures, bitmap_words=1), expected)
+
+
 def half_from_one_site(spark):
     site = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100).cast("string")
     return spark.range(0, 4000, numPartitions=8).select(
