@@ -15,7 +15,7 @@ from tabletrend.functions.names import plain_name
 from tabletrend.schemas import LABELS
 from tabletrend.session import materialize
 
-MIN_NAME_SIMILARITY = 0.6
+MIN_NAME_SIMILARITY = 0.5
 # Endings that name only the kind of unit: department, school, major, and field of study.
 _UNIT_KIND = r"(?<=.)(?:학과|학부|전공|계열)\z"
 # What two units must share to be paired, in turn. A name is a major's letters and digits; a stem lacks its kind.
@@ -26,6 +26,10 @@ _SURE_STEPS = (
     ("renamed", ("track", "college", "stem")),
     ("moved", ("name",)),
 )
+# What units must share to be compared by their stems, in turn.
+_LIKELY_STEPS = (("site", "track"), ("site",))
+# Three Latin letters or digits say about as much as a Korean syllable, and count as one symbol.
+_SYMBOL = r"[a-z0-9]{1,3}|."
 _DETAILS = (*LABELS, "occurrence", "ratio")
 
 
@@ -69,36 +73,46 @@ def _sure_links(paired: DataFrame) -> DataFrame:
     )
 
 
-def _bigrams(text: str) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.substr(text, start, F.lit(2))))
+def _with_grams(loose: DataFrame) -> DataFrame:
+    """Add the ``pairs`` of neighbouring symbols in a stem, and as ``grams`` those and the single symbols."""
+    symbols = F.regexp_extract_all("stem", F.lit(_SYMBOL), 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("symbols") - 1, F.lit(1)))
+    pairs = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("symbols", start, 2), "")))
+    paired = loose.withColumn("symbols", symbols).withColumn("pairs", pairs)
+    return paired.withColumn("grams", F.array_union("symbols", "pairs"))
 
 
-def _likely_links(loose: DataFrame, min_similarity: float) -> DataFrame:
-    """Tie each unit to the one in the other season whose stem shares the most character pairs with its own.
+def _likely_links(loose: DataFrame, within: Sequence[str], min_similarity: float) -> DataFrame:
+    """Tie each unit to the one in the other season whose stem is most like its own, by the cosine of their grams.
 
-    Candidates meet on a character pair within a site and track. If several old units choose one new unit
-    they were merged, and if several new units choose one old unit it was split.
+    Candidates meet on a pair of symbols. A major that is listed several times meets, the n-th time, only majors that
+    are listed for the n-th time. If several old units choose one new unit they were merged, and if several new units
+    choose one old unit it was split.
     """
-    grams = loose.withColumn("grams", _bigrams("stem")).withColumn("gram", F.explode("grams"))
+    turn = F.row_number().over(Window.partitionBy(*within, "is_current", "name").orderBy("row_order", "unit"))
+    units = _with_grams(loose.withColumn("turn", turn)).withColumn("pair", F.explode("pairs"))
+    keys = [*within, "turn", "pair"]
 
     def season(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select("site", "track", "gram", F.col("unit").alias(name), F.size("grams").alias(f"{name}_grams"))
+        return rows.select(*keys, F.col("unit").alias(name), F.col("grams").alias(f"{name}_grams"))
 
     def is_best_for(name: str, other: str) -> Column:
-        same_place = [(F.col(f"last.{key}") == F.col(f"this.{key}")).desc() for key in ("college", "occurrence")]
-        choices = Window.partitionBy("site", name).orderBy(F.desc("similarity"), *same_place, other)
+        same_college = F.col("last.college") == F.col("this.college")
+        choices = Window.partitionBy("site", name).orderBy(F.desc("similarity"), same_college.desc(), other)
         return F.row_number().over(choices) == 1
 
     def partners_of(name: str) -> Column:
         return F.count("*").over(Window.partitionBy("site", name))
 
+    shared = F.size(F.array_intersect("last_grams", "this_grams"))
     links = (
-        season("last", grams.where(~F.col("is_current")))
-        .join(season("this", grams.where("is_current")), ["site", "track", "gram"])
-        .groupBy("site", "last", "this")
-        .agg((2 * F.count("*") / F.max(F.col("last_grams") + F.col("this_grams"))).alias("similarity"))
+        season("last", units.where(~F.col("is_current")))
+        .join(season("this", units.where("is_current")), keys)
+        .withColumn("similarity", shared / F.sqrt(F.size("last_grams").cast("double") * F.size("this_grams")))
         .where(F.col("similarity") >= min_similarity)
+        .select("site", "last", "this", "similarity")
+        .repartition("site")
+        .distinct()
         .withColumn("chosen", is_best_for("last", "this") | is_best_for("this", "last"))
         .where("chosen")
     )
@@ -106,13 +120,16 @@ def _likely_links(loose: DataFrame, min_similarity: float) -> DataFrame:
     return links.select("site", "last", "this", relation.alias("relation"), "similarity")
 
 
-def _left_alone(loose: DataFrame, links: DataFrame) -> DataFrame:
+def _still_loose(loose: DataFrame, links: DataFrame) -> DataFrame:
     sides = F.create_map(F.lit(False), "last", F.lit(True), "this")
     linked = links.select("site", F.explode(sides).alias("is_current", "unit"))
+    return loose.join(linked, ["site", "is_current", "unit"], "anti")
+
+
+def _left_alone(loose: DataFrame) -> DataFrame:
     last, this = _last_and_this()
     relation = F.when(F.col("is_current"), "opened").otherwise("closed")
-    alone = loose.join(linked, ["site", "is_current", "unit"], "anti")
-    return alone.select("site", last.alias("last"), this.alias("this"), relation.alias("relation"))
+    return loose.select("site", last.alias("last"), this.alias("this"), relation.alias("relation"))
 
 
 def match_units(units: DataFrame, min_similarity: float = MIN_NAME_SIMILARITY) -> DataFrame:
@@ -120,11 +137,15 @@ def match_units(units: DataFrame, min_similarity: float = MIN_NAME_SIMILARITY) -
 
     Each link has the ``last_`` and ``this_`` labels, occurrence and ratio, the stems' ``similarity`` from 0
     to 1, and a ``relation``: ``same``, ``respelled``, ``moved`` (to another college or track), ``renamed``,
-    ``merged`` or ``split``. A unit without a link is listed alone, as ``closed`` or ``opened``.
+    ``merged`` or ``split``. Those three may come with a move, which ``is_moved`` tells. A unit without a link is
+    listed alone, as ``closed`` or ``opened``.
     """
     paired = materialize(_with_sure_matches(units))
-    loose = paired.where(F.col("match").isNull())
-    likely = materialize(_likely_links(loose, min_similarity))
-    links = _sure_links(paired).unionByName(likely).unionByName(_left_alone(loose, likely), allowMissingColumns=True)
+    links, loose = _sure_links(paired), paired.where(F.col("match").isNull())
+    for within in _LIKELY_STEPS:
+        likely = materialize(_likely_links(loose, within, min_similarity))
+        links, loose = links.unionByName(likely), _still_loose(loose, likely)
+    links = links.unionByName(_left_alone(loose), allowMissingColumns=True)
+    is_moved = (F.col("last.track") != F.col("this.track")) | (F.col("last.college") != F.col("this.college"))
     details = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("last", "this") for name in _DETAILS]
-    return links.select("site", "relation", "similarity", *details)
+    return links.select("site", "relation", "similarity", is_moved.alias("is_moved"), *details)

@@ -1,4 +1,4 @@
-"""Set this season's units beside last season's, which survive only in workbooks."""
+"""Set this season's units beside last season's, which survive only in workbooks and closing boards."""
 
 from __future__ import annotations
 
@@ -16,23 +16,30 @@ from tabletrend.sources.workbook_reader import number_cells
 SEASON_DAYS = 52 * 7
 
 
-def season_units(last_cells: DataFrame, board: DataFrame) -> DataFrame:
+def final_rows(last_cells: DataFrame, past_boards: DataFrame | None = None) -> DataFrame:
+    """Last season's closing rows: the final snapshot of each workbook or, for a site without, its past board."""
+    final = F.max("snapshot").over(Window.partitionBy("workbook_id"))
+    last = last_cells.withColumn("final", final).where(F.col("snapshot") == F.col("final"))
+    last = last.select("site", "row_no", *LABELS, "ratio", "workbook_id")
+    if past_boards is None:
+        return last
+    last = materialize(last)
+    others = past_boards.select("site", "row_no", *LABELS, "ratio").distinct().join(last, "site", "anti")
+    return last.unionByName(others, allowMissingColumns=True)
+
+
+def season_units(last: DataFrame, board: DataFrame) -> DataFrame:
     """The units of the sites that have both seasons, keyed without quota and without totals.
 
-    Last season is the final snapshot in ``last_cells``, and this one (``is_current``) is ``board``. A site
-    has one page's worth of rows from each, which bounds every group below.
+    ``last`` holds the :func:`final_rows`, and this season (``is_current``) is ``board``. A site has one page's
+    worth of rows from the board and from each of its workbooks, which bounds every group below.
     """
-    final = F.max("snapshot").over(Window.partitionBy("workbook_id"))
-    last = last_cells.withColumn("final", final).where(F.col("snapshot") == F.col("final"))
-    both = last.select("site", *LABELS, "ratio", "workbook_id", F.col("row_no").alias("row_order")).unionByName(
-        board.select("site", *LABELS, "ratio", "row_order"), allowMissingColumns=True
+    both = last.withColumns({"row_order": F.col("row_no"), "is_current": F.lit(False)}).unionByName(
+        board.select("site", *LABELS, "ratio", "row_order", F.lit(True).alias("is_current")), allowMissingColumns=True
     )
     site = Window.partitionBy("site")
-    units = (
-        both.withColumn("is_current", F.col("workbook_id").isNull())
-        .withColumn("has_both", F.bool_or("is_current").over(site) & ~F.bool_and("is_current").over(site))
-        .where(F.col("has_both") & ~is_total())
-    )
+    has_both = F.bool_or("is_current").over(site) & ~F.bool_and("is_current").over(site)
+    units = both.withColumn("has_both", has_both).where(F.col("has_both") & ~is_total())
     numbered = with_occurrence(with_blank_labels(units), LABELS, ("site", "is_current"), ("row_order", "workbook_id"))
     return numbered.select(*SHEET_UNIT, "is_current", "row_order", ratio_value("ratio").alias("ratio_value"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabletrend.analysis import board, deadline, matching, seasons, series, sketches
 from tabletrend.operators.readings import current_board
 from tabletrend.presets import CURRENT_SEASON
-from tabletrend.sources.tables import read_table, read_tables
+from tabletrend.sources.tables import find_table, read_table, read_tables
 from tabletrend.sources.workbook_reader import open_workbooks, workbook_cells
 
 
@@ -40,9 +40,12 @@ def major_across_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.major_across_sites(_board(spark, data_dir))
 
 
-def similar_sites(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
-    """Find pairs of sites that offer nearly the same majors, such as sister campuses or a page tracked twice."""
-    return board.similar_sites(_board(spark, data_dir), threshold)
+def similar_sites(spark: SparkSession, data_dir: str, threshold: float = 0.6, miss_rate: float = 0.001) -> DataFrame:
+    """Find pairs of sites that offer nearly the same majors, such as sister campuses or a page tracked twice.
+
+    A pair whose similarity is just the ``threshold`` is missed with a chance of at most ``miss_rate``.
+    """
+    return board.similar_sites(_board(spark, data_dir), threshold, miss_rate)
 
 
 def ratio_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +93,9 @@ def _cells_before(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
     return workbook_cells(open_workbooks(last_season))
 
 
-def _season_units(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
-    return seasons.season_units(_cells_before(spark, data_dir, season), _board(spark, data_dir))
+def _season_units(spark: SparkSession, data_dir: str, season: int, past_boards: DataFrame | None = None) -> DataFrame:
+    last = seasons.final_rows(_cells_before(spark, data_dir, season), past_boards)
+    return seasons.season_units(last, _board(spark, data_dir))
 
 
 def season_pace(
@@ -107,5 +111,8 @@ def season_comparison(spark: SparkSession, data_dir: str, season: int = CURRENT_
 
 
 def match_units_across_seasons(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
-    """Match last season's units to this season's, despite renamed, merged, split or moved departments."""
-    return matching.match_units(_season_units(spark, data_dir, season))
+    """Match last season's units to this season's, despite renamed, merged, split or moved departments.
+
+    Last season comes from a site's workbook or, failing that, from the table ``past_boards``.
+    """
+    return matching.match_units(_season_units(spark, data_dir, season, find_table(spark, data_dir, "past_boards")))

@@ -1,8 +1,10 @@
 """The analyses that SQL can't state, against brute force or their error bounds."""
 
 import math
+import random
 import re
 import unicodedata
+from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 from operator import itemgetter
@@ -133,9 +135,12 @@ def ratio_in(text: str | None) -> float | None:
     return match and float(match[1])
 
 
-def both_seasons(data_dir) -> list[dict]:
+def both_seasons(data_dir, past_boards: bool = False) -> list[dict]:
     books = grouped([cell for cell in brute_force.workbook_cells(data_dir) if cell["season"] == 2025], "workbook_id")
     last = [cell for cells in books.values() for cell in max(grouped(cells, "snapshot").items())[1]]
+    if past_boards:
+        covered = {cell["site"] for cell in last}
+        last += [row for row in select("SELECT DISTINCT * FROM past_boards", data_dir) if row["site"] not in covered]
     this = select("FROM board", data_dir)
     sites = {row["site"] for row in last} & {row["site"] for row in this}
 
@@ -184,7 +189,7 @@ def test_season_pace(spark, data_dir):
 
 
 def test_matching_accounts_for_every_unit_and_keeps_exact_matches(spark, data_dir):
-    last, this = both_seasons(data_dir)
+    last, this = both_seasons(data_dir, past_boards=True)
     links = dicts(analytics.match_units_across_seasons(spark, data_dir))
 
     def units(side, rows):
@@ -220,3 +225,47 @@ def test_matching_names_each_kind_of_change(spark):
         ("closed", "철학과", None),
         ("opened", None, "간호학과"),
     }
+
+
+def planted_changes(units: list[tuple], draw: random.Random):
+    """Make up a past for one site's units. Yields each kind of change with the old and the new units that it links."""
+    while units:
+        track, college, major = unit = units.pop()
+        stem, kind = major[:-2], draw.choice(["same"] * 8 + "moved renamed both merged split opened closed".split())
+        if kind == "split" and units and units[-1][0] == track:
+            other = units.pop()
+            yield kind, [(track, college, f"{other[2][:-2]}·{stem}학부")], [unit, other]
+            continue
+        renamed = draw.choice([f"첨단{major}", f"{stem}시스템전공", f"{stem}계열"])
+        place = draw.choice([(track, "옛대학"), ("옛전형", college)])
+        earlier = {
+            "moved": [(*place, major)],
+            "renamed": [(track, college, renamed)],
+            "both": [(*place, renamed)],
+            "merged": [(track, college, f"{stem}이론전공"), (track, college, f"{stem}실무전공")],
+            "opened": [None],
+        }
+        yield kind if kind in earlier else "same", earlier.get(kind, [unit]), [unit]
+        if kind == "closed":
+            yield kind, [(track, college, draw.choice(["고전문헌학과", "한문번역전공", "축산낙농학부", f"야간{major}"]))], [None]
+
+
+def test_precision_and_recall_for_each_kind_of_planted_change(spark, sample_dir):
+    plain = "SELECT * FROM board WHERE regexp_full_match(major, '[가-힣A-Za-z]{3,}(학과|학부|전공)') ORDER BY site, row_order"
+    draw, truth, rows = random.Random(1), defaultdict(set), set()
+    for site, board in grouped(blank_labels(select(plain, sample_dir)), "site").items():
+        units = list({row["major"][:-2]: itemgetter(*LABELS)(row) for row in board}.values())
+        for kind, old, new in planted_changes(units, draw):
+            truth[kind] |= {(site, last, this) for last in old for this in new}
+            rows |= {(site, *unit, 1, side is new, 0, 1.0) for side in (old, new) for unit in side if unit}
+    schema = "site string, track string, college string, major string, occurrence int, is_current boolean, "
+    links = matching.match_units(spark.createDataFrame(sorted(rows), schema + "row_order bigint, ratio_value double"))
+
+    found = defaultdict(set)
+    for link in dicts(links):
+        ends = [tuple(link[f"{side}_{label}"] for label in LABELS) for side in ("last", "this")]
+        kind = "both" if link["relation"] == "renamed" and link["is_moved"] else link["relation"]
+        found[kind].add((link["site"], *(unit if unit[-1] else None for unit in ends)))
+    right = {kind: len(found[kind] & wanted) for kind, wanted in truth.items()}
+    scores = {kind: (count / len(found[kind]), count / len(truth[kind])) for kind, count in right.items()}
+    assert len(scores) == 8 and min(map(min, scores.values())) >= 0.9, scores
