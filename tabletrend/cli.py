@@ -5,18 +5,23 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tabletrend.plans import analytics, decoding, learning, pages, quality, reports, stores, streams, workbooks
 from tabletrend.session import build_session, discarding_intermediates
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+_MODULES = (pages, decoding, reports, workbooks, stores, streams, analytics, quality, learning)
+
+
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> Jobs:
+    """The public functions of some modules, by name."""
     return {
         name: job
-        for module in (pages, decoding, reports, workbooks, stores, streams, analytics, quality, learning)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -32,11 +37,11 @@ def _option_style(default: object) -> dict:
     return {"type": type(default), "default": default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Jobs) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="tabletrend", description="Turn captured HTML tables into time series.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "`")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -47,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(build_parser(jobs(modules)).parse_args(arguments))
     job, save_as = options.pop("job"), options.pop("save_as")
     spark = build_session()
     with discarding_intermediates(spark):
