@@ -4,6 +4,7 @@ import math
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -24,6 +25,13 @@ def documents(spark, texts, lang="en", source="web"):
     return spark.createDataFrame([(number, text, lang, source) for number, text in enumerate(texts)], DOCUMENTS)
 
 
+def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return pa.table(connection.sql(sql))
+
+
 def _texts(draw: random.Random, items: list[str]) -> list[tuple]:
     plain = [(prose(draw, draw.randint(1, 300), lang), lang) for lang in draw.choices(list(_SYLLABLES), k=90)]
     passage, long_text, twice = prose(draw, 70), prose(draw, 900), prose(draw, 36)

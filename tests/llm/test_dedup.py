@@ -5,21 +5,27 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabletrend.llm import jobs
+from tabletrend.llm import jobs, jobs_sql
 from tabletrend.llm.simhash import drop_near_duplicates, group_fingerprints
 from tabletrend.llm.substring_dedup import remove_repeated_passages
 from tabletrend.llm.suffix_dedup import remove_later_copies
 from tests.llm import brute_force
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, run_corpus_sql
 from tests.support import assert_same_rows, dicts, input_rows, tuples
 
 
-@pytest.mark.parametrize("job", ["simhash_groups", "repeated_passages", "repeated_bytes"])
+@pytest.mark.parametrize("job", ["simhash_groups", "repeated_bytes"])
 def test_jobs_match_brute_force(spark, corpus_dir, job):
     expected = getattr(brute_force, job)(input_rows(corpus_dir, "documents"))
     assert_same_rows(getattr(jobs, job)(spark, corpus_dir), expected)
 
 
+def test_repeated_passages(spark, corpus_dir):
+    found = dicts(jobs.repeated_passages(spark, corpus_dir))
+    assert_same_rows(found, brute_force.repeated_passages(input_rows(corpus_dir, "documents")))
+    assert_same_rows(found, run_corpus_sql(jobs_sql.REPEATED_PASSAGES_SQL, corpus_dir))
+
+
 @pytest.mark.parametrize("distance, crowd", [(0, 10**6), (3, 10**6), (4, 20_000)])
 def test_fingerprints_link_exactly_within_the_distance(spark, distance, crowd):
     draw, prints = random.Random(distance), [0, 2**64 - 1]

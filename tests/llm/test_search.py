@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabletrend.llm import jobs
+from tabletrend.llm import jobs, jobs_sql
 from tabletrend.llm.frames import read_corpus_table
 from tabletrend.llm.phrase_index import PhraseIndex
 from tabletrend.llm.top_k import competitive, quantised, top_inner_products
 from tests.llm import brute_force
-from tests.llm.corpus import documents
-from tests.support import assert_same_rows, input_rows, tuples
+from tests.llm.corpus import documents, run_corpus_sql
+from tests.support import assert_same_rows, dicts, input_rows, tuples
 
 ITEMS = "item_id bigint, text string"
 
@@ -20,7 +20,9 @@ ITEMS = "item_id bigint, text string"
 def test_benchmark_overlap(spark, corpus_dir):
     expected = brute_force.benchmark_overlap(input_rows(corpus_dir, "documents"), input_rows(corpus_dir, "benchmark"))
     assert 0 < sum(row["contaminated"] for row in expected) < len(expected) / 2
-    assert_same_rows(jobs.benchmark_overlap(spark, corpus_dir), expected)
+    found = dicts(jobs.benchmark_overlap(spark, corpus_dir))
+    assert_same_rows(found, expected)
+    assert_same_rows(found, run_corpus_sql(jobs_sql.BENCHMARK_OVERLAP_SQL, corpus_dir))
 
 
 def _words_near(words: list[str], phrase: list[str], slop: int) -> set[int]:
@@ -55,8 +57,9 @@ def test_an_empty_benchmark_matches_nothing(spark):
 
 
 def test_nearest_vectors(spark, corpus_dir):
-    expected = brute_force.nearest_vectors(input_rows(corpus_dir, "embeddings"))
-    assert_same_rows(jobs.nearest_vectors(spark, corpus_dir), expected)
+    found = dicts(jobs.nearest_vectors(spark, corpus_dir))
+    assert_same_rows(found, brute_force.nearest_vectors(input_rows(corpus_dir, "embeddings")))
+    assert_same_rows(found, run_corpus_sql(jobs_sql.NEAREST_VECTORS_SQL, corpus_dir))
 
 
 def test_shards_and_blocks_change_no_hit(spark, awkward_corpus):
