@@ -181,7 +181,7 @@ def _features(forest: Forest, group: np.ndarray, hints: np.ndarray, size, linked
     of_any = [
         share(links, prose + links),
         (links > 0) & (link_blocks == blocks),
-        np.log1p(share(prose, blocks)) / 4,
+        np.log1p(np.minimum(share(prose, blocks), 400)) / 4,
         (titles[root] > 0) & (titles_before == 0) & (titles == 0),
     ]
     of_element = [

@@ -14,9 +14,9 @@ from tabletrend.batches import map_values
 
 # Each part of a page: the semantic tag for it, and names that sites give it.
 _PARTS = {
-    "frame": ("div", "page wrapper container layout row site has-sidebar site-content grid columns"),
+    "frame": ("div", "page wrapper container layout row site has-sidebar with-ads site-content grid columns"),
     "main": ("main", "main content primary main-content col center"),
-    "article": ("article", "article post entry story content blog-post hentry"),
+    "article": ("article", "article post entry story content blog-post hentry post-with-comments news"),
     "body": ("div", "article-body entry-content post-content text prose story-body inner"),
     "heading": ("header", "entry-header article-head headline title"),
     "section": ("section", "section block chapter part"),
@@ -39,7 +39,7 @@ class _Site(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self.semantic, self.named = self.choice([(1, 0), (1, 1), (0, 1), (0, 1), (0.5, 0.8), (0, 0)])
-        self.wordiness = self.choice([3, 10, 25, 25, 50])
+        self.wordiness, self.full_stops = self.choice([3, 10, 25, 50, 200]), self.choice([0, 0.7, 0.7, 1])
         self.blocks = []
 
     def maybe(self, chance: float, draw) -> str:
@@ -52,7 +52,7 @@ class _Site(random.Random):
         return " ".join(f"{self.getrandbits(20):x}" for _ in range(1 + int(self.expovariate(1 / mean))))
 
     def prose(self, mean: float) -> str:
-        return self.words(mean) + self.choice([".", ".", ".", ""])
+        return self.words(mean) + "." * (self.random() < self.full_stops)
 
     def link(self, mean: float = 1) -> str:
         return f'<a href="/">{self.words(mean)}</a>'
@@ -63,6 +63,10 @@ class _Site(random.Random):
         named = self.random() < max(self.named, self.semantic * (tag in ("div", "section")))
         tag = tag if self.random() < self.semantic or kind == "form" else "div"
         name = f' {self.choice(["class", "id"])}="{self.choice(names.split())}"' if named else ""
+        if tag == "div" and self.random() < 0.15:
+            if named and "<" not in inner.replace("<a", "").replace("</a", "") and kind != "frame":
+                return f"<p{name}>{inner}</p>"
+            return self.choice([f"<table><tr><td{name}>{inner}</table>", f"<div{name}><div>{inner}</div></div>"])
         return f"<{tag}{name}>{inner}</{tag}>"
 
     def links(self, mean: float = 1) -> str:
@@ -75,23 +79,31 @@ class _Site(random.Random):
         return self.choice([text, f"<p>{text}</p>"])
 
     def label(self) -> str:
-        return f"<h3>{self.words(1)}</h3>"
+        return "<{0}>{1}</{0}>".format(self.choice(["h3", "h3", "div", "b"]), self.words(1))
 
     def comment(self) -> str:
         author = self.choice([f"<div>{self.link()} {self.words(1)}</div>", f"<b>{self.words(1)}</b>", self.label(), ""])
-        return self.part("comment", author + self.several(1, 2, lambda: f"<p>{self.prose(25)}</p>"))
+        return self.part("comment", author + self.several(1, 2, lambda: self.blurb(self.choice([10, 25, 50]))))
+
+    def comments(self) -> str:
+        if self.random() < 0.25:
+            return "<ol>" + self.several(1, 6, lambda: f"<li>{self.comment()}</li>") + "</ol>"
+        return self.several(1, 6, self.comment)
+
+    def teaser(self) -> str:
+        return "<{0}><h3>{1}</h3>{2}</{0}>".format("article" if self.semantic else "div", self.link(5), self.blurb())
 
     def furniture(self, *kinds: str) -> str:
         kind = self.choice(kinds)
         contents = {
-            "header": lambda: self.choice([self.link(), f"<h1>{self.link()}</h1>", self.label()])
+            "header": lambda: self.choice([self.link(), f"<h1>{self.link()}</h1>", f"<h1>{self.words(1)}</h1>"])
             + self.maybe(0.4, lambda: self.blurb(5))
             + self.maybe(0.6, lambda: self.furniture("menu")),
             "menu": self.links,
             "footer": lambda: self.maybe(0.4, self.links) + self.several(1, 2, self.blurb),
             "sidebar": lambda: self.maybe(0.7, self.label)
-            + self.several(1, 3, lambda: self.choice([self.links(5), self.blurb(25)])),
-            "comments": lambda: self.maybe(0.7, self.label) + self.several(1, 6, self.comment),
+            + self.several(1, 3, lambda: self.choice([self.links(5), self.blurb(25), self.teaser()])),
+            "comments": lambda: self.maybe(0.7, self.label) + self.comments(),
             "form": lambda: self.maybe(0.6, self.blurb) + f"<label>{self.words(1)}</label><input>",
             "byline": lambda: self.choice([self.words(2) + " " + self.link(), self.links()]),
         }
@@ -114,7 +126,9 @@ class _Site(random.Random):
         if kind < 0.18:
             rows = (self.several(2, 2, lambda: self.block("td", self.words(1))) for _ in range(self.randint(1, 3)))
             return "<table><tr>" + "<tr>".join(rows) + "</table>"
-        if kind < 0.19:
+        if kind < 0.185:
+            return self.block("pre", self.words(8))
+        if kind < 0.195:
             return f"<figure><img>{self.block('figcaption', self.prose(6))}</figure>"
         if kind < 0.27 and (self.named or self.semantic):
             return self.furniture("advert", "advert", "sidebar", "form", "notice", "menu")
@@ -128,12 +142,15 @@ class _Site(random.Random):
         body += self.several(0, self.choice([1, 6, 12]), lambda: self.passage(tag))
         if self.random() < 0.2:
             body += self.several(1, 3, lambda: self.part("section", self.several(2, 4, lambda: self.passage(tag))))
+        if self.random() < (0.15 if self.named or self.semantic else 0.03):
+            return head + body
         head, body = self.choice([head, head, self.part("heading", head)]), self.choice([body, self.part("body", body)])
         foot = self.maybe(0.3, lambda: self.furniture("byline", "footer", "comments"))
         return self.part("article", head + body + foot)
 
     def page(self) -> str:
         middle = self.article() + self.maybe(0.4, lambda: self.furniture("comments"))
+        middle += self.maybe(0.05 * self.named, self.comments)
         middle = self.choice([middle, self.part("main", self.maybe(0.2, lambda: self.furniture("menu")) + middle)])
         left, right = (self.maybe(chance, lambda: self.furniture("sidebar")) for chance in (0.25, 0.4))
         columns = self.choice(["{}{}{}", self.part("frame", "{}{}{}")] * 4 + ["<table><tr><td>{}<td>{}<td>{}</table>"])
@@ -142,16 +159,15 @@ class _Site(random.Random):
         bottom = self.maybe(0.3, lambda: self.furniture("advert", "notice", "form"))
         bottom += self.maybe(0.9, lambda: self.furniture("footer"))
         kind = self.random()
-        if kind < 0.04:
+        if kind < 0.03:
             self.blocks.clear()
             return top + left + bottom
-        if kind < 0.08:
+        if kind < 0.06:
             self.blocks.clear()
             tag = self.choice(["p", "p", ""])
-            bare = self.several(1, 4, lambda: self.block(tag, self.prose(self.wordiness)))
-            return top + bare + bottom if self.semantic == 1 else bare
+            return self.several(1, 4, lambda: self.block(tag, self.prose(self.wordiness)))
         page = top + columns.format(left, middle, right) + bottom
-        return self.choice([page, page, self.part("frame", page)])
+        return self.choices([page, self.part("frame", page), f"<form>{page}</form>"], [20, 10, 1])[0]
 
 
 def _labelled_page(seed: int) -> tuple[str, str]:

@@ -63,14 +63,14 @@ class TreeModel:
 
     @classmethod
     def fit(cls, forest: Forest, features: np.ndarray, labels: np.ndarray, states: int, steps: int = 150) -> TreeModel:
-        """Maximise the likelihood of the ``labels`` under a weak Gaussian prior, with Adam."""
+        """Maximise the likelihood of the ``labels`` under a standard normal prior, with Adam."""
         truth = np.eye(states, dtype=features.dtype)[:, labels]
         observed = np.vstack([truth[None], truth[:, None, forest.parent] * truth * (forest.parent >= 0)])
         weights = np.zeros((1 + states, states, features.shape[1]))
         mean, variance = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, steps + 1):
             beliefs, pairs = cls(weights[0], weights[1:]).marginals(forest, features)
-            gradient = np.tensordot(observed - np.vstack([beliefs[None], pairs]), features, 1) - 0.3 * weights
+            gradient = np.tensordot(observed - np.vstack([beliefs[None], pairs]), features, 1) - weights
             mean, variance = 0.9 * mean + 0.1 * gradient, 0.95 * variance + 0.05 * gradient**2
             pace = 0.3 * min(1, 2 * (1 - step / steps) + 0.02)
             weights += pace * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.95**step)) + 1e-8)

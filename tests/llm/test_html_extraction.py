@@ -36,6 +36,14 @@ LAYOUTS = [
     f"<TABLE><TR><TD>{LINKS}<TD>{ARTICLE}</TABLE><form><p>Get our letter every week.</p><input></form>",
     f"<nav>{LINKS}</nav><article>{ARTICLE}<aside>{CHATTER}</aside><div class='comments'>{CHATTER * 4}</div></article>",
     f"<div><div><div><div><div>{LINKS}</div><div><div>{ARTICLE}</div></div></div></div></div></div>",
+    f"<form id='page'><div id='top'><h1>Daily</h1>{LINKS}</div><div class='story'>{ARTICLE}"
+    f"<p class='advert'>Buy two pairs of boots and get a third pair free.</p></div>"
+    f"<ol class='commentlist'>{f'<li><cite>Kim</cite>{CHATTER}</li>' * 5}</ol></form>",
+    f"<table><tr><td colspan=2 class='head'>The Daily River</td><tr><td class='nav'>{LINKS}<td class='main'>{ARTICLE}"
+    f"<td class='side'>{CHATTER}<tr><td class='foot'>All rights reserved.</table>",
+    f"<div class='c1'>We use cookies. <a href='/ok'>Accept</a></div><div class='c2'>{LINKS}</div><div class='c3'>"
+    f"{ARTICLE}</div><div class='c4'><h3>Comments</h3>{f'<div><span>Kim</span>{CHATTER}</div>' * 4}</div>",
+    f"<div class='menu'>{LINKS}</div>{ARTICLE}<div class='comment'>{CHATTER}</div><p class='copyright'>Ours.</p>",
     f"<html><head><title>Not this</title></head><body>{ARTICLE}",
 ]
 
