@@ -26,7 +26,8 @@ def with_capture_date(df: DataFrame) -> DataFrame:
     return df.withColumn("capture_date", utc_date("captured_at"))
 
 
-def _ingest_of(part: str) -> str:
+def ingest_of(part: str) -> str:
+    """The name of the ingest that a part of the history belongs to."""
     return partition_value(part, "ingest_id")
 
 
@@ -60,7 +61,7 @@ class History:
 
     def read(self, ingest_id: str | None = None) -> DataFrame:
         """All rows, or those of one ingest. A missing history is empty; any other failure is raised."""
-        return self.read_parts([part for part in self.store.parts() if ingest_id in (None, _ingest_of(part))])
+        return self.read_parts([part for part in self.store.parts() if ingest_id in (None, ingest_of(part))])
 
     def read_parts(self, parts: Sequence[str] | None) -> DataFrame:
         """The rows in some of the store's parts, or in all."""
@@ -74,7 +75,7 @@ class History:
 
     def unseen(self, captures: DataFrame, ingest_id: str) -> DataFrame:
         """The rows of the captures that no other ingest than ``ingest_id`` has stored."""
-        return not_stored(captures, self.store, [part for part in self.store.parts() if _ingest_of(part) != ingest_id])
+        return not_stored(captures, self.store, [part for part in self.store.parts() if ingest_of(part) != ingest_id])
 
     def append(self, observations: DataFrame, ingest_id: str) -> None:
         """Store ``observations`` as one ingest. Using its name again replaces it, and nothing else."""
@@ -83,7 +84,16 @@ class History:
         if "ingested_at" not in observations.columns:
             observations = observations.withColumn("ingested_at", F.current_timestamp())
         staged = self._stage(observations.withColumn("ingest_id", F.lit(ingest_id)))
-        self.store.commit(staged, removed=[part for part in self.store.parts() if _ingest_of(part) == ingest_id])
+        self.store.commit(staged, removed=[part for part in self.store.parts() if ingest_of(part) == ingest_id])
+
+    def merge_ingests(self, prefix: str, but: str) -> None:
+        """Where ingests named ``prefix...`` have piled up on a date, merge them into one named ``prefix``.
+
+        The ingest ``but`` stays apart, so that it can still be replaced.
+        """
+        parts = [part for part in self.store.parts() if ingest_of(part).startswith(prefix) and ingest_of(part) != but]
+        if small := self.store.small_parts(parts, ["capture_date"]):
+            self.store.commit(self._stage(self.read_parts(small).withColumn("ingest_id", F.lit(prefix))), removed=small)
 
     def replace_captures(self, observations: DataFrame) -> None:
         """Replace stored captures whole with their rows in ``observations``.
@@ -95,7 +105,7 @@ class History:
         wanted = self.read_parts(parts).join(observations.select(*CAPTURE).distinct(), list(CAPTURE), "semi")
         places = materialize(wanted.groupBy(*CAPTURE, *PARTITIONS).agg(F.min("ingested_at").alias("ingested_at")))
         touched = {(str(date), ingest) for date, ingest in places.select(*PARTITIONS).distinct().collect()}
-        stale = [part for part in parts if (partition_value(part, "capture_date"), _ingest_of(part)) in touched]
+        stale = [part for part in parts if (partition_value(part, "capture_date"), ingest_of(part)) in touched]
         if not stale:
             return
         first_place = places.groupBy(*CAPTURE).agg(F.min(F.struct("ingested_at", "ingest_id")).alias("first"))

@@ -134,21 +134,25 @@ class Store:
         self.replace(merge(self.read(), new), progress)
         self.discard_own_history()
 
-    def merge_small_parts(self, max_parts: int = _MAX_LOOSE_PARTS) -> None:
-        """Merge the parts of each partition that has more than ``max_parts``, so that appends don't pile up.
+    def small_parts(self, parts: Sequence[str], by: Sequence[str], max_parts: int = _MAX_LOOSE_PARTS) -> list[str]:
+        """Those of ``parts`` that are worth merging, where more than ``max_parts`` agree in the columns ``by``.
 
-        A part that outweighs all smaller ones together is left alone. A row is thus rewritten only when its part
+        A part that outweighs all smaller ones together is not. A row is thus rewritten only when its part
         doubles, and the cost of an append stays nearly independent of the table's size.
         """
-        partitions, small = defaultdict(list), []
-        for part in self.parts():
-            partitions[part.partition("/")[2]].append(part)
-        for parts in (parts for parts in partitions.values() if len(parts) > max_parts):
-            sized = sorted((self._folder.size(part), part) for part in parts)
+        groups, small = defaultdict(list), []
+        for part in parts:
+            groups[tuple(partition_value(part, column) for column in by)].append(part)
+        for group in (group for group in groups.values() if len(group) > max_parts):
+            sized = sorted((self._folder.size(part), part) for part in group)
             while sized and sized[-1][0] > sum(size for size, _ in sized[:-1]):
                 sized.pop()
             small += [part for _, part in sized]
-        if small:
+        return small
+
+    def merge_small_parts(self, max_parts: int = _MAX_LOOSE_PARTS) -> None:
+        """Merge the :meth:`small_parts` of each partition, so that appends don't pile up."""
+        if small := self.small_parts(self.parts(), self._partition_by, max_parts):
             self.commit(self.stage(self.read(small).hint("rebalance", *self._partition_by)), removed=small)
 
     def superseded(self) -> list[str]:

@@ -14,7 +14,7 @@ from tabletrend.operators.layouts import BUILT_IN, Layout
 from tabletrend.operators.observations import extract_observations
 from tabletrend.operators.trend import trend_rows
 from tabletrend.schemas import CAPTURE
-from tabletrend.sources.history import History
+from tabletrend.sources.history import History, ingest_of
 from tabletrend.sources.site_table import SiteTable
 from tabletrend.sources.workbook_writer import save_workbooks
 from tabletrend.streaming.runner import start
@@ -39,13 +39,14 @@ def ingest_stream(
 
     The history itself tells which captures are repeats, so the stream keeps no state, and a stored page is
     not parsed again. An ingest is named after the checkpoint and the batch: a replayed batch replaces
-    itself, and a fresh checkpoint replaces nothing.
+    itself, and a fresh checkpoint replaces nothing. Finished batches are merged under the checkpoint's name alone.
     """
     checkpoint_folder = Folder(captures.sparkSession, checkpoint)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        stream_id = json.loads(checkpoint_folder.read_text("metadata"))["id"]
-        ingest_id = f"stream-{stream_id}-{batch_id}"
+        stream_name = "stream-" + json.loads(checkpoint_folder.read_text("metadata"))["id"]
+        ingest_id = f"{stream_name}-{batch_id}"
+        history.merge_ingests(stream_name, but=ingest_id)
         history.append(extract_observations(history.unseen(batch, ingest_id), sites, layouts), ingest_id)
         if after_ingest:
             after_ingest(ingest_id)
@@ -75,7 +76,8 @@ def refresh_workbooks(
     """
 
     def refresh(ingest_id: str) -> None:
-        parts = history.store.parts()
+        # The batches that this stream has merged were taken in before.
+        parts = [part for part in history.store.parts() if ingest_of(part) != ingest_id.rpartition("-")[0]]
         if new := sorted(set(parts) - set(by_site.progress() or ())):
             by_site.update(history.read_parts(new).select(*by_site.schema.names), _with_captures, progress=parts)
         save_workbooks(trend_rows(by_site.read(sites=history.read(ingest_id))), folder)

@@ -65,7 +65,8 @@ class TableFeed:
         new = read_table(*source) if self._file else read_stored(*source, sorted(set(versions) - held))
         new = new.select(*inbox.schema.names)
         rows_per_piece = math.ceil(new.count() / self._pieces)
-        if self._file and inbox.exists():
+        # What has taken the place of an earlier version mostly repeats it.
+        if not held.issubset(versions):
             new = new.subtract(inbox.read())
         inbox.commit(inbox.stage(new, maxRecordsPerFile=rows_per_piece), progress=versions)
 
