@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrend.functions.measures import is_total, ratio_value
+from tabletrend.operators.joins import join_summary
 from tabletrend.operators.readings import with_blank_labels
 from tabletrend.operators.rows import distinct_by_capture, with_occurrence
 from tabletrend.schemas import CAPTURE, LABELS, READING, SHEET_UNIT
@@ -16,30 +17,35 @@ from tabletrend.sources.workbook_reader import number_cells
 SEASON_DAYS = 52 * 7
 
 
-def final_rows(last_cells: DataFrame, past_boards: DataFrame | None = None) -> DataFrame:
-    """Last season's closing rows: the final snapshot of each workbook or, for a site without, its past board."""
+def final_rows(last_cells: DataFrame) -> DataFrame:
+    """Last season's closing rows: the final snapshot of each workbook."""
     final = F.max("snapshot").over(Window.partitionBy("workbook_id"))
     last = last_cells.withColumn("final", final).where(F.col("snapshot") == F.col("final"))
-    last = last.select("site", "row_no", *LABELS, "ratio", "workbook_id")
-    if past_boards is None:
-        return last
+    return last.select("site", "row_no", *LABELS, "ratio", "workbook_id")
+
+
+def one_board_per_site(last: DataFrame, past_boards: DataFrame | None) -> DataFrame:
+    """The :func:`final_rows` of each site's workbook with the lowest id or, for a site without, its past board."""
     last = materialize(last)
-    others = past_boards.select("site", "row_no", *LABELS, "ratio").distinct().join(last, "site", "anti")
-    return last.unionByName(others, allowMissingColumns=True)
+    chosen = last.groupBy("site").agg(F.min("workbook_id").alias("workbook_id"))
+    rows = last.join(chosen, "workbook_id", "semi")
+    if past_boards is None:
+        return rows
+    others = join_summary(past_boards.select("site", "row_no", *LABELS, "ratio").distinct(), chosen, ["site"], "anti")
+    return rows.unionByName(others, allowMissingColumns=True)
 
 
 def season_units(last: DataFrame, board: DataFrame) -> DataFrame:
     """The units of the sites that have both seasons, keyed without quota and without totals.
 
-    ``last`` holds the :func:`final_rows`, and this season (``is_current``) is ``board``. A site has one page's
-    worth of rows from the board and from each of its workbooks, which bounds every group below.
+    ``last`` holds last season's closing rows, and this season (``is_current``) is ``board``.
     """
     both = last.withColumns({"row_order": F.col("row_no"), "is_current": F.lit(False)}).unionByName(
         board.select("site", *LABELS, "ratio", "row_order", F.lit(True).alias("is_current")), allowMissingColumns=True
     )
-    site = Window.partitionBy("site")
-    has_both = F.bool_or("is_current").over(site) & ~F.bool_and("is_current").over(site)
-    units = both.withColumn("has_both", has_both).where(F.col("has_both") & ~is_total())
+    both = materialize(both)
+    seasons = both.groupBy("site").agg((F.bool_or("is_current") & ~F.bool_and("is_current")).alias("has_both"))
+    units = join_summary(both.where(~is_total()), seasons.where("has_both"), ["site"], "semi")
     numbered = with_occurrence(with_blank_labels(units), LABELS, ("site", "is_current"), ("row_order", "workbook_id"))
     return numbered.select(*SHEET_UNIT, "is_current", "row_order", ratio_value("ratio").alias("ratio_value"))
 

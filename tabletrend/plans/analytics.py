@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabletrend.analysis import board, deadline, matching, seasons, series, sketches
 from tabletrend.operators.readings import current_board
 from tabletrend.presets import CURRENT_SEASON
+from tabletrend.session import tidy
 from tabletrend.sources.tables import find_table, read_table, read_tables
 from tabletrend.sources.workbook_reader import open_workbooks, workbook_cells
 
@@ -93,11 +94,6 @@ def _cells_before(spark: SparkSession, data_dir: str, season: int) -> DataFrame:
     return workbook_cells(open_workbooks(last_season))
 
 
-def _season_units(spark: SparkSession, data_dir: str, season: int, past_boards: DataFrame | None = None) -> DataFrame:
-    last = seasons.final_rows(_cells_before(spark, data_dir, season), past_boards)
-    return seasons.season_units(last, _board(spark, data_dir))
-
-
 def season_pace(
     spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON, days: int = seasons.SEASON_DAYS
 ) -> DataFrame:
@@ -107,12 +103,16 @@ def season_pace(
 
 def season_comparison(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """Set each unit's current ratio beside its last ratio of the season before ``season``."""
-    return seasons.season_comparison(_season_units(spark, data_dir, season))
+    last = seasons.final_rows(_cells_before(spark, data_dir, season))
+    return seasons.season_comparison(seasons.season_units(last, _board(spark, data_dir)))
 
 
+@tidy
 def match_units_across_seasons(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """Match last season's units to this season's, despite renamed, merged, split or moved departments.
 
     Last season comes from a site's workbook or, failing that, from the table ``past_boards``.
     """
-    return matching.match_units(_season_units(spark, data_dir, season, find_table(spark, data_dir, "past_boards")))
+    last = seasons.final_rows(_cells_before(spark, data_dir, season))
+    last = seasons.one_board_per_site(last, find_table(spark, data_dir, "past_boards"))
+    return matching.match_units(seasons.season_units(last, _board(spark, data_dir)))
