@@ -27,8 +27,8 @@ def busy_sites(df: DataFrame, weight: Column | int = 1) -> Busy:
     """The sites with more rows than one task should sort. A row that holds a list counts as ``weight`` rows."""
     limit = int(df.sparkSession.conf.get(BUSY_ROWS_SETTING, _DEFAULT_BUSY_ROWS))
     sizes = df.groupBy("site").agg(F.sum(F.lit(weight)).alias("rows"))
-    busy = materialize(sizes.where(F.col("rows") > limit).select("site"))
-    return None if busy.isEmpty() else busy
+    busy = sizes.where(F.col("rows") > limit).select("site")
+    return None if busy.isEmpty() else materialize(busy)
 
 
 def by_load(df: DataFrame, busy: Busy, whole: Step, sliced: Step) -> DataFrame:

@@ -21,6 +21,7 @@ def _board(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_board(_history(spark, data_dir))
 
 
+@tidy
 def top_units(spark: SparkSession, data_dir: str, per_site: int = 5) -> DataFrame:
     """List each site's most contested units, with their rank among all sites."""
     return board.top_units(_board(spark, data_dir), per_site)
@@ -36,11 +37,13 @@ def board_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.board_rollup(_board(spark, data_dir))
 
 
+@tidy
 def major_across_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each major across universities: total demand, and where it is easiest and hardest to enter."""
     return board.major_across_sites(_board(spark, data_dir))
 
 
+@tidy
 def similar_sites(spark: SparkSession, data_dir: str, threshold: float = 0.6, miss_rate: float = 0.001) -> DataFrame:
     """Find pairs of sites that offer nearly the same majors, such as sister campuses or a page tracked twice.
 
@@ -74,6 +77,7 @@ def closing_surge(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFr
     return deadline.closing_surge(*read_tables(spark, data_dir, "ratio_history", "sites"), hours)
 
 
+@tidy
 def deadline_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of the final applicants is usually in at set times before the deadline."""
     return deadline.deadline_profile(*read_tables(spark, data_dir, "ratio_history", "sites"))
@@ -101,6 +105,7 @@ def season_pace(
     return seasons.season_pace(_cells_before(spark, data_dir, season), _history(spark, data_dir), days)
 
 
+@tidy
 def season_comparison(spark: SparkSession, data_dir: str, season: int = CURRENT_SEASON) -> DataFrame:
     """Set each unit's current ratio beside its last ratio of the season before ``season``."""
     last = seasons.final_rows(_cells_before(spark, data_dir, season))
