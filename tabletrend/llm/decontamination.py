@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabletrend.llm.frames import one_row_per_id, settle
+from tabletrend.llm.frames import without_ids
 from tabletrend.llm.phrase_index import PhraseIndex
 from tabletrend.session import tidy
 
@@ -32,5 +32,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
 
     Rows that share an id are one document, and rows without one are left out.
     """
-    quoting = settle(PhraseIndex.build(docs).search(benchmark, window, slop).select("doc_id").distinct())
-    return one_row_per_id(docs).join(quoting, "doc_id", "left_anti")
+    return without_ids(docs, PhraseIndex.build(docs).search(benchmark, window, slop).select("doc_id").distinct())

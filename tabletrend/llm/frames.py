@@ -12,6 +12,8 @@ from tabletrend.operators.joins import join_nulls_equal
 from tabletrend.session import apply_defaults, materialize, setting, spread
 from tabletrend.sources.tables import table_path
 
+_MAX_BROADCAST_IDS = 2_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
@@ -37,6 +39,12 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", by: str = "text") -> Data
     return rows.groupBy(key).agg(F.min_by("row", F.struct(by, F.to_json("row"))).alias("row")).select("row.*")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each document once, unless its ``doc_id`` is among ``ids``. While those are few, no text is shuffled."""
+    ids = settle(ids.select("doc_id"))
+    return one_row_per_id(docs).join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids, "doc_id", "anti")
+
+
 def utf8(text: str = "text") -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")

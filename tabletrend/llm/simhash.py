@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.llm.arrays import bounds_of, ranges, runs
-from tabletrend.llm.frames import one_row_per_id, settle, texts_of
+from tabletrend.llm.frames import settle, texts_of, without_ids
 from tabletrend.llm.tasks import map_each_group, map_texts, numbers
 from tabletrend.llm.words import LOWER_CASE, Words
 from tabletrend.operators.components import connected_components
@@ -163,5 +163,4 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The row with the least ``doc_id`` of each of the :func:`near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = settle(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return one_row_per_id(docs).join(copies, "doc_id", "left_anti")
+    return without_ids(docs, groups.where(F.col("doc_id") != F.col("component_id")))

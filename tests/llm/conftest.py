@@ -2,6 +2,7 @@
 
 import pytest
 
+from tabletrend.session import setting
 from tests.llm.corpus import write_awkward_corpus
 
 
@@ -14,3 +15,11 @@ def awkward_corpus(tmp_path_factory, pytestconfig) -> str:
 def corpus_dir(request) -> str:
     """Realistic tables, and then small ones made of corner cases."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def one_large_task(spark):
+    """Send all shuffled rows to one task, in several batches, so that it has to cut them into pieces."""
+    with setting(spark, "spark.sql.shuffle.partitions", 1):
+        with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 700):
+            yield

@@ -15,12 +15,12 @@ from tests.support import assert_same_rows, dicts, input_rows, tuples
 
 
 @pytest.mark.parametrize("job", ["simhash_groups", "repeated_bytes"])
-def test_jobs_match_brute_force(spark, corpus_dir, job):
+def test_jobs_match_brute_force(spark, corpus_dir, one_large_task, job):
     expected = getattr(brute_force, job)(input_rows(corpus_dir, "documents"))
     assert_same_rows(getattr(jobs, job)(spark, corpus_dir), expected)
 
 
-def test_repeated_passages(spark, corpus_dir):
+def test_repeated_passages(spark, corpus_dir, one_large_task):
     found = dicts(jobs.repeated_passages(spark, corpus_dir))
     assert_same_rows(found, brute_force.repeated_passages(input_rows(corpus_dir, "documents")))
     assert_same_rows(found, run_corpus_sql(jobs_sql.REPEATED_PASSAGES_SQL, corpus_dir))
