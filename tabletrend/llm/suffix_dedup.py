@@ -86,19 +86,31 @@ def _strip_packing(prefix: int) -> Packing:
     return Packing(position=np.int64, count=np.uint8, data=(np.uint8, (2 * prefix - _WORD,)))
 
 
-def _strips(rows: pa.RecordBatch, prefix: int, buckets: int) -> list:
-    """Send each prefix to the bucket of its least eight bytes. Neighbours that agree on those share one strip."""
-    width = 2 * prefix - _WORD
-    data, words, bounds = _joined(rows, width)
+def _strip_places(words: np.ndarray, bounds: np.ndarray, prefix: int, buckets: int) -> tuple:
+    """A prefix goes to the bucket of its least eight bytes, and neighbours that agree on those form one *strip*.
+
+    Returns each strip's bucket, its start, and how many prefixes it holds.
+    """
     hashes, starts = scramble(words), window_starts(bounds, prefix)
     least = window_minima(hashes, prefix - _WORD + 1)[starts]
     first, counts = runs(least)
-    at = starts[first]
+    return (scramble(hashes[least[first]]) % buckets).view(np.int64), starts[first], counts
+
+
+def _loads(rows: pa.RecordBatch, prefix: int, buckets: int) -> tuple:
+    bucket, _, counts = _strip_places(*_joined(rows, 0)[1:], prefix, buckets)
+    used, which = np.unique(bucket, return_inverse=True)
+    return used, np.bincount(which, counts).astype(np.int64)
+
+
+def _strips(rows: pa.RecordBatch, prefix: int, buckets: int) -> list:
+    width = 2 * prefix - _WORD
+    data, words, bounds = _joined(rows, width)
+    bucket, at, counts = _strip_places(words, bounds, prefix, buckets)
     strips = sliding_window_view(data, width)[at]
     strips[np.arange(width) >= (counts + prefix - 1)[:, None]] = 0
     row = np.searchsorted(bounds, at, "right") - 1
-    positions = rows["position"].to_numpy()[row] + at - bounds[row]
-    return _strip_packing(prefix).pack(scramble(hashes[least[first]]) % buckets, positions, counts, strips)
+    return _strip_packing(prefix).pack(bucket, rows["position"].to_numpy()[row] + at - bounds[row], counts, strips)
 
 
 def _as_runs(kept: np.ndarray, *columns: np.ndarray, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -145,16 +157,16 @@ def _rank_one_by_one(strips: DataFrame, prefix: int) -> DataFrame:
 
 def _first_ranks(stretches: DataFrame, prefix: int, crowd: int) -> DataFrame:
     """Runs of the positions whose first ``prefix`` bytes are not unique."""
-    buckets = bucket_count(stretches.sparkSession, total_bytes(stretches), max(1, crowd // 8))
-    cut = partial(_strips, prefix=prefix, buckets=buckets)
-    strips = map_texts(stretches.select("position", "text"), cut, _strip_packing(prefix).schema, 2 << 20)
-    most_positions = F.sum(F.length("count")) * (prefix - _WORD + 1)
-    crowded = settle(strips.groupBy("bucket").agg(most_positions.alias("load")).where(F.col("load") > crowd))
-    usual = strips.join(crowded, "bucket", "left_anti")
+    buckets = bucket_count(stretches.sparkSession, total_bytes(stretches), max(1, crowd // 4))
+    texts, sizes = stretches.select("position", "text"), {"prefix": prefix, "buckets": buckets}
+    loads = map_texts(texts, partial(_loads, **sizes), "bucket bigint, load bigint", 2 << 20)
+    crowded = settle(loads.groupBy("bucket").agg(F.sum("load").alias("load")).where(F.col("load") > crowd))
+    strips = map_texts(texts, partial(_strips, **sizes), _strip_packing(prefix).schema, 2 << 20)
+    usual = strips.join(crowded, "bucket", "anti")
     ranked = map_each_group(usual, "bucket", partial(_rank_strips, prefix=prefix), _RUNS)
     if crowded.isEmpty():
         return ranked
-    return ranked.union(_rank_one_by_one(strips.join(crowded, "bucket", "left_semi"), prefix))
+    return ranked.union(_rank_one_by_one(settle(strips.join(crowded, "bucket", "semi")), prefix))
 
 
 def _each_block(first: Column, last: Column, bits: int) -> Column:
@@ -230,7 +242,9 @@ def _cut_bytes(rows: pa.RecordBatch) -> tuple:
     return rows["doc_id"], pc.binary_length(rows["text"]), spans, kept
 
 
-def remove_later_copies(docs: DataFrame, min_bytes: int = 100, first_bytes: int = 25, crowd: int = 2_000_000) -> DataFrame:
+def remove_later_copies(
+    docs: DataFrame, min_bytes: int = 100, first_bytes: int = 25, crowd: int = 2_000_000
+) -> DataFrame:
     """Cut each byte that lies in a string of ``min_bytes`` that also starts earlier in the corpus.
 
     Earlier goes by ``doc_id`` and then by place. Strings may overlap but never cross documents. Returns per
