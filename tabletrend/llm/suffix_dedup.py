@@ -39,6 +39,7 @@ from tabletrend.llm.arrays import (
 from tabletrend.llm.frames import bucket_count, settle, texts_of, total_bytes, with_total_before
 from tabletrend.llm.tasks import Packing, map_each_group, map_sorted_groups, map_texts, numbers
 from tabletrend.operators.joins import join_summary
+from tabletrend.session import tidy
 
 _RUNS = "position bigint, rank bigint, length int"
 _PAIR = ["left", "right", "length"]
@@ -69,6 +70,7 @@ def _stretches(rows: pa.RecordBatch, anchor: int, window: int) -> tuple:
     return rows["doc_id"].to_numpy()[row], starts, pieces
 
 
+@tidy
 def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The stretches that may hold a repeat, each at a ``position`` on one line, in corpus order and one byte apart."""
     sizes = {"anchor": max(_WORD, min(32, window // 2)), "window": window}
@@ -214,16 +216,27 @@ def _rerank(pairs: DataFrame) -> DataFrame:
     return pairs.join(ranks, _PAIR).select(position.alias("position"), "rank", F.col("size").alias("length"))
 
 
+@tidy
+def _ranks(stretches: DataFrame, lengths: list[int], crowd: int) -> DataFrame:
+    """Runs of the positions whose prefix is not unique, after ranking by each of the growing ``lengths`` in turn.
+
+    A step's table is removed as soon as the next one is written.
+    """
+    *shorter, length = lengths
+    if not shorter:
+        return settle(_first_ranks(stretches, length, crowd))
+    ranked = _ranks(stretches, shorter, crowd)
+    pairs = settle(_pairs(ranked, offset=length - shorter[-1]))
+    return ranked.limit(0) if pairs.isEmpty() else _rerank(pairs)
+
+
+@tidy
 def _later_copies(texts: DataFrame, window: int, prefix: int, crowd: int) -> DataFrame:
     """Spans of bytes that together cover exactly the windows that also start earlier."""
-    stretches = _doubtful_stretches(texts, window)
-    ranked = _first_ranks(stretches, prefix, crowd)
-    while prefix < window:
-        offset = min(prefix, window - prefix)
-        pairs = settle(_pairs(ranked, offset))
-        ranked, prefix = _rerank(pairs), prefix + offset
-        if pairs.isEmpty():
-            break
+    stretches, lengths = _doubtful_stretches(texts, window), [prefix]
+    while lengths[-1] < window:
+        lengths.append(min(2 * lengths[-1], window))
+    ranked = _ranks(stretches, lengths, crowd)
 
     bits, origin = window.bit_length() + 3, F.col("origin")
     homes = stretches.select("doc_id", "offset", "size", F.col("position").alias("origin"))
