@@ -22,6 +22,8 @@ _DEFAULTS = {
     # Whatever follows a join by site could reuse its partitioning. Spark would rather do that than split a
     # busy site, which would then be joined, parsed and grouped in one task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and texts are large. A batch on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
 }
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
