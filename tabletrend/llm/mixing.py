@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.llm.frames import one_row_per_id, settle, with_total_before
@@ -65,26 +65,40 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: int | None = No
     return sources.select("source", "source_size", F.least(ceiling, F.col("weight") * level).alias("target"))
 
 
+def _draw(epoch: Column | str, seed: Column | str) -> Column:
+    """A document's place in its source's queue during one epoch."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), epoch, seed)
+
+
 @tidy
 def fair_queue(sizes: DataFrame, targets: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mix, one row per use of a document: ``doc_id``, ``source``, ``size``, ``epoch``, ``finish`` and ``offset``.
 
     ``offset`` is the number of words that come before it, so sorting by it gives the order. The mix ends with the last
     whole document that fits in the sum of the targets. Documents without words are not used. Equal finish times go
-    by ``doc_id``, and the result depends only on the rows and the ``seed``.
+    by ``doc_id``, and the result depends only on the rows and the ``seed``, which it carries as a column.
     """
     budget = round(targets.agg(F.sum("target")).first()[0] or 0)
     queued = join_nulls_equal(sizes.where(F.col("size") > 0), targets.where(F.col("target") > 0), ["source"])
     epochs = F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(max_epochs)).cast("int")
     uses = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-    shuffled = uses.withColumn("draw", F.xxhash64(F.col("doc_id").cast("bigint"), "epoch", F.lit(seed)))
+    shuffled = uses.withColumn("draw", _draw("epoch", F.lit(seed)))
     sent = with_total_before(shuffled, "sent", F.col("size"), ["epoch", "draw", "doc_id"], ["source"])
     finish = (F.col("sent") + F.col("size")) / F.col("target")
     timed = sent.select("doc_id", "source", "size", "epoch", finish.alias("finish"))
     placed = with_total_before(timed, "offset", F.col("size"), ["finish", "doc_id", "epoch"])
-    return placed.where(F.col("offset") + F.col("size") <= budget)
+    return placed.where(F.col("offset") + F.col("size") <= budget).withColumn("seed", F.lit(seed))
 
 
 def mixed_documents(docs: DataFrame, queue: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the :func:`fair_queue` uses it."""
-    return one_row_per_id(docs).join(settle(queue.select("doc_id")), "doc_id")
+    """The rows of ``docs``, each as often as their :func:`fair_queue` uses it.
+
+    The mix takes a prefix of each source's queue, so the last use tells which documents are in. Only that one row per
+    source is joined to the texts, which need no shuffle while the sources are few enough to broadcast.
+    """
+    last_use = F.max_by(F.struct("epoch", "seed", _draw("epoch", "seed").alias("draw"), "doc_id"), "offset")
+    ends = settle(queue.groupBy("source").agg(last_use.alias("end")))
+    rows = one_row_per_id(docs).where(F.col("text").rlike(_WORD)).select("source", "doc_id", F.struct("*").alias("row"))
+    own_place = F.struct(_draw("end.epoch", "end.seed").alias("draw"), "doc_id")
+    uses = F.col("end.epoch") + (own_place <= F.struct("end.draw", "end.doc_id")).cast("int")
+    return join_nulls_equal(rows, ends, ["source"]).select(F.inline(F.array_repeat("row", uses)))

@@ -8,10 +8,11 @@ from itertools import accumulate
 import pytest
 
 from tabletrend.llm import jobs, mixing
+from tabletrend.llm.frames import read_corpus_table
 from tabletrend.llm.sharding import SlotMaps, assign_shards, moved_records, record_size, write_shards
 from tests.llm.brute_force import utf8
 from tests.llm.corpus import documents, prose
-from tests.support import dicts, input_rows, tuples
+from tests.support import assert_same_rows, dicts, input_rows, physical_plan, tuples
 
 
 def _targets(sizes: Counter) -> dict:
@@ -57,6 +58,15 @@ def test_every_prefix_of_the_mix_has_the_target_shares(spark):
     assert dicts(mixing.fair_queue(sizes.repartition(5), targets).orderBy("offset")) == queue
 
 
+def test_documents_come_out_as_often_as_the_mix_uses_them(spark, awkward_corpus):
+    docs = read_corpus_table(spark, awkward_corpus, "documents")
+    sizes = mixing.document_sizes(docs)
+    queue = mixing.fair_queue(sizes, mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (9, 1))), seed=7)
+    mixed = mixing.mixed_documents(docs, queue)
+    assert " Exchange" not in physical_plan(mixed)
+    assert_same_rows(mixed, docs.join(queue.select("doc_id"), "doc_id"))
+
+
 def test_shard_layout(spark, corpus_dir):
     rows = dicts(jobs.shard_layout(spark, corpus_dir))
     texts = {doc["doc_id"]: utf8(doc["text"]) for doc in input_rows(corpus_dir, "documents")}
