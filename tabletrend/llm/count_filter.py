@@ -2,19 +2,22 @@
 
 A count is quantised to a level on a logarithmic scale, and the events (key, 1) up to (key, level) are put in a Bloom
 filter. To read it, events are probed upwards until one is missing. So a level is never too low, and is too high by
-d with a chance of about 0.004 ** d.
+d with a chance of about 0.005 ** d. An event's bits lie in just two 64-bit words, as reads at random are slow.
 
 The key space is cut into *shards*. Each has its own bits, as many as its events need, and is built by one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-from tabletrend.llm.arrays import chain
+from tabletrend.llm.arrays import chain, scramble
 
 _BITS_PER_EVENT = 12
-_PROBES_PER_EVENT = 6
+_ONE_BIT = 1 << np.arange(64, dtype=np.uint64)
+_TWO_BITS = (_ONE_BIT[:, None] | _ONE_BIT).ravel()
 # The least count of each level: 1, 2, 3, 4, 6, 8, 12, 16, 23 and so on, in steps of the square root of two.
 LEVEL_FLOORS = np.unique(np.ceil(2 ** (np.arange(125) / 2)).astype(np.int64))
 _LEVEL_COUNTS = np.concatenate(([0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1:] - 1.0))))
@@ -28,35 +31,36 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return _scaled(keys, shards)
 
 
-def _bit(events: np.ndarray, probe: int, size: np.ndarray | int) -> np.ndarray:
-    return _scaled(events + (events << 32) * probe, size)
+def _probes(keys: np.ndarray, level: int, words: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where the events (key, level) lie in a shard of so many ``words``: twice, a word and four bits in it."""
+    events = chain(keys, level)
+    for hashes in (events, scramble(events)):
+        low = hashes.view(np.int64)
+        yield _scaled(hashes, words), _TWO_BITS[low & 4095] | _TWO_BITS[low >> 12 & 4095]
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     levels = np.searchsorted(LEVEL_FLOORS, counts, "right")
-    bits = np.zeros(512 + int(levels.sum()) * _BITS_PER_EVENT // 8 * 8, bool)
+    words = np.zeros(8 + int(levels.sum()) * _BITS_PER_EVENT // 64, "<u8")
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        events = chain(keys, level)
-        for probe in range(_PROBES_PER_EVENT):
-            bits[_bit(events, probe, len(bits))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        for word, bits in _probes(keys, level, len(words)):
+            np.bitwise_or.at(words, word, bits)
+    return words.tobytes()
 
 
 def read_counts(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of each key, as the middle of its level, from shards that lie in ``data`` between ``bounds``."""
+    """The count of each key, as the middle of its level, from shards that lie in ``data`` between byte ``bounds``."""
     keys, inverse = np.unique(keys, return_inverse=True)
-    shard = shard_of(keys, len(bounds) - 1)
-    origins, sizes = bounds[shard], (np.diff(bounds) * 8).astype(np.uint64)[shard]
+    words, shard = data.view("<u8"), shard_of(keys, len(bounds) - 1)
+    origins, sizes = (bounds // 8)[shard], (np.diff(bounds) // 8).astype(np.uint64)[shard]
     counts, rising = np.zeros(len(keys)), np.flatnonzero(sizes)
     for level in range(1, len(_LEVEL_COUNTS)):
         if not len(rising):
             break
-        events, origin, size = chain(keys[rising], level), origins[rising], sizes[rising]
-        present = np.ones(len(rising), np.uint8)
-        for probe in range(_PROBES_PER_EVENT):
-            bit = _bit(events, probe, size)
-            present &= data[origin + (bit >> 3)] >> (bit.astype(np.uint8) & 7)
-        rising = rising[present.view(bool)]
+        origin, missing = origins[rising], 0
+        for word, bits in _probes(keys[rising], level, sizes[rising]):
+            missing = missing | bits & ~words[origin + word]
+        rising = rising[np.flatnonzero(missing == 0)]
         counts[rising] = _LEVEL_COUNTS[level]
     return counts[inverse]

@@ -168,10 +168,11 @@ class LanguageModel:
         return map_texts(texts, score, _SCORES)
 
     def _broadcast_filter(self) -> Broadcast:
-        parts = dict(self.shards.toLocalIterator())
-        parts = [parts.get(shard, b"") for shard in range(self.shard_count)]
-        data, bounds = np.frombuffer(b"".join(parts), np.uint8), bounds_of([len(part) for part in parts])
-        parts.clear()
+        sizes = dict(self.shards.select("shard", F.length("bits")).collect())
+        bounds = bounds_of([sizes.get(shard, 0) for shard in range(self.shard_count)])
+        data = np.empty(bounds[-1], np.uint8)
+        for shard, bits in self.shards.toLocalIterator():
+            data[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint8)
         return self.shards.sparkSession.sparkContext.broadcast((data, bounds))
 
     def _score_by_shuffle(self, texts: DataFrame) -> DataFrame:
