@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
+@contextmanager
+def releasing(broadcast: Broadcast) -> Iterator[Broadcast]:
+    """Free a broadcast at the end of a block, rather than whenever garbage happens to be collected."""
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
 def one_row_per_id(df: DataFrame, key: str = "doc_id", by: str = "text") -> DataFrame:
     """Leave out rows without a ``key``. Of rows that share one, keep that whose ``by`` sorts first.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.llm.arrays import bounds_of, chain, look_up, owners, ranges, runs
 from tabletrend.llm.count_filter import build_shard, read_counts, shard_of
-from tabletrend.llm.frames import bucket_count, settle, texts_of, total_bytes
+from tabletrend.llm.frames import bucket_count, releasing, settle, texts_of, total_bytes
 from tabletrend.llm.tasks import Packing, map_each_group, map_group_pairs, map_sorted_groups, map_texts, numbers
 from tabletrend.llm.words import LOWER_CASE, Words
 
@@ -34,6 +34,8 @@ _PSEUDO_COUNT = 0.1
 _HEAPS_FACTOR, _HEAPS_EXPONENT = 8.0, 0.7
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _PROBES_PER_TASK = 1_000_000
+# The network buffers that a task's result passes through stay allocated, so the filter is fetched in small results.
+_BYTES_PER_FETCH = 3 << 20
 _COUNTS = Packing(key=np.uint64, count=np.uint32)
 _SCORES = "doc_id bigint, n_tokens bigint, score double"
 
@@ -164,14 +166,15 @@ class LanguageModel:
         texts = texts_of(docs)
         if (self.shards.agg(F.sum(F.length("bits"))).first()[0] or 0) > max_broadcast_bytes:
             return self._score_by_shuffle(texts)
-        score = partial(_score_texts, shards=self._broadcast_filter(), order=self.order, totals=self.totals)
-        return map_texts(texts, score, _SCORES)
+        with releasing(self._broadcast_filter()) as shards:
+            score = partial(_score_texts, shards=shards, order=self.order, totals=self.totals)
+            return settle(map_texts(texts, score, _SCORES))
 
     def _broadcast_filter(self) -> Broadcast:
         sizes = dict(self.shards.select("shard", F.length("bits")).collect())
         bounds = bounds_of([sizes.get(shard, 0) for shard in range(self.shard_count)])
         data = np.empty(bounds[-1], np.uint8)
-        for shard, bits in self.shards.toLocalIterator():
+        for shard, bits in self.shards.repartition(len(data) // _BYTES_PER_FETCH + 1).toLocalIterator():
             data[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint8)
         return self.shards.sparkSession.sparkContext.broadcast((data, bounds))
 
@@ -199,10 +202,10 @@ class LanguageModel:
         # Fewer than n tokens can each make up more than an n-th of all.
         is_common = F.col("count") > self.totals.tokens // max_broadcast_tokens
         common = numbers(self.vocabulary.where(is_common).toArrow().sort_by("token"), "token", "count")
-        common = docs.sparkSession.sparkContext.broadcast(common)
-        score = partial(_score_common_tokens, common=common, totals=self.totals)
         schema = "doc_id bigint, n_known bigint, base_score double, rare array<bigint>"
-        scored = settle(map_texts(texts_of(docs), score, schema))
+        with releasing(docs.sparkSession.sparkContext.broadcast(common)) as shared:
+            score = partial(_score_common_tokens, common=shared, totals=self.totals)
+            scored = settle(map_texts(texts_of(docs), score, schema))
 
         rare = scored.select("doc_id", F.explode("rare").alias("token"))
         count = F.coalesce("count", F.lit(0))
