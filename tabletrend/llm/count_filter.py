@@ -20,7 +20,8 @@ _ONE_BIT = 1 << np.arange(64, dtype=np.uint64)
 _TWO_BITS = (_ONE_BIT[:, None] | _ONE_BIT).ravel()
 # The least count of each level: 1, 2, 3, 4, 6, 8, 12, 16, 23 and so on, in steps of the square root of two.
 LEVEL_FLOORS = np.unique(np.ceil(2 ** (np.arange(125) / 2)).astype(np.int64))
-_LEVEL_COUNTS = np.concatenate(([0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1:] - 1.0))))
+# The count that a level stands for: the geometric middle of its range.
+LEVEL_COUNTS = np.concatenate(([0], np.sqrt(LEVEL_FLOORS[:-1] * (LEVEL_FLOORS[1:] - 1.0))))
 
 
 def _scaled(hashes: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -49,18 +50,23 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return words.tobytes()
 
 
-def read_counts(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count of each key, as the middle of its level, from shards that lie in ``data`` between byte ``bounds``."""
+def read_levels(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The level of each key, 0 if it is absent, from shards that lie in ``data`` between byte ``bounds``."""
     keys, inverse = np.unique(keys, return_inverse=True)
     words, shard = data.view("<u8"), shard_of(keys, len(bounds) - 1)
     origins, sizes = (bounds // 8)[shard], (np.diff(bounds) // 8).astype(np.uint64)[shard]
-    counts, rising = np.zeros(len(keys)), np.flatnonzero(sizes)
-    for level in range(1, len(_LEVEL_COUNTS)):
+    levels, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
+    for level in range(1, len(LEVEL_COUNTS)):
         if not len(rising):
             break
         origin, missing = origins[rising], 0
         for word, bits in _probes(keys[rising], level, sizes[rising]):
             missing = missing | bits & ~words[origin + word]
         rising = rising[np.flatnonzero(missing == 0)]
-        counts[rising] = _LEVEL_COUNTS[level]
-    return counts[inverse]
+        levels[rising] = level
+    return levels[inverse]
+
+
+def read_counts(data: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The counts that the keys' :func:`read_levels` stand for."""
+    return LEVEL_COUNTS[read_levels(data, bounds, keys)]

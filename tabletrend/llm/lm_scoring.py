@@ -13,30 +13,36 @@ so the filter holds nothing but counts. The lowest order adds 0.1 to every count
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabletrend.llm.arrays import bounds_of, chain, look_up, owners, ranges, runs
-from tabletrend.llm.count_filter import build_shard, read_counts, shard_of
+from tabletrend.llm.arrays import bounds_of, chain, look_up, runs
+from tabletrend.llm.count_filter import LEVEL_COUNTS, build_shard, read_counts, read_levels, shard_of
 from tabletrend.llm.frames import bucket_count, releasing, settle, texts_of, total_bytes
-from tabletrend.llm.tasks import Packing, map_each_group, map_group_pairs, map_sorted_groups, map_texts, numbers
+from tabletrend.llm.tasks import Packing, map_each_group, map_group_pairs, map_texts, numbers
 from tabletrend.llm.words import LOWER_CASE, Words
+from tabletrend.session import tidy
 
 _START, _END = np.uint64(1), np.uint64(2)
 _PSEUDO_COUNT = 0.1
 _HEAPS_FACTOR, _HEAPS_EXPONENT = 8.0, 0.7
 _TEXT_BYTES_PER_SHARD = 8 << 20
-_PROBES_PER_TASK = 1_000_000
+_TEXT_BYTES_PER_PILE = 4 << 20
+# One copy of a shard answers the n-grams of about this much text, times the order, and at most this many piles.
+_TEXT_BYTES_PER_COPY, _PILES_PER_COPY = 16 << 20, 1_000_000
 # The network buffers that a task's result passes through stay allocated, so the filter is fetched in small results.
 _BYTES_PER_FETCH = 3 << 20
 _COUNTS = Packing(key=np.uint64, count=np.uint32)
+_PROBES, _ANSWERS = Packing(key=np.uint64), Packing(level=np.uint8)
 _SCORES = "doc_id bigint, n_tokens bigint, score double"
 
 
@@ -102,23 +108,27 @@ def _score_texts(rows: pa.RecordBatch, shards: Broadcast, order: int, totals: To
     return rows["doc_id"], np.diff(bounds), _log_probabilities(counts, bounds, totals)
 
 
-def _list_probes(rows: pa.RecordBatch, order: int, shards: int) -> tuple:
-    grams, bounds = _ngrams(rows, order)
-    keys, lengths = grams.T.ravel(), np.diff(bounds) * order
-    return shard_of(keys, shards), keys.view(np.int64), rows["doc_id"].to_numpy()[owners(lengths)], ranges(0, lengths)
+def _list_probes(pile: pa.Table, order: int, shards: int) -> tuple:
+    """The different n-grams of a pile of texts, in order, as one row for each shard that holds any."""
+    keys = np.sort(_ngrams(pile, order)[0], axis=None)
+    keys = keys[runs(keys)[0]]
+    asked, packed = _PROBES.pack(shard_of(keys, shards), keys)
+    return np.full(len(asked), pile["pile"][0].as_py()), asked, packed
 
 
 def _answer_probes(probes: pa.Table, shard: pa.Table) -> tuple:
-    data = np.frombuffer(shard["bits"][0].as_py(), np.uint8)
-    keys, doc_ids, places = numbers(probes, "key", "doc_id", "place")
-    return doc_ids, places, read_counts(data, np.array([0, len(data)]), keys.view(np.uint64))
+    data, (keys,) = np.frombuffer(shard["bits"][0].as_py(), np.uint8), _PROBES.unpack(probes)
+    askers = np.repeat(probes["pile"].to_numpy(), pc.binary_length(probes["key"]).to_numpy() // keys.itemsize)
+    piles, packed = _ANSWERS.pack(askers, read_levels(data, np.array([0, len(data)]), keys))
+    return piles, np.full(len(piles), shard["shard"][0].as_py()), packed
 
 
-def _score_answers(rows: pa.Table, order: int, totals: Totals) -> tuple:
-    doc_ids, places, counts = numbers(rows, "doc_id", "place", "count")
-    first, lengths = runs(doc_ids)
-    counts = counts[np.lexsort((places, doc_ids))].reshape(-1, order).T
-    return doc_ids[first], lengths // order, _log_probabilities(counts, bounds_of(lengths // order), totals)
+def _score_answers(pile: pa.Table, answers: pa.Table, order: int, totals: Totals) -> tuple:
+    grams, bounds = _ngrams(pile, order)
+    # Shards are ranges of keys, so their answers line up with the pile's sorted n-grams and need not name them.
+    (levels,) = _ANSWERS.unpack(answers.sort_by("shard"))
+    counts = LEVEL_COUNTS[levels[np.unique(grams.ravel(), return_inverse=True)[1]]].reshape(grams.shape)
+    return pile["doc_id"].to_numpy(), np.diff(bounds), _log_probabilities(counts, bounds, totals)
 
 
 def _score_common_tokens(rows: pa.RecordBatch, common: Broadcast, totals: Totals) -> tuple:
@@ -156,6 +166,7 @@ class LanguageModel:
         totals = vocabulary.agg(documents, F.sum("count"), F.count("*")).first()
         return cls(order, shard_count, shards, vocabulary, Totals(*(total or 0 for total in totals)))
 
+    @tidy
     def score(self, docs: DataFrame, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
         """Each ``doc_id`` with its ``n_tokens`` and its ``score``, the log10 probability of its whole text.
 
@@ -179,20 +190,26 @@ class LanguageModel:
         return self.shards.sparkSession.sparkContext.broadcast((data, bounds))
 
     def _score_by_shuffle(self, texts: DataFrame) -> DataFrame:
-        """A shard gets a copy for every so many probes, so the shard of a very common token is asked in many tasks."""
+        """Hash the texts into piles. Each asks once for each of its n-grams, however common, and gets a byte back."""
+        size = total_bytes(texts)
+        pile_count = bucket_count(texts.sparkSession, size, _TEXT_BYTES_PER_PILE)
+        piles = texts.withColumn("pile", F.pmod(F.xxhash64("doc_id"), F.lit(pile_count)))
         list_probes = partial(_list_probes, order=self.order, shards=self.shard_count)
-        probes = map_texts(texts, list_probes, "shard bigint, key bigint, doc_id bigint, place bigint")
-        demand = settle(probes.groupBy("shard").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("copies")))
-        asked = probes.join(demand, "shard").withColumn("copy", F.pmod(F.xxhash64("doc_id", "place"), "copies"))
-        copies = demand.join(self.shards, "shard", "left").select(
-            F.col("shard").alias("shard"),
-            F.coalesce("bits", F.lit(b"")).alias("bits"),
-            F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"),
-        )
-        schema = "doc_id bigint, place bigint, count double"
-        answers = map_group_pairs(asked.drop("copies"), copies, ["shard", "copy"], _answer_probes, schema)
+        probes = map_each_group(piles, "pile", list_probes, "pile bigint, shard bigint, key binary")
+
+        load = size * self.order / self.shard_count
+        copy_count = math.ceil(max(load / _TEXT_BYTES_PER_COPY, pile_count / _PILES_PER_COPY))
+        asked = probes.withColumn("copy", F.col("pile") % copy_count)
+        schema = "pile bigint, shard bigint, level binary"
+        answers = map_group_pairs(asked, self._copies(copy_count), ["shard", "copy"], _answer_probes, schema)
         score = partial(_score_answers, order=self.order, totals=self.totals)
-        return map_sorted_groups(answers, ["doc_id"], score, _SCORES)
+        return settle(map_group_pairs(piles, settle(answers), ["pile"], score, _SCORES))
+
+    def _copies(self, count: int) -> DataFrame:
+        """Every ``shard``, also one that holds nothing, with its ``bits``, once for each ``copy``."""
+        every = self.shards.sparkSession.range(self.shard_count).toDF("shard").join(self.shards, "shard", "left")
+        copy = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+        return every.select("shard", F.coalesce("bits", F.lit(b"")).alias("bits"), copy.alias("copy"))
 
     def unigram_baseline(self, docs: DataFrame, max_broadcast_tokens: int = 4_000_000) -> DataFrame:
         """Each ``doc_id`` with ``n_known``, its tokens seen in training, and ``base_score``, from their exact counts.

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabletrend.llm import jobs
+from tabletrend.llm import jobs, lm_scoring
 from tabletrend.llm.count_filter import build_shard, read_counts
+from tabletrend.llm.frames import read_corpus_table
 from tabletrend.llm.language import keep_known_languages, learn_profiles
 from tabletrend.llm.lm_scoring import LanguageModel
 from tests.llm import brute_force
@@ -76,7 +77,15 @@ def test_scores_are_near_those_of_exact_counts_with_or_without_a_broadcast(spark
     assert scores[0] > broadcast[0][2]
 
 
+def test_copies_of_the_shards_give_the_scores_of_the_broadcast_filter(spark, awkward_corpus, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_PILES_PER_COPY", 3)
+    docs = read_corpus_table(spark, awkward_corpus, "documents")
+    model = LanguageModel.train(docs.where("doc_id % 2 = 0"))
+    assert tuples(model.score(docs, 0), order="doc_id") == tuples(model.score(docs), order="doc_id")
+    assert tuples(model.score(documents(spark, []), 0)) == []
+
+
 def test_a_model_that_has_seen_nothing(spark):
     model, docs = LanguageModel.train(documents(spark, [])), documents(spark, ["a b"])
-    assert tuples(model.score(docs)) == [(0, 3, 0.0)]
+    assert tuples(model.score(docs)) == tuples(model.score(docs, -1)) == [(0, 3, 0.0)]
     assert tuples(model.unigram_baseline(docs)) == [(0, 0, 0.0)]
