@@ -1,7 +1,8 @@
 """Deal records into shards of nearly equal size through fixed virtual slots.
 
-A record's slot is a hash of its text and never changes. A small, versioned map gives each slot to a shard. To
-even out the shards, or to change their number, the map is edited, and only the records of the edited slots move.
+A record's slot is a hash of its text. A small, versioned map gives each slot to a shard. To even out the shards, or
+to change their number, the map is edited. Only the records of the edited slots move, and the copies of a text that
+has outgrown its slot.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ class SlotMap:
     """One version of the map. ``owners`` names the shard of each slot.
 
     Equal texts share a slot, except those whose hash is in ``scattered``. Their copies would fill half a shard or
-    more, so they take their slots by ``doc_id``.
+    more, so they take their slots by ``doc_id``, in this version and all later ones.
     """
 
     version: int
@@ -40,6 +41,9 @@ class SlotMap:
         key = F.when(content.isin(self.scattered), F.xxhash64(F.col("doc_id").cast("bigint"))).otherwise(content)
         return F.pmod(key, F.lit(len(self.owners))).cast("int")
 
+    def owner(self, slot: Column) -> Column:
+        return F.expr(f"array({','.join(map(str, self.owners))})")[slot]
+
     def slot_bytes(self, docs: DataFrame) -> np.ndarray:
         sizes = np.zeros(len(self.owners), np.int64)
         for slot, size in docs.select("doc_id", "text").groupBy(self.slot()).agg(F.sum(record_size())).collect():
@@ -79,23 +83,25 @@ class SlotMaps:
         The first version fixes the number of ``slots``, which should be a hundred or more for each future shard.
         """
         versions = self.versions()
-        current = self.read(versions[-1]) if versions else _first_map(docs, shards, slots)
+        # Before the first version, each slot is a shard of its own.
+        current = self.read(versions[-1]) if versions else SlotMap(0, slots, list(range(slots)), [])
         if not 0 < shards <= len(current.owners):
             raise ValueError(f"shards must be between 1 and the number of slots, {len(current.owners)}.")
-        edited = current.rebalanced(current.slot_bytes(docs), shards, tolerance)
-        if versions and (edited.shards, edited.owners) == (current.shards, current.owners):
+        draft = replace(current, scattered=sorted({*current.scattered, *_heavy_texts(docs, shards)}))
+        edited = draft.rebalanced(draft.slot_bytes(docs), shards, tolerance)
+        if versions and replace(edited, version=current.version) == current:
             return current
         self._folder.create_text(f"{edited.version:08d}.json", json.dumps(asdict(edited)))
         return edited
 
 
-def _first_map(docs: DataFrame, shards: int, slots: int) -> SlotMap:
+def _heavy_texts(docs: DataFrame, shards: int) -> list[int]:
+    """The hashes of the texts whose copies fill half a shard or more."""
     texts = docs.select(F.xxhash64(utf8()).alias("content"), record_size().alias("size"))
     total = texts.agg(F.sum("size")).first()[0] or 0
     # At most 2 * shards texts can be this heavy.
     heavy = texts.groupBy("content").agg(F.sum("size").alias("size")).where(F.col("size") >= total / (2 * shards))
-    scattered = sorted(row["content"] for row in heavy.collect())
-    return SlotMap(0, shards, [slot % shards for slot in range(slots)], scattered)
+    return [row["content"] for row in heavy.collect()]
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
@@ -103,15 +109,13 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 
     Every row is kept, also if it is repeated or has no id. A null text counts as an empty one.
     """
-    owners = F.expr(f"array({','.join(map(str, slot_map.owners))})")
     slotted = docs.withColumn("virtual_slot", slot_map.slot())
-    return slotted.withColumns({"shard": owners[F.col("virtual_slot")], "map_version": F.lit(slot_map.version)})
+    return slotted.withColumns({"shard": slot_map.owner(F.col("virtual_slot")), "map_version": F.lit(slot_map.version)})
 
 
 def moved_records(docs: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
     """The records that two versions of a map put in different shards, with their shard under the ``new`` one."""
-    moved = [slot for slot, (before, after) in enumerate(zip(old.owners, new.owners, strict=True)) if before != after]
-    return assign_shards(docs, new).where(F.col("virtual_slot").isin(moved))
+    return assign_shards(docs, new).where(F.col("shard") != old.owner(old.slot()))
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:

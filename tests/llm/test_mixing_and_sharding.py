@@ -98,3 +98,21 @@ def test_adding_a_shard_edits_the_map_and_moves_little(spark, tmp_path):
     write_shards(docs, nine, str(tmp_path / "shards"))
     homes = Counter(text for text, _ in set(tuples(spark.read.parquet(str(tmp_path / "shards")), "text", "shard")))
     assert homes == dict.fromkeys(texts, 1) | {texts[-1]: 9}
+
+
+def test_a_text_that_floods_the_corpus_later_is_spread_too(spark, tmp_path):
+    draw = random.Random(2)
+    texts, maps = [prose(draw, 20) for _ in range(1000)], SlotMaps(spark, str(tmp_path))
+    calm, docs = maps.balance(documents(spark, texts), 8), documents(spark, [*texts, *[texts[0]] * 500])
+    flooded = maps.balance(docs, 8)
+    before, after = (set(tuples(assign_shards(docs, one), "doc_id", "shard", "text")) for one in (calm, flooded))
+    loads = [sum(len(utf8(text)) + 1 for _, home, text in after if home == shard) for shard in range(8)]
+    assert max(loads) < 1.02 * min(loads)
+    assert set(tuples(moved_records(docs, calm, flooded), "doc_id", "shard", "text")) == after - before
+    assert sum(text != texts[0] for _, _, text in after - before) < 100
+
+
+@pytest.mark.parametrize("shards", [0, 5000])
+def test_an_impossible_number_of_shards_is_refused(spark, tmp_path, shards):
+    with pytest.raises(ValueError, match="between 1 and"):
+        SlotMaps(spark, str(tmp_path)).balance(documents(spark, ["a"]), shards)
