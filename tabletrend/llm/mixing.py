@@ -9,6 +9,7 @@ Only ids and sizes are shuffled. No source is summed in one task, and the source
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,10 +44,11 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: int | None = No
     """Each ``source`` with its ``source_size`` and ``target``, its share by weight of the ``budget`` in words.
 
     The budget is the size of the corpus unless given. No target is above ``max_epochs`` times its source's size; the
-    excess is shared among the others by weight. A source without a positive weight gets nothing, and of several
-    weights for one source the largest counts.
+    excess is shared among the others by weight. A source without a positive, finite weight gets nothing, and of
+    several such weights for one source the largest counts.
     """
-    given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
+    weight = F.col("weight").cast("double")
+    given = weights.where(weight < math.inf).groupBy("source").agg(F.max(weight).alias("weight"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = join_nulls_equal(sources, given, ["source"], "left")
     sources = settle(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))

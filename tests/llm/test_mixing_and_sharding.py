@@ -1,5 +1,6 @@
 """Mixing sources, and dealing the result into shards."""
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -58,6 +59,13 @@ def test_every_prefix_of_the_mix_has_the_target_shares(spark):
     assert dicts(mixing.fair_queue(sizes.repartition(5), targets).orderBy("offset")) == queue
 
 
+def test_unusable_weights_leave_the_other_targets_alone(spark):
+    sizes = spark.createDataFrame([(source, 100) for source in "abcdef"], "source string, size bigint")
+    given = list(zip("aabcdef", [math.nan, 3.0, 1.0, math.nan, math.inf, -1.0, None]))
+    targets = mixing.source_targets(sizes, spark.createDataFrame(given, "source string, weight double"), budget=200)
+    assert dict(tuples(targets, "source", "target")) == {"a": 150, "b": 50} | dict.fromkeys("cdef", 0)
+
+
 def test_documents_come_out_as_often_as_the_mix_uses_them(spark, awkward_corpus):
     docs = read_corpus_table(spark, awkward_corpus, "documents")
     sizes = mixing.document_sizes(docs)
