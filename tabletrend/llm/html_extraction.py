@@ -62,8 +62,9 @@ def main_text(html: str, model: TreeModel, threshold: float = 0.5) -> Column:
     """The article of a whole page: its blocks in page order, one per line.
 
     Character references are decoded, and white space within a block becomes one space. A line break ends a block.
-    Scripts, styles, controls and hidden elements have no text. A page that is null or has no article gives ``''``.
-    Each row is read by itself, so repeated rows and null ids need no care.
+    Scripts, styles, controls and hidden elements have no text; a control that is left open ends with the element
+    around it. A page that is null or has no article gives ``''``. Each row is read by itself, so repeated rows and
+    null ids need no care.
     """
     extract = partial(_main_texts, model=model, threshold=threshold)
     return text_function(extract, "text string", utf8(html), 1 << 20)["text"]

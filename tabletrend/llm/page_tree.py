@@ -12,12 +12,13 @@ import numpy as np
 from tabletrend.llm.arrays import owners
 from tabletrend.llm.tree_model import Forest
 
-# Tags that don't break a line of text, and tags that only frame the page.
+# Tags that hold nothing or only frame the page, tags that don't break a line, and tags whose text is never prose.
+_IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _INLINE = frozenset(
-    "a abbr acronym area b base bdi bdo big body cite code col data del dfn em embed font head html i img input ins "
-    "kbd link mark meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup time track tt u "
-    "var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rt ruby s samp small "
+    "span strike strong sub sup time tt u var".split()
 )
+_SILENT = frozenset("annotation audio button canvas datalist object rp select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag closes. Any other block closes only a paragraph.
 _CLOSES = {
@@ -27,17 +28,19 @@ _CLOSES = {
     **dict.fromkeys(["td", "th"], {"p", "td", "th"}),
     **dict.fromkeys(_HEADINGS, {"p", *_HEADINGS}),
 }
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))
-      | <(script|style|title|textarea|noscript|template|svg|iframe|select|button|video|audio|object|canvas)
-            (?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</\1\s*>|\Z))
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s/>])
+            (?:/>|{_ATTRIBUTES}(?:(?<=["'\s]/)>|.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)))
+      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
       | <[!?/][^>]*+(?:>|\Z)
       | (<?[^<]*+)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TO_SAME_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -53,7 +56,7 @@ _HINT_GROUPS = (
     "banner head header masthead top",
     "bottom colophon contentinfo copyright foot footer legal",
     "aside complementary more popular rail recommended related side sidebar teaser trending widget",
-    "ad ads adsense advert advertisement advertising promo sponsor sponsored",
+    "ad ads adsbygoogle adsense advert advertisement advertising promo sponsor sponsored",
     "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "comment comments discussion disqus feedback replies reply respond responses reviews thread",
     "form login newsletter search signup subscribe",
@@ -62,30 +65,40 @@ _HINT_GROUPS = (
 _TAG_GROUP = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _HINT_BIT = {word: 1 << number for number, words in enumerate(_HINT_GROUPS) for word in words.split()}
 _OTHER, _TEXT, _PAGE = range(len(_TAG_GROUPS), len(_TAG_GROUPS) + 3)
+_BLOCKS = frozenset([*_TAG_GROUP, "details", "summary"]) - {"label"}
+_LINES = _HEADINGS | frozenset("p pre li dd dt td th caption figcaption".split())
+_INTERRUPTIONS = _HINT_BIT["advert"] | _HINT_BIT["notice"]
 
 
-def _read_attributes(markup: str) -> tuple[int, bool]:
-    """An element's hints, and whether it is hidden."""
+def _read_attributes(tag: str, markup: str) -> tuple[int, bool]:
+    """An element's hints, and whether it is hidden. The name of a custom element is a hint too."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(markup)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")) + f" {tag}" * ("-" in tag)
     hints = sum({_HINT_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
     return hints, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
+def _is_block(tag: str, hints: int, in_line: bool) -> bool:
+    """Unknown tags, and inline ones named as adverts or notices, are blocks unless they stand in a line of text."""
+    if tag in _BLOCKS:
+        return True
+    return not in_line and tag not in _SILENT and (tag not in _INLINE or hints & _INTERRUPTIONS > 0)
+
+
 def _add_page(page: str, nodes: list[tuple], texts: list[str]) -> None:
     """Append the page's nodes in order, as (parent, depth, group, hints, characters, of them in links, stops)."""
     stack, open_tags, pieces = [("", len(nodes))], Counter(), []
     nodes.append((-1, 0, _PAGE, 0, 0, 0, 0))
-    linked, in_link, hidden_from = 0, False, None
+    linked, in_link, has_text, hidden_from = 0, False, False, None
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, has_text
         if text := " ".join("".join(pieces).split()):
             stops = text[-1] in ".!?。…"
             nodes.append((stack[-1][1], len(stack), _TEXT, 0, len(text), min(linked, len(text)), stops))
             texts.append(text)
         pieces.clear()
-        linked = 0
+        linked, has_text = 0, False
 
     def close() -> str:
         nonlocal hidden_from
@@ -102,11 +115,13 @@ def _add_page(page: str, nodes: list[tuple], texts: list[str]) -> None:
             if hidden_from is None:
                 pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
                 linked += in_link * len(text)
+                has_text = has_text or not text.isspace()
             continue
         if not (tag := tag.lower()):
             continue
         if tag == "a":
-            in_link = not closing and "href" in attributes.lower()
+            is_own_anchor = stack[-1][0] in _HEADINGS - {"h1"} and _TO_SAME_PAGE.search(attributes)
+            in_link = not closing and not is_own_anchor and "href" in attributes.lower()
         if tag in ("br", "hr"):
             if hidden_from is None:
                 end_block()
@@ -114,18 +129,21 @@ def _add_page(page: str, nodes: list[tuple], texts: list[str]) -> None:
             while open_tags[tag] and close() != tag:
                 pass
             in_link &= tag not in ("p", "li", "td")
-        else:
-            hints, hidden = _read_attributes(attributes) if attributes else (0, False)
-            if tag not in _INLINE:
+        elif tag not in _IGNORED and (tag in _BLOCKS or not attributes.endswith("/")):
+            hints, hidden = _read_attributes(tag, attributes) if attributes or "-" in tag else (0, False)
+            hidden = hidden or tag in _SILENT
+            if _is_block(tag, hints, has_text or stack[-1][0] in _LINES):
                 while stack[-1][0] in _CLOSES.get(tag, ("p",)):
                     close()
                 if pieces and hidden_from is None:
                     end_block()
-            elif tag not in ("a", "span") or not (hidden or hidden_from):
+            elif not (hidden or open_tags[tag]):
                 continue
             if hidden and hidden_from is None:
                 hidden_from = len(stack)
-            nodes.append((stack[-1][1], len(stack), _TAG_GROUP.get(tag, _OTHER), hints, 0, 0, 0))
+            if hidden_from is None:
+                group = _TAG_GROUP.get(tag, _TAG_GROUP["div"] if hints else _OTHER)
+                nodes.append((stack[-1][1], len(stack), group, hints, 0, 0, 0))
             stack.append((tag, len(nodes) - 1))
             open_tags[tag] += 1
     end_block()

@@ -112,7 +112,8 @@ class _Site(random.Random):
     def block(self, tag: str, text: str) -> str:
         self.blocks.append(text)
         if " " in text and self.random() < 0.2:
-            text = '<a href="/">{}</a> {}'.format(*text.split(" ", 1))
+            mostly_link = tag == "p" and self.random() < 0.3
+            text = ('{} <a href="/">{}</a>' if mostly_link else '<a href="/">{}</a> {}').format(*text.split(" ", 1))
         return f"<{tag}>{text}</{tag}>" if tag else text + "<br>"
 
     def passage(self, tag: str) -> str:

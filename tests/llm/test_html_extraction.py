@@ -72,6 +72,22 @@ def test_layouts_that_the_model_has_not_seen(spark, model):
     assert _extract(spark, model, LAYOUTS) == ["\n".join([TITLE, *PARAGRAPHS])] * len(LAYOUTS)
 
 
+@pytest.mark.parametrize(
+    "insert, kept",
+    [
+        ("<span class='ad'>Buy two pairs of boots</span>", []),
+        ("<a class='advert' href='/shop'>Buy two pairs of boots</a>", []),
+        ("<amp-ad>Buy two pairs of boots</amp-ad>", []),
+        ("<form><button>Send</form>", []),
+        ("<p>See <a href='/report'>the long report on rivers</a>.</p>", ["See the long report on rivers."]),
+        ("<h2><a href='#summer'>The dry summer</a></h2>", ["The dry summer"]),
+    ],
+)
+def test_what_stands_between_the_paragraphs(spark, model, insert, kept):
+    page = f"<nav>{LINKS}</nav><article>{ARTICLE}{insert}<p>{PARAGRAPHS[0]}</p></article>"
+    assert _extract(spark, model, [page]) == ["\n".join([TITLE, *PARAGRAPHS, *kept, PARAGRAPHS[0]])]
+
+
 def test_held_out_pages(spark, model):
     pages, truths = zip(*tuples(starter_pages(spark, 1400))[1000:])
     pairs = [(set(found.split()), set(truth.split())) for found, truth in zip(_extract(spark, model, pages), truths)]
@@ -100,13 +116,20 @@ def test_the_labels_decide_what_is_content(spark):
         ("<p title='a>b'>x<script>'</p>'</script><!-- <p>no -->y</p><style>p{}", ["xy"]),
         ("<p>a<span hidden>b<span>c</span>d</span>e<div style='display: none'><p>f</div>g", ["ae", "g"]),
         ("</div>a<svg/>b<div class='hidden-xs'>c<a href=", ["ab", "c"]),
+        ("<p hidden><b>a<p>c", ["c"]),
+        ("<form><button>a</form>b<div><select><option>c</div>d", ["b", "d"]),
+        ("<script>a</script b>c<!-- d --!>e<script src=/f/>g</script><script src='h'/>i", ["cei"]),
+        ("<p>a<svg><svg><path/></svg><text>b</text></svg>c<noframes>d</noframes>", ["ac"]),
+        ("<p>a<b hidden>b</b><font style='display:none'>c</font><img hidden>d", ["ad"]),
+        ("<p><label>a</label> <math><mi>b</mi></math> <x-term>c</x-term></p><x-box>d</x-box>e", ["a b c", "d", "e"]),
+        ("<p>a <span class='notice'>b</span></p><span class='ad'>c</span>d", ["a b", "c", "d"]),
     ],
 )
 def test_blocks(page, blocks):
     assert PageTrees.of([page]).texts == blocks
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "<a b='", "<!--", "<script ", "</p>", "<", "&#1111"])
+@pytest.mark.parametrize("piece", ["<div>x", "<a b='", "<!--", "<script ", "</p>", "<", "&#1111", "<svg>", "<x> "])
 def test_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     PageTrees.of([piece * 50_000, "&#" + "9" * 5000])
