@@ -40,7 +40,7 @@ def append_history(
     captures, sites = read_tables(spark, data_dir, "captures", "sites")
     history = History(spark, f"{output_folder(spark, output_dir, 'append_history')}/history")
     if not history.store.exists() and (earlier := find_table(spark, data_dir, "ratio_history")) is not None:
-        history.append(earlier.distinct(), SEED)
+        history.append(earlier, SEED, distinct=True)
     history.append(extract_observations(history.unseen(spread(captures), ingest_id), sites), ingest_id)
     is_new = F.col("ingest_id") == ingest_id
     return (

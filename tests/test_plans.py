@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabletrend.operators.decode import decode_page_rows
 from tabletrend.operators.joins import join_summary
 from tabletrend.operators.observations import count_deliveries
-from tabletrend.plans import analytics, decoding, learning, pages, reports
+from tabletrend.plans import analytics, decoding, learning, pages, reports, stores
 from tabletrend.presets import Site, sites_table
 from tabletrend.session import setting
 from tabletrend.sources.tables import read_table, table_path
@@ -155,3 +155,12 @@ def test_a_busy_site_is_spread_when_the_sites_are_too_many_to_broadcast(spark, a
 def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, as_if_large):
     rows = half_from_one_site(spark)
     assert largest_task_share(join_summary(rows, rows.groupBy("site").count(), ["site"])) < 0.25
+
+
+def history_shuffles(job, spark, data_dir) -> list[list[str]]:
+    """The keys of the shuffles in those steps of a job that scan the history."""
+    return shuffles("\n".join(plan for plan in all_plans(job, spark, data_dir) if "ratio_history" in plan))
+
+
+def test_a_history_is_started_with_one_shuffle_that_keeps_pages_together(spark, awkward_dir):
+    assert history_shuffles(stores.append_history, spark, awkward_dir) == [["capture_date", "site", "captured_at"]]
