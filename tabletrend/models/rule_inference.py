@@ -70,13 +70,23 @@ def compare_with_rules(proposed: DataFrame, sites: DataFrame, layout_rules: Data
 
 
 def layout_accuracy(decoded: DataFrame, records: DataFrame) -> DataFrame:
-    """Per site and field, how many of the records that its layout ``decoded`` differ from the grid's."""
-    row = (*CAPTURE, "row_idx")
-    truth = records.select(*row, *[text.alias(f"true_{field}") for field, text in field_texts().items()])
-    differences = {field: F.col(field) != F.col(f"true_{field}") for field in FIELDS}
+    """Per site and field, how many of the records that its layout ``decoded`` differ from the grid's.
+
+    Each side has one record per table row. They meet as whole pages, since a join by row would shuffle both again.
+    """
+
+    def by_row(*texts: Column | str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct("row_idx", F.array(*texts))))
+
+    pages = decoded.groupBy(*CAPTURE, "layout").agg(by_row(*FIELDS).alias("read"))
+    truth = records.groupBy(*CAPTURE).agg(by_row(*map(field_texts().get, FIELDS)).alias("shown"))
+    pairs = F.map_zip_with("read", "shown", lambda _, read, shown: F.struct(read.alias("read"), shown.alias("shown")))
+    differences = {field: F.col("read")[index] != F.col("shown")[index] for index, field in enumerate(FIELDS)}
     verdicts = F.map_from_arrays(F.lit(list(differences)), F.array(*differences.values()))
+    # Spark sizes both sides by the compressed pages, and would broadcast records that are many times larger.
     return (
-        decoded.join(truth, list(row))
+        pages.join(truth.hint("merge"), list(CAPTURE))
+        .select("site", "layout", F.inline(F.map_values(pairs)))
         .select("site", "layout", F.explode(verdicts).alias("field_name", "differs"))
         .where(F.col("differs").isNotNull())
         .groupBy("site", "layout", "field_name")

@@ -64,7 +64,8 @@ def decode_with_grids(
     captures: DataFrame, sites: DataFrame, layouts: Sequence[Layout] = BUILT_IN
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`decode_captures` and the grid slots of the same pages, each of which is read once."""
-    pages = materialize(rows_and_grids(_pages_to_decode(captures, sites, layouts)))
+    # Files forget their partitioning. Without it, every later step would shuffle the pages again, slot by slot.
+    pages = materialize(rows_and_grids(_pages_to_decode(captures, sites, layouts))).repartition(*CAPTURE)
     return decode_site_rows(pages.select("*", F.inline("rows")).drop("rows", "grid"), layouts), slots_of(pages)
 
 

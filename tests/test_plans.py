@@ -164,3 +164,8 @@ def history_shuffles(job, spark, data_dir) -> list[list[str]]:
 
 def test_a_history_is_started_with_one_shuffle_that_keeps_pages_together(spark, awkward_dir):
     assert history_shuffles(stores.append_history, spark, awkward_dir) == [["capture_date", "site", "captured_at"]]
+
+
+def test_layout_accuracy_shuffles_whole_pages_and_then_only_counts(spark, awkward_dir):
+    plan = physical_plan(learning.layout_accuracy(spark, awkward_dir))
+    assert shuffles(plan) == [["site", "layout", "field_name"], ["site", "captured_at"], ["site", "captured_at"]]
