@@ -2,6 +2,7 @@
 
 import re
 from contextlib import ExitStack
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -13,7 +14,7 @@ from tabletrend.operators.joins import join_summary
 from tabletrend.operators.observations import count_deliveries
 from tabletrend.plans import analytics, decoding, learning, pages, reports, stores
 from tabletrend.presets import Site, sites_table
-from tabletrend.session import setting
+from tabletrend.session import TASK_BYTES_SETTING, setting, size_tasks
 from tabletrend.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, physical_plan
 
@@ -169,3 +170,33 @@ def test_a_history_is_started_with_one_shuffle_that_keeps_pages_together(spark,
 def test_layout_accuracy_shuffles_whole_pages_and_then_only_counts(spark, awkward_dir):
     plan = physical_plan(learning.layout_accuracy(spark, awkward_dir))
     assert shuffles(plan) == [["site", "layout", "field_name"], ["site", "captured_at"], ["site", "captured_at"]]
+
+
+def with_small_tasks(spark, data_dir, table: str, tasks: int):
+    """A session of its own, for which ``table`` is large enough to fill so many ``tasks``."""
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, Path(table_path(data_dir, table)).stat().st_size // tasks)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return session
+
+
+def test_a_larger_table_is_scanned_by_more_tasks(spark, awkward_dir):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    session = with_small_tasks(spark, awkward_dir, "ratio_history", tasks)
+    history = read_table(session, awkward_dir, "ratio_history")
+    read_table(session, awkward_dir, "sites")
+    assert history.rdd.getNumPartitions() >= tasks
+    assert_same_rows(history, read_table(spark, awkward_dir, "ratio_history"))
+
+
+def test_sizing_tasks_keeps_a_sessions_higher_counts_and_its_own_partition_size(spark):
+    own = {
+        "spark.sql.files.minPartitionNum": "5000",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "5000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    }
+    session = spark.newSession()
+    for name, value in own.items():
+        session.conf.set(name, value)
+    size_tasks(session, 1 << 30)
+    assert {name: session.conf.get(name) for name in own} == own
