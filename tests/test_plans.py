@@ -200,3 +200,8 @@ def test_sizing_tasks_keeps_a_sessions_higher_counts_and_its_own_partition_size(
         session.conf.set(name, value)
     size_tasks(session, 1 << 30)
     assert {name: session.conf.get(name) for name in own} == own
+
+
+def test_a_history_is_compacted_with_one_shuffle_that_keeps_pages_together(spark, awkward_dir):
+    plan = all_plans(stores.compact_history, spark, awkward_dir)[0]
+    assert shuffles(plan) == [["capture_date", "site", "captured_at"]]

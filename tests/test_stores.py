@@ -12,7 +12,7 @@ from tabletrend.plans import stores, workbooks
 from tabletrend.plans.stores_sql import BACKFILL_REPAIRED_LAYOUTS_SQL, UPSERT_LATEST_VALUES_SQL
 from tabletrend.schemas import OBSERVATION, OBSERVATIONS
 from tabletrend.session import discarding_intermediates, materialize, shared_folder, tidy
-from tabletrend.sources.history import COMPACTED, History
+from tabletrend.sources.history import COMPACTED, History, count_readings
 from tabletrend.sources.store import Store, publish, read_published
 from tests import brute_force
 from tests.awkward import write_tables
@@ -109,6 +109,13 @@ def test_a_compaction_that_fails_its_count_leaves_the_old_store(spark, history):
     assert sorted(contents(history)) == [("first", "1"), ("second", "other")]
 
 
+def test_readings_are_counted_once_wherever_they_stand_on_a_page(spark):
+    places = [None, -1, 0, 1, 31, 32, 63, 64, 127, 1 << 40]
+    rows = [(site, at("10:00"), place) for site in ("a", "b", None) for place in places] * 2
+    readings = spark.createDataFrame(rows, "site string, captured_at timestamp, row_order bigint")
+    assert (count_readings(readings), count_readings(readings.limit(0))) == (30, 0)
+
+
 def test_overlapping_writers_keep_each_others_rows_or_fail(spark, tmp_path):
     store = Store(spark, tmp_path, "id bigint")
     store.append(spark.range(1))
