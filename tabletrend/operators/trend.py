@@ -55,7 +55,9 @@ def trend_rows(history: DataFrame, keys: Sequence[str] = UNIT, details: Sequence
     The columns in ``details`` are taken from the same reading and added to the cell.
     """
     first = earliest(F.struct("ratio", *details), where=F.col("ratio").isNotNull())
-    minutes = history.groupBy(*keys, "snapshot").agg(first.alias("first"), _last_sighting().alias("sighting"))
+    # Few readings share a minute, so reducing them first would only shuffle the history twice, and scattered.
+    by_unit = history.repartition(*keys)
+    minutes = by_unit.groupBy(*keys, "snapshot").agg(first.alias("first"), _last_sighting().alias("sighting"))
     units = minutes.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("snapshot", "first.*"))).alias("cells"),
         F.max("sighting").alias("sighting"),

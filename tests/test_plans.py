@@ -14,6 +14,7 @@ from tabletrend.operators.joins import join_summary
 from tabletrend.operators.observations import count_deliveries
 from tabletrend.plans import analytics, decoding, learning, pages, reports, stores
 from tabletrend.presets import Site, sites_table
+from tabletrend.schemas import UNIT
 from tabletrend.session import TASK_BYTES_SETTING, setting, size_tasks
 from tabletrend.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, physical_plan
@@ -205,3 +206,8 @@ def test_sizing_tasks_keeps_a_sessions_higher_counts_and_its_own_partition_size(
 def test_a_history_is_compacted_with_one_shuffle_that_keeps_pages_together(spark, awkward_dir):
     plan = all_plans(stores.compact_history, spark, awkward_dir)[0]
     assert shuffles(plan) == [["capture_date", "site", "captured_at"]]
+
+
+@pytest.mark.parametrize("job", [reports.trend_report])
+def test_trend_rows_take_one_shuffle_of_the_history(spark, awkward_dir, job):
+    assert history_shuffles(job, spark, awkward_dir) == [list(UNIT)]
