@@ -16,19 +16,24 @@ from tabletrend.session import materialize
 def _changes(history: DataFrame) -> DataFrame:
     """A row for each unit that a capture has and the one before lacks (``entered``), or the reverse.
 
-    Each reading vouches for its unit in its own capture and expects it in the next. The two cancel out in
-    a plain aggregation, so no unit's history is ever sorted.
+    Units cross the shuffles as one set per page, and each page meets the one before. Only where the two differ are
+    they taken apart, and the units that both have cancel out in a plain aggregation. No group is larger than a page.
     """
 
-    def claim(time: Column, present: bool) -> Column:
-        return F.struct(time.alias("captured_at"), F.lit(present).alias("present"))
+    def claim(units: str, present: bool) -> Column:
+        return F.struct(F.col(units).alias("units"), F.lit(present).alias("present"))
 
-    has_previous = F.col("previous_at").isNotNull()
-    claims = F.array(claim(F.when(has_previous, F.col("captured_at")), True), claim(F.col("next_at"), False))
+    unit = F.struct(*[key for key in UNIT if key not in CAPTURE])
+    # Spark sizes the pages by the compressed history, and would broadcast sets that are many times larger.
+    pages = history.groupBy(*CAPTURE).agg(F.sort_array(F.collect_set(unit)).alias("units")).hint("merge")
+    previous = pages.join(capture_sequence(history), list(CAPTURE)).select(
+        "site", F.col("next_at").alias("captured_at"), F.col("units").alias("expected")
+    )
     return (
-        history.join(capture_sequence(history), list(CAPTURE))
-        .select(*UNIT, F.inline(claims))
-        .where(F.col("captured_at").isNotNull())
+        pages.join(previous, list(CAPTURE))
+        .where(F.col("units") != F.col("expected"))
+        .select(*CAPTURE, F.inline(F.array(claim("units", True), claim("expected", False))))
+        .select(*CAPTURE, "present", F.inline("units"))
         .groupBy(*UNIT, "captured_at")
         .agg(F.bool_or("present").alias("entered"), F.bool_and("present").alias("unexpected"))
         .where(F.col("entered") == F.col("unexpected"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabletrend.operators.decode import decode_page_rows
 from tabletrend.operators.joins import join_summary
 from tabletrend.operators.observations import count_deliveries
-from tabletrend.plans import analytics, decoding, learning, pages, reports, stores
+from tabletrend.plans import analytics, decoding, learning, pages, quality, reports, stores
 from tabletrend.presets import Site, sites_table
 from tabletrend.schemas import UNIT
 from tabletrend.session import TASK_BYTES_SETTING, setting, size_tasks
@@ -211,3 +211,9 @@ def test_a_history_is_compacted_with_one_shuffle_that_keeps_pages_together(spark
 @pytest.mark.parametrize("job", [reports.trend_report])
 def test_trend_rows_take_one_shuffle_of_the_history(spark, awkward_dir, job):
     assert history_shuffles(job, spark, awkward_dir) == [list(UNIT)]
+
+
+@pytest.mark.parametrize("job", [quality.unit_churn])
+def test_changes_of_units_are_found_page_by_page(spark, awkward_dir, job):
+    keys = history_shuffles(job, spark, awkward_dir)
+    assert ["site", "captured_at"] in keys and [*UNIT, "captured_at"] not in keys
