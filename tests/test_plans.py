@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabletrend.operators.decode import decode_page_rows
 from tabletrend.operators.joins import join_summary
 from tabletrend.operators.observations import count_deliveries
-from tabletrend.plans import analytics, decoding, learning, pages, quality, reports, stores
+from tabletrend.plans import analytics, decoding, learning, pages, quality, reports, stores, workbooks
 from tabletrend.presets import Site, sites_table
 from tabletrend.schemas import UNIT
 from tabletrend.session import TASK_BYTES_SETTING, setting, size_tasks
@@ -208,7 +208,7 @@ def test_a_history_is_compacted_with_one_shuffle_that_keeps_pages_together(spark
     assert shuffles(plan) == [["capture_date", "site", "captured_at"]]
 
 
-@pytest.mark.parametrize("job", [reports.trend_report])
+@pytest.mark.parametrize("job", [reports.trend_report, workbooks.export_workbooks])
 def test_trend_rows_take_one_shuffle_of_the_history(spark, awkward_dir, job):
     assert history_shuffles(job, spark, awkward_dir) == [list(UNIT)]
 
