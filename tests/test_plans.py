@@ -217,3 +217,15 @@ def test_trend_rows_take_one_shuffle_of_the_history(spark, awkward_dir, job):
 def test_changes_of_units_are_found_page_by_page(spark, awkward_dir, job):
     keys = history_shuffles(job, spark, awkward_dir)
     assert ["site", "captured_at"] in keys and [*UNIT, "captured_at"] not in keys
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (reports.parse_measures, "ratio_history"),
+    ],
+)
+def test_a_larger_table_is_shuffled_to_more_tasks(spark, awkward_dir, job, table):
+    plans = all_plans(job, with_small_tasks(spark, awkward_dir, table, tasks=10), awkward_dir)
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "\n".join(plans))
+    assert counts and min(map(int, counts)) >= 20
