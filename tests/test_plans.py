@@ -213,7 +213,7 @@ def test_trend_rows_take_one_shuffle_of_the_history(spark, awkward_dir, job):
     assert history_shuffles(job, spark, awkward_dir) == [list(UNIT)]
 
 
-@pytest.mark.parametrize("job", [quality.unit_churn])
+@pytest.mark.parametrize("job", [quality.unit_churn, quality.unit_lineage])
 def test_changes_of_units_are_found_page_by_page(spark, awkward_dir, job):
     keys = history_shuffles(job, spark, awkward_dir)
     assert ["site", "captured_at"] in keys and [*UNIT, "captured_at"] not in keys
