@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,16 @@ def distinct_readings(history: DataFrame, *columns: str) -> DataFrame:
     return history.select(*dict.fromkeys([*READING, *columns])).distinct()
 
 
+def distinct_readings_by(history: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """:func:`distinct_readings`, partitioned by ``keys``, so that grouping by them needs no second shuffle.
+
+    Readings cross the shuffle as one set per group, which drops repeats on the map side and sends the keys once.
+    A group must therefore be small, like one day of one unit.
+    """
+    reading = F.struct(*[name for name in dict.fromkeys([*READING, *columns]) if name not in keys])
+    return history.groupBy(*keys).agg(F.collect_set(reading).alias("_readings")).select(*keys, F.inline("_readings"))
+
+
 def _time_if(condition: Column | None) -> Column:
     time = F.struct(*READING_ORDER)
     return time if condition is None else F.when(condition, time)

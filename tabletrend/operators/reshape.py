@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabletrend.operators.columns import column_named
-from tabletrend.operators.readings import distinct_readings, earliest
+from tabletrend.operators.readings import distinct_readings_by, earliest
 from tabletrend.schemas import READING_ORDER, UNIT
 
 
@@ -26,9 +26,10 @@ def snapshot_label(column: str) -> str:
 def first_write_wins(history: DataFrame, keys: Sequence[str] = UNIT, value: str = "ratio") -> DataFrame:
     """One row per key and minute: its earliest non-null value, when that was read, and its ``readings``."""
     winner = earliest(F.struct(value, "captured_at"), where=F.col(value).isNotNull())
+    dated = history.withColumn("_day", F.substring("snapshot", 1, 10))
     return (
-        distinct_readings(history, *keys, "snapshot", value)
-        .groupBy(*keys, "snapshot")
+        distinct_readings_by(dated, [*keys, "_day"], "snapshot", value)
+        .groupBy(*keys, "_day", "snapshot")
         .agg(winner.alias("winner"), F.count("*").alias("readings"))
         .select(*keys, "snapshot", "winner.*", "readings")
     )

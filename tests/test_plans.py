@@ -229,3 +229,7 @@ def test_a_larger_table_is_shuffled_to_more_tasks(spark, awkward_dir, job, table
     plans = all_plans(job, with_small_tasks(spark, awkward_dir, table, tasks=10), awkward_dir)
     counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "\n".join(plans))
     assert counts and min(map(int, counts)) >= 20
+
+
+def test_first_values_take_one_shuffle_by_unit_and_day(spark, awkward_dir):
+    assert history_shuffles(reports.first_write_wins, spark, awkward_dir) == [[*UNIT, "_day"]]
