@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import DAY, HOUR, micros_between, period_number
-from tabletrend.operators.readings import distinct_readings, earliest, latest, measured
+from tabletrend.operators.readings import distinct_readings_by, earliest, latest, measured
 from tabletrend.operators.skew import busy_sites
 from tabletrend.operators.timeline import UNIT_READINGS, Timeline, along, runs_of, with_neighbours
 from tabletrend.schemas import READING, READING_ORDER, UNIT
@@ -29,7 +29,7 @@ def daily_ratio_summary(history: DataFrame) -> DataFrame:
     """A unit's first, last, lowest and highest ratio of each day on its site's clock."""
     numeric = measured(history, "ratio_value", totals=True).withColumn("local_day", F.substring("snapshot", 1, 10))
     days = (
-        distinct_readings(numeric, *UNIT, "local_day", "ratio_value")
+        distinct_readings_by(numeric, [*UNIT, "local_day"], "ratio_value")
         .groupBy(*UNIT, "local_day")
         .agg(
             earliest("ratio_value").alias("open_ratio"),

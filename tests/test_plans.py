@@ -233,3 +233,7 @@ def test_a_larger_table_is_shuffled_to_more_tasks(spark, awkward_dir, job, table
 
 def test_first_values_take_one_shuffle_by_unit_and_day(spark, awkward_dir):
     assert history_shuffles(reports.first_write_wins, spark, awkward_dir) == [[*UNIT, "_day"]]
+
+
+def test_the_daily_summary_shuffles_readings_once_and_then_only_days(spark, awkward_dir):
+    assert history_shuffles(analytics.daily_ratio_summary, spark, awkward_dir) == [list(UNIT), [*UNIT, "local_day"]]
