@@ -226,6 +226,7 @@ def test_changes_of_units_are_found_page_by_page(spark, awkward_dir, job):
         (analytics.hourly_ratio_grid, "ratio_history"),
         (analytics.approx_ratio_quantiles, "ratio_history"),
         (pages.expand_merged_cells, "captures"),
+        (analytics.deadline_profile, "ratio_history"),
     ],
 )
 def test_a_larger_table_is_shuffled_to_more_tasks(spark, awkward_dir, job, table):
