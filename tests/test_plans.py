@@ -241,3 +241,7 @@ def test_first_values_take_one_shuffle_by_unit_and_day(spark, awkward_dir):
 
 def test_the_daily_summary_shuffles_readings_once_and_then_only_days(spark, awkward_dir):
     assert history_shuffles(analytics.daily_ratio_summary, spark, awkward_dir) == [list(UNIT), [*UNIT, "local_day"]]
+
+
+def test_workbooks_and_history_are_merged_page_by_page(spark, awkward_dir):
+    assert history_shuffles(workbooks.merge_legacy_history, spark, awkward_dir)[0] == ["site", "snapshot"]
