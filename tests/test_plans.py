@@ -227,6 +227,7 @@ def test_changes_of_units_are_found_page_by_page(spark, awkward_dir, job):
         (analytics.approx_ratio_quantiles, "ratio_history"),
         (pages.expand_merged_cells, "captures"),
         (analytics.deadline_profile, "ratio_history"),
+        (stores.upsert_latest_values, "ratio_history"),
     ],
 )
 def test_a_larger_table_is_shuffled_to_more_tasks(spark, awkward_dir, job, table):
