@@ -56,7 +56,8 @@ def trend_rows(history: DataFrame, keys: Sequence[str] = UNIT, details: Sequence
     """
     first = earliest(F.struct("ratio", *details), where=F.col("ratio").isNotNull())
     # Few readings share a minute, so reducing them first would only shuffle the history twice, and scattered.
-    by_unit = history.repartition(*keys)
+    # Labels are most of a reading, and compress far better next to their equals, also those of other sites.
+    by_unit = history.sortWithinPartitions(*[key for key in keys if key != "site"], "site").repartition(*keys)
     minutes = by_unit.groupBy(*keys, "snapshot").agg(first.alias("first"), _last_sighting().alias("sighting"))
     units = minutes.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("snapshot", "first.*"))).alias("cells"),

@@ -246,3 +246,12 @@ def test_the_daily_summary_shuffles_readings_once_and_then_only_days(spark, awkw
 
 def test_workbooks_and_history_are_merged_page_by_page(spark, awkward_dir):
     assert history_shuffles(workbooks.merge_legacy_history, spark, awkward_dir)[0] == ["site", "snapshot"]
+
+
+def test_readings_are_shuffled_next_to_those_with_equal_labels(spark, awkward_dir):
+    plan = all_plans(workbooks.export_workbooks, spark, awkward_dir)[0]
+    assert re.search(r"Exchange .*\n.*Sort \[track#.* college#.* major#.*\n.*FileScan", plan)
+
+
+def test_an_export_numbers_its_rows_once(spark, awkward_dir):
+    assert "".join(all_plans(workbooks.export_workbooks, spark, awkward_dir)).count("Window [rank(") == 1
