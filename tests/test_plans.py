@@ -255,3 +255,18 @@ def test_readings_are_shuffled_next_to_those_with_equal_labels(spark, awkward_di
 
 def test_an_export_numbers_its_rows_once(spark, awkward_dir):
     assert "".join(all_plans(workbooks.export_workbooks, spark, awkward_dir)).count("Window [rank(") == 1
+
+
+def assert_scans_stream(job, spark, data_dir, column: str) -> None:
+    """No task that scans ``column`` of the history or the captures sorts or aggregates ahead of its shuffle."""
+    lines = "\n".join(all_plans(job, spark, data_dir)).splitlines()
+    wanted = rf"FileScan parquet \[[^]]*\b{column}#.*/(ratio_history|captures)\.parquet"
+    scans = [number for number, line in enumerate(lines) if re.search(wanted, line)]
+    assert scans
+    for scan in scans:
+        same_task = re.split(r"\bExchange ", "\n".join(lines[:scan]))[-1]
+        assert not re.search("Sort|Aggregate", same_task)
+
+
+def test_measures_are_parsed_without_holding_what_a_task_scans(spark, awkward_dir):
+    assert_scans_stream(reports.parse_measures, spark, awkward_dir, "major")
