@@ -9,6 +9,7 @@ from tabletrend.analysis.monitoring import capture_sequence
 from tabletrend.functions.measures import is_total
 from tabletrend.operators.components import connected_components
 from tabletrend.operators.joins import join_nulls_equal, join_summary
+from tabletrend.operators.skew import busy_sites, per_unit
 from tabletrend.schemas import CAPTURE, LABELS, READING_ORDER, UNIT
 from tabletrend.session import materialize
 
@@ -16,7 +17,7 @@ from tabletrend.session import materialize
 def _changes(history: DataFrame) -> DataFrame:
     """A row for each unit that a capture has and the one before lacks (``entered``), or the reverse.
 
-    Units cross the shuffles as one set per page, and each page meets the one before. Only where the two differ are
+    Units are gathered into one set per page, and each page meets the one before. Only where the two differ are
     they taken apart, and the units that both have cancel out in a plain aggregation. No group is larger than a page.
     """
 
@@ -24,8 +25,10 @@ def _changes(history: DataFrame) -> DataFrame:
         return F.struct(F.col(units).alias("units"), F.lit(present).alias("present"))
 
     unit = F.struct(*[key for key in UNIT if key not in CAPTURE])
+    # Gathering the sets ahead of the shuffle would sort all that a task scans.
+    by_page = history.repartition(*CAPTURE)
     # Spark sizes the pages by the compressed history, and would broadcast sets that are many times larger.
-    pages = history.groupBy(*CAPTURE).agg(F.sort_array(F.collect_set(unit)).alias("units")).hint("merge")
+    pages = by_page.groupBy(*CAPTURE).agg(F.sort_array(F.collect_set(unit)).alias("units")).hint("merge")
     previous = pages.join(capture_sequence(history), list(CAPTURE)).select(
         "site", F.col("next_at").alias("captured_at"), F.col("units").alias("expected")
     )
@@ -79,13 +82,17 @@ def _successions(changes: DataFrame) -> DataFrame:
     return edges.where(F.col("both_ways") & (F.col("left") != F.col("right"))).select("left", "right").distinct()
 
 
+def _first_readings(history: DataFrame) -> DataFrame:
+    places = history.groupBy(*UNIT, "row_order").agg(F.min("captured_at").alias("captured_at"))
+    return places.groupBy(*UNIT).agg(F.min(F.struct(*READING_ORDER)).alias("first"))
+
+
 def unit_lineage(history: DataFrame) -> DataFrame:
     """Each unit with the first reading and the size of its lineage: the units it was or became."""
-    components = connected_components(_successions(_changes(history)))
-    places = history.groupBy(*UNIT, "row_order").agg(F.min("captured_at").alias("captured_at"))
-    units = places.groupBy(*UNIT).agg(F.min(F.struct(*READING_ORDER)).alias("first"))
+    components = connected_components(_successions(materialize(_changes(history))))
     units = materialize(
-        units.withColumn("node", _unit_name())
+        per_unit(history, busy_sites(history), _first_readings)
+        .withColumn("node", _unit_name())
         .join(components, "node", "left")
         .select(*UNIT, "first.*", F.coalesce("component", "node").alias("lineage"))
     )

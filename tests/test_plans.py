@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tabletrend.operators import skew
 from tabletrend.operators.decode import decode_page_rows
 from tabletrend.operators.joins import join_summary
 from tabletrend.operators.observations import count_deliveries
@@ -270,3 +271,19 @@ def assert_scans_stream(job, spark, data_dir, column: str) -> None:
 
 def test_measures_are_parsed_without_holding_what_a_task_scans(spark, awkward_dir):
     assert_scans_stream(reports.parse_measures, spark, awkward_dir, "major")
+
+
+def test_lineages_are_found_without_holding_what_a_task_scans(spark, awkward_dir):
+    assert_scans_stream(quality.unit_lineage, spark, awkward_dir, "major")
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_a_step_per_unit_spreads_a_busy_site_and_sees_whole_units(spark, broadcast_limit):
+    labels = dict.fromkeys(UNIT[1:], F.lit(None).cast("string")) | {"major": F.minute("captured_at").cast("string")}
+    rows, busy = half_from_one_site(spark).withColumns(labels), spark.range(1).select(F.lit("0").alias("site"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        counts = skew.per_unit(rows, busy, lambda part: part.groupBy(*UNIT).count())
+        assert_same_rows(counts, rows.groupBy(*UNIT).count())
+        assert_same_rows(counts.groupBy("site").agg(F.sum("count").alias("count")), rows.groupBy("site").count())
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+            assert largest_task_share(skew.per_unit(rows, busy, lambda part: part)) < 0.25
