@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import DAY, HOUR, micros_between, period_number
 from tabletrend.operators.readings import distinct_readings_by, earliest, latest, measured
-from tabletrend.operators.skew import busy_sites
+from tabletrend.operators.skew import busy_sites, per_unit
 from tabletrend.operators.timeline import UNIT_READINGS, Timeline, along, runs_of, with_neighbours
 from tabletrend.schemas import READING, READING_ORDER, UNIT
 
@@ -50,13 +50,15 @@ def hourly_ratio_grid(history: DataFrame, max_age_hours: int = 6) -> DataFrame:
     next. No range join is needed, and a unit's window has one row per hour at most.
     """
     just_before = F.timestamp_micros(F.unix_micros("captured_at") - 1)
-    hours = (
-        measured(history, "ratio_value", totals=True)
-        .groupBy(*UNIT, (period_number(just_before, HOUR) + 1).alias("first_hour"))
-        .agg(latest("ratio_value").alias("ratio_value"), F.max("captured_at").alias("captured_at"))
-    )
     superseded = F.lead("first_hour").over(Window.partitionBy(*UNIT).orderBy("first_hour"))
-    spans = hours.withColumn("last_hour", F.least(superseded, F.col("first_hour") + max_age_hours) - 1)
+
+    def spans_of(readings: DataFrame) -> DataFrame:
+        hours = readings.groupBy(*UNIT, (period_number(just_before, HOUR) + 1).alias("first_hour")).agg(
+            latest("ratio_value").alias("ratio_value"), F.max("captured_at").alias("captured_at")
+        )
+        return hours.withColumn("last_hour", F.least(superseded, F.col("first_hour") + max_age_hours) - 1)
+
+    spans = per_unit(measured(history, "ratio_value", totals=True), busy_sites(history), spans_of)
     grid = spans.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
     return grid.select(*UNIT, F.timestamp_micros(F.col("hour") * HOUR).alias("hour_at"), "ratio_value", "captured_at")
 

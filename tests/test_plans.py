@@ -287,3 +287,8 @@ def test_a_step_per_unit_spreads_a_busy_site_and_sees_whole_units(spark, broadca
         assert_same_rows(counts.groupBy("site").agg(F.sum("count").alias("count")), rows.groupBy("site").count())
         with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
             assert largest_task_share(skew.per_unit(rows, busy, lambda part: part)) < 0.25
+
+
+def test_the_hourly_grid_takes_one_shuffle_and_does_not_hold_what_a_task_scans(spark, awkward_dir):
+    assert_scans_stream(analytics.hourly_ratio_grid, spark, awkward_dir, "major")
+    assert history_shuffles(analytics.hourly_ratio_grid, spark, awkward_dir) == [["site"]]
