@@ -292,3 +292,7 @@ def test_a_step_per_unit_spreads_a_busy_site_and_sees_whole_units(spark, broadca
 def test_the_hourly_grid_takes_one_shuffle_and_does_not_hold_what_a_task_scans(spark, awkward_dir):
     assert_scans_stream(analytics.hourly_ratio_grid, spark, awkward_dir, "major")
     assert history_shuffles(analytics.hourly_ratio_grid, spark, awkward_dir) == [["site"]]
+
+
+def test_quantiles_are_estimated_without_holding_what_a_task_scans(spark, awkward_dir):
+    assert_scans_stream(analytics.approx_ratio_quantiles, spark, awkward_dir, "major")
