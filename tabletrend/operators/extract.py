@@ -123,7 +123,9 @@ def require_section(pages: DataFrame) -> DataFrame:
 
 def _per_capture(captures: DataFrame, name: str, content: Column) -> DataFrame:
     """Each capture once, with the ``content`` read from its page in place of ``html``."""
-    return spread(captures).withColumn(name, content).drop("html").dropDuplicates(list(CAPTURE))
+    pages = spread(captures).withColumn(name, content).drop("html")
+    # Dropping repeats ahead of the shuffle would sort all that a task has parsed, however large its row group.
+    return pages.repartition(*CAPTURE).dropDuplicates(list(CAPTURE))
 
 
 def page_rows(captures: DataFrame, heading: Column | str | None = None, strict: bool = False) -> DataFrame:

@@ -296,3 +296,7 @@ def test_the_hourly_grid_takes_one_shuffle_and_does_not_hold_what_a_task_scans(s
 
 def test_quantiles_are_estimated_without_holding_what_a_task_scans(spark, awkward_dir):
     assert_scans_stream(analytics.approx_ratio_quantiles, spark, awkward_dir, "major")
+
+
+def test_grids_are_built_without_holding_what_a_task_parses(spark, many_files_dir):
+    assert_scans_stream(pages.expand_merged_cells, spark, many_files_dir, "html")
