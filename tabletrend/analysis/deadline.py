@@ -1,7 +1,7 @@
 """What happens as the deadline nears.
 
 Each "value so many hours before closing" is a conditional aggregate, so that any number of them takes one
-pass over the history, and only a few rows per unit are shuffled from each task.
+shuffle of the history, after which only a few rows per unit are kept.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabletrend.functions.clock import HOUR, micros_between
 from tabletrend.operators.ranking import exact_median, with_ranks
 from tabletrend.operators.readings import latest, measured
-from tabletrend.operators.skew import busy_sites
+from tabletrend.operators.skew import busy_sites, per_unit
 from tabletrend.schemas import READING_ORDER, UNIT
 from tabletrend.session import materialize
 
@@ -39,12 +39,15 @@ def readings_at_marks(readings: DataFrame, sites: DataFrame, hours: Sequence[int
     aggregate in a hash table, where :func:`latest` would make it sort the whole history.
     """
     last_numbers = [F.max_by(name, "captured_at").alias(name) for name in numbers]
-    return (
-        readings.join(sites.select("site", "closes_at").dropna(), "site")
-        .groupBy(*UNIT, "closes_at", "row_order", after_closing(), *map(hours_ahead, hours))
-        .agg(F.max("captured_at").alias("captured_at"), *last_numbers)
-        .select(*UNIT, "closes_at", *READING_ORDER, *numbers)
-    )
+
+    def thin_out(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*UNIT, "closes_at", "row_order", after_closing(), *map(hours_ahead, hours))
+            .agg(F.max("captured_at").alias("captured_at"), *last_numbers)
+            .select(*UNIT, "closes_at", *READING_ORDER, *numbers)
+        )
+
+    return per_unit(readings.join(sites.select("site", "closes_at").dropna(), "site"), busy_sites(readings), thin_out)
 
 
 def closing_surge(history: DataFrame, sites: DataFrame, hours: int = 24) -> DataFrame:

@@ -300,3 +300,8 @@ def test_quantiles_are_estimated_without_holding_what_a_task_scans(spark, awkwar
 
 def test_grids_are_built_without_holding_what_a_task_parses(spark, many_files_dir):
     assert_scans_stream(pages.expand_merged_cells, spark, many_files_dir, "html")
+
+
+def test_the_deadline_profile_takes_one_shuffle_and_does_not_hold_what_a_task_scans(spark, awkward_dir):
+    assert_scans_stream(analytics.deadline_profile, spark, awkward_dir, "major")
+    assert history_shuffles(analytics.deadline_profile, spark, awkward_dir) == [["site"]]
