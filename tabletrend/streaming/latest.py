@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabletrend.functions.clock import DAY, period_number
 from tabletrend.operators.readings import current_board, latest
+from tabletrend.operators.skew import busy_sites, per_unit
 from tabletrend.schemas import READING, UNIT
 from tabletrend.session import discarding_intermediates, materialize
 from tabletrend.sources.site_table import SiteTable
@@ -47,7 +48,7 @@ def _latest_values(values: DataFrame, *keys: str) -> DataFrame:
 
 
 def _merge_values(old: DataFrame, new: DataFrame) -> DataFrame:
-    return _latest_values(old.unionByName(new.select(*old.columns)))
+    return _latest_values(old.unionByName(new.select(*old.columns)).repartition(*UNIT))
 
 
 def upsert_latest_values(table: SiteTable, readings: DataFrame) -> None:
@@ -69,7 +70,8 @@ def load_by_day(table: SiteTable, history: DataFrame) -> None:
     since = F.col("ingested_at") >= F.timestamp_micros(F.lit(min(waiting) * DAY))
     with discarding_intermediates(history.sparkSession):
         values = _as_values(dated.where(since & F.col("day").isin(*waiting)))
-        by_day = materialize(_latest_values(values, "day"), partition_by=["day"])
+        reduced = per_unit(values, busy_sites(values), lambda rows: _latest_values(rows, "day"))
+        by_day = materialize(reduced, partition_by=["day"])
         for day, checksum in waiting.items():
             loaded[str(day)] = checksum
             table.update(by_day.where(F.col("day") == day), _merge_values, progress=loaded)

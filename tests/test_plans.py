@@ -305,3 +305,7 @@ def test_grids_are_built_without_holding_what_a_task_parses(spark, many_files_di
 def test_the_deadline_profile_takes_one_shuffle_and_does_not_hold_what_a_task_scans(spark, awkward_dir):
     assert_scans_stream(analytics.deadline_profile, spark, awkward_dir, "major")
     assert history_shuffles(analytics.deadline_profile, spark, awkward_dir) == [["site"]]
+
+
+def test_latest_values_are_loaded_without_holding_what_a_task_scans(spark, awkward_dir):
+    assert_scans_stream(stores.upsert_latest_values, spark, awkward_dir, "major")
