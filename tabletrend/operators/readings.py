@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tabletrend.functions.measures import count_value, is_count, is_ratio, is_total, ratio_value
 from tabletrend.functions.text import blank_if_null
 from tabletrend.operators.rows import distinct_by_capture, with_occurrence
-from tabletrend.operators.timeline import Timeline
 from tabletrend.schemas import CAPTURE, KEY, LABELS, READING, READING_ORDER
 from tabletrend.session import materialize
 
@@ -26,11 +25,11 @@ def distinct_readings(history: DataFrame, *columns: str) -> DataFrame:
     """Each reading once, with its identity and ``columns``.
 
     Replayed rows are exact copies, so the other columns need not be read or shuffled. Aggregates that
-    repeats can't change, such as :func:`latest`, should skip this step. Repeats are dropped after a shuffle by page:
-    ``distinct`` would first put all that a task scans into a hash table, only to find a few.
+    repeats can't change, such as :func:`latest`, should skip this step. Repeats are dropped after the shuffle:
+    ``distinct`` alone would first put all that a task scans into a hash table, only to find a few.
     """
     names = tuple(dict.fromkeys([*READING, *columns]))
-    return Timeline(CAPTURE, names[1:]).distinct(history.select(*names))
+    return history.select(*names).repartition(*names).distinct()
 
 
 def distinct_readings_by(history: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
