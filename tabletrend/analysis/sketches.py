@@ -20,8 +20,9 @@ _REGISTER_BITS = 14
 def approx_ratio_quantiles(history: DataFrame) -> DataFrame:
     """The number of readings with a ratio on each UTC day, and estimates of their quantiles."""
     estimates = F.percentile_approx("ratio_value", list(QUANTILES.values()), _RANK_ACCURACY)
+    # Parquet files state how many rows they hold. Counting only those with a ratio would take another scan.
     return (
-        distinct_readings(measured(history, "ratio_value"), "ratio_value")
+        distinct_readings(measured(history, "ratio_value"), "ratio_value", expected_rows=history.count())
         .groupBy(utc_date("captured_at").alias("capture_date"))
         .agg(F.count("*").alias("readings"), *[estimates[index].alias(name) for index, name in enumerate(QUANTILES)])
     )

@@ -11,7 +11,7 @@ from tabletrend.functions.measures import count_value, is_count, is_ratio, is_to
 from tabletrend.functions.text import blank_if_null
 from tabletrend.operators.rows import distinct_by_capture, with_occurrence
 from tabletrend.schemas import CAPTURE, KEY, LABELS, READING, READING_ORDER
-from tabletrend.session import materialize
+from tabletrend.session import materialize, sized_shuffle
 
 # For each number: the field that prints it, the test for it, and how to read it.
 _NUMBERS = {
@@ -21,15 +21,18 @@ _NUMBERS = {
 }
 
 
-def distinct_readings(history: DataFrame, *columns: str) -> DataFrame:
+def distinct_readings(history: DataFrame, *columns: str, expected_rows: int | None = None) -> DataFrame:
     """Each reading once, with its identity and ``columns``.
 
     Replayed rows are exact copies, so the other columns need not be read or shuffled. Aggregates that
     repeats can't change, such as :func:`latest`, should skip this step. Repeats are dropped after the shuffle:
     ``distinct`` alone would first put all that a task scans into a hash table, only to find a few.
+
+    The number of tasks follows ``expected_rows``, which changes only the cost. Without it, ``history`` is counted.
     """
     names = tuple(dict.fromkeys([*READING, *columns]))
-    return history.select(*names).repartition(*names).distinct()
+    rows = history.count() if expected_rows is None else expected_rows
+    return sized_shuffle(history.select(*names), names, rows).distinct()
 
 
 def distinct_readings_by(history: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:

@@ -9,16 +9,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tabletrend.analysis import sketches
 from tabletrend.operators import skew
 from tabletrend.operators.decode import decode_page_rows
 from tabletrend.operators.joins import join_summary
 from tabletrend.operators.observations import count_deliveries
+from tabletrend.operators.readings import distinct_readings
 from tabletrend.plans import analytics, decoding, learning, pages, quality, reports, stores, workbooks
 from tabletrend.presets import Site, sites_table
 from tabletrend.schemas import UNIT
-from tabletrend.session import TASK_BYTES_SETTING, setting, size_tasks
+from tabletrend.session import TASK_BYTES_SETTING, TASK_ROWS_SETTING, materialize, setting, size_tasks
 from tabletrend.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -298,6 +300,43 @@ def test_quantiles_are_estimated_without_holding_what_a_task_scans(spark, awkwar
     assert_scans_stream(analytics.approx_ratio_quantiles, spark, awkward_dir, "major")
 
 
+def replayed_page(spark, readings: int):
+    """A history made up for the tests: one page with the ratios 1 to ``readings``, stored twice."""
+    place = F.col("id") % readings
+    rows = spark.range(2 * readings).select(
+        F.lit("a").alias("site"),
+        F.timestamp_seconds(F.lit(0)).alias("captured_at"),
+        place.alias("row_order"),
+        F.lit("Law").alias("major"),
+        (place + 1).cast("string").alias("ratio"),
+    )
+    return materialize(rows)
+
+
+@pytest.mark.parametrize("readings_per_core", [300, 1200])
+def test_a_task_holds_no_more_readings_when_the_history_grows(spark, readings_per_core):
+    history = replayed_page(spark, readings_per_core * spark.sparkContext.defaultParallelism)
+    with setting(spark, TASK_ROWS_SETTING, 200):
+        readings = distinct_readings(history, "major", "ratio")
+    assert max(readings.rdd.glom().map(len).collect()) <= 200
+    assert_same_rows(readings, history.distinct())
+
+
+def test_quantiles_count_each_reading_once_across_many_tasks(spark):
+    with setting(spark, TASK_ROWS_SETTING, 10):
+        result = sketches.approx_ratio_quantiles(replayed_page(spark, 500))
+    assert tuples(result, "readings", "p50", "p90", "p99") == [(500, 250.0, 450.0, 495.0)]
+
+
+@pytest.mark.parametrize("job", [analytics.approx_ratio_quantiles, reports.parse_measures, quality.ratio_audit])
+def test_the_tasks_that_drop_repeated_readings_are_not_merged(spark, awkward_dir, job):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    with setting(spark, TASK_ROWS_SETTING, read_table(spark, awkward_dir, "ratio_history").count() // tasks):
+        plans = "\n".join(all_plans(job, spark, awkward_dir))
+    counts = re.findall(r"Exchange hashpartitioning\(.*row_order#.*, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert counts and min(map(int, counts)) >= tasks
+
+
 def test_grids_are_built_without_holding_what_a_task_parses(spark, many_files_dir):
     assert_scans_stream(pages.expand_merged_cells, spark, many_files_dir, "html")
 
