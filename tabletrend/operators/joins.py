append_history: shuffle keys instead of readings and markup

Symptom: append_history shuffled 826 MB for 0.08 GB of input.
Evidence: Starting the history moved all 6.4 million readings (342 MB) to drop 1% of them, and each delivery moved all markup (68 MB) to find the pages that were already stored.
Fix: Find repeated and stored captures from their keys, and filter rows where they are scanned with a bitmap of bounded size; only rows that it can't settle are shuffled. A table whose scan tasks are large or mix many dates is still shuffled by range.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2120 -> 1897 s, shuffle 8.37 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.05 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 344 -> 281 MB; at 6 GB of input CPU 9754 -> 9430 s, shuffle 51.07 -> 23.39 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 12.35 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 344 -> 281 MB; with hot keys, at 1 GB of input CPU 2175 -> 1906 s, shuffle 8.41 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.04 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 344 -> 281 MB.

@@ -1,12 +1,17 @@
-"""Joins on keys that may be null or very common."""
+"""Joins on keys that may be null or very common, and of rows that are costly to shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabletrend.session import materialize
+
+# The most 64-bit words in a bitmap of keys, which bounds what is broadcast. More keys only share more bits.
+_BITMAP_WORDS = 1 << 18
+
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that a null key matches a null key."""
@@ -25,3 +30,42 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     Giving it one allows that, and tells Spark its true size, in case it is small enough to broadcast.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def _word_and_bit(keys: Sequence[str]) -> tuple[Column, Column]:
+    code = F.xxhash64(*keys)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(code, 6), F.lit(_BITMAP_WORDS)), bit
+
+
+def _join_bitmap(rows: DataFrame, bitmap: DataFrame, bits: Column, keys: Sequence[str], how: str) -> DataFrame:
+    word, bit = _word_and_bit(keys)
+    words = bitmap.where(bits != 0).select("_word", bits.alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)
+
+
+def split_by_keys(rows: DataFrame, marked: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` are surely not in ``marked``, and all others, without shuffling either."""
+    word, bit = _word_and_bit(keys)
+    bitmap = materialize(marked.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("bits")))
+    return tuple(_join_bitmap(rows, bitmap, F.col("bits"), keys, how) for how in ("anti", "semi"))
+
+
+def filter_by_keys(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` :func:`join_summary` for rows that far outweigh their distinct keys.
+
+    Only the keys are joined, and a bitmap of the outcome filters the rows where they are scanned. Rows are
+    shuffled only where a key that stays shares its bit with one that goes.
+    """
+    known = summary.select(*keys, F.lit(True).alias("_found"))
+    outcomes = materialize(rows.select(*keys).distinct().join(known, list(keys), "left"))
+    found, (word, bit) = F.col("_found").isNotNull(), _word_and_bit(keys)
+    stays = {"semi": found, "anti": ~found}[how]
+    bitmap = materialize(
+        outcomes.groupBy(word.alias("_word")).agg(
+            F.bit_or(F.when(stays, bit)).alias("stay"), F.bit_or(F.when(~stays, bit)).alias("go")
+        )
+    )
+    sure = _join_bitmap(rows, bitmap, F.col("go"), keys, "anti")
+    unsure = _join_bitmap(rows, bitmap, F.col("go").bitwiseAND(F.col("stay")), keys, "semi")
+    return sure.unionByName(join_summary(unsure, outcomes.where(found), keys, how))

@@ -27,6 +27,7 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*READING, "capture_date", "snapshot", *FIELDS, "occurrence")
 
 
+@tidy
 def append_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, ingest_id: str | None = None
 ) -> DataFrame:

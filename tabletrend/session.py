@@ -81,6 +81,11 @@ def size_tasks(spark: SparkSession, stored_bytes: int) -> None:
         conf.set(_SHUFFLE_TASK_BYTES, "16m")
 
 
+def task_rows(spark: SparkSession) -> int:
+    """How many readings one task should hold in a hash table."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS))
+
+
 def sized_shuffle(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Shuffle ``df``, which has about so many ``rows``, by ``keys`` to tasks that can hold theirs in memory.
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrend.functions.clock import utc_date
-from tabletrend.operators.joins import join_summary
+from tabletrend.operators.joins import filter_by_keys, join_summary, split_by_keys
 from tabletrend.schemas import CAPTURE, OBSERVATION, RATIO_HISTORY, READING
-from tabletrend.session import materialize
+from tabletrend.session import discarding_intermediates, materialize, task_rows
 from tabletrend.sources.store import Store, partition_value
 
 PARTITIONS = ("capture_date", "ingest_id")
@@ -19,6 +19,8 @@ STORED_HISTORY = f"{RATIO_HISTORY}, capture_date date, ingest_id string"
 COMPACTED = "_compacted"
 # What a column reads as in files that were written before it existed.
 _DEFAULTS = {"quota": ""}
+# A task writes a file per date. Beyond so many on average, a shuffle is better than the small files.
+_MAX_DATES_PER_TASK = 4
 
 
 def with_capture_date(df: DataFrame) -> DataFrame:
@@ -45,15 +47,44 @@ def _in_ranges(rows: DataFrame) -> DataFrame:
     return with_capture_date(rows).repartitionByRange("capture_date", *CAPTURE)
 
 
-def count_readings(rows: DataFrame) -> int:
-    """The exact number of distinct readings. A page's rows cross the shuffle as one bit each, 64 to a word."""
+def _tallies(rows: DataFrame) -> DataFrame:
+    """The ``rows`` and distinct ``readings`` in each 64 places of a page. They cross the shuffle as one bit each."""
     place = F.col("row_order").cast("bigint")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.coalesce(place.bitwiseAND(63).cast("int"), F.lit(0)))
-    words = rows.groupBy(*CAPTURE, F.shiftright(place, 6)).agg(F.bit_or(bit).alias("bits"))
-    return words.agg(F.sum(F.bit_count("bits"))).first()[0] or 0
+    words = rows.groupBy(*CAPTURE, F.shiftright(place, 6))
+    return words.agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("readings"))
+
+
+def count_readings(rows: DataFrame) -> int:
+    """The exact number of distinct readings."""
+    return _tallies(rows).agg(F.sum("readings")).first()[0] or 0
+
+
+def _lies_by_date(rows: DataFrame) -> bool:
+    """Whether the tasks that scan ``rows`` can write them too: they fill the cores, with few rows and dates each."""
+    spark = rows.sparkSession
+    files = rows.groupBy(F.spark_partition_id().alias("task"), utc_date("captured_at")).count()
+    per_task = files.groupBy("task").agg(F.sum("count").alias("rows"), F.count("*").alias("dates"))
+    tasks, most_rows, dates = per_task.agg(F.count("*"), F.max("rows"), F.avg("dates")).first()
+    # Such a task holds each row once, in a sort. One that drops repeats as well holds it twice.
+    fits = tasks >= spark.sparkContext.defaultParallelism and most_rows <= 2 * task_rows(spark)
+    return fits and dates <= _MAX_DATES_PER_TASK
+
+
+def _distinct_by_date(rows: DataFrame) -> DataFrame:
+    """Each row once, with its ``capture_date``, in tasks that have few dates each.
+
+    A table that grew over time lies so already, and only its captures with a repeated reading have to move.
+    """
+    if not _lies_by_date(rows):
+        return _in_ranges(rows).distinct()
+    single, repeated = split_by_keys(rows, _tallies(rows).where(F.col("rows") > F.col("readings")), CAPTURE)
+    return with_capture_date(single).unionByName(_in_ranges(materialize(repeated)).distinct())
 
 
-def not_stored(captures: DataFrame, store: Store, parts: Sequence[str]) -> DataFrame:
+def not_stored(
+    captures: DataFrame, store: Store, parts: Sequence[str], join: Callable[..., DataFrame] = join_summary
+) -> DataFrame:
     """The rows of the captures that are in none of the ``parts`` of a table laid out by capture date.
 
     Only the dates and the span of time that ``captures`` touches are read, and only two of their columns.
@@ -67,7 +98,7 @@ def not_stored(captures: DataFrame, store: Store, parts: Sequence[str]) -> DataF
     dates, firsts, lasts = zip(*spans)
     in_span = F.col("captured_at").between(*(F.timestamp_micros(F.lit(end)) for end in (min(firsts), max(lasts))))
     stored = store.read(_on_dates(parts, dates)).where(in_span).select(*CAPTURE).distinct()
-    return join_summary(captures, stored, CAPTURE, "anti")
+    return join(captures, stored, CAPTURE, "anti")
 
 
 class History:
@@ -93,8 +124,9 @@ class History:
         return self.store.stage(balanced.sortWithinPartitions(*PARTITIONS, *READING))
 
     def unseen(self, captures: DataFrame, ingest_id: str) -> DataFrame:
-        """The rows of the captures that no other ingest than ``ingest_id`` has stored."""
-        return not_stored(captures, self.store, [part for part in self.store.parts() if ingest_of(part) != ingest_id])
+        """The rows of the captures that no other ingest than ``ingest_id`` has stored, told by their keys alone."""
+        others = [part for part in self.store.parts() if ingest_of(part) != ingest_id]
+        return not_stored(captures, self.store, others, join=filter_by_keys)
 
     def append(self, observations: DataFrame, ingest_id: str, distinct: bool = False) -> None:
         """Store ``observations`` as one ingest. Using its name again replaces it, and nothing else.
@@ -106,7 +138,8 @@ class History:
         if "ingested_at" not in observations.columns:
             observations = observations.withColumn("ingested_at", F.current_timestamp())
         rows = observations.withColumn("ingest_id", F.lit(ingest_id))
-        staged = self._write(_in_ranges(rows).distinct()) if distinct else self._stage(rows)
+        with discarding_intermediates(rows.sparkSession):
+            staged = self._write(_distinct_by_date(rows)) if distinct else self._stage(rows)
         self.store.commit(staged, removed=[part for part in self.store.parts() if ingest_of(part) == ingest_id])
 
     def merge_ingests(self, prefix: str, but: str) -> None:

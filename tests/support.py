@@ -89,6 +89,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def shuffle_writes(spark):
+    """Gives the ``rows`` and ``bytes`` that the body wrote to shuffles, once it has ended."""
+    context, written = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    # Spark soon forgets the stages that it skipped.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(context.statusStore().lastStageAttempt, stages):
+        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def file_states(folder: Path, pattern: str = "*.parquet") -> dict[Path, tuple[int, int]]:
     """Enough about each file to notice that it was rewritten."""
     return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in folder.rglob(pattern)}
