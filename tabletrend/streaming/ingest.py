@@ -79,7 +79,8 @@ def refresh_workbooks(
         # The batches that this stream has merged were taken in before.
         parts = [part for part in history.store.parts() if ingest_of(part) != ingest_id.rpartition("-")[0]]
         if new := sorted(set(parts) - set(by_site.progress() or ())):
-            by_site.update(history.read_parts(new).select(*by_site.schema.names), _with_captures, progress=parts)
+            readings = history.read_parts(new).select(*by_site.schema.names)
+            by_site.update(readings, _with_captures, progress=parts, keys=CAPTURE)
         save_workbooks(trend_rows(by_site.read(sites=history.read(ingest_id))), folder)
 
     return ingest_stream(captures, sites, history, checkpoint, every, layouts, refresh)
