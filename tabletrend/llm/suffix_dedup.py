@@ -6,14 +6,16 @@ are ranked anew, until the prefixes are as long as the threshold. A position who
 (Manber and Myers, 1993; discarding as in Dementiev and others, 2008). In the end, a position that isn't its own
 rank starts a string that also starts earlier.
 
-Two things keep the sort small without changing its result. Text around which no winnowed anchor recurs is unique,
-and is discarded before the first ranking. And as neighbouring positions in a repeat have neighbouring ranks,
-positions travel as runs: the row (position, rank, length) stands for (position + i, rank + i) for each i < length.
+Three things keep the sort small without changing its result. Text around which no winnowed anchor recurs is unique,
+and is discarded before the first ranking. Of the stretches that remain, equal ones would get equal ranks, so only the
+first is ranked. And as neighbouring positions in a repeat have neighbouring ranks, positions travel and are compared
+as runs: the row (position, rank, length) stands for (position + i, rank + i) for each i < length.
 Hashes only choose where bytes are compared, so a collision can't change the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -32,6 +34,7 @@ from tabletrend.llm.arrays import (
     ranges,
     runs,
     scramble,
+    slices,
     window_hashes,
     window_minima,
     window_starts,
@@ -47,6 +50,8 @@ _WORD = 8
 # Pairs are formed in blocks of 2**16 positions, and sorted in cells of 2**7 left ranks.
 _BLOCK_BITS = 16
 _CELL_BITS = 7
+# Hashing passes dozens of times over eight bytes per position. So much text keeps those in a core's own cache.
+_HASHED_BYTES = 1 << 15
 
 
 def _joined(rows: pa.RecordBatch, padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,9 +62,19 @@ def _joined(rows: pa.RecordBatch, padding: int) -> tuple[np.ndarray, np.ndarray,
     return np.frombuffer(data, np.uint8), np.ndarray(bounds[-1], "<u8", data, strides=(1,)).copy(), bounds
 
 
+def _piecewise(step: Callable[[slice], tuple], rows: pa.RecordBatch) -> tuple:
+    """Call ``step`` with the slice of a few texts at a time, and join the columns that it returns."""
+    pieces = slices(pc.binary_length(rows["text"]).to_numpy(), _HASHED_BYTES)
+    return tuple(map(np.concatenate, zip(*map(step, pieces))))
+
+
 def _anchors(rows: pa.RecordBatch, anchor: int, window: int) -> tuple:
-    _, words, bounds = _joined(rows, 0)
-    return winnow(window_hashes(scramble(words), anchor, _WORD), bounds, anchor, window)
+    def find(piece: slice) -> tuple:
+        _, words, bounds = _joined(rows[piece], 0)
+        keys, row, offsets = winnow(window_hashes(scramble(words), anchor, _WORD), bounds, anchor, window)
+        return keys, row + piece.start, offsets
+
+    return _piecewise(find, rows)
 
 
 def _stretches(rows: pa.RecordBatch, anchor: int, window: int) -> tuple:
@@ -100,43 +115,68 @@ def _strip_places(words: np.ndarray, bounds: np.ndarray, prefix: int, buckets: i
 
 
 def _loads(rows: pa.RecordBatch, prefix: int, buckets: int) -> tuple:
-    bucket, _, counts = _strip_places(*_joined(rows, 0)[1:], prefix, buckets)
+    bucket, _, counts = _piecewise(lambda piece: _strip_places(*_joined(rows[piece], 0)[1:], prefix, buckets), rows)
     used, which = np.unique(bucket, return_inverse=True)
     return used, np.bincount(which, counts).astype(np.int64)
 
 
 def _strips(rows: pa.RecordBatch, prefix: int, buckets: int) -> list:
-    width = 2 * prefix - _WORD
-    data, words, bounds = _joined(rows, width)
-    bucket, at, counts = _strip_places(words, bounds, prefix, buckets)
-    strips = sliding_window_view(data, width)[at]
-    strips[np.arange(width) >= (counts + prefix - 1)[:, None]] = 0
-    row = np.searchsorted(bounds, at, "right") - 1
-    return _strip_packing(prefix).pack(bucket, rows["position"].to_numpy()[row] + at - bounds[row], counts, strips)
+    width, positions = 2 * prefix - _WORD, rows["position"].to_numpy()
+
+    def cut(piece: slice) -> tuple:
+        data, words, bounds = _joined(rows[piece], width)
+        bucket, at, counts = _strip_places(words, bounds, prefix, buckets)
+        strips = sliding_window_view(data, width)[at]
+        strips[np.arange(width) >= (counts + prefix - 1)[:, None]] = 0
+        row = np.searchsorted(bounds, at, "right") - 1
+        return bucket, positions[piece][row] + at - bounds[row], counts, strips
 
+    return _strip_packing(prefix).pack(*_piecewise(cut, rows))
 
-def _as_runs(kept: np.ndarray, *columns: np.ndarray, apart: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The first element and the length of each stretch of ``kept`` elements in which all columns count up by one."""
-    at = np.flatnonzero(kept)
-    steps = np.arange(len(at))
-    first, lengths = runs(*(column[at] - steps for column in columns), *([] if apart is None else [apart[at]]))
-    return at[first], lengths
+
+def _as_runs(
+    at: np.ndarray, sizes: np.ndarray, *columns: np.ndarray, apart: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join the runs ``at`` these indices wherever all columns count on from one to the next.
+
+    Returns the index with which each joined run starts, and its length.
+    """
+    steps = bounds_of(sizes[at])
+    first, counts = runs(*(column[at] - steps[:-1] for column in columns), *([] if apart is None else [apart[at]]))
+    return at[first], steps[first + counts] - steps[first]
 
 
 def _first_of_kind(kinds: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    first = np.full(len(kinds), np.iinfo(np.int64).max)
+    first = np.full(kinds.max(initial=0) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, kinds, positions)
     return first[kinds]
 
 
+def _shared_runs(
+    kinds: np.ndarray, row: np.ndarray, skips: np.ndarray, sizes: np.ndarray, starts: np.ndarray, copies: np.ndarray
+) -> tuple:
+    """Rank pieces by the first of their kind. Each lies ``skips`` into a ``row`` that stands for some ``copies``.
+
+    Returns the row, skip, rank and length of each run of pieces that are not unique.
+    """
+    ranks = _first_of_kind(kinds, starts[row] + skips)
+    shared = np.flatnonzero((np.bincount(kinds, copies[row]) > 1)[kinds])
+    at, lengths = _as_runs(shared, sizes, skips, ranks, apart=row)
+    return row[at], skips[at], ranks[at], lengths
+
+
 def _rank_strips(rows: pa.Table, prefix: int) -> tuple:
+    """Rank the prefixes in the first of all equal strips, and give its runs to each of them."""
     starts, counts, strips = _strip_packing(prefix).unpack(rows)
-    positions = ranges(starts, counts)
-    at = ranges(np.arange(len(strips)) * strips.shape[1], counts)
-    kinds = classes(sliding_window_view(strips.ravel(), prefix)[at])
-    ranks = _first_of_kind(kinds, positions)
-    first, lengths = _as_runs(np.bincount(kinds)[kinds] > 1, positions, ranks)
-    return positions[first], ranks[first], lengths
+    alike = classes(np.column_stack([strips, counts]))
+    firsts = np.flatnonzero(starts == _first_of_kind(alike, starts))
+    firsts = firsts[np.argsort(alike[firsts])]
+    row, skips = owners(counts[firsts]), ranges(0, counts[firsts])
+    kinds = classes(sliding_window_view(strips[firsts].ravel(), prefix)[row * strips.shape[1] + skips])
+    row, skips, ranks, lengths = _shared_runs(kinds, row, skips, np.ones_like(row), starts[firsts], np.bincount(alike))
+    found = np.bincount(row, minlength=len(firsts))
+    run = ranges(bounds_of(found)[alike], found[alike])
+    return np.repeat(starts, found[alike]) + skips[run], ranks[run], lengths[run]
 
 
 def _unpack_strips(rows: pa.RecordBatch, prefix: int) -> tuple:
@@ -177,13 +217,23 @@ def _each_block(first: Column, last: Column, bits: int) -> Column:
 
 def _pair_block(rows: pa.Table, offset: int) -> tuple:
     starts, ranks, lengths = numbers(rows, "position", "rank", "length")
+    at, lengths = _as_runs(np.argsort(starts), lengths, starts, ranks)
+    starts, ends, shifts = starts[at], starts[at] + lengths, ranks[at] - starts[at]
+
+    # Within the block, a run pairs up with each of those that it overlaps when moved by the offset.
     origin, size = rows["block"][0].as_py() << _BLOCK_BITS, 1 << _BLOCK_BITS
-    low, high = np.maximum(starts - origin, 0), np.minimum(starts - origin + lengths, size + offset)
-    rank_at = np.full(size + offset, -1)
-    rank_at[ranges(low, high - low)] = ranges(ranks + origin + low - starts, high - low)
-    positions, left, right = origin + np.arange(size), rank_at[:size], rank_at[offset:]
-    first, lengths = _as_runs((left >= 0) & (right >= 0), positions, left, right, apart=left >> _CELL_BITS)
-    return positions[first], left[first], right[first], lengths
+    low, high = np.searchsorted(ends, starts + offset, "right"), np.searchsorted(starts, ends + offset)
+    own, other = owners(high - low), ranges(low, high - low)
+    begin = np.maximum(starts[own], starts[other] - offset).clip(min=origin) + shifts[own]
+    end = np.minimum(ends[own], ends[other] - offset).clip(max=origin + size) + shifts[own]
+
+    # The left ranks of a pair, from begin to end, are cut where they enter another cell.
+    cells = np.where(begin < end, ((end - 1) >> _CELL_BITS) - (begin >> _CELL_BITS) + 1, 0)
+    pair, cell = owners(cells), ranges(begin >> _CELL_BITS, cells)
+    left = np.maximum(begin[pair], cell << _CELL_BITS)
+    lengths = np.minimum(end[pair], (cell + 1) << _CELL_BITS) - left
+    positions = left - shifts[own[pair]]
+    return positions, left, positions + offset + shifts[other[pair]], lengths
 
 
 def _pairs(ranked: DataFrame, offset: int) -> DataFrame:
@@ -194,13 +244,14 @@ def _pairs(ranked: DataFrame, offset: int) -> DataFrame:
 
 
 def _rank_pairs(rows: pa.Table) -> tuple:
+    """Cut the runs of a group where any of them starts or ends. Pieces between the same cuts hold the same pairs."""
     cell, gap, left, right, lengths, first, counts = numbers(rows, "cell", "gap", *_PAIR, "first", "count")
-    run, skips = owners(lengths), ranges(0, lengths)
-    group = owners(runs(cell, gap)[1])
-    kinds = classes((left + ((group - cell) << _CELL_BITS))[run] + skips)
-    ranks = _first_of_kind(kinds, first[run] + skips)
-    at, sizes = _as_runs(np.bincount(kinds, counts[run])[kinds] > 1, skips, ranks, apart=run)
-    return left[run[at]], right[run[at]], lengths[run[at]], skips[at], ranks[at], sizes
+    starts = left + ((owners(runs(cell, gap)[1]) - cell) << _CELL_BITS)
+    cuts, places = np.unique(np.concatenate([starts, starts + lengths]), return_inverse=True)
+    low, high = np.split(places, 2)
+    run, kinds = owners(high - low), ranges(low, high - low)
+    run, skips, ranks, sizes = _shared_runs(kinds, run, cuts[kinds] - starts[run], np.diff(cuts)[kinds], first, counts)
+    return left[run], right[run], lengths[run], skips, ranks, sizes
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:
@@ -236,7 +287,8 @@ def _later_copies(texts: DataFrame, window: int, prefix: int, crowd: int) -> Dat
     stretches, lengths = _doubtful_stretches(texts, window), [prefix]
     while lengths[-1] < window:
         lengths.append(min(2 * lengths[-1], window))
-    ranked = _ranks(stretches, lengths, crowd)
+    firsts = settle(stretches.groupBy("text").agg(F.min("position").alias("position")))
+    ranked = _ranks(firsts, lengths, crowd)
 
     bits, origin = window.bit_length() + 3, F.col("origin")
     homes = stretches.select("doc_id", "offset", "size", F.col("position").alias("origin"))
@@ -244,7 +296,10 @@ def _later_copies(texts: DataFrame, window: int, prefix: int, crowd: int) -> Dat
     later = ranked.where(F.col("rank") < F.col("position")).withColumn("block", F.shiftright("position", bits))
     placed = later.join(homes, "block").where(F.col("position").between(origin, origin + F.col("size")))
     start = F.col("position") - origin + F.col("offset")
-    return settle(placed.select("doc_id", start.alias("start"), (start + F.col("length") + window - 1).alias("end")))
+    spans = placed.select("doc_id", start.alias("start"), (start + F.col("length") + window - 1).alias("end"))
+    # A stretch holds a window at least, so one that equals an earlier one goes whole.
+    copies = stretches.join(firsts, "position", "anti").select("doc_id", "offset", F.col("offset") + F.col("size"))
+    return settle(spans.union(copies))
 
 
 def _cut_bytes(rows: pa.RecordBatch) -> tuple:

@@ -11,7 +11,7 @@ from tabletrend.llm.substring_dedup import remove_repeated_passages
 from tabletrend.llm.suffix_dedup import remove_later_copies
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, run_corpus_sql
-from tests.support import assert_same_rows, dicts, input_rows, tuples
+from tests.support import assert_same_rows, dicts, input_rows, shuffle_writes, tuples
 
 
 @pytest.mark.parametrize("job", ["simhash_groups", "repeated_bytes"])
@@ -64,6 +64,18 @@ def test_bytes_in_texts_spliced_from_each_other(spark, window, first, crowd):
     assert tuples(report, order="doc_id") == [(row["doc_id"], row["n_spans"], row["kept_sha256"]) for row in expected]
 
 
+def test_copies_of_a_stretch_are_ranked_once_among_odd_rows(spark):
+    # Made-up texts. Their zero bytes look like the padding of a strip.
+    text = "".join(random.Random(0).choices("abcé\0\0", k=8000))
+    rows = list(enumerate([text[500:900], *[text] * 60, None, "", "short", "short", "\0" * 150, "\0" * 101], -3))
+    docs = spark.createDataFrame([*rows[::-1], *rows[:2], (None, text)], "doc_id bigint, text string")
+    with shuffle_writes(spark) as written:
+        report = tuples(remove_later_copies(docs).select("doc_id", F.size("spans"), F.sha2("kept", 256)))
+    expected = brute_force.repeated_bytes([{"doc_id": doc_id, "text": own} for doc_id, own in rows])
+    assert sorted(report) == [(row["doc_id"], row["n_spans"], row["kept_sha256"]) for row in expected]
+    assert written["rows"] < 10_000
+
+
 def test_spans_and_kept_texts(spark):
     docs = documents(spark, ["x one two three four é", "y  z one two three four ê", "one two"])
     assert tuples(remove_repeated_passages(docs, 3, 2), "spans", "text", order="doc_id") == [
